@@ -1,0 +1,108 @@
+"""An idempotent upsert target for ``foreachBatch``, made of plain Parquet folders."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from loanflow.operators.combine import lookup_join, union_all
+from loanflow.operators.ranking import first_rows
+from loanflow.sources import files
+from loanflow.sources.storage import DataRoot, materialize, small_table
+
+# A version's snapshot sorts after its changes, which it includes.
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_VERSION = "_version"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A snapshot plus one folder of changed rows per batch; a key's newest rows count.
+
+    A batch writes only what it changes, and its folder counts only once Spark has committed it,
+    so readers never see half a batch and a replayed batch is recognised. After ``max_changes``
+    batches a new snapshot folds them in. Superseded folders are left for a retention policy.
+    """
+
+    root: DataRoot
+    schema: StructType | str
+    keys: Sequence[str]
+    max_changes: int = 24
+
+    @property
+    def version(self) -> int | None:
+        """How many batches have been applied; None before anything is stored."""
+        folders = self._live_folders()
+        return _version_of(folders[0]) if folders else None
+
+    def read(self) -> DataFrame:
+        """The current table. The snapshot is filtered by the changed keys, never regrouped."""
+        folders = self._live_folders()
+        changes = [name for name in folders if name.endswith(_CHANGES)]
+        if len(folders) <= 1:
+            return self.history()
+        newest = self._newest(self._stacked(changes))
+        if changes == folders:
+            return newest
+        newest = materialize(newest)
+        snapshot = self.root.read(folders[-1], self.schema)
+        untouched = lookup_join(snapshot, newest.select(*self.keys), self.keys, "left_anti")
+        return newest.unionByName(untouched)
+
+    def history(self) -> DataFrame:
+        """The snapshot and all later changes. If no key is written twice, this is the table."""
+        return self._stacked(self._live_folders()).drop(_VERSION)
+
+    def lookup(self, wanted: DataFrame, where: str = "true") -> DataFrame:
+        """The newest row of each key in ``wanted``, among the rows that satisfy ``where``."""
+        rows = self._stacked(self._live_folders()).where(where)
+        return self._newest(lookup_join(rows, wanted.select(*self.keys), self.keys, "left_semi"))
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole table."""
+        self.root.write(f"{version:010d}-{_SNAPSHOT}", rows)
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Let ``rows``, one per key, replace all earlier rows of their keys."""
+        self.root.write(f"{version:010d}-{_CHANGES}", rows)
+        if sum(name.endswith(_CHANGES) for name in self._live_folders()) >= self.max_changes:
+            self.replace(self.read(), version)
+
+    def sink(self, changes: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function that upserts each batch's ``changes`` exactly once."""
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            applied = self.version or 0
+            if batch_id == applied:
+                self.upsert(changes(batch), applied + 1)
+            elif batch_id != applied - 1:
+                raise RuntimeError(
+                    f"{self.root.location} has {applied} batches, but the stream is at batch"
+                    f" {batch_id}: the table and the checkpoint do not belong together"
+                )
+
+        return apply
+
+    def _live_folders(self) -> list[str]:
+        """Committed folders from the newest back to the newest snapshot."""
+        live = []
+        for name in reversed(files.list_names(self.root.spark, self.root.location, "[0-9]*-*")):
+            if self.root.is_committed(name):
+                live.append(name)
+                if name.endswith(_SNAPSHOT):
+                    break
+        return live
+
+    def _stacked(self, folders: Sequence[str]) -> DataFrame:
+        parts = {_version_of(name): self.root.read(name, self.schema) for name in folders}
+        parts = parts or {0: small_table(self.root.spark, [], self.schema)}
+        return union_all(*(rows.withColumn(_VERSION, F.lit(at)) for at, rows in parts.items()))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_rows(rows, self.keys, [F.desc(_VERSION)], 1).drop(_VERSION)
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.partition("-")[0])
