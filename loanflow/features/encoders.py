@@ -32,13 +32,13 @@ class OrdinalEncoder(Estimator, SavedStage):
 
     def number_levels(self, counts: DataFrame, **other_fallbacks: dict) -> LevelDictionary:
         """Fit on levels that are already counted as ``n_loans``, keeping their other codes."""
-        frequency = F.col("n_loans") if self.rare_first else -F.col("n_loans")
-        order = [frequency, "level_value"]
-        ranked = with_group_rank(materialize(counts), order, ["column_name"], ORDINAL)
+        counts = materialize(counts)
+        n_levels, n_bytes = measure_levels(counts, self.columns)
+        order = [F.col("n_loans") if self.rare_first else -F.col("n_loans"), "level_value"]
+        ranked = with_group_rank(counts, order, ["column_name"], ORDINAL, sum(n_levels.values()))
         levels = materialize(
             ranked.selectExpr(*LEVEL_KEY, f"int({ORDINAL} - 1) AS {ORDINAL}", *other_fallbacks)
         )
-        n_levels, n_bytes = measure_levels(levels, self.columns)
         return LevelDictionary(levels, {ORDINAL: n_levels, **other_fallbacks}, n_bytes)
 
 

@@ -30,11 +30,11 @@ class BoostingSettings:
 
     eta: float = 0.1
     gamma: float = 0.05
-    max_depth: int = 3
+    max_depth: int = 4
     min_child_weight: int = 7
     subsample: float = 1.0
     colsample_bytree: float = 0.6
-    n_rounds: int = 25
+    n_rounds: int = 50
 
     def learner_params(self, train: TrainingSet) -> dict:
         """The same settings in MLlib's terms.

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from loanflow.functions.columns import column, quoted
 from loanflow.session import broadcast_bytes, rows_per_task
+from loanflow.sources.storage import materialize
 
 # What a row costs in a join's hash table beyond its values, and what any one value costs.
 ROW_BYTES = 32
@@ -83,7 +84,8 @@ def natural_join(large: DataFrame, small: DataFrame) -> DataFrame:
     size = measure(small)
     rows, lookup = packed(large), packed(small)
     if size.n_rows * ROW_BYTES <= broadcast_bytes(large.sparkSession) < size.n_bytes:
-        rows = rows.join(F.broadcast(lookup.select(_FINGERPRINT)), _FINGERPRINT, "left_semi")
+        fingerprints = F.broadcast(lookup.select(_FINGERPRINT))
+        rows = materialize(rows.join(fingerprints, _FINGERPRINT, "left_semi"))
     joined = lookup_join(rows, lookup, [_FINGERPRINT, _SHARED], "inner", size.n_bytes)
     return joined.select(f"{_SHARED}.*", "*").drop(_SHARED, _FINGERPRINT)
 

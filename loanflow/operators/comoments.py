@@ -40,28 +40,45 @@ def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _batch_sums(batch: pa.RecordBatch) -> Sums:
     values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
     present = np.isfinite(values)
-    width = len(values)
-    sums = {name: np.zeros((width, width)) for name in ("n", "mean", "squares", "products")}
-    sums["low"], sums["high"] = np.full((width, width), np.inf), np.full((width, width), -np.inf)
-    sums["n_rows"] = np.full((width, width), batch.num_rows)
-
-    # Columns without gaps are present on the same rows, so one matrix product serves them all.
-    complete = present.all(axis=1)
-    with_gaps = np.flatnonzero(present.any(axis=1) & ~complete)
-    blocks = [([y], np.flatnonzero(present[y])) for y in with_gaps]
-    for ys, rows in [(np.flatnonzero(complete), slice(None)), *blocks]:
-        block, known = values[:, rows], present[:, rows]
-        n = known.sum(axis=1, keepdims=True)
-        mean = block.sum(axis=1, keepdims=True, where=known) / np.maximum(n, 1)
-        deviations = np.where(known, block - mean, 0.0)
-        sums["n"][:, ys], sums["mean"][:, ys] = n, mean
-        sums["squares"][:, ys] = np.einsum("ij,ij->i", deviations, deviations)[:, None]
-        sums["products"][:, ys] = deviations @ deviations[ys].T
-        sums["low"][:, ys] = block.min(axis=1, keepdims=True, where=known, initial=np.inf)
-        sums["high"][:, ys] = block.max(axis=1, keepdims=True, where=known, initial=-np.inf)
+    values[~present] = np.nan
+    counts = present.sum(axis=1)
+    initial = {"n": 0, "mean": 0, "squares": 0, "products": 0, "low": np.inf, "high": -np.inf}
+    initial["n_rows"] = batch.num_rows
+    sums = {name: np.full((len(values),) * 2, start, float) for name, start in initial.items()}
+
+    # Columns without gaps share all their rows, so one matrix product serves all their pairs.
+    complete = np.flatnonzero(counts == batch.num_rows)
+    pairs = np.ix_(complete, complete)
+    deviations = _centre(values[complete], sums, pairs)
+    sums["products"][pairs] = deviations @ deviations.T
+
+    # Any other pair is worked out on the rows of its sparser column.
+    for y in np.flatnonzero((counts > 0) & (counts < batch.num_rows)):
+        xs, rows = np.flatnonzero(counts >= counts[y])[:, None], np.flatnonzero(present[y])
+        x_side = values[xs, rows]
+        y_side = np.where(np.isnan(x_side), np.nan, values[y, rows])
+        products = _row_products(_centre(x_side, sums, (xs, y)), _centre(y_side, sums, (y, xs)))
+        sums["products"][xs, y] = sums["products"][y, xs] = products
     return sums
 
 
+def _centre(block: np.ndarray, sums: Sums, pairs: tuple) -> np.ndarray:
+    """Enter the statistics of each row of ``block`` at ``pairs``, and return its deviations."""
+    known = ~np.isnan(block)
+    n = known.sum(axis=1, keepdims=True)
+    mean = np.where(known, block, 0.0).sum(axis=1, keepdims=True) / np.maximum(n, 1)
+    deviations = np.where(known, block - mean, 0.0)
+    sums["n"][pairs], sums["mean"][pairs] = n, mean
+    sums["squares"][pairs] = _row_products(deviations, deviations)
+    sums["low"][pairs] = np.fmin.reduce(block, axis=1, keepdims=True, initial=np.inf)
+    sums["high"][pairs] = np.fmax.reduce(block, axis=1, keepdims=True, initial=-np.inf)
+    return deviations
+
+
+def _row_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", a, b)[:, None]
+
+
 def _merge(a: Sums, b: Sums) -> Sums:
     """Combine centred sums without cancellation (Chan, Golub and LeVeque, 1979)."""
     n = a["n"] + b["n"]

@@ -15,6 +15,9 @@ from loanflow.operators.summary import ColumnSummary
 
 N_POINTS = 200
 
+# One wild outlier can call for more bins than a bigint can number.
+_MAX_BINS = 2**63 - 1
+
 # Beyond this many bandwidths a Gaussian kernel is exactly 0 in double precision.
 _KERNEL_REACH = 39
 
@@ -132,7 +135,8 @@ def _bin_layout(summary: ColumnSummary) -> dict:
     if span == 0:
         n_bins, low, span = 1, low - 0.5, 1.0
     elif spread > 0:
-        n_bins = max(n_bins, math.ceil(span * summary.n_values ** (1 / 3) / (2 * spread)))
+        by_spread = span * summary.n_values ** (1 / 3) / (2 * spread)
+        n_bins = max(n_bins, math.ceil(min(by_spread, _MAX_BINS)))
     return {"column_name": summary.column_name, "n_bins": n_bins, "low": low, "span": span}
 
 

@@ -85,13 +85,18 @@ def rank_cuts(
 
 
 def with_running_totals(
-    df: DataFrame, values: Sequence[str], order: Order, groups: Sequence[str] = ()
+    df: DataFrame,
+    values: Sequence[str],
+    order: Order,
+    groups: Sequence[str] = (),
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``<value>_running``, the sum up to and including each row, and ``<value>_total``.
 
-    Both are per group. A group is split over as many tasks as its size needs.
+    Both are per group. A group is split over as many tasks as its size needs. Passing the
+    table's ``n_rows`` saves counting them.
     """
-    n_rows = df.count()
+    n_rows = df.count() if n_rows is None else n_rows
     if n_rows <= rows_per_task(df.sparkSession):
         return with_bounded_running_totals(df, values, order, groups)
 
@@ -124,9 +129,11 @@ def with_bounded_running_totals(
     )
 
 
-def with_group_rank(df: DataFrame, order: Order, groups: Sequence[str], name: str) -> DataFrame:
+def with_group_rank(
+    df: DataFrame, order: Order, groups: Sequence[str], name: str, n_rows: int | None = None
+) -> DataFrame:
     """Add each row's position in its group, from 1, however large the group is."""
-    counted = with_running_totals(df.withColumn(_RANK, F.lit(1)), [_RANK], order, groups)
+    counted = with_running_totals(df.withColumn(_RANK, F.lit(1)), [_RANK], order, groups, n_rows)
     return counted.withColumnRenamed(f"{_RANK}_running", name).drop(_RANK, f"{_RANK}_total")
 
 
@@ -166,7 +173,9 @@ def _with_ranges(keyed: DataFrame, bounds_json: list[str]) -> DataFrame:
         is_beyond = F.get(bounds, position + stride - 1) < F.col(_KEY)
         return F.when(is_beyond, position + stride).otherwise(position)
 
-    return keyed.withColumn(_RANGE, F.aggregate(constant(strides, "array<int>"), F.lit(0), advance))
+    # As a plain column over an in-memory table, this would run before the bounds are parsed once.
+    found = F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
+    return keyed.withColumn(_RANGE, F.explode(F.array(found)))
 
 
 def _range_starts(ranged: DataFrame) -> list[int]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.operators.combine import lookup_join, measure
+from loanflow.operators.combine import lookup_join, measure, shared_columns
 from loanflow.operators.labels import HORIZON, label_loans
 from loanflow.operators.updates import RECEIVED_AT, UPDATE_ID, apply_updates
 from loanflow.plans.labels import LabelTables
@@ -26,10 +26,8 @@ def upsert_reports(root: DataRoot, reports: str, updates: str, output: str = MER
     The inputs stay as they are, so a stopped run can simply be started again.
     """
     root.protect([reports, updates], [output])
-    stored = root.read(reports)
-    known = [name for name in stored.columns if name in PERFORMANCE_UPDATES.names]
-    merged = apply_updates(stored.selectExpr(*known), root.read(updates, PERFORMANCE_UPDATES))
-    return root.write(output, merged)
+    stored, feed = root.read(reports), root.read(updates, PERFORMANCE_UPDATES)
+    return root.write(output, apply_updates(stored.selectExpr(*shared_columns(stored, feed)), feed))
 
 
 def refresh_labels(
@@ -38,7 +36,9 @@ def refresh_labels(
     """Relabel only the loans that ``updates`` touch, and replace their stored labels.
 
     ``reports`` are those the stored labels were built from. Afterwards both tables equal a full
-    rebuild from the corrected reports. Returns the touched loans' old and new labels.
+    rebuild from the corrected reports. They are narrow and loan-sized, so they are rewritten
+    whole; a stop during that write leaves them marked unfinished, to be rebuilt. Returns the
+    touched loans' old and new labels.
     """
     touched = materialize(updates.select(LOAN).distinct())
     touched_bytes = measure(touched).n_bytes
@@ -46,10 +46,8 @@ def refresh_labels(
     def of_touched(df: DataFrame, how: str = "left_semi") -> DataFrame:
         return lookup_join(df, touched, [LOAN], how, touched_bytes)
 
-    history = apply_updates(
-        of_touched(reports.select(LOAN, *REPORT_ORDER)),
-        updates.select(LOAN, *REPORT_ORDER, UPDATE_ID, RECEIVED_AT),
-    )
+    updates = updates.select(LOAN, *REPORT_ORDER, UPDATE_ID, RECEIVED_AT)
+    history = apply_updates(of_touched(reports.select(*shared_columns(reports, updates))), updates)
     stored = tables.read()
     old = of_touched(stored).select(LOAN, F.col(DEFAULTED).alias("old_defaulted"))
     relabelled = materialize(label_loans(history, horizon).join(old, LOAN, "left"))

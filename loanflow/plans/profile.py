@@ -22,8 +22,8 @@ from loanflow.schemas import (
     LOSS_COLUMNS,
     MARKER_COLUMNS,
     MISSING_CODES,
+    MONTH,
     MONTH_COLUMNS,
-    REPORT_ORDER,
     ZERO_BALANCE_CODE,
 )
 from loanflow.session import run_concurrently
@@ -59,10 +59,14 @@ def first_payment_counts(loans: DataFrame) -> DataFrame:
 
 
 def preview_reports(reports: DataFrame, n_rows: int = 5) -> DataFrame:
-    """The first reports of the first loan; the other columns settle ties."""
-    leading = [LOAN, *REPORT_ORDER]
-    others = [name for name in reports.columns if name not in leading]
-    return reports.orderBy(*map(F.asc_nulls_last, leading + others)).limit(n_rows)
+    """The first reports by loan and month; the other columns settle ties.
+
+    Only the two keys are scanned in full. They give a filter that spares the other columns.
+    """
+    keys = reports.select(LOAN, MONTH).orderBy(LOAN, MONTH).take(n_rows)
+    loans, months = {key[LOAN] for key in keys}, {key[MONTH] for key in keys}
+    candidates = reports.where(F.col(LOAN).isin(loans) & F.col(MONTH).isin(months))
+    return candidates.orderBy(LOAN, MONTH, F.struct(*reports.columns)).limit(n_rows)
 
 
 def profile_origination(root: DataRoot, origination: str) -> DataFrame:

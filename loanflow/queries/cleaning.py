@@ -72,8 +72,11 @@ FINITE_LOSSES_SQL = f"""
 SELECT {LOAN}, {MONTH}, {each("if(isfinite({c}), {c}, NULL) AS {c}", LOSS_COLUMNS)}
 FROM performance"""
 
+# Kept within the extremes, so that floating-point error cannot make a constant column vary.
+_FILLED = "coalesce({c}, least(greatest(avg({c}) OVER (), min({c}) OVER ()), max({c}) OVER ()))"
+
 MEAN_IMPUTE_SQL = f"""
-SELECT {LOAN}, {MONTH}, {each("coalesce({c}, avg({c}) OVER ()) AS {c}", LOSS_COLUMNS)},
+SELECT {LOAN}, {MONTH}, {each(_FILLED + " AS {c}", LOSS_COLUMNS)},
     {each("if(t.{c} IS NULL AND count(t.{c}) OVER () > 0, 1, 0)", LOSS_COLUMNS, " + ")} AS n_filled
 FROM ({FINITE_LOSSES_SQL}) t"""
 

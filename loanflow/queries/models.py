@@ -20,7 +20,9 @@ from loanflow.queries.tables import path_of, raw_book, stored_book
 from loanflow.schemas import CREDIT_SCORE, DEFAULTED, FLAG, LOAN, PROGRESS, SCORE, TRAIN, VAL
 from loanflow.sources.storage import DataRoot, materialize
 
-# An exploratory budget: 16 small fits, where a default `Search` takes 276 large ones.
+# Exploratory budgets. A dozen trees rank about as well as fifty but overstate small probabilities,
+# and this search takes 16 small fits where a default one takes 276 large ones.
+QUICK_SETTINGS = BoostingSettings(n_rounds=12)
 QUICK_SEARCH = Search(n_random=2, n_guided=1, space=SearchSpace(max_depth=(3, 6), n_rounds=(3, 8)))
 
 
@@ -32,13 +34,13 @@ def prepared_loans(spark: SparkSession, folder: str) -> tuple[FeatureModel, Data
 
 
 def fitted_scorer(spark: SparkSession, folder: str) -> score.Scorer:
-    """Features and a default model with the standard settings, both fitted on train."""
+    """Features and a default model with `QUICK_SETTINGS`, both fitted on train."""
     preparation, loans = prepared_loans(spark, folder)
     return score.Scorer(preparation, _fit(loans, preparation.features))
 
 
 def _fit(loans: DataFrame, features: list[str]) -> DefaultModel:
-    return fit_default_model(TrainingSet.of(split_rows(loans, TRAIN), features))
+    return fit_default_model(TrainingSet.of(split_rows(loans, TRAIN), features), QUICK_SETTINGS)
 
 
 def train_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,17 +79,17 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_cv(spark: SparkSession, folder: str) -> DataFrame:
-    """The standard settings, scored by five-fold stratified cross-validation on train."""
+    """`QUICK_SETTINGS`, scored by five-fold stratified cross-validation on train."""
     preparation, loans = prepared_loans(spark, folder)
     folds = TrainingSet.of(split_rows(loans, TRAIN), preparation.features, n_folds=5)
-    return validation.cross_validate(folds, BoostingSettings()).table(spark)
+    return validation.cross_validate(folds, QUICK_SETTINGS).table(spark)
 
 
 def time_series_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Train loans scored by models fitted on earlier loans only; stores each fold's AUC."""
     root = DataRoot.scratch(spark, "forward-validation")
     loans = split_rows(dataset(spark, folder), TRAIN)
-    scores = root.write(train.SCORES, validation.forward_scores(loans))
+    scores = root.write(train.SCORES, validation.forward_scores(loans, QUICK_SETTINGS))
     root.write(train.METRICS, ranking_metrics(scores, [FOLD]))
     return scores
 
@@ -106,7 +108,8 @@ def tune_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
 def recursive_feature_elimination(spark: SparkSession, folder: str) -> DataFrame:
     """The feature set halved step by step down to five, with each step's validation AUC."""
     preparation, loans = prepared_loans(spark, folder)
-    return eliminate_features(split_rows(loans, TRAIN), split_rows(loans, VAL), preparation.features)
+    fitted_on, measured_on = split_rows(loans, TRAIN), split_rows(loans, VAL)
+    return eliminate_features(fitted_on, measured_on, preparation.features, settings=QUICK_SETTINGS)
 
 
 def progress_regression(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,14 +13,7 @@ from loanflow.plans import profile
 from loanflow.queries.cleaning import FINITE_LOSSES_SQL, MEAN_IMPUTE_SQL
 from loanflow.queries.features import pearson_sql
 from loanflow.queries.tables import each, path_of, table
-from loanflow.schemas import (
-    LOAN,
-    LOSS_COLUMNS,
-    MONTH_COLUMNS,
-    ORIGINATION,
-    PERFORMANCE,
-    REPORT_ORDER,
-)
+from loanflow.schemas import LOSS_COLUMNS, MONTH_COLUMNS, ORIGINATION, PERFORMANCE
 from loanflow.sources.storage import DataRoot
 
 
@@ -66,9 +59,7 @@ def preview_performance(spark: SparkSession, folder: str) -> DataFrame:
     return profile.preview_reports(table(spark, folder, "performance"))
 
 
-PREVIEW_PERFORMANCE_SQL = f"""
-SELECT * FROM performance
-ORDER BY {each("{c} NULLS LAST", [LOAN, *REPORT_ORDER, *PERFORMANCE.names])} LIMIT 5"""
+PREVIEW_PERFORMANCE_SQL = "SELECT * FROM performance ORDER BY ALL NULLS FIRST LIMIT 5"
 
 
 def describe_performance(spark: SparkSession, folder: str) -> DataFrame:

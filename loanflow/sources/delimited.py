@@ -84,7 +84,9 @@ def parse_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     Empty fields become null and text is kept exactly, quotes and spaces included.
     """
     kept = [name for name in lines.columns if name != RAW_LINE]
-    well_formed = lines.where(_fault(layout).isNull()).withColumn("_fields", _fields())
+    # Testing for empty fields within each cast makes generated code too long for the JIT compiler.
+    fields = F.transform(_fields(), lambda field: F.when(field != "", field))
+    well_formed = lines.where(_fault(layout).isNull()).withColumn("_fields", fields)
     return well_formed.selectExpr(*kept, *(_typed(layout, name) for name in layout.table.names))
 
 
@@ -117,10 +119,11 @@ def _fields() -> Column:
 
 
 def _typed(layout: FileLayout, name: str) -> str:
-    text = f"_fields[{layout.fields.names.index(name)}]"
+    text = f"get(_fields, {layout.fields.names.index(name)})"
     type_name = layout.type_names[name]
-    digits = f"substring_index({text}, '.', 1)" if type_name in ("int", "bigint") else text
-    return f"if({text} = '', NULL, CAST({digits} AS {type_name})) AS {name}"
+    if type_name in ("int", "bigint"):
+        text = f"substring_index({text}, '.', 1)"
+    return f"CAST({text} AS {type_name}) AS {name}"
 
 
 def _fault(layout: FileLayout) -> Column:

@@ -14,7 +14,7 @@ def arriving_tables(
     spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """The rows of Parquet files as they land in a folder, at most ``max_files`` per batch."""
-    return _reader(spark, max_files).schema(schema).parquet(folder)
+    return _reader(spark, max_files).schema(schema).parquet(folder).selectExpr(*schema.names)
 
 
 def arriving_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Comparing Spark results with expected rows, in any order and up to floating-point error."""
+"""Looking at plans, and comparing rows in any order and up to floating-point error."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import spark_partition_id
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -50,6 +53,19 @@ def assert_matches_sql(df: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(df, rows)
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = df.checkpoint().groupBy(spark_partition_id()).count().toPandas()["count"]
+    return sizes.max() / sizes.sum()
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, int | float):
         both_nan = math.isnan(got) and math.isnan(wanted)
@@ -58,5 +74,6 @@ def _same(got, wanted) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
+    floats = [value + 0.0 for value in row if isinstance(value, float)]
+    return exact, [f"{value:.7g}" for value in floats], [repr(value) for value in floats]
