@@ -1 +1 @@
-"""Feature preparation as ``pyspark.ml`` stages: fitted on train, saved, and applied to any batch."""
+"""Feature preparation as ``pyspark.ml`` stages: fitted on train, saved, applied to any batch."""

@@ -16,6 +16,8 @@ from loanflow.operators.levels import LEVEL_KEY
 # A column's dictionary up to this size, a few dozen levels, is a map literal and needs no join.
 INLINE_BYTES = 4096
 
+_LEVEL = "_level"
+
 
 def measure_levels(levels: DataFrame, columns: Sequence[str]) -> tuple[dict, dict]:
     """The number of levels of each column, and the bytes that they take in a join."""
@@ -46,10 +48,10 @@ class LevelDictionary(Model, SavedStage):
         )
         for name in (name for name in self.n_bytes if name not in literals):
             entries = self.levels.where(F.col("column_name") == name).select(
-                F.col("level_value").alias("_level"), F.struct(*self.fallbacks).alias(entry_of[name])
+                F.col("level_value").alias(_LEVEL), F.struct(*self.fallbacks).alias(entry_of[name])
             )
-            keyed = found.withColumn("_level", _level(name))
-            found = lookup_join(keyed, entries, ["_level"], "left", self.n_bytes[name])
+            keyed, unjoined = (df.withColumn(_LEVEL, _level(name)) for df in (found, dataset))
+            found = lookup_join(keyed, entries, [_LEVEL], "left", self.n_bytes[name], unjoined)
 
         types = dict(self.levels.dtypes)
         codes = [

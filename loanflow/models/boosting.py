@@ -123,11 +123,11 @@ def feature_importance(spark: SparkSession, model_path: str, features: Sequence[
     A split's gain is the squared error that it removes from its tree's targets. Only the saved
     node table has it per split.
     """
-    splits = spark.read.parquet(f"{model_path}/trees/data").where("nodeData.leftChild >= 0")
+    nodes = spark.read.parquet(f"{model_path}/trees/data").select("nodeData.*")
     gains = (
-        splits.selectExpr("nodeData.split.featureIndex", "nodeData.gain * nodeData.rawCount AS gain")
-        .groupBy(name_at(features, "featureIndex").alias("feature_name"))
-        .agg(F.count("*").alias("n_splits"), F.avg("gain").alias("mean_gain"))
+        nodes.where("leftChild >= 0")
+        .groupBy(name_at(features, "split.featureIndex").alias("feature_name"))
+        .agg(F.expr("count(*) AS n_splits"), F.expr("avg(gain * rawCount) AS mean_gain"))
     )
     in_order = gains.selectExpr("sort_array(collect_list(struct(-mean_gain, *))) AS features")
     return in_order.select(F.posexplode("features").alias("place", "feature")).selectExpr(

@@ -26,7 +26,11 @@ class ProgressModel(Model, SavedStage):
 
 
 def fit_progress_model(
-    train: TrainingSet, n_trees: int = 30, max_depth: int = 5, leaf_rows: int = 100, seed: int = SEED
+    train: TrainingSet,
+    n_trees: int = 30,
+    max_depth: int = 5,
+    leaf_rows: int = 100,
+    seed: int = SEED,
 ) -> ProgressModel:
     """Fit a random forest.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanflow.functions.columns import column, float_columns, quoted
 from loanflow.functions.numbers import finite, is_finite
-from loanflow.schemas import CATEGORICAL_FEATURES, MISSING_CODES, NUMERIC_FEATURES
+from loanflow.schemas import CATEGORICAL_FEATURES, LENDER_COLUMNS, MISSING_CODES, NUMERIC_FEATURES
 
 MISSING_LEVEL = "missing"
 SELLER_SERVICER_MATCH = "seller_servicer_match"
@@ -55,7 +55,7 @@ def clean_loans(loans: DataFrame) -> DataFrame:
     Also marks the loans that their own seller services. Needs no fitting and no shuffle.
     """
     known = codes_to_null(cast_features(loans))
-    matched = known.withColumn(SELLER_SERVICER_MATCH, columns_match("seller_name", "servicer_name"))
+    matched = known.withColumn(SELLER_SERVICER_MATCH, columns_match(*LENDER_COLUMNS))
     filled = flag_and_fill(matched, CATEGORICAL_FEATURES, MISSING_LEVEL)
     return flag_and_fill(filled, NUMERIC_FEATURES, 0)
 

@@ -47,11 +47,13 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     lookup_bytes: int | None = None,
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, with a table in which none is.
 
     The lookup table is measured, unless the caller knows its size, and broadcast if it is small.
-    Otherwise both sides are shuffled, with the hot keys of ``rows`` spread over many tasks.
+    Otherwise both sides are shuffled, with the hot keys of ``rows`` spread over many tasks. They
+    are found by sampling ``rows``, or ``same_keys`` if that has its keys and is cheaper to read.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep unmatched lookup rows, as {how!r} would")
@@ -59,7 +61,7 @@ def lookup_join(
         lookup_bytes = measure(lookup).n_bytes
     if lookup_bytes <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, on, how)
+    return _salted_join(rows, lookup, on, how, rows if same_keys is None else same_keys)
 
 
 def natural_join(large: DataFrame, small: DataFrame) -> DataFrame:
@@ -136,14 +138,16 @@ def _value_sizes(schema: StructType, prefix: str = "") -> Iterator[str]:
             yield f"coalesce({VALUE_BYTES}L * octet_length(to_json({value})), 0)"
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, sampled: DataFrame
+) -> DataFrame:
     """Shuffle join in which only the hot keys are salted, and only their lookup rows copied.
 
     The salt is the number of the input partition. It spreads even identical rows, and a retried
     task gives its rows the same salt in whatever order they reach it.
     """
     key_hash = F.xxhash64(*(column(name).try_cast(rows.schema[name].dataType) for name in on))
-    hot_hashes = _hot_hashes(rows, key_hash)
+    hot_hashes = _hot_hashes(sampled, key_hash)
     if not hot_hashes:
         return rows.join(lookup.hint("merge"), list(on), how)
 

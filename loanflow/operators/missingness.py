@@ -37,12 +37,13 @@ def drop_null_columns(
 ) -> DataFrame:
     """Drop the columns in which ``"all"`` or ``"any"`` values are missing.
 
-    ``counts`` are the table's `null_counts`, for callers that already have them.
+    An empty table keeps its columns. ``counts`` are the table's `null_counts`, for callers that
+    already have them.
     """
     if how not in ("all", "any"):
         raise ValueError(f"how must be 'all' or 'any', got {how!r}")
     counts = null_counts(df) if counts is None else counts
-    return df.drop(*(name for (name,) in counts.where(f"{how}_null").select("column_name").collect()))
+    return df.drop(*(row.column_name for row in counts.where(f"any_null AND {how}_null").collect()))
 
 
 def missingness_crosstab(df: DataFrame, markers: Sequence[str]) -> DataFrame:

@@ -10,12 +10,14 @@ from loanflow.features.scaling import MinMaxScaler
 from loanflow.operators import levels
 from loanflow.operators.cleaning import codes_to_null
 from loanflow.operators.labels import attach_labels, label_loans
+from loanflow.operators.missingness import drop_null_columns
 from loanflow.queries.cleaning import CODES_TO_NULL_SQL
 from loanflow.queries.labels import BUILD_LABELS_SQL
 from loanflow.queries.tables import each, table
 from loanflow.schemas import (
     CATEGORICAL_FEATURES,
     FIRST_PAYMENT,
+    LENDER_COLUMNS,
     LOAN,
     MODEL_COLUMNS,
     NEW_LOANS,
@@ -74,7 +76,8 @@ FROM ({levels_sql("origination")}) GROUP BY 1, 2"""
 def unseen_levels(spark: SparkSession, folder: str) -> DataFrame:
     """The levels of the new loans that no closed loan has, which would get fallback codes."""
     known = levels.level_counts(table(spark, folder, "origination"), CATEGORICAL_FEATURES)
-    return levels.unseen_levels(materialize(_new_levels(spark, folder)), known, CATEGORICAL_FEATURES)
+    batch = materialize(_new_levels(spark, folder))
+    return levels.unseen_levels(batch, known, CATEGORICAL_FEATURES)
 
 
 UNSEEN_LEVELS_SQL = f"""
@@ -175,13 +178,20 @@ FROM cells LEFT JOIN codes USING (column_name, level_value)
 LEFT JOIN (SELECT column_name, count(*) AS k FROM codes GROUP BY 1) USING (column_name)"""
 
 
+def one_hot_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The new loans' coded features as named 0/1 columns. Lenders are too many for that form."""
+    coded = [name for name in CATEGORICAL_FEATURES if name not in LENDER_COLUMNS]
+    model = OneHotEncoder(coded).fit(table(spark, folder, "origination"))
+    return model.to_columns(table(spark, folder, "new_loans").selectExpr(LOAN, *coded).distinct())
+
+
 def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
     """The new loans' numeric features on the scale of the closed loans, unclipped."""
     root = DataRoot.scratch(spark, "scaling")
     model = MinMaxScaler(_SCALED_COLUMNS).fit(codes_to_null(table(spark, folder, "origination")))
     root.save("bounds", model)
     batch = codes_to_null(table(spark, folder, "new_loans")).selectExpr(LOAN, *_SCALED_COLUMNS)
-    stored = root.write("scaled", model.transform(batch.distinct()))
+    stored = root.write("scaled", drop_null_columns(model.transform(batch)).distinct())
     every_column = [StructField(name, DoubleType()) for name in _SCALED_COLUMNS]
     return stored.to(StructType([NEW_LOANS[LOAN], *every_column]))
 

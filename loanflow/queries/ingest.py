@@ -8,12 +8,13 @@ from loanflow.plans import convert
 from loanflow.queries.tables import each, raw_book, table
 from loanflow.schemas import LOAN, MODEL_COLUMNS, MONTH
 from loanflow.sources.buckets import BUCKET, write_bucketed
-from loanflow.sources.csv_files import infer_types, parse_csv_lines
+from loanflow.sources.csv_files import infer_types, parse_csv_lines, with_inferred_types
 from loanflow.sources.delimited import (
     ORIGINATION_LAYOUT,
     PERFORMANCE_LAYOUT,
     FileLayout,
     parse_lines,
+    read_lines,
 )
 from loanflow.sources.storage import DataRoot
 
@@ -63,7 +64,7 @@ TYPED_PERFORMANCE_LINES_SQL = _typed_lines_sql(PERFORMANCE_LAYOUT)
 
 def read_origination(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed raw origination lines as typed rows."""
-    lines = table(spark, folder, "origination_lines").drop("file_name")
+    lines = read_lines(spark, raw_book(folder).origination).drop("file_name")
     return parse_lines(lines, ORIGINATION_LAYOUT)
 
 
@@ -72,7 +73,7 @@ READ_ORIGINATION_SQL = f"SELECT * EXCLUDE (file_name) FROM ({TYPED_ORIGINATION_L
 
 def read_performance(spark: SparkSession, folder: str) -> DataFrame:
     """The well-formed raw performance lines as typed rows."""
-    lines = table(spark, folder, "performance_lines").drop("file_name")
+    lines = read_lines(spark, raw_book(folder).performance).drop("file_name")
     return parse_lines(lines, PERFORMANCE_LAYOUT)
 
 
@@ -134,6 +135,11 @@ SELECT 'origination' AS source_name, {each("{c}", MODEL_COLUMNS)} FROM originati
 UNION ALL SELECT 'new_loans', {each("{c}", MODEL_COLUMNS)} FROM new_loans"""
 
 
+def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the appraisal files, in the types that their values call for."""
+    return with_inferred_types(parse_csv_lines(table(spark, folder, "appraisal_lines")))
+
+
 def infer_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Names and types of the appraisal files' columns, from their header and all their values."""
     return infer_types(parse_csv_lines(table(spark, folder, "appraisal_lines")))

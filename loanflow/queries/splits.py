@@ -80,8 +80,8 @@ FROM ({TIME_RANKS_SQL}) WHERE recency_rank <= 1000"""
 
 def time_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every loan's exact rank in time, and a 90/10 split along it whose sizes are stored."""
-    root = DataRoot.scratch(spark, "time-split")
-    flagged = root.write("split", splits.ranked_split(_dated_loans(spark, folder), splits.TRAIN_VAL))
+    root, loans = DataRoot.scratch(spark, "time-split"), _dated_loans(spark, folder)
+    flagged = root.write("split", splits.ranked_split(loans, splits.TRAIN_VAL))
     root.write("split_sizes", splits.split_sizes(flagged))
     return flagged
 

@@ -123,6 +123,8 @@ CATEGORICAL_FEATURES = (
     "super_conforming_flag",
 )
 
+LENDER_COLUMNS = ("seller_name", "servicer_name")
+
 # Identify a loan or describe its outcome, so a model must never see them.
 NON_FEATURES = (LOAN, FLAG, DEFAULTED, PROGRESS)
 

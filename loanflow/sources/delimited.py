@@ -67,15 +67,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     split and the place in it, since plain numbering would take another pass over the files.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(schemas.LINES).parquet(path)
-    position = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return spark.read.text(path).select(
-        position.alias("line_id"), "_metadata.file_name", F.col("value").alias(RAW_LINE)
-    )
+        lines = spark.read.schema(schemas.LINES).parquet(path)
+    else:
+        row = F.monotonically_increasing_id().alias("row")
+        position = F.struct("_metadata.file_path", "_metadata.file_block_start", row)
+        lines = spark.read.text(path).select(
+            position.alias("line_id"), "_metadata.file_name", F.col("value").alias(RAW_LINE)
+        )
+    # Parsing a line costs far more than shuffling it, so a few files that Spark cannot split,
+    # such as gzipped ones, must not leave most cores idle.
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * lines.rdd.getNumPartitions() <= cores:
+        return lines.repartition(cores, "line_id")
+    return lines
 
 
 def parse_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:

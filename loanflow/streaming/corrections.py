@@ -12,7 +12,9 @@ from loanflow.streaming.table import KeyedTable
 
 LIVE_REPORTS = "live_performance"
 
-_SCHEMA = StructType([*PERFORMANCE, PERFORMANCE_UPDATES[UPDATE_ID], PERFORMANCE_UPDATES[RECEIVED_AT]])
+_SCHEMA = StructType(
+    [*PERFORMANCE, PERFORMANCE_UPDATES[UPDATE_ID], PERFORMANCE_UPDATES[RECEIVED_AT]]
+)
 
 
 def start_correcting(

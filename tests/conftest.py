@@ -1,32 +1,28 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from loanflow.session import BROADCAST_BYTES, ROWS_PER_TASK
+from loanflow.session import JOB_SETTINGS
 from loanflow.sources.storage import DataRoot, small_table
 from tests.odd_book import write_odd_book
-
-# With thousands of tiny jobs, compiling and capturing call sites would cost more than the work.
-_FOR_TINY_JOBS = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
+from tests.settings import AS_IF_LARGE, changed
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=JOB_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config(map=_FOR_TINY_JOBS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -52,27 +48,13 @@ def root(spark, tmp_path):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(changed(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Send small tables down the paths of large ones: split ranges, salted joins, no broadcast."""
-    configure(
-        {ROWS_PER_TASK: "20", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

@@ -1,7 +1,12 @@
 """Raw files. The damaged lines here are made up for the tests."""
 
+import csv
+
+import pandas as pd
 import pytest
 
+from loanflow.queries.ingest import read_csv_inferred
+from loanflow.queries.tables import path_of
 from loanflow.schemas import LINES, LOAN, MONTH, ORIGINATION, ORIGINATION_FILE, PERFORMANCE, STATUS
 from loanflow.sources.csv_files import infer_types, parse_csv_lines, read_csv
 from loanflow.sources.delimited import (
@@ -104,10 +109,24 @@ def test_csv_types_come_from_every_value(spark, tmp_path):
     typed = read_csv(spark, str(tmp_path))
     assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string", "string", "string"]
     assert_same_rows(
-        typed, [(1, 5.0, "4", 'x, "y"', None), (2, 6.0, None, None, None), (3, 6.5, "1e3", None, None)]
+        typed,
+        [(1, 5.0, "4", 'x, "y"', None), (2, 6.0, None, None, None), (3, 6.5, "1e3", None, None)],
     )
 
 
+def test_archived_csv_records_equal_those_of_the_standard_parser(spark, odd_book):
+    typed = read_csv_inferred(spark, odd_book)
+    kinds = [{"bigint": int, "double": float, "string": str}[kind] for _, kind in typed.dtypes]
+    assert kinds == [str, int, float, str, float, str, str, float]
+    lines = pd.read_parquet(path_of(odd_book, "appraisal_lines")).query("line_no > 1").raw_line
+    expected = [
+        [kind(text) if text else None for kind, text in zip(kinds, record + [""] * len(kinds))]
+        for record in csv.reader(lines)
+        if record
+    ]
+    assert_same_rows(typed, expected)
+
+
 @pytest.mark.parametrize(
     ("lines", "expected"),
     [

@@ -1,5 +1,6 @@
 from datetime import date
 
+import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from loanflow.features.preparation import CANDIDATE_FEATURES, encode_loans, fit_
 from loanflow.features.scaling import MinMaxModel, MinMaxScaler
 from loanflow.features.selection import FeatureFilter
 from loanflow.operators.cleaning import clean_loans
+from loanflow.queries.encoding import one_hot_columns
+from loanflow.queries.tables import path_of
 from loanflow.queries.tables import table as stored_table
-from loanflow.schemas import LOAN, MODEL_COLUMNS, NON_FEATURES
+from loanflow.schemas import CATEGORICAL_FEATURES, LENDER_COLUMNS, LOAN, MODEL_COLUMNS, NON_FEATURES
 from tests.comparing import assert_same_rows, plan_of
 
 BATCH = ["R", "B", "C", "unseen", None]
@@ -80,6 +83,18 @@ def test_the_first_fitted_level_is_dropped_whatever_the_batch_holds(train, batch
     assert_same_rows(wide, [(2, "C", 1, 0), (4, None, 0, 0)])
 
 
+def test_indicator_columns_equal_a_comparison_with_each_fitted_level(spark, odd_book):
+    wide = one_hot_columns(spark, odd_book).toPandas().set_index(LOAN).sort_index()
+    fitted = pd.read_parquet(path_of(odd_book, "origination"))
+    new = pd.read_parquet(path_of(odd_book, "new_loans")).drop_duplicates().sort_values(LOAN)
+    expected = {}
+    for name in (name for name in CATEGORICAL_FEATURES if name not in LENDER_COLUMNS):
+        for level in sorted(fitted[name].dropna().unique()):
+            expected[f"{name}__{level}"] = list(new[name] == level)
+        expected[f"{name}__nan"] = list(new[name].isna())
+    assert list(wide.to_dict("list").items()) == list(expected.items())
+
+
 def test_very_many_indicators_stay_sparse(spark):
     loans = spark.range(MAX_INDICATOR_COLUMNS).selectExpr("string(id) AS c")
     model = OneHotEncoder(["c"]).fit(loans)

@@ -1,5 +1,7 @@
 """The model analyses on the odd book, held to what the credit score alone achieves."""
 
+from functools import partial
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from loanflow.queries import models
 from loanflow.queries.splits import BUILD_DATASET_FROM_TEXT_SQL, BUILD_DATASET_SQL, dataset
 from loanflow.queries.tables import path_of
 from loanflow.schemas import LOAN, TIME_ORDER
+from loanflow.session import run_concurrently
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
 
@@ -28,6 +31,27 @@ def loans(odd_book):
     return frame_of(odd_book, BUILD_DATASET_SQL)
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_book):
+    """Every analysis's result, computed side by side because each one leaves most cores idle."""
+    analyses = [
+        models.train_and_evaluate,
+        models.train_and_evaluate_from_text,
+        models.tune_hyperparameters,
+        models.recursive_feature_elimination,
+        models.stratified_cv,
+        models.time_series_cv,
+        models.train_boosted_trees,
+        models.train_baseline,
+        models.validation_curve,
+        models.feature_importance,
+        models.progress_regression,
+        models.score_new_loans,
+    ]
+    found = run_concurrently(spark, [partial(run, spark, odd_book) for run in analyses], 4)
+    return {analysis: result.toPandas() for analysis, result in zip(analyses, found)}
+
+
 def assert_ranks_well(scored, loans, by="flag"):
     joined = loans.merge(scored, on=[LOAN, "defaulted"], suffixes=("", "_scored"), validate="1:1")
     assert len(joined) == len(loans) == len(scored)
@@ -36,20 +60,20 @@ def assert_ranks_well(scored, loans, by="flag"):
         assert brute_force.auc(own.defaulted, own.score) > brute_force.credit_score_auc(own) - SLACK
 
 
-def test_boosted_trees_rank_every_split(spark, odd_book, loans):
-    assert_ranks_well(models.train_boosted_trees(spark, odd_book).toPandas(), loans)
+def test_boosted_trees_rank_every_split(results, loans):
+    assert_ranks_well(results[models.train_boosted_trees], loans)
 
 
-def test_the_baseline_sees_nothing_but_the_credit_score(spark, odd_book, loans):
-    scored = models.train_baseline(spark, odd_book).toPandas()
+def test_the_baseline_sees_nothing_but_the_credit_score(results, loans):
+    scored = results[models.train_baseline]
     assert_ranks_well(scored, loans)
     assert scored.groupby("credit_score").score.nunique().max() == 1
     for _, own in scored.groupby("flag"):
         assert own.split_auc.to_numpy() == pytest.approx(brute_force.auc(own.defaulted, own.score))
 
 
-def test_the_validation_curve_has_every_boosting_round(spark, odd_book, loans):
-    curve = sorted(models.validation_curve(spark, odd_book).collect())
+def test_the_validation_curve_has_every_boosting_round(results, loans):
+    curve = sorted(results[models.validation_curve].itertuples(index=False))
     val = loans[loans.flag == "val"]
     n_rounds = models.QUICK_SETTINGS.n_rounds
     expected = [(number + 1, len(val), val.defaulted.sum()) for number in range(n_rounds)]
@@ -57,21 +81,21 @@ def test_the_validation_curve_has_every_boosting_round(spark, odd_book, loans):
     assert curve[-1].val_auc > brute_force.credit_score_auc(val) - SLACK
 
 
-def test_the_credit_score_is_the_most_important_feature(spark, odd_book):
-    ranked = sorted(models.feature_importance(spark, odd_book).collect())
+def test_the_credit_score_is_the_most_important_feature(results):
+    ranked = sorted(results[models.feature_importance].itertuples(index=False))
     assert ranked[0].feature_name == "credit_score"
     assert [row.mean_gain for row in ranked] == sorted((row.mean_gain for row in ranked))[::-1]
 
 
-def test_elimination_ends_with_five_features_that_still_rank(spark, odd_book, loans):
-    steps = models.recursive_feature_elimination(spark, odd_book).toPandas()
+def test_elimination_ends_with_five_features_that_still_rank(results, loans):
+    steps = results[models.recursive_feature_elimination]
     last = steps[steps.step_no == steps.step_no.max()]
     assert len(last) == 5 and "credit_score" in set(last.feature_name)
     assert last.val_auc.min() > brute_force.credit_score_auc(loans[loans.flag == "val"]) - SLACK
 
 
-def test_stratified_folds_cover_train_and_average_into_the_score(spark, odd_book, loans):
-    points = models.stratified_cv(spark, odd_book).toPandas()
+def test_stratified_folds_cover_train_and_average_into_the_score(results, loans):
+    points = results[models.stratified_cv]
     train, folds = loans[loans.flag == "train"], points[points.boosting_round == 1]
     assert (folds.n_loans.sum(), folds.n_defaults.sum()) == (len(train), train.defaulted.sum())
     assert folds.n_defaults.max() - folds.n_defaults.min() <= 1
@@ -81,10 +105,10 @@ def test_stratified_folds_cover_train_and_average_into_the_score(spark, odd_book
     assert means.max() > brute_force.credit_score_auc(train) - 0.01
 
 
-def test_forward_folds_score_every_later_block(spark, odd_book, loans):
+def test_forward_folds_score_every_later_block(results, loans):
     train = loans[loans.flag == "train"].sort_values(list(TIME_ORDER))
     train = train.assign(block=[6 * place // len(train) for place in range(len(train))])
-    scored = models.time_series_cv(spark, odd_book).toPandas()
+    scored = results[models.time_series_cv]
     later = train[train.block > 0]
     assert dict(zip(scored[LOAN], scored.fold_no)) == dict(zip(later[LOAN], later.block))
     assert_ranks_well(scored, later, by="block")
@@ -100,8 +124,8 @@ def test_no_label_of_a_scored_block_affects_its_scores(spark, odd_book):
     assert_same_rows(scores(book.withColumn("defaulted", flipped)), scores(book))
 
 
-def test_tuning_marks_its_best_trial(spark, odd_book, loans):
-    trials = models.tune_hyperparameters(spark, odd_book).toPandas().sort_values("trial_no")
+def test_tuning_marks_its_best_trial(results, loans):
+    trials = results[models.tune_hyperparameters].sort_values("trial_no")
     assert list(trials.phase) == ["random", "random", "guided"]
     assert trials.eta.is_unique
     (best,) = trials[trials.is_best].cv_score
@@ -117,16 +141,16 @@ def test_tuning_marks_its_best_trial(spark, odd_book, loans):
     ],
     ids=["tables", "text"],
 )
-def test_the_main_job_measures_every_split(spark, odd_book, job, sql):
-    metrics = {row.flag: row for row in job(spark, odd_book).collect()}
+def test_the_main_job_measures_every_split(results, odd_book, job, sql):
+    metrics = {row.flag: row for row in results[job].itertuples(index=False)}
     for flag, own in frame_of(odd_book, sql).groupby("flag"):
         assert metrics[flag][1:3] == (len(own), own.defaulted.sum())
         assert metrics[flag].auc > brute_force.credit_score_auc(own) - SLACK
         assert metrics[flag].train_minutes > 0
 
 
-def test_predicted_progress_beats_the_mean_in_every_split(spark, odd_book, loans):
-    predicted = models.progress_regression(spark, odd_book).toPandas()
+def test_predicted_progress_beats_the_mean_in_every_split(results, loans):
+    predicted = results[models.progress_regression]
     assert predicted.predicted_progress.count() == len(loans)
     mean = predicted[predicted.flag == "train"].undefaulted_progress.mean()
     for _, own in predicted.groupby("flag"):
@@ -134,8 +158,8 @@ def test_predicted_progress_beats_the_mean_in_every_split(spark, odd_book, loans
         assert error < ((own.undefaulted_progress - mean) ** 2).mean()
 
 
-def test_every_new_loan_is_scored_once_even_with_unseen_values(spark, odd_book):
-    scored = models.score_new_loans(spark, odd_book).toPandas().set_index(LOAN).sort_index()
+def test_every_new_loan_is_scored_once_even_with_unseen_values(results, odd_book):
+    scored = results[models.score_new_loans].set_index(LOAN).sort_index()
     new = pd.read_parquet(path_of(odd_book, "new_loans")).drop_duplicates().set_index(LOAN)
     assert scored.credit_score.equals(new.credit_score.sort_index())
     assert scored.score.between(0, 1).all()

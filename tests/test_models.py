@@ -1,4 +1,4 @@
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
@@ -86,8 +86,7 @@ def test_staged_scores_equal_those_of_shorter_fits(model, train, held_out):
     curve = dict(validation_curve(model, held_out).select("boosting_round", "auc").collect())
     assert sorted(curve) == [1, 2, 3]
     for n_rounds, auc in curve.items():
-        shorter = fit_default_model(train, BoostingSettings(**asdict(SMALL) | {"n_rounds": n_rounds}))
-        scored = shorter.transform(held_out)
+        scored = fit_default_model(train, replace(SMALL, n_rounds=n_rounds)).transform(held_out)
         at_round = staged.where(F.col("boosting_round") == n_rounds)
         assert_same_rows(at_round.select(LOAN, "score"), scored.select(LOAN, "score"))
         rows = scored.toPandas()

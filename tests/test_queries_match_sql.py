@@ -1,12 +1,17 @@
-"""Every analysis with an SQL definition gives exactly its columns, types and rows."""
+"""Every analysis with an SQL definition gives exactly its columns, types and rows.
+
+Each runs on the sample tables as they are, and on the odd book by the paths of large tables.
+"""
 
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from loanflow import queries
 from tests.comparing import assert_matches_sql
+from tests.settings import AS_IF_LARGE, changed
 
 
 def _defined_in_sql():
@@ -15,17 +20,27 @@ def _defined_in_sql():
         for name, member in members.items():
             sql = members.get(f"{name.upper()}_SQL")
             if sql and getattr(member, "__module__", None) == found.name:
-                yield pytest.param(member, sql, id=name)
+                yield name, (member, sql)
+
+
+DEFINITIONS = dict(_defined_in_sql())
 
 
-every_query = pytest.mark.parametrize(("query", "sql"), list(_defined_in_sql()))
+@pytest.fixture(scope="module", params=["sample_book", "odd_book"])
+def comparisons(request, spark):
+    """The selected comparisons, run side by side because each one leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if item.module is request.module]
 
+    def compare(query, sql):
+        assert_matches_sql(query(spark, folder), folder, sql)
 
-@every_query
-def test_on_the_sample_tables(spark, sample_book, query, sql):
-    assert_matches_sql(query(spark, sample_book), sample_book, sql)
+    with changed(spark, AS_IF_LARGE if request.param == "odd_book" else {}):
+        with ThreadPoolExecutor(4) as pool:
+            names = sorted({item.callspec.params["name"] for item in selected})
+            return {name: pool.submit(compare, *DEFINITIONS[name]) for name in names}
 
 
-@every_query
-def test_on_odd_rows_by_the_paths_of_large_tables(spark, odd_book, as_if_large, query, sql):
-    assert_matches_sql(query(spark, odd_book), odd_book, sql)
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_the_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

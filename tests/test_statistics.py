@@ -107,7 +107,8 @@ def test_a_rank_error_is_kept_where_cells_hold_many_values(spark):
 
 def test_the_profile_is_exact_on_all_rows_and_close_on_the_sample(spark, odd_book):
     reports = pd.read_parquet(path_of(odd_book, "performance"))
-    rows = {row.column_name: row for row in profiling.profile_performance(spark, odd_book).collect()}
+    summary = profiling.profile_performance(spark, odd_book)
+    rows = {row.column_name: row for row in summary.collect()}
     assert set(rows) == set(reports)
     for name, row in rows.items():
         assert row.n_rows == len(reports)
