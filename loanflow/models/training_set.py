@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.operators.splits import FOLD, SEED, stratified_folds
@@ -15,6 +15,9 @@ from loanflow.sources.storage import materialize
 
 VECTOR = "_features"
 
+# Binning a row into the histograms of all its features costs about as much as sorting this many.
+_ROW_WEIGHT = 4
+
 
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the features as one vector column."""
@@ -55,15 +58,10 @@ class TrainingSet:
         if not n_rows or not features:
             raise ValueError(f"cannot fit on {n_rows} labelled loans and {len(features)} features")
 
-        spark = loans.sparkSession
-        slots = max(
-            spark.sparkContext.defaultParallelism,
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-        )
-        n_partitions = min(math.ceil(n_rows / rows_per_task(spark)), slots)
         rows = labelled.select(LOAN, label, *features)
         if n_folds:
             rows = stratified_folds(rows, n_folds, seed, label)
+        n_partitions = _n_partitions(loans.sparkSession, n_rows)
         in_order = rows.repartition(n_partitions, LOAN).sortWithinPartitions(LOAN)
         vectors = materialize(assemble(in_order, features).drop(LOAN, *features))
         return cls(vectors, list(features), label, n_rows, mean_label, n_folds)
@@ -76,3 +74,9 @@ class TrainingSet:
         """The other folds, to fit the model that scores this one."""
         n_rows = self.n_rows - self.n_rows // self.n_folds
         return replace(self, rows=self.rows.where(F.col(FOLD) != fold_no), n_rows=n_rows, n_folds=0)
+
+
+def _n_partitions(spark: SparkSession, n_rows: int) -> int:
+    by_size = math.ceil(n_rows * _ROW_WEIGHT / rows_per_task(spark))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(by_size, max(configured, spark.sparkContext.defaultParallelism))

@@ -87,14 +87,19 @@ def correlation_matrix(
 def correlation_with(
     df: DataFrame, columns: Sequence[str], target: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``n_pairs`` and ``correlation`` of each column with ``target``, per group."""
+    """Per group of ``n_rows`` rows: each column's ``n_pairs`` and ``correlation`` with a target."""
     stacked = stack(df, columns, "double", [*by, finite(target).cast("double").alias("target")])
-    sums = stacked.withColumn("value", finite("value")).groupBy(*by, "column_no").agg(*_pair_sums())
-    return sums.select(
-        name_at(columns, "column_no").alias("column_name"),
-        *by,
-        "n_pairs",
-        zero_if_tiny(_correlation()).alias("correlation"),
+    return (
+        stacked.withColumn("value", finite("value"))
+        .groupBy(*by, "column_no")
+        .agg(F.count("*").alias("n_rows"), *_pair_sums())
+        .select(
+            name_at(columns, "column_no").alias("column_name"),
+            *by,
+            "n_rows",
+            "n_pairs",
+            zero_if_tiny(_correlation()).alias("correlation"),
+        )
     )
 
 

@@ -13,10 +13,11 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from loanflow.functions.columns import column, constant, numeric_columns
+from loanflow.functions.columns import column, columns_of_type, constant, numeric_columns
 from loanflow.functions.numbers import magnitude_cell, sample_std
 from loanflow.operators.ranking import with_running_totals
 from loanflow.operators.reshape import stack_finite
@@ -24,6 +25,9 @@ from loanflow.sources.storage import materialize, small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+# Months, ages and codes are few enough to get a cell for each value.
+_OWN_CELL_BELOW = 250_000
+
 _SUMMARY_COLUMNS = (
     "column_name string, n_values bigint, mean_value double, std_value double,"
     " min_value double, q25 double, q50 double, q75 double, max_value double"
@@ -84,7 +88,7 @@ def moments(df: DataFrame, columns: Sequence[str]) -> list[ColumnSummary]:
     return [ColumnSummary(name, *found.get(number, ())) for number, name in enumerate(columns)]
 
 
-def moment_aggregates(value: str) -> list:
+def moment_aggregates(value: str) -> list[Column]:
     """The aggregates behind `moments`, for a column that is finite or null."""
     n, low, high = f"count({value})", f"min({value})", f"max({value})"
     return [
@@ -139,11 +143,22 @@ def _quartile_places(n_values: int) -> set[int]:
     return {*map(math.floor, places), *map(math.ceil, places)}
 
 
+def _cell_of_value(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A small integer itself; otherwise its magnitude cell, plus a half to tell the two apart."""
+    integers = set(columns_of_type(df, IntegralType))
+    positions = [column_no for column_no, name in enumerate(columns) if name in integers]
+    has_own_cell = F.col("column_no").isin(positions) & (F.abs("value") < _OWN_CELL_BELOW)
+    return F.when(has_own_cell, F.col("value")).otherwise(magnitude_cell("value") + 0.5)
+
+
 def _locate_quartiles(df: DataFrame, columns: Sequence[str]) -> list[Row]:
-    """Per column with values: the at most six cells next to its quartiles, and its moments."""
+    """Per column with values: the at most six cells next to its quartiles, and its moments.
+
+    The windows run over cells, of which a column has a bounded number however long it is.
+    """
     cells = (
         stack_finite(df, columns)
-        .groupBy("column_no", magnitude_cell("value").alias("cell"))
+        .groupBy("column_no", _cell_of_value(df, columns).alias("cell"))
         .agg(
             F.expr("count(*) AS n"),
             F.expr("avg(value) AS mean"),
@@ -155,7 +170,7 @@ def _locate_quartiles(df: DataFrame, columns: Sequence[str]) -> list[Row]:
     whole = Window.partitionBy("column_no")
     placed = cells.withColumns(
         {
-            "before": F.sum("n").over(whole.orderBy("cell")) - F.col("n"),
+            "before": F.sum("n").over(whole.orderBy("low")) - F.col("n"),
             "last_place": F.sum("n").over(whole) - 1,
             "grand_mean": F.sum(F.expr("n * mean")).over(whole) / F.sum("n").over(whole),
         }
@@ -164,12 +179,12 @@ def _locate_quartiles(df: DataFrame, columns: Sequence[str]) -> list[Row]:
         f"{share}D * last_place > before - 1 AND {share}D * last_place < before + n"
         for share in QUARTILES
     )
+    nearby = f"collect_list(struct(before, n, low, high)) FILTER (WHERE {holds_quartile})"
     squares = "sum(n * (variance + pow(mean - grand_mean, 2)))"
     return (
         placed.groupBy("column_no")
         .agg(
-            F.expr(f"collect_list(struct(before, n, low, high)) FILTER (WHERE {holds_quartile})")
-            .alias("cells"),
+            F.expr(f"{nearby} AS cells"),
             F.expr("sum(n) AS n_values"),
             F.expr("max(grand_mean)"),
             sample_std("sum(n)", squares, "min(low)", "max(high)").alias("std_value"),

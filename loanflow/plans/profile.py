@@ -37,6 +37,8 @@ ORIGINATION_PROFILE, PERFORMANCE_PROFILE = "origination_profile", "performance_p
 # Bin edges for first-payment months. The few loans from the last edge on are outliers.
 FIRST_PAYMENT_EDGES = (200900, 201000, 201100, 201150)
 
+PREVIEW_ROWS = 5
+
 _QUARTILE_RANK_ERROR = 0.01
 
 
@@ -58,7 +60,7 @@ def first_payment_counts(loans: DataFrame) -> DataFrame:
     return counts.withColumnRenamed("n_rows", "n_loans")
 
 
-def preview_reports(reports: DataFrame, n_rows: int = 5) -> DataFrame:
+def preview_reports(reports: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first reports by loan and month; the other columns settle ties.
 
     Only the two keys are scanned in full. They give a filter that spares the other columns.
@@ -133,7 +135,7 @@ def profile_performance(
     def store_others() -> None:
         root.write_all(
             {
-                "preview": preview_reports(reports),
+                "preview": reports.limit(PREVIEW_ROWS),
                 "yearly_histograms": yearly_histograms(sample, MONTH_COLUMNS),
                 "missingness": missingness_dependence(sample, MARKER_COLUMNS),
                 "correlations": correlation_matrix(sample, LOSS_COLUMNS),

@@ -109,7 +109,7 @@ FROM pairs"""
 def feature_label_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Each candidate feature's correlation with default in each split; a drop shows overfit."""
     found = correlation_with(_encoded(spark, folder), CANDIDATE_FEATURES, DEFAULTED, [FLAG])
-    return found.withColumnsRenamed({"column_name": "feature_name", "n_pairs": "n_loans"})
+    return found.selectExpr("column_name AS feature_name", FLAG, "n_rows AS n_loans", "correlation")
 
 
 FEATURE_LABEL_CORRELATIONS_SQL = f"""{FEATURE_STAGES_SQL}

@@ -9,6 +9,8 @@ from loanflow.sources.storage import DataRoot
 BUCKET = "row_hash"
 N_BUCKETS = 50
 
+_N_SALTS = 3
+
 
 def bucket_of(loan: Column, n_buckets: int = N_BUCKETS) -> Column:
     """A loan's bucket. It depends on the loan number alone, so all tables and runs agree."""
@@ -18,10 +20,13 @@ def bucket_of(loan: Column, n_buckets: int = N_BUCKETS) -> Column:
 def into_buckets(df: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
     """Add ``row_hash`` and gather each bucket's rows, ready to be written by it.
 
-    Repartitioning would give a whole bucket to one task. Rebalancing lets Spark split large
-    buckets, such as that of a pool account, into as many evenly sized files as they need.
+    Repartitioning by bucket would give a pool account to one task. A small salt shares every
+    bucket among a few, and rebalancing lets Spark split it further into evenly sized files.
     """
-    return df.withColumn(BUCKET, bucket_of(F.col(LOAN), n_buckets)).hint("rebalance", BUCKET)
+    placed = df.withColumns(
+        {BUCKET: bucket_of(F.col(LOAN), n_buckets), "_salt": F.spark_partition_id() % _N_SALTS}
+    )
+    return placed.hint("rebalance", BUCKET, "_salt").drop("_salt")
 
 
 def write_bucketed(

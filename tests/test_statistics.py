@@ -182,14 +182,14 @@ def test_correlations_equal_those_of_pandas(numbers, numbers_df):
     assert_same_rows(correlation_matrix(numbers_df, list(numbers)), rows)
     assert_same_rows(
         correlation_with(numbers_df, list(numbers), "tied"),
-        [(a, n, r) for a, b, n, r in rows if b == "tied"],
+        [(a, len(numbers), n, r) for a, b, n, r in rows if b == "tied"],
     )
 
 
 def test_a_side_that_is_constant_where_the_other_is_present_has_no_correlation(table):
     df = table([(0.1, 1.0), (0.1, 2.0), (0.1, 4.0), (9.0, INF)], "x double, y double")
     assert_same_rows(correlation_matrix(df, ["x", "y"], upper_only=True), [("x", "y", 3, None)])
-    assert_same_rows(correlation_with(df, ["x"], "y"), [("x", 3, None)])
+    assert_same_rows(correlation_with(df, ["x"], "y"), [("x", 4, 3, None)])
     assert_same_rows(correlation_matrix(df.limit(0), ["x"]), [("x", "x", 0, None)])
 
 

@@ -55,7 +55,7 @@ def test_buckets_give_back_every_row_once_after_a_rerun(spark, root, odd_book, t
 def test_a_hot_bucket_is_written_by_several_tasks(spark, root, configure, tmp_path):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
     write_bucketed(root, "pool", spark.range(0, 40000, 1, 8).selectExpr(f"'P' AS {LOAN}", "id"))
-    assert len(list((tmp_path / "pool").glob("row_hash=*/*.parquet"))) >= 4
+    assert len(list((tmp_path / "pool").glob("row_hash=*/*.parquet"))) >= 6
 
 
 def test_loans_stay_together_and_spread_evenly(spark, odd_book):

@@ -18,7 +18,7 @@ from loanflow.streaming.convert import start_conversion
 from loanflow.streaming.corrections import current_reports, start_correcting
 from loanflow.streaming.labels import current_labels, start_labelling
 from loanflow.streaming.profile import current_profile, start_profiling, yearly_profile
-from loanflow.streaming.runner import arriving_tables, wait_for
+from loanflow.streaming.runner import arriving_lines, arriving_tables, wait_for
 from loanflow.streaming.scoring import current_scores, start_scoring
 from loanflow.streaming.table import KeyedTable
 from tests.comparing import assert_same_rows
@@ -57,6 +57,15 @@ def test_conversion_stores_every_line_once(root, deliveries):
         assert_same_rows(rejected, rejected_lines(lines, PERFORMANCE_LAYOUT))
 
 
+def test_a_hot_loan_in_a_batch_is_written_by_many_tasks(spark, root, configure, tmp_path):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    configure({"spark.sql.files.minPartitionNum": "8"})
+    line = f"concat('POOL|200901|', id, '{'|' * 29}')"
+    spark.range(0, 40000, 1, 8).selectExpr(line).write.text(root.path("inbox"))
+    wait_for(start_conversion(arriving_lines(spark, root.path("inbox")), root))
+    assert len(list((tmp_path / "performance").glob("row_hash=*/*.parquet"))) >= 6
+
+
 def test_labels_follow_late_reports(either_size, root, deliveries):
     for reports in deliveries("performance", lambda stream: [start_labelling(stream, root)]):
         assert_same_rows(current_labels(root), label_loans(reports))
