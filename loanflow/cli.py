@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from loanflow import schemas
 from loanflow.models.tuning import Search, SearchSpace
@@ -17,6 +18,7 @@ from loanflow.operators.splits import DatasetSplit, split_sizes
 from loanflow.plans import convert, corrections, labels, profile, score, train
 from loanflow.plans.prepare import Preparation
 from loanflow.session import build_session
+from loanflow.sources.buckets import read_bucketed
 from loanflow.sources.loan_files import LoanFiles, read_reports
 from loanflow.sources.storage import DataRoot
 from loanflow.streaming.convert import start_conversion
@@ -120,7 +122,7 @@ def _search(args: Namespace) -> Search:
     return Search(args.random_trials, args.guided_trials, space, args.objective, seed=args.seed)
 
 
-def _arriving(root: DataRoot, args: Namespace, schema) -> DataFrame:
+def _arriving(root: DataRoot, args: Namespace, schema: StructType) -> DataFrame:
     return arriving_tables(root.spark, root.input_path(args.input), schema, args.max_files)
 
 
@@ -194,7 +196,7 @@ def _upsert(root: DataRoot, args: Namespace) -> Outcome:
 @_job("refresh-labels", "performance", "updates", "horizon")
 def _refresh_labels(root: DataRoot, args: Namespace) -> Outcome:
     """Relabel the loans that a batch of corrections touches."""
-    reports, updates = root.read(args.performance), root.read(args.updates)
+    reports, updates = read_bucketed(root, args.performance), root.read(args.updates)
     changes = corrections.refresh_labels(labels.LabelTables(root), reports, updates, args.horizon)
     return changes.groupBy("label_change").count()
 
@@ -205,16 +207,16 @@ def _summary(root: DataRoot, args: Namespace) -> Outcome:
     return profile.summarize_csv(root, args.input)
 
 
-@_job("profile-origination", "origination")
+@_job("profile-origination", "origination", "text")
 def _profile_origination(root: DataRoot, args: Namespace) -> Outcome:
     """Profile the loans at origination."""
-    return profile.profile_origination(root, args.origination)
+    return profile.profile_origination(root, args.origination, args.text)
 
 
-@_job("profile-performance", "performance", "seed")
+@_job("profile-performance", "performance", "text", "seed")
 def _profile_performance(root: DataRoot, args: Namespace) -> Outcome:
     """Profile the monthly reports."""
-    return profile.profile_performance(root, args.performance, seed=args.seed)
+    return profile.profile_performance(root, args.performance, args.text, seed=args.seed)
 
 
 @_job("prune", "performance", "how")

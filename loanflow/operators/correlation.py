@@ -32,27 +32,7 @@ def pair_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     partials = numbers.mapInArrow(partition_sums, PARTIAL_SCHEMA).unionByName(
         every_pair, allowMissingColumns=True
     )
-    pair = Window.partitionBy("x_no", "y_no")
-
-    def from_overall(mean: str) -> Column:
-        overall = F.try_divide(F.sum(F.expr(f"n * {mean}")).over(pair), F.sum("n").over(pair))
-        return F.col(mean) - overall
-
-    merged = (
-        partials.withColumns({"gap_x": from_overall("mean_x"), "gap_y": from_overall("mean_y")})
-        .groupBy("x_no", "y_no")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(n) AS n_pairs"),
-            F.expr("sum(products + n * gap_x * gap_y) AS products"),
-            F.expr("sum(squares_x + n * gap_x * gap_x) AS squares_x"),
-            F.expr("sum(squares_y + n * gap_y * gap_y) AS squares_y"),
-            F.expr("min(low_x) FILTER (WHERE n > 0) AS low_x"),
-            F.expr("max(high_x) FILTER (WHERE n > 0) AS high_x"),
-            F.expr("min(low_x) < max(high_x) AND min(low_y) < max(high_y) AS varies"),
-        )
-    )
-    return merged.select(
+    return _merge_tasks(partials).select(
         "x_no",
         "y_no",
         "n_rows",
@@ -138,6 +118,30 @@ def imputation_shift(df: DataFrame, columns: Sequence[str], target: str) -> Data
     )
 
 
+def _merge_tasks(partials: DataFrame) -> DataFrame:
+    """Add up each pair's sums, after moving them from their task's means to the overall ones."""
+    pair = Window.partitionBy("x_no", "y_no")
+
+    def from_overall(mean: str) -> Column:
+        overall = F.try_divide(F.sum(F.expr(f"n * {mean}")).over(pair), F.sum("n").over(pair))
+        return F.col(mean) - overall
+
+    return (
+        partials.withColumns({"gap_x": from_overall("mean_x"), "gap_y": from_overall("mean_y")})
+        .groupBy("x_no", "y_no")
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(n) AS n_pairs"),
+            F.expr("sum(products + n * gap_x * gap_y) AS products"),
+            F.expr("sum(squares_x + n * gap_x * gap_x) AS squares_x"),
+            F.expr("sum(squares_y + n * gap_y * gap_y) AS squares_y"),
+            F.expr("min(low_x) FILTER (WHERE n > 0) AS low_x"),
+            F.expr("max(high_x) FILTER (WHERE n > 0) AS high_x"),
+            F.expr("min(low_x) < max(high_x) AND min(low_y) < max(high_y) AS varies"),
+        )
+    )
+
+
 def _pair_sums() -> list[Column]:
     """What `_correlation` needs, over the rows that have both ``value`` and ``target``."""
     both = "FILTER (WHERE value IS NOT NULL AND target IS NOT NULL)"

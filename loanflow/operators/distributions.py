@@ -89,30 +89,17 @@ def density_curves(
     grids = [_grid(summary) for summary in summaries if summary.std_value]
     grid = _of_column(grids, "column_name: string, n: bigint, low: double, span: double, h: double")
     values = stack_finite(df, [entry["column_name"] for entry in grids])
-    offset = F.col("value") - grid["low"]
-    if exact:
-        weights = values.groupBy("column_no", "value").count()
-    else:
-        narrow_bin = F.floor(offset / grid["h"] * _BINS_PER_BANDWIDTH).alias("bin")
-        weights = values.groupBy("column_no", narrow_bin).agg(
-            (grid["low"] + F.avg(offset)).alias("value"), F.count("*").alias("count")
-        )
-
-    last = n_points - 1
-    reach, step = grid["h"] * _KERNEL_REACH, grid["span"] / last
-    reached = F.sequence(
-        F.greatest(F.floor((offset - reach) / step), F.lit(0)).cast("int"),
-        F.least(F.ceil((offset + reach) / step), F.lit(last)).cast("int"),
-    )
-    x = grid["low"] + F.col("point_no") * grid["span"] / last
+    x = grid["low"] + F.col("point_no") * grid["span"] / (n_points - 1)
     distance = (x - F.col("value")) / grid["h"]
-    masses = weights.withColumn("point_no", F.explode(reached)).select(
-        "column_no", "point_no", (F.col("count") * F.exp(distance * distance / -2)).alias("mass")
+    totals = (
+        _weighted_values(values, grid, exact)
+        .withColumn("point_no", F.explode(_points_in_reach(grid, n_points)))
+        .groupBy("column_no", "point_no")
+        .agg(F.sum(F.col("count") * F.exp(distance * distance / -2)).alias("mass"))
     )
     every_point = df.sparkSession.range(len(grids) * n_points, numPartitions=1).selectExpr(
         f"int(id DIV {n_points}) AS column_no", f"int(id % {n_points}) AS point_no"
     )
-    totals = masses.groupBy("column_no", "point_no").agg(F.sum("mass").alias("mass"))
     density = F.zeroifnull("mass") / (grid["n"] * grid["h"] * math.sqrt(2 * math.pi))
     return every_point.join(totals, ["column_no", "point_no"], "left").select(
         grid["column_name"].alias("column_name"),
@@ -123,6 +110,25 @@ def density_curves(
     )
 
 
+def _weighted_values(values: DataFrame, grid: Column, exact: bool) -> DataFrame:
+    if exact:
+        return values.groupBy("column_no", "value").count()
+    offset = F.col("value") - grid["low"]
+    narrow_bin = F.floor(offset / grid["h"] * _BINS_PER_BANDWIDTH).alias("bin")
+    return values.groupBy("column_no", narrow_bin).agg(
+        (grid["low"] + F.avg(offset)).alias("value"), F.count("*").alias("count")
+    )
+
+
+def _points_in_reach(grid: Column, n_points: int) -> Column:
+    offset = F.col("value") - grid["low"]
+    reach, step = grid["h"] * _KERNEL_REACH, grid["span"] / (n_points - 1)
+    return F.sequence(
+        F.greatest(F.floor((offset - reach) / step), F.lit(0)).cast("int"),
+        F.least(F.ceil((offset + reach) / step), F.lit(n_points - 1)).cast("int"),
+    )
+
+
 def _of_column(entries: list[dict], fields: str) -> Column:
     """The entry that belongs to a stacked row's ``column_no``."""
     return F.get(constant(entries, f"array<struct<{fields}>>"), "column_no")

@@ -14,7 +14,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -26,8 +26,10 @@ Order = Sequence[str | Column]
 MAX_RANGES = 8192
 _SAMPLES_PER_RANGE = 24
 
-# Up to this many rows from the end, a top-k scan finds a key faster than ranges do.
+# A top-k scan finds a key near the end in one pass. Every task returns k rows, though, so it only
+# suits a small k and a table of moderate size.
 _TOP_K_LIMIT = 5000
+_TOP_K_TASKS = 100
 
 _KEY, _RANGE, _GROUP, _RANK = "_sort_key", "_range", "_group", "_rank"
 
@@ -142,25 +144,27 @@ def _sort_key(order: Order) -> Column:
     return F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
 
 
-def _up_to_row(groups: Sequence[str], order: Order):
+def _up_to_row(groups: Sequence[str], order: Order) -> WindowSpec:
     ordered = Window.partitionBy(*groups).orderBy(*order)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _key_text() -> Column:
-    return F.to_json(_KEY, _LOSSLESS_JSON)
+def _as_json(key: Column | str) -> Column:
+    return F.to_json(key, _LOSSLESS_JSON)
 
 
 def _sample_bounds(keyed: DataFrame, n_rows: int, min_ranges: int = 1) -> list[str]:
-    """Ascending keys, as JSON, that cut the rows into ranges of about equal size."""
+    """Ascending keys, as JSON, that cut the rows into ranges of about equal size.
+
+    The sample is sorted in one task. `MAX_RANGES` keeps it to about 200,000 keys at any scale.
+    """
     spark = keyed.sparkSession
     by_size = math.ceil(n_rows / rows_per_task(spark))
     n_ranges = min(max(by_size, spark.sparkContext.defaultParallelism, min_ranges), MAX_RANGES)
-    n_samples = n_ranges * _SAMPLES_PER_RANGE
-    sample = keyed.select(_KEY).sample(min(1.0, n_samples / max(n_rows, 1)), seed=0)
-    in_order = sample.orderBy(_KEY).limit(2 * n_samples).select(_key_text()).collect()
-    step = max(1, math.ceil(len(in_order) / n_ranges))
-    return [text for (text,) in in_order[step - 1 :: step]]
+    fraction = min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(n_rows, 1))
+    in_order = F.sort_array(F.collect_list(_KEY))
+    bounds = F.filter(in_order, lambda _, place: (place + 1) % _SAMPLES_PER_RANGE == 0)
+    return keyed.select(_KEY).sample(fraction, seed=0).agg(F.transform(bounds, _as_json)).first()[0]
 
 
 def _with_ranges(keyed: DataFrame, bounds_json: list[str]) -> DataFrame:
@@ -173,8 +177,9 @@ def _with_ranges(keyed: DataFrame, bounds_json: list[str]) -> DataFrame:
         is_beyond = F.get(bounds, position + stride - 1) < F.col(_KEY)
         return F.when(is_beyond, position + stride).otherwise(position)
 
-    # As a plain column over an in-memory table, this would run before the bounds are parsed once.
     found = F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
+    # Spark computes plain columns of an in-memory table before it folds constants, which would
+    # parse the bounds again at every step. It leaves a generated column for later.
     return keyed.withColumn(_RANGE, F.explode(F.array(found)))
 
 
@@ -194,10 +199,10 @@ def _keys_at(keys: DataFrame, ranks: set[int], n_rows: int, rank_error: float) -
     """The keys at the given ranks, as JSON. At most the ranges that hold them are sorted."""
     if not ranks:
         return {}
-    n_last = n_rows - min(ranks) + 1
-    if n_last <= min(_TOP_K_LIMIT, rows_per_task(keys.sparkSession)):
-        last = keys.orderBy(F.desc(_KEY)).limit(n_last).select(_key_text()).collect()
-        return {rank: last[n_rows - rank][0] for rank in ranks}
+    task_rows = rows_per_task(keys.sparkSession)
+    if n_rows - min(ranks) < min(_TOP_K_LIMIT, task_rows) and n_rows <= _TOP_K_TASKS * task_rows:
+        from_last = keys.orderBy(F.desc(_KEY)).select(_as_json(_KEY))
+        return {rank: from_last.offset(n_rows - rank).first()[0] for rank in ranks}
 
     bounds = _sample_bounds(keys, n_rows, math.ceil(2 / rank_error) if rank_error else 1)
     ranged = _with_ranges(keys, bounds)
@@ -207,4 +212,4 @@ def _keys_at(keys: DataFrame, ranks: set[int], n_rows: int, rank_error: float) -
         return {rank: bounds[at - 1] for rank, at in holding.items()}
 
     ranked = ranged.where(F.col(_RANGE).isin(*holding.values())).withColumn(_RANK, _rank(starts))
-    return dict(ranked.where(F.col(_RANK).isin(*ranks)).select(_RANK, _key_text()).collect())
+    return dict(ranked.where(F.col(_RANK).isin(*ranks)).select(_RANK, _as_json(_KEY)).collect())

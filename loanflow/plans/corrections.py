@@ -15,6 +15,7 @@ from loanflow.schemas import (
     PROGRESS,
     REPORT_ORDER,
 )
+from loanflow.sources.buckets import read_bucketed
 from loanflow.sources.storage import DataRoot, materialize
 
 MERGED = "performance_merged"
@@ -26,7 +27,7 @@ def upsert_reports(root: DataRoot, reports: str, updates: str, output: str = MER
     The inputs stay as they are, so a stopped run can simply be started again.
     """
     root.protect([reports, updates], [output])
-    stored, feed = root.read(reports), root.read(updates, PERFORMANCE_UPDATES)
+    stored, feed = read_bucketed(root, reports), root.read(updates, PERFORMANCE_UPDATES)
     return root.write(output, apply_updates(stored.selectExpr(*shared_columns(stored, feed)), feed))
 
 

@@ -1,5 +1,7 @@
 """Getting to know a table: summaries and distributions, stored as tables rather than charts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from loanflow.schemas import (
 )
 from loanflow.session import run_concurrently
 from loanflow.sources.csv_files import read_csv
+from loanflow.sources.delimited import PERFORMANCE_LAYOUT, parse_lines, read_lines
 from loanflow.sources.loan_files import read_loans, read_reports
 from loanflow.sources.storage import DataRoot, materialize
 
@@ -71,78 +74,46 @@ def preview_reports(reports: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame
     return candidates.orderBy(LOAN, MONTH, F.struct(*reports.columns)).limit(n_rows)
 
 
-def profile_origination(root: DataRoot, origination: str) -> DataFrame:
+def profile_origination(root: DataRoot, origination: str, text: bool = False) -> DataFrame:
     """Profile all loans. Stores the distributions and the returned summary of every column."""
-    loans = read_loans(root.spark, root.input_path(origination))
-    chartable = chartable_loans(loans)
-    root = root.child(ORIGINATION_PROFILE)
-
-    def store_summary() -> DataFrame:
-        nulls = null_counts(loans).select("column_name", "n_rows", "null_ratio")
-        return root.write(SUMMARY, nulls.join(describe(loans), "column_name", "left"))
-
-    def store_distributions() -> None:
-        summaries = summarize(chartable, chartable.columns)
-        root.write_all(
-            {
-                "histograms": histograms(chartable, summaries),
-                "density_curves": density_curves(chartable, summaries),
-                "first_payments": first_payment_counts(loans),
-                "maturities": maturities_by_year(loans),
-            }
-        )
-
-    summary, _ = run_concurrently(root.spark, [store_summary, store_distributions])
+    loans = read_loans(root.spark, root.input_path(origination), text)
+    output = root.child(ORIGINATION_PROFILE)
+    steps = [_store_loan_summary, _store_loan_distributions]
+    summary, _ = run_concurrently(root.spark, [partial(step, output, loans) for step in steps])
     return summary
 
 
 def profile_performance(
-    root: DataRoot, performance: str, fraction: float = 0.1, seed: int = SEED
+    root: DataRoot, performance: str, text: bool = False, fraction: float = 0.1, seed: int = SEED
 ) -> DataFrame:
     """Summarize all monthly reports, and study one sample of them in depth.
 
     Stores a preview, the sample's distributions, dependence of gaps and loss correlations, and
     the returned summary of every column. Its quartiles are within 1% of their true ranks.
     """
-    reports = read_reports(root.spark, root.input_path(performance))
-    sample = materialize(sample_rows(reports, fraction, seed))
-    root = root.child(PERFORMANCE_PROFILE)
-
-    def store_summary() -> DataFrame:
-        statistics = describe(reports, rank_error=_QUARTILE_RANK_ERROR)
-        summary = null_counts(sample).join(statistics, "column_name", "left")
-        return root.write(
-            SUMMARY,
-            summary.selectExpr(
-                "column_name",
-                f"{reports.count()}L AS n_rows",
-                *statistics.columns[1:],
-                "n_rows AS n_sample",
-                "null_ratio AS sample_null_ratio",
-            ),
-        )
-
-    def store_distributions() -> None:
-        summaries = summarize(sample, numeric_columns(sample))
-        amounts = [summary for summary in summaries if summary.column_name not in MONTH_COLUMNS]
-        root.write_all(
-            {
-                "histograms": histograms(sample, amounts),
-                "density_curves": density_curves(sample, summaries, exact=False),
-            }
-        )
-
-    def store_others() -> None:
-        root.write_all(
-            {
-                "preview": reports.limit(PREVIEW_ROWS),
-                "yearly_histograms": yearly_histograms(sample, MONTH_COLUMNS),
-                "missingness": missingness_dependence(sample, MARKER_COLUMNS),
-                "correlations": correlation_matrix(sample, LOSS_COLUMNS),
-            }
-        )
-
-    summary, *_ = run_concurrently(root.spark, [store_summary, store_distributions, store_others])
+    path, output = root.input_path(performance), root.child(PERFORMANCE_PROFILE)
+    if text:
+        lines = read_lines(root.spark, path).drop("file_name")
+        parsed = materialize(parse_lines(lines, PERFORMANCE_LAYOUT))
+        reports, drawn = parsed.drop("line_id"), sample_rows(parsed, fraction, seed, ["line_id"])
+    else:
+        reports = read_reports(root.spark, path)
+        drawn = sample_rows(reports, fraction, seed)
+    sample = materialize(drawn.drop("line_id"))
+    studies = {
+        "preview": reports.limit(PREVIEW_ROWS),
+        "yearly_histograms": yearly_histograms(sample, MONTH_COLUMNS),
+        "missingness": missingness_dependence(sample, MARKER_COLUMNS),
+        "correlations": correlation_matrix(sample, LOSS_COLUMNS),
+    }
+    summary, *_ = run_concurrently(
+        root.spark,
+        [
+            partial(_store_report_summary, output, reports, sample),
+            partial(_store_report_distributions, output, sample),
+            partial(output.write_all, studies),
+        ],
+    )
     return summary
 
 
@@ -169,3 +140,48 @@ def prune_reports(root: DataRoot, performance: str, how: str = "all") -> DataFra
         }
     )
     return counts
+
+
+def _store_loan_summary(output: DataRoot, loans: DataFrame) -> DataFrame:
+    nulls = null_counts(loans).select("column_name", "n_rows", "null_ratio")
+    return output.write(SUMMARY, nulls.join(describe(loans), "column_name", "left"))
+
+
+def _store_loan_distributions(output: DataRoot, loans: DataFrame) -> None:
+    chartable = chartable_loans(loans)
+    summaries = summarize(chartable, chartable.columns)
+    output.write_all(
+        {
+            "histograms": histograms(chartable, summaries),
+            "density_curves": density_curves(chartable, summaries),
+            "first_payments": first_payment_counts(loans),
+            "maturities": maturities_by_year(loans),
+        }
+    )
+
+
+def _store_report_summary(output: DataRoot, reports: DataFrame, sample: DataFrame) -> DataFrame:
+    statistics = describe(reports, rank_error=_QUARTILE_RANK_ERROR)
+    summary = (
+        null_counts(sample)
+        .join(statistics, "column_name", "left")
+        .selectExpr(
+            "column_name",
+            f"{reports.count()}L AS n_rows",
+            *statistics.columns[1:],
+            "n_rows AS n_sample",
+            "null_ratio AS sample_null_ratio",
+        )
+    )
+    return output.write(SUMMARY, summary)
+
+
+def _store_report_distributions(output: DataRoot, sample: DataFrame) -> None:
+    summaries = summarize(sample, numeric_columns(sample))
+    amounts = [summary for summary in summaries if summary.column_name not in MONTH_COLUMNS]
+    output.write_all(
+        {
+            "histograms": histograms(sample, amounts),
+            "density_curves": density_curves(sample, summaries, exact=False),
+        }
+    )

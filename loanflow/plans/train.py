@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.features.synthesis import derived_features
-from loanflow.models.boosting import (
-    BoostingSettings,
-    DefaultModel,
-    feature_importance,
-    fit_default_model,
-)
+from loanflow.models.boosting import BoostingSettings, feature_importance, fit_default_model
 from loanflow.models.training_set import TrainingSet
 from loanflow.models.tuning import Search, best_trial, trial_table, tune
 from loanflow.operators.combine import tagged, union_all

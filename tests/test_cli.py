@@ -19,6 +19,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 
 RAW = ["--origination-file", "raw/origination", "--performance-file", "raw/performance"]
 TINY_SEARCH = ["--random-trials=1", "--guided-trials=0", "--max-rounds=3", "--max-depth=3"]
+EXACT_MEASURES = ["column_name", "n_rows", "n_values", "mean_value", "min_value", "max_value"]
 TYPED_REPORTS_SQL = f"SELECT * EXCLUDE (line_id) FROM ({READ_PERFORMANCE_SQL})"
 
 
@@ -103,9 +104,12 @@ def test_refreshed_labels_equal_those_of_the_merged_reports(run, converted, odd_
     assert_same_rows(LabelTables(converted).read(), LabelTables(converted, "e", "f").read())
 
 
-def test_profiles_store_their_tables(run, converted, folder):
-    run("profile-origination")
-    run("profile-performance")
+def test_profiles_of_raw_and_converted_files_agree_and_store_their_tables(run, converted, folder):
+    for name in ("origination", "performance"):
+        run(f"profile-{name}", "--text", f"--{name}", f"raw/{name}")
+        of_text = converted.read(f"{name}_profile/summary").select(EXACT_MEASURES).collect()
+        run(f"profile-{name}")
+        assert_same_rows(converted.read(f"{name}_profile/summary").select(EXACT_MEASURES), of_text)
     both = {"summary", "histograms", "density_curves"}
     assert names_in(folder / "origination_profile") == both | {"first_payments", "maturities"}
     of_sample = {"preview", "yearly_histograms", "missingness", "correlations"}
