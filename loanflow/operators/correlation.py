@@ -32,12 +32,13 @@ def pair_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     partials = numbers.mapInArrow(partition_sums, PARTIAL_SCHEMA).unionByName(
         every_pair, allowMissingColumns=True
     )
+    correlation = F.when(F.expr("x_no = y_no AND varies"), 1.0).otherwise(_correlation())
     return _merge_tasks(partials).select(
         "x_no",
         "y_no",
         "n_rows",
         "n_pairs",
-        _correlation().alias("correlation"),
+        correlation.alias("correlation"),
         sample_std("n_pairs", "squares_x", "low_x", "high_x").alias("std_x"),
         "low_x",
         "high_x",

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from loanflow.operators.labels import attach_labels
 from loanflow.operators.ranking import Order, rank_cuts, with_group_rank, with_rank
 from loanflow.schemas import DEFAULTED, FLAG, LOAN, MODEL_COLUMNS, TEST, TIME_ORDER, TRAIN, VAL
+from loanflow.session import run_concurrently
 from loanflow.sources.storage import materialize
 
 SEED = 42
@@ -119,12 +121,15 @@ def modelling_table(
     The holdout is picked before labels are attached, so which loans are test never depends on
     the monthly reports, and unlabelled ones shrink it.
     """
-    n_loans = loans.count()
-    n_test = min(split.test_size, math.floor(n_loans * _exact(split.max_test_share)))
-    (is_development,) = rank_cuts(loans, TIME_ORDER, [n_loans - n_test], n_loans)
 
-    labelled = materialize(
-        attach_labels(loans.select(*MODEL_COLUMNS), labels, split.require_progress)
+    def before_holdout() -> Column:
+        n_loans = loans.count()
+        n_test = min(split.test_size, math.floor(n_loans * _exact(split.max_test_share)))
+        return rank_cuts(loans, TIME_ORDER, [n_loans - n_test], n_loans)[0]
+
+    joined = attach_labels(loans.selectExpr(*MODEL_COLUMNS), labels, split.require_progress)
+    is_development, labelled = run_concurrently(
+        loans.sparkSession, [before_holdout, partial(materialize, joined)]
     )
     development = labelled.where(is_development)
     n_development = development.count()

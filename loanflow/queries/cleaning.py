@@ -40,7 +40,7 @@ def cleaned_sql(loans: str) -> str:
 def _gaps_sql(columns) -> str:
     tests = {name: f"coalesce(isnan({name}), true)" for name in _DOUBLES}
     gaps = (f"{{name: '{name}', gap: {tests.get(name, f'{name} IS NULL')}}}" for name in columns)
-    return f"unnest([{', '.join(gaps)}])"
+    return f"[{', '.join(gaps)}]"
 
 
 def clean_loans(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +91,7 @@ def null_ratios(spark: SparkSession, folder: str) -> DataFrame:
 NULL_RATIOS_SQL = f"""
 SELECT cell.name AS column_name, count(*) AS n_rows, count(*) FILTER (cell.gap) AS n_nulls,
     n_nulls / n_rows AS null_ratio, n_nulls > 0 AS has_nulls
-FROM (SELECT {_gaps_sql(PERFORMANCE.names)} AS cell FROM performance) GROUP BY 1"""
+FROM (SELECT unnest({_gaps_sql(PERFORMANCE.names)}) AS cell FROM performance) GROUP BY 1"""
 
 
 def drop_null_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ DROP_NULL_COLUMNS_SQL = f"""
 SELECT if(zero_balance_code IS NULL, 'running', 'ended') AS slice_name, cell.name AS column_name,
     count(*) AS n_rows, count(*) FILTER (cell.gap) AS n_nulls,
     n_nulls = n_rows AS all_null, n_nulls > 0 AS any_null
-FROM (SELECT zero_balance_code, {_gaps_sql(PERFORMANCE.names)} AS cell FROM performance)
+FROM (SELECT zero_balance_code, unnest({_gaps_sql(PERFORMANCE.names)}) AS cell FROM performance)
 GROUP BY 1, 2"""
 
 
@@ -113,17 +113,20 @@ def missingness_chi2(spark: SparkSession, folder: str) -> DataFrame:
     return missingness_dependence(table(spark, folder, "performance"), MARKER_COLUMNS)
 
 
+_GAP_PATTERNS = f"""
+    SELECT {_gaps_sql(MARKER_COLUMNS)} AS ones, {_gaps_sql(PERFORMANCE.names)} AS twos,
+        count(*) AS k
+    FROM performance GROUP BY 1, 2"""
+
 MISSINGNESS_CHI2_SQL = f"""
 WITH counts AS (
-    SELECT one.name AS column_1, two.name AS column_2,
-        count(*) FILTER (NOT one.gap AND NOT two.gap) AS a,
-        count(*) FILTER (NOT one.gap AND two.gap) AS b,
-        count(*) FILTER (one.gap AND NOT two.gap) AS c,
-        count(*) FILTER (one.gap AND two.gap) AS d, count(*) AS n
-    FROM (
-        SELECT one, {_gaps_sql(PERFORMANCE.names)} AS two
-        FROM (SELECT *, {_gaps_sql(MARKER_COLUMNS)} AS one FROM performance)
-    ) GROUP BY 1, 2
+    SELECT one.name AS column_1, two.name AS column_2, sum(k) AS n,
+        sum(if(NOT one.gap AND NOT two.gap, k, 0))::BIGINT AS a,
+        sum(if(NOT one.gap AND two.gap, k, 0))::BIGINT AS b,
+        sum(if(one.gap AND NOT two.gap, k, 0))::BIGINT AS c,
+        sum(if(one.gap AND two.gap, k, 0))::BIGINT AS d
+    FROM (SELECT *, unnest(twos) AS two FROM (SELECT *, unnest(ones) AS one FROM ({_GAP_PATTERNS})))
+    GROUP BY 1, 2
 )
 SELECT column_1, column_2, a AS n_neither, b AS n_only_2, c AS n_only_1, d AS n_both,
     coalesce(n * pow(greatest(0, abs(a * d - b * c) - n / 2), 2)

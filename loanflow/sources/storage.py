@@ -9,6 +9,7 @@ from itertools import product
 from typing import Any
 
 import pyarrow as pa
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +19,8 @@ from loanflow.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_OUTPUT_NOTES = "_outputs"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
@@ -49,10 +52,16 @@ def small_table(
 
 @dataclass(frozen=True)
 class DataRoot:
-    """The folder under which a job finds its inputs and stores its outputs by name."""
+    """The folder under which a job finds its inputs and stores its outputs by name.
+
+    A rerun replaces its outputs, and nothing else is ever replaced: each output is noted in a
+    hidden folder beside it, and a name that exists without such a note is refused. A root that
+    ``is_scratch`` was made by this run, so it needs no notes.
+    """
 
     spark: SparkSession
     location: str
+    is_scratch: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "DataRoot":
@@ -62,7 +71,7 @@ class DataRoot:
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "DataRoot":
         """A new, empty root in the shared folder, for a run that names none of its own."""
-        return cls(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+        return cls(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}", is_scratch=True)
 
     def path(self, name: str) -> str:
         """Where the output ``name`` lives. Outputs can't be the root itself or lie outside it."""
@@ -76,7 +85,7 @@ class DataRoot:
 
     def child(self, name: str) -> "DataRoot":
         """The root of a part of the job."""
-        return DataRoot(self.spark, self.path(name))
+        return DataRoot(self.spark, self.path(name), self.is_scratch)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a Parquet table. A known schema saves the job that would infer it."""
@@ -88,7 +97,7 @@ class DataRoot:
 
         A rerun replaces the table, whether or not the earlier run finished writing it.
         """
-        df.write.mode("overwrite").partitionBy(list(partition_by)).parquet(self.path(name))
+        df.write.mode("overwrite").partitionBy(list(partition_by)).parquet(self._claim(name))
         return self.read(name, df.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
@@ -109,13 +118,24 @@ class DataRoot:
 
     def write_json(self, name: str, document: Any) -> None:
         """Store a small document."""
-        files.write_json(self.spark, self.path(name), document)
+        files.write_json(self.spark, self._claim(name), document)
 
     def read_json(self, name: str) -> Any:
         """Read a small document."""
         return files.read_json(self.spark, self.path(name))
 
-    def save(self, name: str, stage) -> str:
+    def save(self, name: str, stage: MLWritable) -> str:
         """Store a ``pyspark.ml`` stage and return the path that its ``load`` takes."""
-        stage.write().session(self.spark).overwrite().save(self.path(name))
+        stage.write().session(self.spark).overwrite().save(self._claim(name))
         return self.path(name)
+
+    def _claim(self, name: str) -> str:
+        """The path of an output, once it is certain that only an earlier output can be there."""
+        path = self.path(name)
+        folder, _, leaf = path.rpartition("/")
+        note = f"{folder}/{_OUTPUT_NOTES}/{leaf}"
+        if not self.is_scratch and not files.exists(self.spark, note):
+            if files.exists(self.spark, path):
+                raise FileExistsError(f"{path} is not the output of a job, so it is not replaced")
+            files.write_json(self.spark, note, leaf)
+        return path

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanflow.functions.columns import name_at, numeric_columns
+from loanflow.functions.columns import constant, numeric_columns
 from loanflow.functions.loans import year_of
 from loanflow.functions.numbers import finite
 from loanflow.operators.reshape import stack
@@ -23,36 +23,26 @@ _SCHEMA = (
 
 
 def yearly_profile(reports: DataFrame) -> DataFrame:
-    """Per year and numeric column: the share of nulls and NaN, and moments of the finite values.
-
-    This is a single aggregation, so it works on a stream, with a fixed-size state per row of it.
-    """
+    """Per year and numeric column: the share of nulls and NaN, and moments of the finite values."""
     columns = numeric_columns(reports)
-    values = stack(reports, columns, "double", [year_of(MONTH).alias("reporting_year")])
-    return (
-        values.withColumn("finite", finite("value"))
-        .groupBy("reporting_year", "column_no")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(value IS NULL OR isnan(value)) / count(*) AS null_ratio"),
-            *moment_aggregates("finite"),
-        )
-        .withColumn("column_no", name_at(columns, "column_no"))
-        .withColumnRenamed("column_no", "column_name")
-    )
+    return _as_profile(_yearly_totals(reports, columns), columns)
 
 
 def start_profiling(
     reports: DataFrame, root: DataRoot, interval: str | None = None
 ) -> StreamingQuery:
-    """After each batch, store the `yearly_profile` of everything that has arrived."""
-    table = _table(root)
+    """After each batch, store the `yearly_profile` of everything that has arrived.
+
+    The state is one fixed-size row per year and column, so a session with only a few shuffle
+    partitions suits this stream however much passes through it.
+    """
+    table, columns = _table(root), numeric_columns(reports)
 
-    def store(profile: DataFrame, batch_id: int) -> None:
-        table.replace(profile, batch_id + 1)
+    def store(totals: DataFrame, batch_id: int) -> None:
+        table.replace(_as_profile(totals, columns), batch_id + 1)
 
-    writer = yearly_profile(reports).writeStream.outputMode("complete").foreachBatch(store)
-    return start(writer, root, LIVE_PROFILE, interval)
+    writer = _yearly_totals(reports, columns).writeStream.outputMode("complete")
+    return start(writer.foreachBatch(store), root, LIVE_PROFILE, interval)
 
 
 def current_profile(root: DataRoot) -> DataFrame:
@@ -60,5 +50,38 @@ def current_profile(root: DataRoot) -> DataFrame:
     return _table(root).read()
 
 
+def _yearly_totals(reports: DataFrame, columns: list[str]) -> DataFrame:
+    """Aggregate only the values that are present; one more, constant column counts the rows."""
+    counted = reports.withColumn("_every_row", F.lit(0))
+    year = year_of(MONTH).alias("reporting_year")
+    return (
+        stack(counted, [*columns, "_every_row"], "double", [year])
+        .where("value IS NOT NULL AND NOT isnan(value)")
+        .withColumn("finite", finite("value"))
+        .groupBy("reporting_year", "column_no")
+        .agg(F.count("*").alias("n_present"), *moment_aggregates("finite"))
+    )
+
+
+def _as_profile(totals: DataFrame, columns: list[str]) -> DataFrame:
+    """Give each year a row for every column, also for those that it has no values of."""
+    by_column = F.expr("map_from_entries(collect_list(struct(column_no, struct(*)))) AS found")
+    names = F.posexplode(constant(columns, "array<string>")).alias("column_no", "column_name")
+    return (
+        totals.groupBy("reporting_year")
+        .agg(by_column)
+        .select("*", names, F.expr(f"found[{len(columns)}].n_present AS n_rows"))
+        .withColumn("own", F.expr("found[column_no]"))
+        .selectExpr(
+            "reporting_year",
+            "column_name",
+            "n_rows",
+            "(n_rows - zeroifnull(own.n_present)) / n_rows AS null_ratio",
+            "zeroifnull(own.n_values) AS n_values",
+            *(f"own.{measure}_value" for measure in ("mean", "std", "min", "max")),
+        )
+    )
+
+
 def _table(root: DataRoot) -> KeyedTable:
     return KeyedTable(root.child(LIVE_PROFILE), _SCHEMA, ["reporting_year", "column_name"])

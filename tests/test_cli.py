@@ -45,7 +45,7 @@ def converted(spark, run, folder):
 
 
 def names_in(folder):
-    return {path.name for path in folder.iterdir()}
+    return {path.name for path in folder.glob("[!_]*")}
 
 
 def test_converting_again_doubles_no_rows(run, converted, odd_book):

@@ -38,6 +38,18 @@ def test_outputs_cannot_replace_inputs(root, tmp_path):
             root.protect([source], ["raw"])
 
 
+def test_only_earlier_outputs_are_replaced(spark, root, tmp_path):
+    delivery = tmp_path / "raw" / "q1.txt"
+    delivery.parent.mkdir()
+    delivery.write_text("kept")
+    with pytest.raises(FileExistsError, match="not the output of a job"):
+        root.write("raw", spark.range(1))
+    assert delivery.read_text() == "kept"
+
+    root.write("ours", spark.range(5))
+    assert root.write("ours", spark.range(2)).count() == 2
+
+
 def test_concurrent_steps_keep_their_order_and_raise_failures(spark):
     assert run_concurrently(spark, [spark.range(9).count, lambda: "quick"]) == [9, "quick"]
     with pytest.raises(ZeroDivisionError):
