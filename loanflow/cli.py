@@ -1,8 +1,9 @@
-"""Run a job by name: ``loanflow <job> --root <folder> [options]``.
+"""Run a job by name.
 
 Input names are relative to the root unless they are full paths or URIs.
 """
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -53,6 +54,7 @@ _OPTIONS = {
     "synthesize": {"action": "store_true", "help": "add features derived by column type"},
     "random-trials": {"type": int, "default": Search.n_random},
     "guided-trials": {"type": int, "default": Search.n_guided},
+    "concurrent-trials": {"type": int, "default": Search.concurrent_trials},
     "max-rounds": {"type": int, "default": SearchSpace.n_rounds[1], "help": "most trees per model"},
     "max-depth": {"type": int, "default": SearchSpace.max_depth[1]},
     "objective": {"choices": list(OBJECTIVES), "default": Search.objective},
@@ -65,7 +67,8 @@ _OPTIONS = {
 _RAW_FILES = ("origination-file", "performance-file")
 _TABLES = ("origination", "performance", "test-size", "train-share")
 _DATASET = (*_TABLES, "text", "resume")
-_SEARCH = ("random-trials", "guided-trials", "max-rounds", "max-depth", "objective", "seed")
+_TRIALS = ("random-trials", "guided-trials", "concurrent-trials")
+_SEARCH = (*_TRIALS, "max-rounds", "max-depth", "objective", "seed")
 _STREAM = ("input", "interval", "max-files")
 
 _JOBS: dict[str, tuple[Callable[[DataRoot, Namespace], Outcome], Sequence[str]]] = {}
@@ -74,6 +77,8 @@ _JOBS: dict[str, tuple[Callable[[DataRoot, Namespace], Outcome], Sequence[str]]]
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name, and print its report if it has one."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("loanflow").setLevel(logging.INFO)
     run, _ = _JOBS[args.job]
     outcome = run(DataRoot.at(spark or build_session(f"loanflow {args.job}"), args.root), args)
     if isinstance(outcome, DataFrame):
@@ -119,7 +124,14 @@ def _search(args: Namespace) -> Search:
         max_depth=(SearchSpace.max_depth[0], args.max_depth),
         n_rounds=(SearchSpace.n_rounds[0], args.max_rounds),
     )
-    return Search(args.random_trials, args.guided_trials, space, args.objective, seed=args.seed)
+    return Search(
+        n_random=args.random_trials,
+        n_guided=args.guided_trials,
+        space=space,
+        objective=args.objective,
+        seed=args.seed,
+        concurrent_trials=args.concurrent_trials,
+    )
 
 
 def _arriving(root: DataRoot, args: Namespace, schema: StructType) -> DataFrame:

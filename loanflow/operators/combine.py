@@ -6,9 +6,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructType
 
-from loanflow.functions.columns import column, quoted
+from loanflow.functions.columns import column, columns_of_type, quoted
 from loanflow.session import broadcast_bytes, rows_per_task
 from loanflow.sources.storage import materialize
 
@@ -143,8 +143,8 @@ def _salted_join(
 ) -> DataFrame:
     """Shuffle join in which only the hot keys are salted, and only their lookup rows copied.
 
-    The salt is the number of the input partition. It spreads even identical rows, and a retried
-    task gives its rows the same salt in whatever order they reach it.
+    The salt hashes a row's values with the number of its partition. That spreads even identical
+    rows, and a retried task gives its rows the same salt in whatever order they reach it.
     """
     key_hash = F.xxhash64(*(column(name).try_cast(rows.schema[name].dataType) for name in on))
     hot_hashes = _hot_hashes(sampled, key_hash)
@@ -152,9 +152,12 @@ def _salted_join(
         return rows.join(lookup.hint("merge"), list(on), how)
 
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_copies = F.when(key_hash.isin(hot_hashes), n_salts).otherwise(1)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % n_copies)
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    is_hot = key_hash.isin(hot_hashes)
+    exact_values = map(column, columns_of_type(rows, IntegralType, StringType))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *exact_values), F.lit(n_salts))
+    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+    copied = lookup.withColumn(_SALT, F.explode(every_salt))
     return salted.join(copied.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 

@@ -26,6 +26,9 @@ Order = Sequence[str | Column]
 MAX_RANGES = 8192
 _SAMPLES_PER_RANGE = 24
 
+# Ranges reach tasks by hash, which only evens out when each task gets several.
+_RANGES_PER_CORE = 4
+
 # A top-k scan finds a key near the end in one pass. Every task returns k rows, though, so it only
 # suits a small k and a table of moderate size.
 _TOP_K_LIMIT = 5000
@@ -160,7 +163,8 @@ def _sample_bounds(keyed: DataFrame, n_rows: int, min_ranges: int = 1) -> list[s
     """
     spark = keyed.sparkSession
     by_size = math.ceil(n_rows / rows_per_task(spark))
-    n_ranges = min(max(by_size, spark.sparkContext.defaultParallelism, min_ranges), MAX_RANGES)
+    by_cores = _RANGES_PER_CORE * spark.sparkContext.defaultParallelism
+    n_ranges = min(max(by_size, by_cores, min_ranges), MAX_RANGES)
     fraction = min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(n_rows, 1))
     in_order = F.sort_array(F.collect_list(_KEY))
     bounds = F.filter(in_order, lambda _, place: (place + 1) % _SAMPLES_PER_RANGE == 0)

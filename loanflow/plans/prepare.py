@@ -1,5 +1,6 @@
 """From loans and monthly reports to the stored model-ready table, in stages that can resume."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
@@ -16,6 +17,8 @@ from loanflow.sources import files
 from loanflow.sources.loan_files import LoanFiles
 from loanflow.sources.storage import DataRoot
 
+log = logging.getLogger(__name__)
+
 UNSCALED, SCALED, FEATURE_STATE = "unscaled", "scaled", "feature_state"
 STAGE_TABLES = (DEFAULT_LABELS, PROGRESS_LABELS, UNSCALED, SCALED)
 
@@ -104,9 +107,11 @@ class Preparation:
         if tables[0] in self._finished:
             return
         if all(name in self._reusable and self.root.is_committed(name) for name in tables):
+            log.info("reusing %s", ", ".join(tables))
             self.reused += tables
             self._finished += tables
             return
+        log.info("building %s", ", ".join(tables))
         # Later stages stop counting as finished before the tables they came from are touched.
         self._reusable = []
         self._record()

@@ -70,10 +70,10 @@ def train_prepared(
 
     def store_results() -> DataFrame:
         scores = model.transform(loans).select(LOAN, FLAG, DEFAULTED, SCORE)
-        return evaluate(root, root.write(SCORES, scores))
+        return evaluate(root, root.write(SCORES, scores), train_minutes=minutes)
 
     _, metrics = run_concurrently(root.spark, [store_model, store_results])
-    return metrics.withColumn("train_minutes", F.lit(minutes))
+    return metrics
 
 
 def tune_settings(root: DataRoot, train: TrainingSet, search: Search) -> BoostingSettings:
@@ -85,15 +85,16 @@ def tune_settings(root: DataRoot, train: TrainingSet, search: Search) -> Boostin
     return best
 
 
-def evaluate(root: DataRoot, scores: DataFrame) -> DataFrame:
-    """Store each split's recall curve and ranking metrics, and return the metrics."""
+def evaluate(root: DataRoot, scores: DataFrame, **facts: float) -> DataFrame:
+    """Store each split's recall curve, and store and return its metrics with ``facts`` added."""
 
     def store_curves() -> None:
         root.write(RECALL_CURVES, precision_recall_curve(scores, [FLAG]))
 
     def store_metrics() -> DataFrame:
-        metrics = ranking_metrics(scores, [FLAG])
-        return root.write(METRICS, metrics.withColumnRenamed("n_rows", "n_loans"))
+        metrics = ranking_metrics(scores, [FLAG]).withColumnRenamed("n_rows", "n_loans")
+        added = {name: F.lit(value) for name, value in facts.items()}
+        return root.write(METRICS, metrics.withColumns(added))
 
     _, metrics = run_concurrently(root.spark, [store_curves, store_metrics])
     return metrics
