@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from loanflow.features.dictionary import LevelDictionary, measure_levels
 from loanflow.features.stage import SavedStage
+from loanflow.frames import materialize
 from loanflow.operators.levels import LEVEL_KEY, level_counts, stack_levels
 from loanflow.operators.ranking import first_rows, with_group_rank
 from loanflow.schemas import CATEGORICAL_FEATURES, DEFAULTED, TIME_ORDER
-from loanflow.sources.storage import materialize
 
 ORDINAL, TARGET = "ord_enc", "enc"
 

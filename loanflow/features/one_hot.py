@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from loanflow.features.dictionary import LevelDictionary, measure_levels
 from loanflow.features.stage import SavedStage
+from loanflow.frames import materialize, small_table
 from loanflow.functions.columns import column, quoted
 from loanflow.operators.levels import LEVEL_KEY, stack_levels
 from loanflow.operators.ranking import with_group_rank
 from loanflow.schemas import CATEGORICAL_FEATURES
-from loanflow.sources.storage import materialize, small_table
 
 NUMBER, NAME = "indicator_no", "indicator_name"
 

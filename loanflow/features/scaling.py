@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.features.stage import SavedStage
@@ -39,8 +39,11 @@ class MinMaxModel(Model, SavedStage):
         )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        def scale(name: str):
+        def scale(name: str) -> Column:
             low, high = self.bounds[name]
+            # Sparing the many 0/1 flags keeps the generated code short enough to be compiled.
+            if (low, high) == (0, 1):
+                return F.expr(f"double({quoted(name)})")
             return F.expr(f"({quoted(name)} - {low!r}D) / {high - low!r}D")
 
         scaled = {name: scale(name) for name in self.scaled}

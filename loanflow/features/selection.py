@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.features.stage import SavedStage
+from loanflow.frames import small_table
 from loanflow.functions.columns import name_at
 from loanflow.operators.correlation import pair_statistics
-from loanflow.sources.storage import small_table
 
 MAX_CORRELATION = 0.7
 

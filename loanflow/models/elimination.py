@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanflow.frames import small_table
 from loanflow.models.boosting import BoostingSettings, fit_default_model
 from loanflow.models.training_set import TrainingSet
 from loanflow.operators.combine import union_all
 from loanflow.operators.metrics import ranking_metrics
 from loanflow.schemas import DEFAULTED, SCORE
-from loanflow.sources.storage import small_table
 
 _STEP_COLUMNS = (
     "step_no int, n_features int, feature_name string, importance_rank int, gain_share double,"

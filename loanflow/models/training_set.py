@@ -8,10 +8,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanflow.frames import materialize
 from loanflow.operators.splits import FOLD, SEED, stratified_folds
 from loanflow.schemas import DEFAULTED, LOAN, NON_FEATURES
 from loanflow.session import rows_per_task
-from loanflow.sources.storage import materialize
 
 VECTOR = "_features"
 

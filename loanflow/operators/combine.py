@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructType
 
+from loanflow.frames import materialize
 from loanflow.functions.columns import column, columns_of_type, quoted
 from loanflow.session import broadcast_bytes, rows_per_task
-from loanflow.sources.storage import materialize
 
 # What a row costs in a join's hash table beyond its values, and what any one value costs.
 ROW_BYTES = 32

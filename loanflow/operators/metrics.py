@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanflow.frames import materialize
 from loanflow.functions.columns import column
 from loanflow.functions.numbers import is_finite, magnitude_cell
 from loanflow.operators.combine import lookup_join
 from loanflow.operators.ranking import with_bounded_running_totals, with_running_totals
 from loanflow.schemas import DEFAULTED, SCORE
-from loanflow.sources.storage import materialize
 
 _CLASSES = ["bad", "good"]
 

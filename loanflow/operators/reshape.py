@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanflow.frames import small_table
 from loanflow.functions.columns import quoted
 from loanflow.functions.numbers import is_finite
-from loanflow.sources.storage import small_table
 
 
 def stack(

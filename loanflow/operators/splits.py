@@ -15,11 +15,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanflow.frames import materialize
 from loanflow.operators.labels import attach_labels
 from loanflow.operators.ranking import Order, rank_cuts, with_group_rank, with_rank
 from loanflow.schemas import DEFAULTED, FLAG, LOAN, MODEL_COLUMNS, TEST, TIME_ORDER, TRAIN, VAL
 from loanflow.session import run_concurrently
-from loanflow.sources.storage import materialize
 
 SEED = 42
 FOLD = "fold_no"

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from loanflow.frames import materialize, small_table
 from loanflow.functions.columns import column, columns_of_type, constant, numeric_columns
 from loanflow.functions.numbers import magnitude_cell, sample_std
 from loanflow.operators.ranking import with_running_totals
 from loanflow.operators.reshape import stack_finite
-from loanflow.sources.storage import materialize, small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanflow.frames import materialize
 from loanflow.operators.combine import lookup_join
 from loanflow.operators.ranking import first_rows
 from loanflow.schemas import LOAN, MONTH
-from loanflow.sources.storage import materialize
 
 REPORT_KEY = (LOAN, MONTH)
 UPDATE_ID, RECEIVED_AT = "update_id", "received_at"

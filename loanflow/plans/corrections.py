@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanflow.frames import materialize
 from loanflow.operators.combine import lookup_join, measure, shared_columns
 from loanflow.operators.labels import HORIZON, label_loans
 from loanflow.operators.updates import RECEIVED_AT, UPDATE_ID, apply_updates
@@ -16,7 +17,7 @@ from loanflow.schemas import (
     REPORT_ORDER,
 )
 from loanflow.sources.buckets import read_bucketed
-from loanflow.sources.storage import DataRoot, materialize
+from loanflow.sources.storage import DataRoot
 
 MERGED = "performance_merged"
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanflow.frames import materialize
 from loanflow.functions.columns import numeric_columns
 from loanflow.operators.correlation import correlation_matrix
 from loanflow.operators.distributions import (
@@ -32,7 +33,7 @@ from loanflow.session import run_concurrently
 from loanflow.sources.csv_files import read_csv
 from loanflow.sources.delimited import PERFORMANCE_LAYOUT, parse_lines, read_lines
 from loanflow.sources.loan_files import read_loans, read_reports
-from loanflow.sources.storage import DataRoot, materialize
+from loanflow.sources.storage import DataRoot
 
 SUMMARY = "summary"
 ORIGINATION_PROFILE, PERFORMANCE_PROFILE = "origination_profile", "performance_profile"

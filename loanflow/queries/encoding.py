@@ -7,6 +7,7 @@ from loanflow.features import synthesis
 from loanflow.features.encoders import OrdinalEncoder, TargetEncoder
 from loanflow.features.one_hot import OneHotEncoder
 from loanflow.features.scaling import MinMaxScaler
+from loanflow.frames import materialize
 from loanflow.operators import levels
 from loanflow.operators.cleaning import codes_to_null
 from loanflow.operators.labels import attach_labels, label_loans
@@ -25,7 +26,7 @@ from loanflow.schemas import (
     PROGRESS,
     TIME_ORDER,
 )
-from loanflow.sources.storage import DataRoot, materialize
+from loanflow.sources.storage import DataRoot
 
 _SCALED_COLUMNS = [name for name in MODEL_COLUMNS if name in (FIRST_PAYMENT, *NUMERIC_FEATURES)]
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.features.preparation import FeatureModel, FeaturePreparation
+from loanflow.frames import materialize
 from loanflow.functions.columns import constant
 from loanflow.models import boosting, validation
 from loanflow.models.boosting import BoostingSettings, DefaultModel, fit_default_model
@@ -18,7 +19,7 @@ from loanflow.plans import score, train
 from loanflow.queries.splits import dataset
 from loanflow.queries.tables import path_of, raw_book, stored_book
 from loanflow.schemas import CREDIT_SCORE, DEFAULTED, FLAG, LOAN, PROGRESS, SCORE, TRAIN, VAL
-from loanflow.sources.storage import DataRoot, materialize
+from loanflow.sources.storage import DataRoot
 
 # Exploratory budgets. A dozen trees rank about as well as fifty but overstate small probabilities,
 # and this search takes 16 small fits where a default one takes 276 large ones.

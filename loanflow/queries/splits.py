@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanflow.frames import materialize
 from loanflow.operators import splits
 from loanflow.operators.labels import label_loans
 from loanflow.plans.prepare import Preparation
@@ -11,7 +12,7 @@ from loanflow.queries.ingest import TYPED_ORIGINATION_LINES_SQL, TYPED_PERFORMAN
 from loanflow.queries.labels import BUILD_LABELS_SQL, labels_sql
 from loanflow.queries.tables import each, raw_book, stored_book, table
 from loanflow.schemas import DEFAULTED, FIRST_PAYMENT, FLAG, LOAN, MODEL_COLUMNS
-from loanflow.sources.storage import DataRoot, materialize
+from loanflow.sources.storage import DataRoot
 
 AS_OF = date(2014, 1, 1)
 

@@ -10,12 +10,21 @@ from loanflow.functions.text import is_plain_bigint, is_plain_decimal
 from loanflow.operators.reshape import for_each_column
 
 # Fields may stand in double quotes, with inner quotes doubled. Short records are padded with
-# nulls and surplus fields are ignored.
-_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# nulls and surplus fields are ignored. The parser swallows NUL characters unless its second
+# escape is set to something else, here a Unicode noncharacter.
+_DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": "\ufffe",
+    "mode": "PERMISSIVE",
+}
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a file or folder as text columns that the header names."""
+    """The records of a file or folder as text columns that the header names.
+
+    Spark skips lines that hold only white space.
+    """
     return spark.read.options(header=True, **_DIALECT).csv(path)
 
 

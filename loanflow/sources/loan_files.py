@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanflow.frames import materialize
 from loanflow.operators.ranking import first_rows
 from loanflow.schemas import LOAN, ORIGINATION, PERFORMANCE
 from loanflow.sources.delimited import (
@@ -14,7 +15,6 @@ from loanflow.sources.delimited import (
     read_delimited,
     read_lines,
 )
-from loanflow.sources.storage import materialize
 
 
 def read_loans(spark: SparkSession, path: str, text: bool = False) -> DataFrame:

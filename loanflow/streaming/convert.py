@@ -17,13 +17,15 @@ def start_conversion(
     layout: FileLayout = PERFORMANCE_LAYOUT,
     interval: str | None = None,
 ) -> list[StreamingQuery]:
-    """Append well-formed lines, typed, to the layout's table and the others to its rejects.
+    """Append well-formed lines, typed, to ``arrived_<layout>`` and the others to its rejects.
 
-    Both are Spark's own file sinks, whose logs make every line appear exactly once.
+    Both are Spark's own file sinks, whose logs make every line appear exactly once. Such a log
+    hides files that it did not write, so the batch job's tables are not shared.
     """
+    table = f"arrived_{layout.name}"
     writers = {
-        layout.name: into_buckets(parse_lines(lines, layout)).writeStream.partitionBy(BUCKET),
-        f"rejected/{layout.name}": rejected_lines(lines, layout).writeStream,
+        table: into_buckets(parse_lines(lines, layout)).writeStream.partitionBy(BUCKET),
+        f"rejected/{table}": rejected_lines(lines, layout).writeStream,
     }
     return [
         start(writer.format("parquet").option("path", root.path(name)), root, name, interval)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from loanflow.frames import materialize
 from loanflow.operators.updates import RECEIVED_AT, REPORT_KEY, UPDATE_ID, latest_updates
 from loanflow.schemas import PERFORMANCE, PERFORMANCE_UPDATES
-from loanflow.sources.storage import DataRoot, materialize
+from loanflow.sources.storage import DataRoot
 from loanflow.streaming.runner import start
 from loanflow.streaming.table import KeyedTable
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from loanflow.frames import materialize
 from loanflow.operators.labels import HORIZON, label_aggregates, observed_reports
 from loanflow.schemas import DEFAULTED, HAS_PROGRESS, LOAN, PERFORMANCE, PROGRESS, REPORT_ORDER
-from loanflow.sources.storage import DataRoot, materialize
+from loanflow.sources.storage import DataRoot
 from loanflow.streaming.runner import start
 from loanflow.streaming.table import KeyedTable
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from loanflow.frames import materialize
 from loanflow.plans.score import Scorer, distinct_loans
 from loanflow.schemas import CREDIT_SCORE, LOAN, MODEL_COLUMNS, SCORE
-from loanflow.sources.storage import DataRoot, materialize
+from loanflow.sources.storage import DataRoot
 from loanflow.streaming.runner import start
 from loanflow.streaming.table import KeyedTable
 

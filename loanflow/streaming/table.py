@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanflow.frames import materialize, small_table
 from loanflow.operators.combine import lookup_join, union_all
 from loanflow.operators.ranking import first_rows
 from loanflow.sources import files
-from loanflow.sources.storage import DataRoot, materialize, small_table
+from loanflow.sources.storage import DataRoot
 
 # A version's snapshot sorts after its changes, which it includes.
 _CHANGES, _SNAPSHOT = "changes", "snapshot"

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from loanflow.frames import small_table
 from loanflow.session import JOB_SETTINGS
-from loanflow.sources.storage import DataRoot, small_table
+from loanflow.sources.storage import DataRoot
 from tests.odd_book import write_odd_book
 from tests.settings import AS_IF_LARGE, changed
 

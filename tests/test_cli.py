@@ -140,8 +140,8 @@ def test_streaming_jobs_can_feed_each_other(spark, root, folder, odd_book):
         main([job, "--root", root.location, "--input", source], spark)
 
     run("stream-convert", str(folder / "raw" / "performance"))
-    run("stream-labels", "performance")
-    run("stream-profile", "performance")
+    run("stream-labels", "arrived_performance")
+    run("stream-profile", "arrived_performance")
     assert_matches_sql(current_labels(root), odd_book, labels_sql(f"({TYPED_REPORTS_SQL})"))
-    reports = root.read("performance").select(PERFORMANCE.names)
+    reports = root.read("arrived_performance").select(PERFORMANCE.names)
     assert_same_rows(current_profile(root), yearly_profile(reports))

@@ -21,6 +21,8 @@ from loanflow.sources.loan_files import read_loans
 from tests.comparing import assert_same_rows
 from tests.odd_book import as_line
 
+ARCHIVE = "line_id bigint, line_no bigint, raw_line string"
+
 
 def report_line(**fields):
     return as_line({LOAN: "L1", MONTH: 200901, **fields}, PERFORMANCE.names)
@@ -114,6 +116,13 @@ def test_csv_types_come_from_every_value(spark, tmp_path):
     )
 
 
+def test_csv_fields_keep_every_character(table):
+    fields = ['a,"b"', "back\\", "\0", " #", "\t"]
+    record = ",".join('"' + field.replace('"', '""') + '"' for field in fields)
+    archive = table([(1, 1, "a,b,c,d,e"), (2, 2, record)], ARCHIVE)
+    assert_same_rows(parse_csv_lines(archive), [fields])
+
+
 def test_archived_csv_records_equal_those_of_the_standard_parser(spark, odd_book):
     typed = read_csv_inferred(spark, odd_book)
     kinds = [{"bigint": int, "double": float, "string": str}[kind] for _, kind in typed.dtypes]
@@ -137,5 +146,5 @@ def test_archived_csv_records_equal_those_of_the_standard_parser(spark, odd_book
     ids=["no files", "headers only", "blank record"],
 )
 def test_csv_archives_with_little_in_them(table, lines, expected):
-    archive = table(lines, "line_id bigint, line_no bigint, raw_line string")
+    archive = table(lines, ARCHIVE)
     assert_same_rows(infer_types(parse_csv_lines(archive)), expected)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loanflow.frames import materialize
 from loanflow.models.boosting import (
     BoostingSettings,
     DefaultModel,
@@ -15,7 +16,6 @@ from loanflow.models.training_set import TrainingSet, assemble
 from loanflow.models.tuning import Search, SearchSpace, Trial, best_trial, most_promising, tune
 from loanflow.models.validation import cross_validate, rounds_to_keep, validation_curve
 from loanflow.schemas import LOAN
-from loanflow.sources.storage import materialize
 from tests import brute_force
 from tests.comparing import assert_same_rows
 

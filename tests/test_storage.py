@@ -4,12 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from loanflow.frames import shared_folder
 from loanflow.queries.ingest import bucket_performance
 from loanflow.queries.tables import table as stored_table
 from loanflow.schemas import LOAN, MONTH
 from loanflow.session import run_concurrently
 from loanflow.sources.buckets import read_bucketed, write_bucketed
-from loanflow.sources.storage import DataRoot, shared_folder
+from loanflow.sources.storage import DataRoot
 from tests.comparing import assert_same_rows, run_sql
 
 

@@ -51,9 +51,9 @@ def deliveries(spark, odd_book, tmp_path):
 
 def test_conversion_stores_every_line_once(root, deliveries):
     for lines in deliveries("performance_lines", lambda stream: start_conversion(stream, root)):
-        stored = root.read("performance").drop("row_hash")
+        stored = root.read("arrived_performance").drop("row_hash")
         assert_same_rows(stored, parse_lines(lines, PERFORMANCE_LAYOUT))
-        rejected = root.read("rejected/performance")
+        rejected = root.read("rejected/arrived_performance")
         assert_same_rows(rejected, rejected_lines(lines, PERFORMANCE_LAYOUT))
 
 
@@ -63,7 +63,7 @@ def test_a_hot_loan_in_a_batch_is_written_by_many_tasks(spark, root, configure,
     line = f"concat('POOL|200901|', id, '{'|' * 29}')"
     spark.range(0, 40000, 1, 8).selectExpr(line).write.text(root.path("inbox"))
     wait_for(start_conversion(arriving_lines(spark, root.path("inbox")), root))
-    assert len(list((tmp_path / "performance").glob("row_hash=*/*.parquet"))) >= 6
+    assert len(list((tmp_path / "arrived_performance").glob("row_hash=*/*.parquet"))) >= 6
 
 
 def test_labels_follow_late_reports(either_size, root, deliveries):
