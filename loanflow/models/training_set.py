@@ -61,7 +61,7 @@ class TrainingSet:
         rows = labelled.select(LOAN, label, *features)
         if n_folds:
             rows = stratified_folds(rows, n_folds, seed, label)
-        n_partitions = _n_partitions(loans.sparkSession, n_rows)
+        n_partitions = _n_partitions(loans.sparkSession, n_rows, n_fits=max(n_folds, 1))
         in_order = rows.repartition(n_partitions, LOAN).sortWithinPartitions(LOAN)
         vectors = materialize(assemble(in_order, features).drop(LOAN, *features))
         return cls(vectors, list(features), label, n_rows, mean_label, n_folds)
@@ -76,7 +76,8 @@ class TrainingSet:
         return replace(self, rows=self.rows.where(F.col(FOLD) != fold_no), n_rows=n_rows, n_folds=0)
 
 
-def _n_partitions(spark: SparkSession, n_rows: int) -> int:
-    by_size = math.ceil(n_rows * _ROW_WEIGHT / rows_per_task(spark))
+def _n_partitions(spark: SparkSession, n_rows: int, n_fits: int) -> int:
+    """Fits that run side by side fill the cores between them, so each needs fewer tasks."""
+    by_size = math.ceil(n_rows * _ROW_WEIGHT / (rows_per_task(spark) * n_fits))
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(by_size, max(configured, spark.sparkContext.defaultParallelism))
