@@ -58,6 +58,7 @@ _OPTIONS = {
     "max-rounds": {"type": int, "default": SearchSpace.n_rounds[1], "help": "most trees per model"},
     "max-depth": {"type": int, "default": SearchSpace.max_depth[1]},
     "objective": {"choices": list(OBJECTIVES), "default": Search.objective},
+    "approximate": {"action": "store_true", "help": "score trials without sorting the loans"},
     "seed": {"type": int, "default": Search.seed},
     "how": {"choices": ["all", "any"], "default": "all", "help": "how many values must be null"},
     "interval": {"help": "keep running and check this often, e.g. '5 minutes'"},
@@ -68,7 +69,7 @@ _RAW_FILES = ("origination-file", "performance-file")
 _TABLES = ("origination", "performance", "test-size", "train-share")
 _DATASET = (*_TABLES, "text", "resume")
 _TRIALS = ("random-trials", "guided-trials", "concurrent-trials")
-_SEARCH = (*_TRIALS, "max-rounds", "max-depth", "objective", "seed")
+_SEARCH = (*_TRIALS, "max-rounds", "max-depth", "objective", "approximate", "seed")
 _STREAM = ("input", "interval", "max-files")
 
 _JOBS: dict[str, tuple[Callable[[DataRoot, Namespace], Outcome], Sequence[str]]] = {}
@@ -131,6 +132,7 @@ def _search(args: Namespace) -> Search:
         objective=args.objective,
         seed=args.seed,
         concurrent_trials=args.concurrent_trials,
+        approximate=args.approximate,
     )
 
 

@@ -89,18 +89,20 @@ def profile_performance(
 ) -> DataFrame:
     """Summarize all monthly reports, and study one sample of them in depth.
 
-    Stores a preview, the sample's distributions, dependence of gaps and loss correlations, and
-    the returned summary of every column. Its quartiles are within 1% of their true ranks.
+    Stores a preview, the sample with its distributions, dependence of gaps and loss correlations,
+    and the returned summary of every column. Its quartiles are within 1% of their true ranks.
+    Raw files are parsed once, into Parquet, as the later scans need only some columns.
     """
     path, output = root.input_path(performance), root.child(PERFORMANCE_PROFILE)
     if text:
         lines = read_lines(root.spark, path).drop("file_name")
-        parsed = materialize(parse_lines(lines, PERFORMANCE_LAYOUT))
+        scratch = DataRoot.scratch(root.spark, "profile")
+        parsed = scratch.write("reports", parse_lines(lines, PERFORMANCE_LAYOUT))
         reports, drawn = parsed.drop("line_id"), sample_rows(parsed, fraction, seed, ["line_id"])
     else:
         reports = read_reports(root.spark, path)
         drawn = sample_rows(reports, fraction, seed)
-    sample = materialize(drawn.drop("line_id"))
+    sample = output.write("sample", drawn.drop("line_id"))
     studies = {
         "preview": reports.limit(PREVIEW_ROWS),
         "yearly_histograms": yearly_histograms(sample, MONTH_COLUMNS),

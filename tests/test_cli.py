@@ -13,8 +13,10 @@ from loanflow.queries.splits import BUILD_DATASET_FROM_TEXT_SQL
 from loanflow.queries.tables import path_of
 from loanflow.schemas import PERFORMANCE
 from loanflow.sources.storage import DataRoot
+from loanflow.streaming.corrections import current_reports
 from loanflow.streaming.labels import current_labels
 from loanflow.streaming.profile import current_profile, yearly_profile
+from loanflow.streaming.scoring import current_scores
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 RAW = ["--origination-file", "raw/origination", "--performance-file", "raw/performance"]
@@ -77,13 +79,16 @@ def test_converted_tables_give_the_dataset_of_the_raw_files(run, converted, odd_
 
 def test_training_stores_all_that_scoring_needs(run, converted, folder, odd_book):
     run("prepare")
-    run("train", "--resume", "--synthesize", *TINY_SEARCH)
+    run("train", "--resume", "--synthesize", "--approximate", *TINY_SEARCH)
     stored = {"model", "trials", "scores", "metrics", "recall_curves", "feature_importance"}
     assert stored <= names_in(folder)
     assert json.loads((folder / "best_settings.json").read_text())["n_rounds"] == 3
 
     run("score", "--input", path_of(odd_book, "new_loans"))
-    assert converted.read("new_loan_scores").where("score BETWEEN 0 AND 1").count() == 300
+    scores = converted.read("new_loan_scores")
+    assert scores.where("score BETWEEN 0 AND 1").count() == 300
+    run("stream-score", "--input", path_of(odd_book, "new_loans"), "--max-files", "2")
+    assert_same_rows(current_scores(converted), scores)
 
 
 def test_variants_on_text_and_on_parquet_do_equally_well(run, converted):
@@ -104,6 +109,13 @@ def test_refreshed_labels_equal_those_of_the_merged_reports(run, converted, odd_
     assert_same_rows(LabelTables(converted).read(), LabelTables(converted, "e", "f").read())
 
 
+def test_streamed_corrections_equal_one_batch_of_them(run, converted, odd_book):
+    feed = path_of(odd_book, "performance_updates")
+    run("upsert", "--updates", feed)
+    run("stream-corrections", "--input", feed, "--max-files", "2")
+    assert_same_rows(current_reports(converted), converted.read("performance_merged"))
+
+
 def test_profiles_of_raw_and_converted_files_agree_and_store_their_tables(run, converted, folder):
     for name in ("origination", "performance"):
         run(f"profile-{name}", "--text", f"--{name}", f"raw/{name}")
@@ -112,7 +124,7 @@ def test_profiles_of_raw_and_converted_files_agree_and_store_their_tables(run, c
         assert_same_rows(converted.read(f"{name}_profile/summary").select(EXACT_MEASURES), of_text)
     both = {"summary", "histograms", "density_curves"}
     assert names_in(folder / "origination_profile") == both | {"first_payments", "maturities"}
-    of_sample = {"preview", "yearly_histograms", "missingness", "correlations"}
+    of_sample = {"preview", "sample", "yearly_histograms", "missingness", "correlations"}
     assert names_in(folder / "performance_profile") == both | of_sample
     assert converted.read("performance_profile/preview").count() == 5
 

@@ -113,6 +113,11 @@ def test_cross_validation_never_scores_a_loan_with_a_model_that_saw_it(loans):
     assert cross_validate(train, memorising).score == pytest.approx(0.5, abs=0.06)
 
 
+def test_approximate_cross_validation_is_close_to_the_exact_one(train):
+    exact, approximate = (cross_validate(train, SMALL, approximate=flag) for flag in (False, True))
+    assert approximate.means == pytest.approx(exact.means, abs=0.002)
+
+
 def test_cross_validation_stops_when_the_mean_no_longer_improves(loans):
     coarse = loans.withColumn("is_risky", (F.col("risk") > 0.6).cast("int"))
     result = cross_validate(TrainingSet.of(coarse, ["is_risky"], n_folds=2), SMALL, patience=2)

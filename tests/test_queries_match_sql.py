@@ -4,13 +4,14 @@ Each runs on the sample tables as they are, and on the odd book by the paths of
 """
 
 import pkgutil
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from loanflow import queries
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 from tests.settings import AS_IF_LARGE, changed
 
 
@@ -25,6 +26,9 @@ def _defined_in_sql():
 
 DEFINITIONS = dict(_defined_in_sql())
 
+# Plan steps that pair all rows with all others, or call Python row by row.
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
 
 @pytest.fixture(scope="module", params=["sample_book", "odd_book"])
 def comparisons(request, spark):
@@ -33,7 +37,9 @@ def comparisons(request, spark):
     selected = [item for item in request.session.items if item.module is request.module]
 
     def compare(query, sql):
-        assert_matches_sql(query(spark, folder), folder, sql)
+        result = query(spark, folder)
+        assert not UNSCALABLE.search(plan_of(result))
+        assert_matches_sql(result, folder, sql)
 
     with changed(spark, AS_IF_LARGE if request.param == "odd_book" else {}):
         with ThreadPoolExecutor(4) as pool:
