@@ -39,9 +39,9 @@ def refresh_labels(
 
     ``reports`` are those the stored labels were built from. Afterwards both tables equal a full
     rebuild from the corrected reports. They are narrow and loan-sized, so they are rewritten
-    whole; a stop during that write leaves them marked unfinished, to be rebuilt. Returns the
-    touched loans' old and new labels.
+    whole. A stopped run can be started again. Returns the touched loans' old and new labels.
     """
+    tables.finish_revision()
     touched = materialize(updates.select(LOAN).distinct())
     touched_bytes = measure(touched).n_bytes
 
@@ -53,7 +53,7 @@ def refresh_labels(
     stored = tables.read()
     old = of_touched(stored).select(LOAN, F.col(DEFAULTED).alias("old_defaulted"))
     relabelled = materialize(label_loans(history, horizon).join(old, LOAN, "left"))
-    tables.write(of_touched(stored, "left_anti").unionByName(relabelled.drop("old_defaulted")))
+    tables.revise(of_touched(stored, "left_anti").unionByName(relabelled.drop("old_defaulted")))
 
     change = (
         F.when(F.col("old_defaulted").isNull(), "new")

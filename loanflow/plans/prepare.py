@@ -13,7 +13,6 @@ from loanflow.operators.labels import label_loans
 from loanflow.operators.splits import DatasetSplit, modelling_table, split_rows
 from loanflow.plans.labels import DEFAULT_LABELS, PROGRESS_LABELS, LabelTables
 from loanflow.schemas import DEFAULTED, NON_FEATURES, TRAIN
-from loanflow.sources import files
 from loanflow.sources.loan_files import LoanFiles
 from loanflow.sources.storage import DataRoot
 
@@ -123,11 +122,6 @@ class Preparation:
         self.root.write_json(_PROGRESS_FILE, {**self._settings, "finished": self._finished})
 
     def _finished_earlier(self) -> list[str]:
-        if not files.exists(self.root.spark, self.root.path(_PROGRESS_FILE)):
-            return []
-        try:
-            earlier = self.root.read_json(_PROGRESS_FILE)
-        except ValueError:
-            return []
-        finished = earlier.pop("finished")
+        earlier = self.root.read_json(_PROGRESS_FILE, default={})
+        finished = earlier.pop("finished", [])
         return finished if earlier == self._settings else []

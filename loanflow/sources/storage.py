@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
+from json import JSONDecodeError
 from typing import Any
 
 from pyspark.ml.util import MLWritable
@@ -88,9 +89,13 @@ class DataRoot:
         """Store a small document."""
         files.write_json(self.spark, self._claim(name), document)
 
-    def read_json(self, name: str) -> Any:
-        """Read a small document."""
-        return files.read_json(self.spark, self.path(name))
+    def read_json(self, name: str, default: Any = None) -> Any:
+        """A small document, or ``default`` if it is absent or was cut short by a stop."""
+        path = self.path(name)
+        try:
+            return files.read_json(self.spark, path) if files.exists(self.spark, path) else default
+        except JSONDecodeError:
+            return default
 
     def save(self, name: str, stage: MLWritable) -> str:
         """Store a ``pyspark.ml`` stage and return the path that its ``load`` takes."""

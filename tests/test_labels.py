@@ -9,6 +9,7 @@ from loanflow.plans.labels import LabelSet, LabelTables, build_labels
 from loanflow.queries.tables import path_of
 from loanflow.queries.tables import table as stored_table
 from loanflow.schemas import AGE, LOAN, MONTH, REMAINING, STATUS
+from loanflow.sources.storage import DataRoot
 from tests.comparing import assert_same_rows, plan_of
 
 REPORT = (
@@ -127,3 +128,30 @@ def test_refreshed_labels_equal_a_full_rebuild(either_size, table, root):
     }
     assert_same_rows(tables.read(), label_loans(apply_updates(reports, updates)))
     assert root.read(tables.progress).where(f"{LOAN} = 'ruined'").isEmpty()
+
+
+@pytest.mark.parametrize("rebuilt_between", [False, True])
+def test_a_refresh_that_stopped_while_writing_can_be_started_again(
+    table, root, tmp_path, monkeypatch, rebuilt_between
+):
+    reports = table(history("A", ["0"]) + history("B", ["0"]), REPORT)
+    updates = table([update("A", 1000, "3", 1)], UPDATE)
+    tables = LabelTables(root)
+    tables.write(label_loans(reports))
+
+    def stop_halfway(*_):
+        for file in (tmp_path / tables.defaults).iterdir():
+            file.unlink()
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataRoot, "write_all", stop_halfway)
+        refresh_labels(tables, reports, updates)
+    with pytest.raises(FileNotFoundError):
+        tables.read()
+
+    if rebuilt_between:
+        reports = reports.union(table(history("C", ["0"]), REPORT))
+        tables.write(label_loans(reports))
+    refresh_labels(tables, reports, updates)
+    assert_same_rows(tables.read(), label_loans(apply_updates(reports, updates)))
