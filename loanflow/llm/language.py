@@ -130,7 +130,7 @@ class _Trigrams(NamedTuple):
 
     def bundle(self, n_owners: int, dimensions: int, seed: int) -> np.ndarray:
         """Each owner's weighted sum of trigram vectors."""
-        letters = _letter_vectors(self.alphabet, dimensions, seed)
+        letters = letter_vectors(self.alphabet, dimensions, seed)
         by_place = [np.roll(letters, turns, axis=1) for turns in (2, 1, 0)]
         distinct, column = np.unique(self.trigram, return_inverse=True)
         sums = np.zeros((n_owners, dimensions))
@@ -145,7 +145,7 @@ class _Trigrams(NamedTuple):
         return sums
 
 
-def _letter_vectors(points: list[int], dimensions: int, seed: int) -> np.ndarray:
+def letter_vectors(points: list[int], dimensions: int, seed: int) -> np.ndarray:
     """A row of random signs for each code point, which every machine derives alike."""
     n_bytes = -(-dimensions // 8)
     noise = b"".join(hashlib.shake_128(b"%d:%d" % (seed, p)).digest(n_bytes) for p in points)

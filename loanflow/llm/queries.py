@@ -140,6 +140,40 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_LEAKS_SQL = f"""
+WITH docs AS (
+    SELECT doc_id, {_WORDS_SQL} AS words FROM documents
+), items AS (
+    SELECT *, least(len(words), 10) AS width
+    FROM (SELECT item_id::VARCHAR AS item, {_WORDS_SQL} AS words FROM benchmark) WHERE len(words) > 0
+), item_windows AS (
+    SELECT item, array_to_string(words[place : place + width - 1], ' ') AS phrase
+    FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS place FROM items)
+), doc_windows AS (
+    SELECT doc_id, place, width, array_to_string(words[place : place + width - 1], ' ') AS phrase
+    FROM (
+        SELECT *, unnest(range(1, len(words) - width + 2)) AS place
+        FROM docs, (SELECT DISTINCT width FROM items)
+    )
+), hits AS (
+    SELECT doc_id, count(DISTINCT word_no) AS n_hit, list_sort(list(DISTINCT item)) AS found
+    FROM (
+        SELECT doc_id, item, unnest(range(place, place + width)) AS word_no
+        FROM doc_windows JOIN item_windows USING (phrase)
+    )
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+    coalesce(list_count(found), 0) AS n_items,
+    sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256,
+    found IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)"""
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return pack_documents(text_table(spark, folder, "documents"), TextEncoder(spark))
