@@ -61,19 +61,36 @@ class DataRoot:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.input_path(name))
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``df`` as the Parquet table ``name`` and return the stored table.
+    def store(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Store ``df`` as the Parquet table ``name``.
 
         A rerun replaces the table, whether or not the earlier run finished writing it.
         """
         df.write.mode("overwrite").partitionBy(list(partition_by)).parquet(self._claim(name))
+
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """`store` a table and return it as stored."""
+        self.store(name, df, partition_by)
         return self.read(name, df.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
         """Store several independent tables side by side."""
-        writes = [partial(self.write, name, df, partition_by) for name, df in tables.items()]
+        writes = [partial(self.store, name, df, partition_by) for name, df in tables.items()]
         run_concurrently(self.spark, writes)
 
+    def replace_partitions(
+        self, name: str, df: DataFrame, column: str, values: Iterable[int]
+    ) -> None:
+        """Make ``df`` the content of some partitions of a stored table, and leave the others.
+
+        ``df`` is read twice. A partition for which it has no rows is left empty.
+        """
+        path = self._claim(name)
+        only_written = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        only_written.partitionBy(column).parquet(path)
+        for value in {*values} - {row[0] for row in df.select(column).distinct().collect()}:
+            df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value:d}")
+
     def protect(self, inputs: Iterable[str], outputs: Iterable[str]) -> None:
         """Refuse output names under which a write would replace one of the job's inputs."""
         for source, output in product(inputs, outputs):
@@ -97,11 +114,28 @@ class DataRoot:
         except JSONDecodeError:
             return default
 
+    def write_state(self, name: str, state: dict) -> None:
+        """Replace a small document so that a stop leaves either the old or the new one.
+
+        Two files take turns, which needs no atomic rename and no listing.
+        """
+        number = self._latest_state(name)["number"] + 1
+        self.write_json(f"{name}.{number % 2}.json", {"number": number, "state": state})
+
+    def read_state(self, name: str) -> dict | None:
+        """What `write_state` stored last, if anything."""
+        return self._latest_state(name)["state"]
+
     def save(self, name: str, stage: MLWritable) -> str:
         """Store a ``pyspark.ml`` stage and return the path that its ``load`` takes."""
         stage.write().session(self.spark).overwrite().save(self._claim(name))
         return self.path(name)
 
+    def _latest_state(self, name: str) -> dict:
+        absent = {"number": -1, "state": None}
+        found = [self.read_json(f"{name}.{turn}.json", absent) for turn in (0, 1)]
+        return max(found, key=lambda document: document["number"])
+
     def _claim(self, name: str) -> str:
         """The path of an output, once it is certain that only an earlier output can be there."""
         path = self.path(name)

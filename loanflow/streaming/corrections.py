@@ -1,15 +1,16 @@
 """Applying a live feed of corrections to a stored copy of the monthly reports."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loanflow.frames import materialize
 from loanflow.operators.updates import RECEIVED_AT, REPORT_KEY, UPDATE_ID, latest_updates
-from loanflow.schemas import PERFORMANCE, PERFORMANCE_UPDATES
+from loanflow.schemas import MONTH, PERFORMANCE, PERFORMANCE_UPDATES
+from loanflow.sources.keyed_table import KeyedTable
 from loanflow.sources.storage import DataRoot
 from loanflow.streaming.runner import start
-from loanflow.streaming.table import KeyedTable
 
 LIVE_REPORTS = "live_performance"
 
@@ -24,7 +25,8 @@ def start_correcting(
     """Upsert each batch of corrections; the first start copies the ``initial`` reports.
 
     A stored correction keeps its time and id and competes with those that arrive later, so
-    neither the order of arrival nor repeated deliveries change the outcome.
+    neither the order of arrival nor repeated deliveries change the outcome. The table is
+    partitioned by month, and a batch costs only the months that it corrects.
     """
     table = _table(root)
     if table.version is None:
@@ -45,4 +47,4 @@ def current_reports(root: DataRoot) -> DataFrame:
 
 
 def _table(root: DataRoot) -> KeyedTable:
-    return KeyedTable(root.child(LIVE_REPORTS), _SCHEMA, REPORT_KEY)
+    return KeyedTable(root.child(LIVE_REPORTS), _SCHEMA, REPORT_KEY, F.col(MONTH))

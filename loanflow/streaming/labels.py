@@ -8,9 +8,10 @@ from pyspark.sql.types import StructType
 from loanflow.frames import materialize
 from loanflow.operators.labels import HORIZON, label_aggregates, observed_reports
 from loanflow.schemas import DEFAULTED, HAS_PROGRESS, LOAN, PERFORMANCE, PROGRESS, REPORT_ORDER
+from loanflow.sources.buckets import bucket_of
+from loanflow.sources.keyed_table import KeyedTable
 from loanflow.sources.storage import DataRoot
 from loanflow.streaming.runner import start
-from loanflow.streaming.table import KeyedTable
 
 LIVE_LABELS = "live_labels"
 
@@ -49,4 +50,4 @@ def current_labels(root: DataRoot) -> DataFrame:
 
 
 def _table(root: DataRoot) -> KeyedTable:
-    return KeyedTable(root.child(LIVE_LABELS), _SCHEMA, [LOAN])
+    return KeyedTable(root.child(LIVE_LABELS), _SCHEMA, [LOAN], bucket_of(F.col(LOAN)))

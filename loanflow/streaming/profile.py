@@ -10,9 +10,9 @@ from loanflow.functions.numbers import finite
 from loanflow.operators.reshape import stack
 from loanflow.operators.summary import moment_aggregates
 from loanflow.schemas import MONTH
+from loanflow.sources.keyed_table import KeyedTable
 from loanflow.sources.storage import DataRoot
 from loanflow.streaming.runner import start
-from loanflow.streaming.table import KeyedTable
 
 LIVE_PROFILE = "live_profile"
 

@@ -1,14 +1,16 @@
 """Scoring new loans as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanflow.frames import materialize
 from loanflow.plans.score import Scorer, distinct_loans
 from loanflow.schemas import CREDIT_SCORE, LOAN, MODEL_COLUMNS, SCORE
+from loanflow.sources.buckets import bucket_of
+from loanflow.sources.keyed_table import KeyedTable
 from loanflow.sources.storage import DataRoot
 from loanflow.streaming.runner import start
-from loanflow.streaming.table import KeyedTable
 
 LIVE_SCORES = "live_scores"
 
@@ -35,4 +37,4 @@ def current_scores(root: DataRoot) -> DataFrame:
 
 def _table(root: DataRoot) -> KeyedTable:
     schema = f"{LOAN} string, {CREDIT_SCORE} bigint, {SCORE} double"
-    return KeyedTable(root.child(LIVE_SCORES), schema, [LOAN])
+    return KeyedTable(root.child(LIVE_SCORES), schema, [LOAN], bucket_of(F.col(LOAN)))
