@@ -2,31 +2,30 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.features.dictionary import LevelDictionary, measure_levels
 from loanflow.features.stage import SavedStage
 from loanflow.frames import materialize, small_table
-from loanflow.functions.columns import column, quoted
+from loanflow.functions.columns import column, constant, quoted
 from loanflow.operators.levels import LEVEL_KEY, stack_levels
 from loanflow.operators.ranking import with_group_rank
 from loanflow.schemas import CATEGORICAL_FEATURES
 
 NUMBER, NAME = "indicator_no", "indicator_name"
-
-# Spark plans slow down badly beyond a few thousand columns.
-MAX_INDICATOR_COLUMNS = 2000
+POSITION, TABLE_COLUMN = "position", "table_column"
 
 
 @dataclass(eq=False)
 class OneHotModel(Model, SavedStage):
     """Adds ``<column>_indicator_no`` and ``<column>_indicator_name``: the indicator that is 1.
 
-    Both are null where none is, as for an unseen level. This sparse form has the same width for
-    any number of levels; `to_columns` spells it out.
+    Both are null where none is, as for an unseen level. This form and `to_sparse` have the same
+    width for any number of levels; `to_columns` spells them out.
     """
 
     dictionary: LevelDictionary
@@ -39,7 +38,12 @@ class OneHotModel(Model, SavedStage):
         return self.n_levels[name] + self.null_indicator
 
     def indicators(self) -> DataFrame:
-        """The layout: ``column_name``, ``indicator_no`` and ``indicator_name`` of each."""
+        """The layout: ``column_name``, ``indicator_no`` and the exact ``indicator_name`` of each.
+
+        ``position`` numbers the indicators of all columns in a row, from 0. ``table_column`` is a
+        name that Spark can tell from all others: it takes ``c__B`` and ``c__b`` for one, and a
+        level 'nan' is named like the null indicator. Such names get ``#<position>`` appended.
+        """
         levels = self.dictionary.levels
         for_nulls = [
             {"column_name": name, NUMBER: number, NAME: self._null_name(name)}
@@ -47,22 +51,42 @@ class OneHotModel(Model, SavedStage):
             if self.null_indicator
         ]
         schema = f"column_name string, {NUMBER} int, {NAME} string"
-        return small_table(levels.sparkSession, for_nulls, schema).unionByName(
+        layout = small_table(levels.sparkSession, for_nulls, schema).unionByName(
             levels.drop("level_value")
         )
+        first = constant(self._first_positions(), "map<string, bigint>")[F.col("column_name")]
+        n_alike = F.count("*").over(Window.partitionBy(F.lower(F.upper(NAME))))
+        is_ambiguous = (n_alike > 1) | F.col(NAME).rlike("#[0-9]+$")
+        unique = F.when(is_ambiguous, F.concat_ws("#", NAME, POSITION)).otherwise(F.col(NAME))
+        return layout.withColumn(POSITION, first + F.col(NUMBER)).withColumn(TABLE_COLUMN, unique)
+
+    def to_sparse(self, dataset: DataFrame) -> DataFrame:
+        """``dataset`` with one sparse 0/1 vector in place of the encoded columns.
+
+        Of its ``n_indicators`` entries, those at the ascending ``positions`` are 1.
+        """
+        positions = (
+            column(f"{name}_{NUMBER}").cast("bigint") + first
+            for name, first in self._first_positions().items()
+        )
+        return self.transform(dataset).select(
+            *(column(name) for name in dataset.columns if name not in self.n_levels),
+            F.lit(sum(map(self.n_indicators, self.n_levels))).cast("bigint").alias("n_indicators"),
+            F.array_compact(F.array(*positions)).alias("positions"),
+        )
 
     def to_columns(self, dataset: DataFrame, keep_inputs: bool = False) -> DataFrame:
-        """``dataset`` with one 0/1 column per indicator, in place of the encoded columns."""
-        width = sum(map(self.n_indicators, self.n_levels))
-        if width > MAX_INDICATOR_COLUMNS:
-            raise ValueError(f"{width} indicators are too many for columns; use transform")
-        inputs = list(self.n_levels)
-        layout = sorted(self.indicators().collect(), key=lambda row: (inputs.index(row[0]), row[1]))
+        """``dataset`` with one 0/1 ``table_column`` per indicator, in place of the encoded columns.
+
+        Spark plans slow down badly beyond a few thousand columns, where `to_sparse` does not.
+        """
+        layout = sorted(self.indicators().collect(), key=lambda row: row[POSITION])
         return self.transform(dataset).selectExpr(
-            *(quoted(name) for name in dataset.columns if keep_inputs or name not in inputs),
+            *(quoted(name) for name in dataset.columns if keep_inputs or name not in self.n_levels),
             *(
-                f"int({quoted(f'{name}_{NUMBER}')} <=> {number}) AS {quoted(indicator)}"
-                for name, number, indicator in layout
+                f"int({quoted(f'{row.column_name}_{NUMBER}')} <=> {row[NUMBER]})"
+                f" AS {quoted(row[TABLE_COLUMN])}"
+                for row in layout
             ),
         )
 
@@ -94,6 +118,10 @@ class OneHotModel(Model, SavedStage):
             }
         )
 
+    def _first_positions(self) -> dict[str, int]:
+        widths = map(self.n_indicators, self.n_levels)
+        return dict(zip(self.n_levels, accumulate(widths, initial=0)))
+
     def _null_name(self, name: str) -> str:
         return f"{name}{self.separator}nan"
 

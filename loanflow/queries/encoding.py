@@ -18,7 +18,6 @@ from loanflow.queries.tables import each, table
 from loanflow.schemas import (
     CATEGORICAL_FEATURES,
     FIRST_PAYMENT,
-    LENDER_COLUMNS,
     LOAN,
     MODEL_COLUMNS,
     NEW_LOANS,
@@ -180,10 +179,11 @@ LEFT JOIN (SELECT column_name, count(*) AS k FROM codes GROUP BY 1) USING (colum
 
 
 def one_hot_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The new loans' coded features as named 0/1 columns. Lenders are too many for that form."""
-    coded = [name for name in CATEGORICAL_FEATURES if name not in LENDER_COLUMNS]
-    model = OneHotEncoder(coded).fit(table(spark, folder, "origination"))
-    return model.to_columns(table(spark, folder, "new_loans").selectExpr(LOAN, *coded).distinct())
+    """Each new loan's ten categorical features as one sparse 0/1 vector; stores the name table."""
+    root = DataRoot.scratch(spark, "one-hot")
+    model = OneHotEncoder().fit(table(spark, folder, "origination"))
+    root.store("indicator_names", model.indicators())
+    return root.write("encoded", model.to_sparse(_new_levels(spark, folder)))
 
 
 def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:

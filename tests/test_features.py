@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanflow.features import synthesis
 from loanflow.features.dictionary import LevelDictionary
 from loanflow.features.encoders import OrdinalEncoder, TargetEncoder
-from loanflow.features.one_hot import MAX_INDICATOR_COLUMNS, OneHotEncoder, OneHotModel
+from loanflow.features.one_hot import OneHotEncoder, OneHotModel
 from loanflow.features.preparation import CANDIDATE_FEATURES, encode_loans, fit_dictionary
 from loanflow.features.scaling import MinMaxModel, MinMaxScaler
 from loanflow.features.selection import FeatureFilter
@@ -16,7 +16,7 @@ from loanflow.operators.cleaning import clean_loans
 from loanflow.queries.encoding import one_hot_columns
 from loanflow.queries.tables import path_of
 from loanflow.queries.tables import table as stored_table
-from loanflow.schemas import CATEGORICAL_FEATURES, LENDER_COLUMNS, LOAN, MODEL_COLUMNS, NON_FEATURES
+from loanflow.schemas import CATEGORICAL_FEATURES, LOAN, MODEL_COLUMNS, NON_FEATURES
 from tests.comparing import assert_same_rows, plan_of
 
 BATCH = ["R", "B", "C", "unseen", None]
@@ -83,24 +83,35 @@ def test_the_first_fitted_level_is_dropped_whatever_the_batch_holds(train, batch
     assert_same_rows(wide, [(2, "C", 1, 0), (4, None, 0, 0)])
 
 
-def test_indicator_columns_equal_a_comparison_with_each_fitted_level(spark, odd_book):
-    wide = one_hot_columns(spark, odd_book).toPandas().set_index(LOAN).sort_index()
+def test_sparse_indicators_equal_a_comparison_with_each_fitted_level(spark, odd_book):
+    sparse = one_hot_columns(spark, odd_book).toPandas().sort_values(LOAN)
     fitted = pd.read_parquet(path_of(odd_book, "origination"))
     new = pd.read_parquet(path_of(odd_book, "new_loans")).drop_duplicates().sort_values(LOAN)
-    expected = {}
-    for name in (name for name in CATEGORICAL_FEATURES if name not in LENDER_COLUMNS):
-        for level in sorted(fitted[name].dropna().unique()):
-            expected[f"{name}__{level}"] = list(new[name] == level)
-        expected[f"{name}__nan"] = list(new[name].isna())
-    assert list(wide.to_dict("list").items()) == list(expected.items())
-
-
-def test_very_many_indicators_stay_sparse(spark):
-    loans = spark.range(MAX_INDICATOR_COLUMNS).selectExpr("string(id) AS c")
+    expected = []
+    for name in CATEGORICAL_FEATURES:
+        expected += [new[name] == level for level in sorted(fitted[name].dropna().unique())]
+        expected.append(new[name].isna())
+    assert set(sparse.n_indicators) == {len(expected)}
+    ones = [[place for place, is_set in enumerate(loan) if is_set] for loan in zip(*expected)]
+    assert [list(positions) for positions in sparse.positions] == ones
+
+
+def test_levels_whose_names_spark_confuses_survive_a_round_trip(table, root):
+    levels = ["B", "B ", "b", "b#2", "nan", None]
+    loans = table(enumerate(levels), "at int, c string")
     model = OneHotEncoder(["c"]).fit(loans)
-    assert model.transform(loans).columns == ["c", "c_indicator_no", "c_indicator_name"]
-    with pytest.raises(ValueError, match="too many"):
-        model.to_columns(loans)
+    stored = root.write("wide", model.to_columns(loans))
+    layout = model.indicators().orderBy("position").collect()
+    assert [row.indicator_name for row in layout] == [f"c__{level or 'nan'}" for level in levels]
+    assert stored.columns[1:] == ["c__B#0", "c__B ", "c__b#2", "c__b#2#3", "c__nan#4", "c__nan#5"]
+    selected = stored.select("at", *(row.table_column for row in layout))
+    assert_same_rows(selected, [(at, *(int(at == n) for n in range(6))) for at in range(6)])
+
+
+def test_the_sparse_form_has_no_width_limit(spark):
+    loans = spark.range(20_000).selectExpr("id", "lpad(id, 5, '0') AS c")
+    sparse = OneHotEncoder(["c"]).fit(loans).to_sparse(loans)
+    assert sparse.where("n_indicators = 20001 AND positions = array(id)").count() == 20_000
 
 
 def test_a_column_fails_for_echoing_one_that_failed_itself(table):
