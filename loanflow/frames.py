@@ -1,6 +1,7 @@
 """DataFrames that are cheap to read again, without trusting any one executor to keep them."""
 
 import tempfile
+import uuid
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -32,6 +33,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """`materialize` as Parquet, for steps that each read only a few of many columns."""
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:

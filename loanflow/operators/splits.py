@@ -15,7 +15,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanflow.frames import materialize
+from loanflow.frames import materialize_columns
+from loanflow.functions.columns import column
 from loanflow.operators.labels import attach_labels
 from loanflow.operators.ranking import Order, rank_cuts, with_group_rank, with_rank
 from loanflow.schemas import DEFAULTED, FLAG, LOAN, MODEL_COLUMNS, TEST, TIME_ORDER, TRAIN, VAL
@@ -28,6 +29,8 @@ TRAIN_VAL = {TRAIN: 0.9, VAL: 0.1}
 TRAIN_TEST = {TRAIN: 0.8, TEST: 0.2}
 TRAIN_TEST_VAL = {TRAIN: 0.8, TEST: 0.1, VAL: 0.1}
 
+_COPIES_PER_BLOCK = 100_000
+
 
 @dataclass(frozen=True)
 class DatasetSplit:
@@ -129,7 +132,7 @@ def modelling_table(
 
     joined = attach_labels(loans.selectExpr(*MODEL_COLUMNS), labels, split.require_progress)
     is_development, labelled = run_concurrently(
-        loans.sparkSession, [before_holdout, partial(materialize, joined)]
+        loans.sparkSession, [before_holdout, partial(materialize_columns, joined)]
     )
     development = labelled.where(is_development)
     n_development = development.count()
@@ -195,16 +198,27 @@ def split_sizes(df: DataFrame) -> DataFrame:
 def sample_rows(
     df: DataFrame, fraction: float, seed: int = SEED, identity: Sequence[str] | None = None
 ) -> DataFrame:
-    """Draw each row with probability ``fraction``, the same rows on any cluster, in one scan.
+    """Draw each row with probability ``fraction``, by its values and the seed alone.
 
-    ``identity`` names columns that tell rows apart. Without it ``df`` must come from Parquet
-    files, and a row's place in its file serves, so that repeated rows are drawn one by one.
+    The same rows give the same sample in any order, files or partitions. Equal rows are counted
+    and drawn copy by copy. Naming ``identity``, columns that tell all rows apart, saves that
+    shuffle.
     """
-    if identity is None:
-        identity = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
     resolution = 1 << 40
-    draw = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(resolution))
-    return df.where(draw < round(fraction * resolution))
+
+    def is_drawn(*values: Column) -> Column:
+        draw = F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(resolution))
+        return draw < round(fraction * resolution)
+
+    if identity is not None:
+        return df.where(is_drawn(*map(column, identity)))
+    values = [column(name) for name in df.columns]
+    # Copies are numbered a block at a time, so that no array grows with a row's repeats.
+    blocks = f"explode(sequence(1L, _n_copies, {_COPIES_PER_BLOCK}L)) AS _first"
+    copies = f"explode(sequence(_first, least(_first + {_COPIES_PER_BLOCK - 1}, _n_copies)))"
+    counted = df.groupBy(*values).agg(F.count("*").alias("_n_copies"))
+    numbered = counted.selectExpr("*", blocks).selectExpr("*", f"{copies} AS _copy")
+    return numbered.where(is_drawn(*values, F.col("_copy"))).select(*values)
 
 
 def _exact(share: float) -> Fraction:

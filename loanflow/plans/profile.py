@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.frames import materialize
+from loanflow.frames import materialize, materialize_columns
 from loanflow.functions.columns import numeric_columns
 from loanflow.operators.correlation import correlation_matrix
 from loanflow.operators.distributions import (
@@ -31,7 +31,6 @@ from loanflow.schemas import (
 )
 from loanflow.session import run_concurrently
 from loanflow.sources.csv_files import read_csv
-from loanflow.sources.delimited import PERFORMANCE_LAYOUT, parse_lines, read_lines
 from loanflow.sources.loan_files import read_loans, read_reports
 from loanflow.sources.storage import DataRoot
 
@@ -94,17 +93,11 @@ def profile_performance(
     Raw files are parsed once, into Parquet, as the later scans need only some columns.
     """
     path, output = root.input_path(performance), root.child(PERFORMANCE_PROFILE)
+    reports = read_reports(root.spark, path, text)
     if text:
-        lines = read_lines(root.spark, path).drop("file_name")
-        scratch = DataRoot.scratch(root.spark, "profile")
-        parsed = scratch.write("reports", parse_lines(lines, PERFORMANCE_LAYOUT))
-        reports, drawn = parsed.drop("line_id"), sample_rows(parsed, fraction, seed, ["line_id"])
-    else:
-        reports = read_reports(root.spark, path)
-        drawn = sample_rows(reports, fraction, seed)
-    sample = output.write("sample", drawn.drop("line_id"))
+        reports = materialize_columns(reports)
+    sample = output.write("sample", sample_rows(reports, fraction, seed))
     studies = {
-        "preview": reports.limit(PREVIEW_ROWS),
         "yearly_histograms": yearly_histograms(sample, MONTH_COLUMNS),
         "missingness": missingness_dependence(sample, MARKER_COLUMNS),
         "correlations": correlation_matrix(sample, LOSS_COLUMNS),
@@ -115,6 +108,7 @@ def profile_performance(
             partial(_store_report_summary, output, reports, sample),
             partial(_store_report_distributions, output, sample),
             partial(output.write_all, studies),
+            lambda: output.write("preview", preview_reports(reports)),
         ],
     )
     return summary
