@@ -13,9 +13,11 @@ from loanflow.sources.delimited import (
     ORIGINATION_LAYOUT,
     PERFORMANCE_LAYOUT,
     FileLayout,
-    parse_lines,
+    classify_lines,
     read_lines,
     rejected_lines,
+    rejected_rows,
+    typed_rows,
 )
 from loanflow.sources.storage import DataRoot
 
@@ -48,14 +50,13 @@ def _store_rejects(root: DataRoot, file: str, layout: FileLayout) -> DataFrame:
 
 
 def _convert(root: DataRoot, file: str, layout: FileLayout) -> DataFrame:
-    lines = read_lines(root.spark, root.input_path(file))
-    stored, rejected = run_concurrently(
-        root.spark,
-        [
-            partial(write_bucketed, root, layout.name, parse_lines(lines, layout)),
-            partial(_store_rejects, root, file, layout),
-        ],
-    )
+    """Read and check each line once. The first write caches the outcome for the second."""
+    classified = classify_lines(read_lines(root.spark, root.input_path(file)), layout).persist()
+    try:
+        stored = write_bucketed(root, layout.name, typed_rows(classified))
+        rejected = root.write(f"rejected/{layout.name}", rejected_rows(classified, layout))
+    finally:
+        classified.unpersist()
     outcomes = stored.select("file_name", LOAN, layout.month).unionByName(
         rejected.select("file_name"), allowMissingColumns=True
     )

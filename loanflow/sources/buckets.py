@@ -1,5 +1,7 @@
 """Parquet tables spread over folders by loan, so that a loan's rows lie together."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from loanflow.sources.storage import DataRoot
 BUCKET = "row_hash"
 N_BUCKETS = 50
 
-_N_SALTS = 3
+# One loan may hold this share of all rows, so its bucket needs that share of the tasks.
+_HOTTEST_SHARE = 1 / 3
 
 
 def bucket_of(loan: Column, n_buckets: int = N_BUCKETS) -> Column:
@@ -20,12 +23,12 @@ def bucket_of(loan: Column, n_buckets: int = N_BUCKETS) -> Column:
 def into_buckets(df: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
     """Add ``row_hash`` and gather each bucket's rows, ready to be written by it.
 
-    Repartitioning by bucket would give a pool account to one task. A small salt shares every
-    bucket among a few, and rebalancing lets Spark split it further into evenly sized files.
+    Repartitioning by bucket would give a pool account to one task. A salt shares every bucket
+    among enough tasks even without adaptive execution, which then evens out the files.
     """
-    placed = df.withColumns(
-        {BUCKET: bucket_of(F.col(LOAN), n_buckets), "_salt": F.spark_partition_id() % _N_SALTS}
-    )
+    n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.spark_partition_id() % math.ceil(n_partitions * _HOTTEST_SHARE)
+    placed = df.withColumns({BUCKET: bucket_of(F.col(LOAN), n_buckets), "_salt": salt})
     return placed.hint("rebalance", BUCKET, "_salt").drop("_salt")
 
 

@@ -5,8 +5,10 @@ import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanflow.frames import materialize
 from loanflow.functions.columns import column
 from loanflow.functions.text import is_plain_bigint, is_plain_decimal
+from loanflow.operators.combine import lookup_join
 from loanflow.operators.reshape import for_each_column
 
 # Fields may stand in double quotes, with inner quotes doubled. Short records are padded with
@@ -21,26 +23,32 @@ _DIALECT = {
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a file or folder as text columns that the header names.
+    """`parse_csv_lines` for a file or folder.
 
-    Spark skips lines that hold only white space.
+    Spark's own CSV reader would skip records of only white space, so the files are read as lines.
+    A first scan finds which line begins each file.
     """
-    return spark.read.options(header=True, **_DIALECT).csv(path)
+    lines = spark.read.text(path).select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("raw_line"),
+    )
+    firsts = lines.where("file_block_start = 0").groupBy("file_path")
+    headers = materialize(
+        firsts.agg(F.min("row").alias("row"), F.min_by("raw_line", "row").alias("raw_line"))
+    )
+    records = lookup_join(lines, headers.select("row"), ["row"], "left_anti")
+    return _parse(headers.orderBy("file_path"), records)
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
-    """Like `read_csv_text`, for files archived as ``line_id``, ``line_no`` and ``raw_line``.
+    """The records of files archived as ``line_id``, ``line_no`` and ``raw_line``, as text columns.
 
-    Every file's first line is a header, and the earliest of them names the columns.
+    Every file's first line is a header, and the earliest of them names the columns. Every other
+    line that is not empty is a record.
     """
-    header = lines.where("line_no = 1").orderBy("line_id").select("raw_line").first()
-    if header is None:
-        return lines.limit(0).select()
-    names = next(csv.reader([header.raw_line]))
-    positional = ", ".join(f"_c{position} string" for position in range(len(names)))
-    records = lines.where("line_no != 1 AND raw_line != ''")
-    parsed = records.select(F.from_csv("raw_line", positional, _DIALECT).alias("record"))
-    return parsed.select("record.*").toDF(*names)
+    return _parse(lines.where("line_no = 1").orderBy("line_id"), lines.where("line_no != 1"))
 
 
 def infer_types(records: DataFrame) -> DataFrame:
@@ -82,3 +90,13 @@ def with_inferred_types(records: DataFrame) -> DataFrame:
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A typed table, with names from the header and types from the data."""
     return with_inferred_types(read_csv_text(spark, path))
+
+
+def _parse(headers: DataFrame, records: DataFrame) -> DataFrame:
+    header = headers.select("raw_line").first()
+    if header is None:
+        return records.limit(0).select()
+    names = next(csv.reader([header.raw_line]))
+    positional = ", ".join(f"_c{position} string" for position in range(len(names)))
+    record = F.from_csv("raw_line", positional, _DIALECT).alias("record")
+    return records.where("raw_line != ''").select(record).select("record.*").toDF(*names)

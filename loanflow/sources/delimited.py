@@ -15,7 +15,9 @@ from loanflow import schemas
 from loanflow.functions.columns import constant
 from loanflow.functions.text import fits_type
 
-RAW_LINE = "raw_line"
+RAW_LINE, REASON = "raw_line", "reason"
+
+_REJECTION = (RAW_LINE, "n_fields", REASON, "column_name")
 
 # Fields that certainly fit their type, because they have too few digits to overflow it.
 _ORDINARY_FIELD = {
@@ -88,9 +90,7 @@ def parse_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     Empty fields become null and text is kept exactly, quotes and spaces included.
     """
     kept = [name for name in lines.columns if name != RAW_LINE]
-    # Testing for empty fields within each cast makes generated code too long for the JIT compiler.
-    fields = F.transform(_fields(), lambda field: F.when(field != "", field))
-    well_formed = lines.where(_fault(layout).isNull()).withColumn("_fields", fields)
+    well_formed = lines.where(_fault(layout).isNull()).withColumn("_fields", _filled_fields())
     return well_formed.selectExpr(*kept, *(_typed(layout, name) for name in layout.table.names))
 
 
@@ -100,14 +100,36 @@ def rejected_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     ``reason`` is the first that applies of 'field_count', 'empty_key' and 'bad_number', and
     ``column_name`` the leftmost field with that fault.
     """
-    fault = _fault(layout)
-    rejected = lines.where(fault.isNotNull()).select(
-        F.lit(layout.name).alias("source_name"),
-        "*",
-        F.size(_fields()).alias("n_fields"),
-        fault.alias("_fault"),
+    return rejected_rows(classify_lines(lines.where(_fault(layout).isNotNull()), layout), layout)
+
+
+def classify_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
+    """Every line, checked once, with the columns of both `parse_lines` and `rejected_lines`.
+
+    Those that do not apply to it are null. `typed_rows` and `rejected_rows` take the result apart.
+    """
+    kept = [name for name in lines.columns if name != RAW_LINE]
+    fault = F.col("_fault")
+    rejection = F.struct(RAW_LINE, F.size(_fields()).alias("n_fields"), "_fault.*")
+    checked = lines.withColumn("_fault", _fault(layout)).withColumns(
+        {
+            "_fields": F.when(fault.isNull(), _filled_fields()),
+            "_rejection": F.when(fault.isNotNull(), rejection),
+        }
     )
-    return rejected.select("*", "_fault.*").drop("_fault")
+    typed = (_typed(layout, name) for name in layout.table.names)
+    return checked.selectExpr(*kept, *typed, "_rejection.*")
+
+
+def typed_rows(classified: DataFrame) -> DataFrame:
+    """The well-formed lines among those of `classify_lines`."""
+    return classified.where(F.isnull(REASON)).drop(*_REJECTION)
+
+
+def rejected_rows(classified: DataFrame, layout: FileLayout) -> DataFrame:
+    """The other lines."""
+    rejected = classified.where(F.isnotnull(REASON)).drop(*layout.table.names)
+    return rejected.select(F.lit(layout.name).alias("source_name"), "*")
 
 
 def read_delimited(
@@ -122,6 +144,11 @@ def _fields() -> Column:
     return F.split(RAW_LINE, r"\|")
 
 
+def _filled_fields() -> Column:
+    # Testing for empty fields within each cast makes generated code too long for the JIT compiler.
+    return F.transform(_fields(), lambda field: F.when(field != "", field))
+
+
 def _typed(layout: FileLayout, name: str) -> str:
     text = f"get(_fields, {layout.fields.names.index(name)})"
     type_name = layout.type_names[name]

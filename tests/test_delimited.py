@@ -116,6 +116,14 @@ def test_csv_types_come_from_every_value(spark, tmp_path):
     )
 
 
+def test_a_blank_record_counts_in_files_as_in_archives(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "16"})
+    (tmp_path / "a.csv").write_text("n,m\n1,2\n \n\n" + "3,4\n" * 9)
+    typed = read_csv(spark, str(tmp_path))
+    assert typed.dtypes == [("n", "string"), ("m", "bigint")]
+    assert_same_rows(typed, [("1", 2), (" ", None)] + [("3", 4)] * 9)
+
+
 def test_csv_fields_keep_every_character(table):
     fields = ['a,"b"', "back\\", "\0", " #", "\t"]
     record = ",".join('"' + field.replace('"', '""') + '"' for field in fields)
