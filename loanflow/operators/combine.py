@@ -121,7 +121,7 @@ def union_shared_columns(*tables: DataFrame) -> DataFrame:
     return union_all(*(table.selectExpr(*shared) for table in tables))
 
 
-def tagged(tables: Mapping[str, DataFrame], name: str = "source_name") -> list[DataFrame]:
+def tagged(tables: Mapping[str | int, DataFrame], name: str = "source_name") -> list[DataFrame]:
     """Each table with its key as a new first column, to tell its rows apart in a union."""
     return [table.select(F.lit(tag).alias(name), "*") for tag, table in tables.items()]
 

@@ -1,13 +1,20 @@
-"""Carrying a batch of corrections into the stored reports and labels."""
+"""Carrying batches of corrections into the stored reports and labels."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanflow.frames import materialize
 from loanflow.operators.combine import lookup_join, measure, shared_columns
 from loanflow.operators.labels import HORIZON, label_loans
-from loanflow.operators.updates import RECEIVED_AT, UPDATE_ID, apply_updates
-from loanflow.plans.labels import LabelTables
+from loanflow.operators.updates import (
+    RECEIVED_AT,
+    REPORT_KEY,
+    UPDATE_ID,
+    apply_updates,
+    latest_updates,
+)
+from loanflow.plans.labels import LabelTables, label_bucket
 from loanflow.schemas import (
     DEFAULTED,
     HAS_PROGRESS,
@@ -16,50 +23,98 @@ from loanflow.schemas import (
     PROGRESS,
     REPORT_ORDER,
 )
-from loanflow.sources.buckets import read_bucketed
+from loanflow.sources.buckets import BUCKET, read_bucketed, write_bucketed
+from loanflow.sources.keyed_table import KeyedTable
 from loanflow.sources.storage import DataRoot
 
 MERGED = "performance_merged"
 
+# All that labels need to know of a correction.
+_CORRECTION = StructType(
+    [PERFORMANCE_UPDATES[name] for name in (LOAN, *REPORT_ORDER, UPDATE_ID, RECEIVED_AT)]
+)
+
 
 def upsert_reports(root: DataRoot, reports: str, updates: str, output: str = MERGED) -> DataFrame:
-    """Store the corrected reports as a new table and return it.
+    """Store the corrected reports as a new table, in buckets by loan, and return it.
 
     The inputs stay as they are, so a stopped run can simply be started again.
     """
     root.protect([reports, updates], [output])
     stored, feed = read_bucketed(root, reports), root.read(updates, PERFORMANCE_UPDATES)
-    return root.write(output, apply_updates(stored.selectExpr(*shared_columns(stored, feed)), feed))
+    merged = apply_updates(stored.selectExpr(*shared_columns(stored, feed)), feed)
+    return write_bucketed(root, output, merged).drop(BUCKET)
 
 
 def refresh_labels(
     tables: LabelTables, reports: DataFrame, updates: DataFrame, horizon: int = HORIZON
 ) -> DataFrame:
-    """Relabel only the loans that ``updates`` touch, and replace their stored labels.
+    """Relabel only the loans that ``updates`` touch, and return their old and new labels.
 
-    ``reports`` are those the stored labels were built from. Afterwards both tables equal a full
-    rebuild from the corrected reports. They are narrow and loan-sized, so they are rewritten
-    whole. A stopped run can be started again. Returns the touched loans' old and new labels.
+    ``reports`` are those the labels were first built from. The winning corrections of earlier
+    batches are remembered and compete with the new ones, so after any batches, in any order, both
+    tables equal a full rebuild. Only the buckets of touched loans are read and rewritten.
+
+    A revision is stored in full before the tables are changed. Running the latest batch again,
+    also after a stop, finishes that revision and returns the same report.
     """
-    tables.finish_revision()
-    touched = materialize(updates.select(LOAN).distinct())
+    _finish_revision(tables)
+    batch = materialize(latest_updates(updates.select(*_CORRECTION.names)))
+    (digest,) = batch.selectExpr(f"array(count(*), bit_xor(xxhash64(*)), {horizon})").first()
+    if digest != tables.status["batch"]:
+        number = tables.status["revision"] + 1
+        buckets = _stage_revision(tables, number, reports, batch, horizon)
+        tables.note({"revision": number, "batch": digest, "unfinished": buckets})
+        _finish_revision(tables)
+    return tables.revisions().read(f"{tables.status['revision']}/report")
+
+
+def _stage_revision(
+    tables: LabelTables, number: int, reports: DataFrame, batch: DataFrame, horizon: int
+) -> list[int]:
+    """Store a revision's winners, its report and its buckets' labels. Returns those buckets."""
+    staged = tables.revisions().child(str(number))
+    touched = materialize(batch.select(LOAN).distinct())
     touched_bytes = measure(touched).n_bytes
+    buckets = sorted(touched.agg(F.collect_set(label_bucket())).first()[0])
 
     def of_touched(df: DataFrame, how: str = "left_semi") -> DataFrame:
         return lookup_join(df, touched, [LOAN], how, touched_bytes)
 
-    updates = updates.select(LOAN, *REPORT_ORDER, UPDATE_ID, RECEIVED_AT)
-    history = apply_updates(of_touched(reports.select(*shared_columns(reports, updates))), updates)
-    stored = tables.read()
-    old = of_touched(stored).select(LOAN, F.col(DEFAULTED).alias("old_defaulted"))
-    relabelled = materialize(label_loans(history, horizon).join(old, LOAN, "left"))
-    tables.revise(of_touched(stored, "left_anti").unionByName(relabelled.drop("old_defaulted")))
+    earlier = _applied(tables).lookup(touched, on=[LOAN])
+    winners = staged.write("winners", latest_updates(batch.unionByName(earlier)))
+    history = apply_updates(of_touched(reports.select(*shared_columns(reports, batch))), winners)
 
+    stored = tables.read(buckets)
+    old = of_touched(stored).select(LOAN, F.col(DEFAULTED).alias("old_defaulted"))
     change = (
         F.when(F.col("old_defaulted").isNull(), "new")
         .when(F.col("old_defaulted") != F.col(DEFAULTED), "flipped")
         .otherwise("same")
     )
-    return relabelled.select(
-        LOAN, "old_defaulted", DEFAULTED, HAS_PROGRESS, PROGRESS, change.alias("label_change")
+    relabelled = label_loans(history, horizon).join(old, LOAN, "left")
+    report = staged.write(
+        "report",
+        relabelled.select(
+            LOAN, "old_defaulted", DEFAULTED, HAS_PROGRESS, PROGRESS, change.alias("label_change")
+        ),
     )
+    untouched = of_touched(stored, "left_anti")
+    staged.store("labels", untouched.unionByName(report.select(*stored.columns)))
+    return buckets
+
+
+def _finish_revision(tables: LabelTables) -> None:
+    """Carry the latest staged revision into the tables, unless that is done. Safe to repeat."""
+    status, revisions = tables.status, tables.revisions()
+    if status["unfinished"]:
+        number, applied = status["revision"], _applied(tables)
+        if applied.version != number:
+            applied.upsert(revisions.read(f"{number}/winners", _CORRECTION), number)
+        tables.replace_buckets(revisions.read(f"{number}/labels"), status["unfinished"])
+        tables.note({"unfinished": []})
+
+
+def _applied(tables: LabelTables) -> KeyedTable:
+    """The correction in force for each loan and month."""
+    return KeyedTable(tables.revisions().child("applied"), _CORRECTION, REPORT_KEY, label_bucket())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.operators.combine import natural_join
+from loanflow.operators.combine import natural_join, tagged, union_all
 from loanflow.operators.labels import label_loans
 from loanflow.operators.updates import RECEIVED_AT, UPDATE_ID
 from loanflow.plans import corrections
@@ -12,6 +12,9 @@ from loanflow.queries.tables import each, path_of, table
 from loanflow.schemas import LOAN, MONTH, PERFORMANCE, STATUS
 from loanflow.sources.storage import DataRoot
 
+# The later corrections, which `refresh_labels_twice` applies before the earlier ones.
+_IS_RECENT = f"CAST({RECEIVED_AT} AS DATE) >= DATE '2019-10-01'"
+
 
 def unchanged_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The corrections that only repeat a stored report, once for each report they repeat."""
@@ -33,15 +36,22 @@ def upsert_performance(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.upsert_reports(DataRoot.scratch(spark, "upsert"), *inputs).drop(RECEIVED_AT)
 
 
-WINNING_UPDATES_SQL = f"""
-SELECT {each("{c}", PERFORMANCE.names)}, update_id FROM performance_updates
-QUALIFY row_number() OVER (
-    PARTITION BY {LOAN}, {MONTH} ORDER BY received_at DESC, update_id DESC) = 1"""
+def _winners_sql(updates: str) -> str:
+    return f"""
+    SELECT {each("{c}", PERFORMANCE.names)}, update_id FROM {updates}
+    QUALIFY row_number() OVER (
+        PARTITION BY {LOAN}, {MONTH} ORDER BY received_at DESC, update_id DESC) = 1"""
+
+
+def _corrected_sql(updates: str) -> str:
+    return f"""
+    SELECT *, NULL::BIGINT AS update_id FROM performance ANTI JOIN {updates} USING ({LOAN}, {MONTH})
+    UNION ALL ({_winners_sql(updates)})"""
+
 
-UPSERT_PERFORMANCE_SQL = f"""
-SELECT *, NULL::BIGINT AS update_id
-FROM performance ANTI JOIN performance_updates USING ({LOAN}, {MONTH})
-UNION ALL ({WINNING_UPDATES_SQL})"""
+WINNING_UPDATES_SQL = _winners_sql("performance_updates")
+
+UPSERT_PERFORMANCE_SQL = _corrected_sql("performance_updates")
 
 
 def refresh_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,11 +62,38 @@ def refresh_labels(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.refresh_labels(tables, reports, table(spark, folder, "performance_updates"))
 
 
-REFRESH_LABELS_SQL = f"""
-SELECT {LOAN}, old.defaulted AS old_defaulted, new.defaulted, new.has_progress,
-    new.undefaulted_progress,
-    CASE WHEN old.defaulted IS NULL THEN 'new' WHEN old.defaulted <> new.defaulted THEN 'flipped'
-        ELSE 'same' END AS label_change
-FROM ({labels_sql(f"({UPSERT_PERFORMANCE_SQL})")}) new
-LEFT JOIN ({BUILD_LABELS_SQL}) old USING ({LOAN})
-WHERE {LOAN} IN (SELECT {LOAN} FROM performance_updates)"""
+def _changes_sql(before: str, after: str, updates: str) -> str:
+    return f"""
+    SELECT {LOAN}, old.defaulted AS old_defaulted, new.defaulted, new.has_progress,
+        new.undefaulted_progress,
+        CASE WHEN old.defaulted IS NULL THEN 'new'
+            WHEN old.defaulted <> new.defaulted THEN 'flipped' ELSE 'same' END AS label_change
+    FROM ({after}) new LEFT JOIN ({before}) old USING ({LOAN})
+    WHERE {LOAN} IN (SELECT {LOAN} FROM {updates})"""
+
+
+CORRECTED_LABELS_SQL = labels_sql(f"({UPSERT_PERFORMANCE_SQL})")
+
+REFRESH_LABELS_SQL = _changes_sql(BUILD_LABELS_SQL, CORRECTED_LABELS_SQL, "performance_updates")
+
+
+def refresh_labels_twice(spark: SparkSession, folder: str) -> DataFrame:
+    """`refresh_labels` in two runs: the later corrections, and then the earlier, overdue ones."""
+    reports = table(spark, folder, "performance")
+    updates = table(spark, folder, "performance_updates")
+    tables = LabelTables(DataRoot.scratch(spark, "label-refresh"))
+    tables.write(label_loans(reports))
+    changes = {
+        batch_no: corrections.refresh_labels(tables, reports, updates.where(in_batch))
+        for batch_no, in_batch in enumerate([_IS_RECENT, f"NOT {_IS_RECENT}"], 1)
+    }
+    return union_all(*tagged(changes, "batch_no"))
+
+
+_RECENT_SQL = f"(SELECT * FROM performance_updates WHERE {_IS_RECENT})"
+_OVERDUE_SQL = f"(SELECT * FROM performance_updates WHERE NOT {_IS_RECENT})"
+_HALFWAY_SQL = labels_sql(f"({_corrected_sql(_RECENT_SQL)})")
+
+REFRESH_LABELS_TWICE_SQL = f"""
+SELECT 1 AS batch_no, * FROM ({_changes_sql(BUILD_LABELS_SQL, _HALFWAY_SQL, _RECENT_SQL)})
+UNION ALL SELECT 2, * FROM ({_changes_sql(_HALFWAY_SQL, CORRECTED_LABELS_SQL, _OVERDUE_SQL)})"""

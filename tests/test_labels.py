@@ -5,7 +5,7 @@ import pytest
 from loanflow.operators.labels import attach_labels, defaults_by_horizon, label_loans
 from loanflow.operators.updates import apply_updates
 from loanflow.plans.corrections import refresh_labels, upsert_reports
-from loanflow.plans.labels import LabelSet, LabelTables, build_labels
+from loanflow.plans.labels import LABEL_BUCKET, LabelSet, LabelTables, build_labels
 from loanflow.queries.tables import path_of
 from loanflow.queries.tables import table as stored_table
 from loanflow.schemas import AGE, LOAN, MONTH, REMAINING, STATUS
@@ -86,9 +86,9 @@ def test_each_set_gets_its_own_tables_and_a_rerun_replaces_them(table, root):
     sets = [LabelSet("q1", "d1", "p1"), LabelSet("q2", "d2", "p2")]
     build_labels(root, sets, horizon=1)
     build_labels(root, sets)
-    assert_same_rows(root.read("d1"), [("A", 1), ("B", 1)])
-    assert_same_rows(root.read("p1"), [("A", 0.0)])
-    assert_same_rows(root.read("d2"), [("A", 0)])
+    assert_same_rows(root.read("d1").drop(LABEL_BUCKET), [("A", 1), ("B", 1)])
+    assert_same_rows(root.read("p1").drop(LABEL_BUCKET), [("A", 0.0)])
+    assert_same_rows(root.read("d2").drop(LABEL_BUCKET), [("A", 0)])
     with pytest.raises(ValueError, match="name of its own"):
         build_labels(root, [LabelSet("q1"), LabelSet("q2")])
 
@@ -139,13 +139,14 @@ def test_a_refresh_that_stopped_while_writing_can_be_started_again(
     tables = LabelTables(root)
     tables.write(label_loans(reports))
 
-    def stop_halfway(*_):
-        for file in (tmp_path / tables.defaults).iterdir():
-            file.unlink()
+    def stop_halfway(self, name, df, column, values):
+        for value in values:
+            for file in (tmp_path / name / f"{column}={value}").iterdir():
+                file.unlink()
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DataRoot, "write_all", stop_halfway)
+        patch.setattr(DataRoot, "replace_partitions", stop_halfway)
         refresh_labels(tables, reports, updates)
     with pytest.raises(FileNotFoundError):
         tables.read()
@@ -153,5 +154,25 @@ def test_a_refresh_that_stopped_while_writing_can_be_started_again(
     if rebuilt_between:
         reports = reports.union(table(history("C", ["0"]), REPORT))
         tables.write(label_loans(reports))
-    refresh_labels(tables, reports, updates)
+    for _ in range(2):
+        changes = refresh_labels(tables, reports, updates)
+        assert_same_rows(changes, [("A", 0, 1, False, None, "flipped")])
     assert_same_rows(tables.read(), label_loans(apply_updates(reports, updates)))
+
+
+def test_a_later_batch_undoes_nothing_and_rewrites_only_its_bucket(table, root, tmp_path):
+    reports = table([row for loan in "ABCDEFGH" for row in history(loan, ["0", "0"])], REPORT)
+    first = table([update("A", 1000, "3", 1, day=9), update("B", 1000, "3", 2, day=9)], UPDATE)
+    older = table([update("A", 1000, "0", 3), update("A", 1002, "0", 4)], UPDATE)
+    tables = LabelTables(root)
+    tables.write(label_loans(reports))
+    refresh_labels(tables, reports, first)
+
+    before = set(tmp_path.glob("*_labels/*/*.parquet"))
+    changes = refresh_labels(tables, reports, older)
+    assert_same_rows(changes.select(LOAN, "old_defaulted", "label_change"), [("A", 1, "same")])
+    rewritten = before ^ set(tmp_path.glob("*_labels/*/*.parquet"))
+    assert len({file.parent.name for file in rewritten}) == 1
+
+    assert refresh_labels(tables, reports, older.limit(0)).isEmpty()
+    assert_same_rows(tables.read(), label_loans(apply_updates(reports, first.union(older))))
