@@ -13,6 +13,7 @@ from loanflow.operators.labels import label_loans
 from loanflow.operators.splits import DatasetSplit, modelling_table, split_rows
 from loanflow.plans.labels import DEFAULT_LABELS, PROGRESS_LABELS, LabelTables
 from loanflow.schemas import DEFAULTED, NON_FEATURES, TRAIN
+from loanflow.sources.files import listing_digest
 from loanflow.sources.loan_files import LoanFiles
 from loanflow.sources.storage import DataRoot
 
@@ -37,8 +38,8 @@ class Preparation:
     """One start of the preparation job.
 
     With ``resume``, stages that an earlier start finished are read instead of built. A stage
-    counts as finished only if that start had the same inputs and split, recorded the stage, and
-    left its tables complete. Once one stage is rebuilt, so are all later ones.
+    counts as finished only if that start had the very same input files and split, recorded the
+    stage, and left its tables complete. Once one stage is rebuilt, so are all later ones.
     """
 
     def __init__(
@@ -51,7 +52,8 @@ class Preparation:
         root.protect([inputs.origination, inputs.performance], [*STAGE_TABLES, FEATURE_STATE])
         self.root, self.inputs, self.split = root, inputs, split
         self.reused: list[str] = []
-        self._settings = {"inputs": asdict(inputs), "split": asdict(split)}
+        files = listing_digest(root.spark, [inputs.origination, inputs.performance])
+        self._settings = {"inputs": asdict(inputs), "files": files, "split": asdict(split)}
         self._finished: list[str] = []
         self._reusable = self._finished_earlier() if resume else []
         self._model: FeatureModel | None = None

@@ -1,6 +1,7 @@
 """Small file operations on whatever Hadoop file system a path names. Nothing here deletes."""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,13 @@ def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, wanted))
 
 
+def listing_digest(spark: SparkSession, paths: Sequence[str]) -> list[int]:
+    """Numbers that change when a file at ``paths`` is added, removed, resized or rewritten."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    digest = "zeroifnull(bit_xor(xxhash64(path, length, modificationTime)))"
+    return list(listing.selectExpr("count(*)", digest).first())
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small document, such as a model's settings, as one line of JSON."""
     file_system, location = _locate(spark, path)

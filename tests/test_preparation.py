@@ -96,3 +96,15 @@ def test_stages_of_other_settings_or_older_labels_are_not_reused(copied_root, bo
     second = Preparation(copied_root, book, split, resume=True)
     assert second.run().scaled.where("flag = 'test'").count() <= 50
     assert second.reused == LABEL_TABLES
+
+
+def test_labels_are_not_reused_once_an_input_file_has_been_added(spark, root, book):
+    reports, is_early = book.reports(spark), F.xxhash64(LOAN) % 2 == 0
+    growing = LoanFiles(book.origination, root.path("reports"))
+    reports.where(is_early).write.parquet(growing.performance)
+    Preparation(root, growing).labels()
+
+    reports.where(~is_early).write.mode("append").parquet(growing.performance)
+    resumed = Preparation(root, growing, resume=True)
+    assert resumed.labels().count() == reports.select(LOAN).distinct().count()
+    assert resumed.reused == []
