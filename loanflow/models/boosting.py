@@ -1,27 +1,34 @@
 """The default model: gradient-boosted trees with logistic loss (Friedman, 2001)."""
 
 import math
-import re
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.features.stage import SavedStage
-from loanflow.functions.columns import constant, name_at
+from loanflow.frames import small_table
+from loanflow.functions.columns import column, name_at
 from loanflow.models.training_set import VECTOR, TrainingSet, assemble
 from loanflow.operators.splits import SEED
 from loanflow.schemas import SCORE
 
-BOOSTING_ROUND = "boosting_round"
+BOOSTING_ROUND, RAW_SCORE, N_ALIKE = "boosting_round", "raw_score", "n_alike"
 
 _SPLIT_CANDIDATES = 64
-_LEAF_VALUE = re.compile(r"Predict: (\S+)")
-_TREE_HEADING = re.compile(r"Tree \d+ \(weight \S+\):")
+
+# Raw scores are counted in this many equal cells, which bounds what a calibration is fitted on.
+_CALIBRATION_CELLS = 8192
+
+# The raw score's share in the calibrated one. It keeps the order of loans within a step of the
+# calibration, and with it every ranking metric, and keeps scores off 0 and 1.
+_RAW_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -43,13 +50,11 @@ class BoostingSettings:
         a sum of loss curvatures, of which a row has about ``p * (1 - p)`` at default rate ``p``.
         """
         curvature = max(train.mean_label * (1 - train.mean_label), 1 / train.n_rows)
-        leaf_rows = math.ceil(self.min_child_weight / curvature)
         return {
             "stepSize": self.eta,
             "minInfoGain": self.gamma / train.n_rows,
             "maxDepth": self.max_depth,
-            # However few the loans, there must be room for some leaves.
-            "minInstancesPerNode": min(leaf_rows, math.ceil(train.n_rows / 16)),
+            "minInstancesPerNode": math.ceil(self.min_child_weight / curvature),
             "subsamplingRate": self.subsample,
             "featureSubsetStrategy": str(float(self.colsample_bytree)),
             "maxIter": self.n_rounds,
@@ -58,31 +63,62 @@ class BoostingSettings:
 
 @dataclass(eq=False)
 class DefaultModel(Model, SavedStage):
-    """Adds ``score``, the probability of default, to loans that have the ``features``."""
+    """Adds ``score`` to loans that have the ``features``.
+
+    With a ``calibration`` that is the probability of default. Without, it ranks loans alike but
+    overstates small risks, as MLlib starts from no prior and its first tree is not shrunk.
+    ``n_partitions`` is the layout of the training set, on which MLlib's sampling depends.
+    """
 
     features: list[str]
     settings: dict
     trees: GBTClassificationModel
+    n_partitions: int | None = None
+    calibration: IsotonicRegressionModel | None = None
+
+    def calibrated(self, train: TrainingSet) -> "DefaultModel":
+        """This model with the rising map from raw scores to default rates that fits ``train``."""
+        cell = F.round(F.col(RAW_SCORE) * _CALIBRATION_CELLS) / _CALIBRATION_CELLS
+        cells = (
+            self._with_raw_score(train.rows)
+            .groupBy(cell.alias(RAW_SCORE))
+            .agg(F.avg(train.label).alias("label"), F.count("*").alias("n_rows"))
+        )
+        rows = (row.asDict() for row in sorted(cells.collect()))
+        isotonic = IsotonicRegression(
+            featuresCol=RAW_SCORE, weightCol="n_rows", predictionCol=SCORE
+        )
+        points = small_table(cells.sparkSession, rows, cells.schema).coalesce(1)
+        return replace(self, calibration=isotonic.fit(points))
+
+    def with_both_scores(self, loans: DataFrame) -> DataFrame:
+        """Add the trees' own ``raw_score`` as well as ``score``."""
+        raw = self._with_raw_score(assemble(loans, self.features)).drop(VECTOR)
+        if self.calibration is None:
+            return raw.withColumn(SCORE, F.col(RAW_SCORE))
+        blend = (1 - _RAW_SHARE) * F.col(SCORE) + _RAW_SHARE * F.col(RAW_SCORE)
+        return self.calibration.transform(raw.drop(SCORE)).withColumn(SCORE, blend)
 
     def staged_scores(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row per assembled row and ``boosting_round``, scored by the model cut there.
+        """Raw scores of assembled rows under the model cut after each ``boosting_round``.
 
-        A single pass finds each row's leaf in every tree; the rest is a running sum.
+        Rows that agree in ``keep`` and in every tree's output are scored once and counted in
+        ``n_alike``. Their margins are one running sum over those outputs.
         """
-        values = constant(self._leaf_values(), "array<array<double>>")
-        steps = F.transform(
-            vector_to_array("_leaves"), lambda leaf, tree: values[tree][leaf.cast("int")]
-        )
-        margins = F.aggregate(
-            steps,
-            F.array(F.lit(0.0)).cast("array<double>"),
-            lambda so_far, step: F.array_append(so_far, F.element_at(so_far, -1) + step),
-        )
-        return (
-            self.trees.transform(vectors, {self.trees.leafCol: "_leaves"})
-            .select(*keep, F.posexplode(margins).alias(BOOSTING_ROUND, "margin"))
-            .where(f"{BOOSTING_ROUND} > 0")
-            .selectExpr(*keep, BOOSTING_ROUND, f"1 / (1 + exp(-2 * margin)) AS {SCORE}")
+        weights = self.trees.treeWeights
+
+        def running_sums(outputs: pa.Array) -> pa.Array:
+            steps = outputs.flatten().to_numpy().reshape(-1, len(weights)) * weights
+            sums = pa.FixedSizeListArray.from_arrays(steps.cumsum(axis=1).ravel(), len(weights))
+            return sums.cast(outputs.type)
+
+        alike = self._tree_outputs(vectors, keep).groupBy(*keep, "outputs").count()
+        margins = F.posexplode(F.arrow_udf(running_sums, "array<double>")("outputs"))
+        return alike.select(*keep, "count", margins.alias("tree", "margin")).selectExpr(
+            *keep,
+            f"tree + 1 AS {BOOSTING_ROUND}",
+            f"1 / (1 + exp(-2 * margin)) AS {SCORE}",
+            f"count AS {N_ALIKE}",
         )
 
     def gain_shares(self) -> dict[str, float]:
@@ -90,23 +126,30 @@ class DefaultModel(Model, SavedStage):
         return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.trees.transform(assemble(dataset, self.features))
-        helpers = [name for name in scored.columns if name not in dataset.columns]
-        return scored.withColumn(SCORE, vector_to_array("probability")[1]).drop(*helpers)
+        return self.with_both_scores(dataset).drop(RAW_SCORE)
 
-    def _leaf_values(self) -> list[list[float]]:
-        """Each tree's weighted leaf values in leaf order, which is the order MLlib prints."""
-        _, *trees = _TREE_HEADING.split(self.trees.toDebugString)
-        return [
-            [weight * float(value) for value in _LEAF_VALUE.findall(tree)]
-            for tree, weight in zip(trees, self.trees.treeWeights, strict=True)
-        ]
+    def _with_raw_score(self, vectors: DataFrame) -> DataFrame:
+        raw_score = vector_to_array("probability")[1].alias(RAW_SCORE)
+        return self.trees.transform(vectors).select(*map(column, vectors.columns), raw_score)
+
+    def _tree_outputs(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep``, and as ``outputs`` what each tree predicts.
+
+        The trees are applied on the JVM's side. A Python wrapper for each would take longer to
+        make than the tree takes to run.
+        """
+        names, rows = [], vectors.select(*keep, VECTOR)._jdf
+        for number, tree in enumerate(self.trees._java_obj.trees()):
+            names.append(f"_tree_{number}")
+            rows = tree.setFeaturesCol(VECTOR).setPredictionCol(names[-1]).transform(rows)
+        outputs = f"array({', '.join(names)}) AS outputs"
+        return DataFrame(rows, vectors.sparkSession).selectExpr(*keep, outputs)
 
 
 def fit_default_model(
     train: TrainingSet, settings: BoostingSettings = BoostingSettings(), seed: int = SEED
 ) -> DefaultModel:
-    """Fit all of ``settings.n_rounds`` trees, without an early stop."""
+    """Fit all of ``settings.n_rounds`` trees, without an early stop or a calibration."""
     learner = GBTClassifier(
         featuresCol=VECTOR,
         labelCol=train.label,
@@ -114,7 +157,8 @@ def fit_default_model(
         seed=seed,
         **settings.learner_params(train),
     )
-    return DefaultModel(train.features, asdict(settings), learner.fit(train.rows))
+    trees = learner.fit(train.rows)
+    return DefaultModel(train.features, asdict(settings), trees, train.n_partitions)
 
 
 def feature_importance(spark: SparkSession, model_path: str, features: Sequence[str]) -> DataFrame:

@@ -1,6 +1,5 @@
 """The progress model: how far a loan will run without default."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Model
@@ -29,10 +28,10 @@ def fit_progress_model(
     train: TrainingSet,
     n_trees: int = 30,
     max_depth: int = 5,
-    leaf_rows: int = 100,
+    leaf_share: float = 0.03,
     seed: int = SEED,
 ) -> ProgressModel:
-    """Fit a random forest.
+    """Fit a random forest in which every leaf holds at least ``leaf_share`` of the loans.
 
     The label is noisy and later loans lie outside the train range in time, so an average of
     shallow trees, which never extrapolates, suits it. All trees grow in the same few passes.
@@ -43,7 +42,7 @@ def fit_progress_model(
         predictionCol=PREDICTED_PROGRESS,
         numTrees=n_trees,
         maxDepth=max_depth,
-        minInstancesPerNode=min(leaf_rows, math.ceil(train.n_rows / 16)),
+        minWeightFractionPerNode=leaf_share,
         bootstrap=False,
         seed=seed,
     )

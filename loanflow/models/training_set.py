@@ -1,22 +1,22 @@
 """Labelled rows in the form that MLlib's tree learners read."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.frames import materialize
 from loanflow.operators.splits import FOLD, SEED, stratified_folds
 from loanflow.schemas import DEFAULTED, LOAN, NON_FEATURES
-from loanflow.session import rows_per_task
 
 VECTOR = "_features"
 
-# Binning a row into the histograms of all its features costs about as much as sorting this many.
-_ROW_WEIGHT = 4
+# Partitions grow with the root of the row count, from the first size up to the second.
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 20_000, 1_000_000
 
 
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -33,6 +33,7 @@ class TrainingSet:
     label: str
     n_rows: int
     mean_label: float
+    n_partitions: int
     n_folds: int = 0
 
     @classmethod
@@ -46,9 +47,9 @@ class TrainingSet:
     ) -> "TrainingSet":
         """The loans that have a label, dealt into stratified folds if ``n_folds`` is given.
 
-        Every tree level is a Spark job, so partitions are sized by the row count. MLlib samples
-        and pairs up rows by position, so they are sorted and checkpointed: a fit then repeats
-        exactly, also when a lost executor's partitions have to be read again.
+        MLlib samples and pairs up rows by position, so they are sorted and checkpointed in a
+        layout that follows from the loans alone. A fit then repeats on any cluster and under any
+        session settings, also when a lost executor's partitions have to be read again.
         """
         leaked = sorted({*features} & {label, *NON_FEATURES})
         if leaked:
@@ -61,10 +62,19 @@ class TrainingSet:
         rows = labelled.select(LOAN, label, *features)
         if n_folds:
             rows = stratified_folds(rows, n_folds, seed, label)
-        n_partitions = _n_partitions(loans.sparkSession, n_rows, n_fits=max(n_folds, 1))
+        n_partitions = _n_partitions(n_rows)
         in_order = rows.repartition(n_partitions, LOAN).sortWithinPartitions(LOAN)
         vectors = materialize(assemble(in_order, features).drop(LOAN, *features))
-        return cls(vectors, list(features), label, n_rows, mean_label, n_folds)
+        return cls(vectors, list(features), label, n_rows, mean_label, n_partitions, n_folds)
+
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the rows in the executors' memory while several fits read them."""
+        self.rows.persist()
+        try:
+            yield
+        finally:
+            self.rows.unpersist()
 
     def fold(self, fold_no: int) -> DataFrame:
         """The rows of one fold."""
@@ -76,8 +86,6 @@ class TrainingSet:
         return replace(self, rows=self.rows.where(F.col(FOLD) != fold_no), n_rows=n_rows, n_folds=0)
 
 
-def _n_partitions(spark: SparkSession, n_rows: int, n_fits: int) -> int:
-    """Fits that run side by side fill the cores between them, so each needs fewer tasks."""
-    by_size = math.ceil(n_rows * _ROW_WEIGHT / (rows_per_task(spark) * n_fits))
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(by_size, max(configured, spark.sparkContext.defaultParallelism))
+def _n_partitions(n_rows: int) -> int:
+    """Every tree level is a Spark job, so small sets get few tasks and large ones big tasks."""
+    return math.ceil(max(math.sqrt(n_rows / _MIN_PARTITION_ROWS), n_rows / _MAX_PARTITION_ROWS))

@@ -2,7 +2,8 @@
 
 Only rows with a finite score and a label of 0 or 1 count. Tied scores enter a curve together, and
 a measure that needs an absent class is null. Unlike MLlib's evaluators, these work on many groups
-at once, don't thin the curve, and give step-wise average precision.
+at once, don't thin the curve, and give step-wise average precision. Where a ``weight`` is named,
+that column says how many equal rows each row stands for.
 """
 
 from collections.abc import Sequence
@@ -29,7 +30,7 @@ def roc_curve(
     scores: DataFrame, by: Sequence[str], score: str = SCORE, label: str = DEFAULTED
 ) -> DataFrame:
     """True and false positives, and their rates, at each distinct score of each group."""
-    return _steps(scores, by, score, label).selectExpr(
+    return score_steps(scores, by, score, label).selectExpr(
         *by,
         "threshold",
         "bad_running AS true_positives",
@@ -43,7 +44,7 @@ def precision_recall_curve(
     scores: DataFrame, by: Sequence[str], score: str = SCORE, label: str = DEFAULTED
 ) -> DataFrame:
     """How many rows each distinct score flags as a cut-off, with precision and recall."""
-    return _steps(scores, by, score, label).selectExpr(
+    return score_steps(scores, by, score, label).selectExpr(
         *by,
         "threshold",
         "bad_running + good_running AS n_flagged",
@@ -53,10 +54,14 @@ def precision_recall_curve(
 
 
 def ranking_metrics(
-    scores: DataFrame, by: Sequence[str], score: str = SCORE, label: str = DEFAULTED
+    scores: DataFrame,
+    by: Sequence[str],
+    score: str = SCORE,
+    label: str = DEFAULTED,
+    weight: str | None = None,
 ) -> DataFrame:
     """Each group's ``n_rows``, ``n_defaults``, exact ``auc`` and exact ``average_precision``."""
-    return _steps(scores, by, score, label).groupBy(*by).agg(*_areas(_PRECISION))
+    return score_steps(scores, by, score, label, weight).groupBy(*by).agg(*_areas(_PRECISION))
 
 
 def approximate_ranking_metrics(
@@ -66,6 +71,7 @@ def approximate_ranking_metrics(
     label: str = DEFAULTED,
     auc_error: float = 0.002,
     precision_error: float = 0.01,
+    weight: str | None = None,
 ) -> DataFrame:
     """`ranking_metrics` within the given absolute errors, normally from one scan and no sort.
 
@@ -73,7 +79,7 @@ def approximate_ranking_metrics(
     error. The rare group whose scores are too crowded for that bound is computed exactly.
     """
     cells = (
-        _outcomes(scores, by, score, label)
+        _outcomes(scores, by, score, label, weight)
         .groupBy(*by, magnitude_cell("threshold").alias("cell"))
         .agg(*_class_counts(), F.expr("min(threshold) < max(threshold) AS mixed"))
     )
@@ -93,41 +99,65 @@ def approximate_ranking_metrics(
         return accepted.drop("too_rough")
     group = F.struct(*by).alias("_group")
     redo = lookup_join(scores.select("*", group), rough.select(group), ["_group"], "left_semi")
-    return accepted.drop("too_rough").unionByName(ranking_metrics(redo, by, score, label))
+    return accepted.drop("too_rough").unionByName(ranking_metrics(redo, by, score, label, weight))
 
 
 def log_loss(
-    scores: DataFrame, by: Sequence[str], score: str = SCORE, label: str = DEFAULTED
+    scores: DataFrame,
+    by: Sequence[str],
+    score: str = SCORE,
+    label: str = DEFAULTED,
+    weight: str | None = None,
 ) -> DataFrame:
     """Each group's ``n_rows``, ``n_defaults`` and the mean ``log_loss`` of its probabilities."""
     likelihood = "greatest(if(is_bad, threshold, 1 - threshold), 1e-15)"
     return (
-        _outcomes(scores, by, score, label)
+        _outcomes(scores, by, score, label, weight)
         .groupBy(*by)
         .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(is_bad) AS n_defaults"),
-            F.expr(f"-avg(ln({likelihood})) AS log_loss"),
+            F.expr("sum(n) AS n_rows"),
+            F.expr("sum(if(is_bad, n, 0)) AS n_defaults"),
+            F.expr(f"-sum(n * ln({likelihood})) / sum(n) AS log_loss"),
         )
     )
 
 
-def _outcomes(scores: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
-    usable = scores.where(is_finite(score) & column(label).isin(0, 1))
-    threshold = column(score).cast("double").alias("threshold")
-    return usable.select(*by, threshold, (column(label) == 1).alias("is_bad"))
+def usable_scores(scores: DataFrame, score: str = SCORE, label: str = DEFAULTED) -> DataFrame:
+    """The rows that count."""
+    return scores.where(is_finite(score) & column(label).isin(0, 1))
 
 
-def _class_counts() -> list[Column]:
-    return [F.expr("count_if(is_bad) AS bad"), F.expr("count_if(NOT is_bad) AS good")]
-
+def score_steps(
+    scores: DataFrame,
+    by: Sequence[str],
+    score: str = SCORE,
+    label: str = DEFAULTED,
+    weight: str | None = None,
+) -> DataFrame:
+    """The defaulted (``bad``) and other (``good``) rows at each distinct score, as ``threshold``.
 
-def _steps(scores: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
-    """Defaulted and other rows at each distinct score, with running totals from the top."""
-    counts = _outcomes(scores, by, score, label).groupBy(*by, "threshold").agg(*_class_counts())
+    Both counts come with their group's ``_total`` and a ``_running`` total from the highest score.
+    """
+    outcomes = _outcomes(scores, by, score, label, weight)
+    counts = outcomes.groupBy(*by, "threshold").agg(*_class_counts())
     return with_running_totals(materialize(counts), _CLASSES, [-F.col("threshold")], by)
 
 
+def _outcomes(
+    scores: DataFrame, by: Sequence[str], score: str, label: str, weight: str | None
+) -> DataFrame:
+    return usable_scores(scores, score, label).select(
+        *by,
+        column(score).cast("double").alias("threshold"),
+        (column(label) == 1).alias("is_bad"),
+        (F.lit(1) if weight is None else column(weight)).cast("bigint").alias("n"),
+    )
+
+
+def _class_counts() -> list[Column]:
+    return [F.expr("sum(if(is_bad, n, 0)) AS bad"), F.expr("sum(if(is_bad, 0, n)) AS good")]
+
+
 def _areas(precision: str) -> list[Column]:
     pairs_won = "sum(good * (bad_running - bad / 2))"
     return [

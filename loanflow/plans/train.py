@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from loanflow.features.synthesis import derived_features
 from loanflow.models.boosting import BoostingSettings, feature_importance, fit_default_model
 from loanflow.models.training_set import TrainingSet
-from loanflow.models.tuning import Search, best_trial, trial_table, tune
+from loanflow.models.tuning import Search, best_trial, trial_curves, trial_table, tune
+from loanflow.models.validation import validation_curve
 from loanflow.operators.combine import tagged, union_all
 from loanflow.operators.metrics import precision_recall_curve, ranking_metrics
 from loanflow.operators.splits import DatasetSplit, split_rows
 from loanflow.plans.prepare import Preparation, Prepared
-from loanflow.schemas import CREDIT_SCORE, DEFAULTED, FLAG, LOAN, SCORE, TEST, TRAIN
+from loanflow.schemas import CREDIT_SCORE, DEFAULTED, FLAG, LOAN, SCORE, TEST, TRAIN, VAL
 from loanflow.session import run_concurrently
 from loanflow.sources.loan_files import LoanFiles
 from loanflow.sources.storage import DataRoot
 
 MODEL, SCORES, METRICS = "model", "scores", "metrics"
 TRIALS, BEST_SETTINGS = "trials", "best_settings.json"
+TRIAL_CURVES, VALIDATION_CURVE = "trial_curves", "validation_curve"
 RECALL_CURVES, IMPORTANCE, COMPARISON = "recall_curves", "feature_importance", "comparison"
 
 
@@ -49,7 +51,8 @@ def train_prepared(
 ) -> DataFrame:
     """Tune and fit on train, and return each split's metrics with the ``train_minutes`` it took.
 
-    Stores the trials, the model, every loan's score, the recall curves and feature importances.
+    Stores the trials, the calibrated model with its validation curve and feature importances,
+    every loan's score, and the recall curves.
     """
     loans, features = prepared.scaled, prepared.model.features
     if variant.synthesize:
@@ -62,25 +65,39 @@ def train_prepared(
     train = TrainingSet.of(
         split_rows(loans, TRAIN), features, n_folds=search.n_folds, seed=search.seed
     )
-    model = fit_default_model(train, tune_settings(root, train, search), search.seed)
+    settings = tune_settings(root, train, search)
+    model = fit_default_model(train, settings, search.seed).calibrated(train)
     minutes = (time.monotonic() - started) / 60
 
     def store_model() -> None:
         root.write(IMPORTANCE, feature_importance(root.spark, root.save(MODEL, model), features))
 
+    def store_curve() -> None:
+        root.write(VALIDATION_CURVE, validation_curve(model, split_rows(loans, VAL)))
+
     def store_results() -> DataFrame:
         scores = model.transform(loans).select(LOAN, FLAG, DEFAULTED, SCORE)
         return evaluate(root, root.write(SCORES, scores), train_minutes=minutes)
 
-    _, metrics = run_concurrently(root.spark, [store_model, store_results])
+    *_, metrics = run_concurrently(root.spark, [store_model, store_curve, store_results])
     return metrics
 
 
+def training_history(root: DataRoot) -> DataFrame:
+    """A finished run's learning curves: each trial's over its folds, and as 0 the final fit's."""
+    n_rounds = root.read_json(BEST_SETTINGS)["n_rounds"]
+    final = root.read(VALIDATION_CURVE).withColumns(
+        {"trial_no": F.lit(0), "planned_rounds": F.lit(n_rounds), "kept": F.lit(True)}
+    )
+    return root.read(TRIAL_CURVES).unionByName(final, allowMissingColumns=True)
+
+
 def tune_settings(root: DataRoot, train: TrainingSet, search: Search) -> BoostingSettings:
     """Run the search, store its trials and the best settings, and return those."""
     trials = tune(train, search)
     best = best_trial(trials).settings
-    root.write(TRIALS, trial_table(root.spark, trials))
+    curves = trial_curves(train, trials, search.objective)
+    root.write_all({TRIALS: trial_table(root.spark, trials), TRIAL_CURVES: curves})
     root.write_json(BEST_SETTINGS, asdict(best))
     return best
 

@@ -16,6 +16,7 @@ from loanflow.models.training_set import TrainingSet, assemble
 from loanflow.models.tuning import Search, SearchSpace, Trial, best_trial, most_promising, tune
 from loanflow.models.validation import cross_validate, rounds_to_keep, validation_curve
 from loanflow.schemas import LOAN
+from loanflow.session import ROWS_PER_TASK
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -65,14 +66,32 @@ def test_the_model_recovers_the_signal_on_held_out_loans(model, held_out):
     assert brute_force.auc(scored.defaulted, scored.score) > ideal - 0.03
 
 
-def test_a_fit_does_not_depend_on_row_order(model, loans, held_out):
+def test_a_fit_does_not_depend_on_row_order_or_session_settings(model, loans, held_out, configure):
+    configure({ROWS_PER_TASK: "20", "spark.sql.shuffle.partitions": "3"})
     shuffled = TrainingSet.of(loans.where("is_train").repartition(5), FEATURES)
     refitted = fit_default_model(shuffled, SMALL)
     assert_same_rows(refitted.transform(held_out), model.transform(held_out))
 
 
-def test_a_large_training_set_is_spread_over_tasks(as_if_large, loans):
-    assert TrainingSet.of(loans, FEATURES).rows.rdd.getNumPartitions() >= 8
+def test_a_large_training_set_is_spread_over_tasks(spark):
+    loans = spark.range(330_000).selectExpr(f"string(id) AS {LOAN}", "id", "id % 2 AS defaulted")
+    train = TrainingSet.of(loans, ["id"])
+    assert train.rows.rdd.getNumPartitions() == train.n_partitions == 5
+
+
+def test_leaf_sizes_follow_the_settings_however_few_the_loans(train):
+    few = replace(train, n_rows=270, mean_label=0.5)
+    params = (replace(SMALL, min_child_weight=weight).learner_params(few) for weight in (3, 5, 7))
+    assert [own["minInstancesPerNode"] for own in params] == [12, 20, 28]
+
+
+def test_calibration_meets_the_default_rate_keeps_the_order_and_is_saved(model, train, loans, root):
+    calibrated = DefaultModel.load(root.save("model", model.calibrated(train)))
+    scored = calibrated.with_both_scores(loans).toPandas()
+    assert list(scored.score.rank()) == list(scored.raw_score.rank())
+    seen = scored[scored.is_train]
+    assert seen.score.mean() == pytest.approx(seen.defaulted.mean(), abs=0.002)
+    assert seen.raw_score.mean() > seen.defaulted.mean() + 0.02
 
 
 @pytest.mark.parametrize("name", ["defaulted", "undefaulted_progress", "flag", LOAN])
@@ -124,6 +143,19 @@ def test_cross_validation_stops_when_the_mean_no_longer_improves(loans):
     assert (len(result.means), len(result.points), result.best_round) == (1, 2, 1)
 
 
+def test_fitting_in_steps_gives_the_same_curve_and_no_round_beyond_the_stop(train, monkeypatch):
+    settings, fitted = replace(SMALL, n_rounds=9), []
+    at_once = cross_validate(train, settings, patience=2)
+
+    def fit_and_note(rows, own_settings, seed):
+        fitted.append(own_settings.n_rounds)
+        return fit_default_model(rows, own_settings, seed)
+
+    monkeypatch.setattr("loanflow.models.validation.fit_default_model", fit_and_note)
+    assert cross_validate(train, settings, patience=2, in_steps=True) == at_once
+    assert max(fitted) == len(at_once.means) + len(at_once.discarded) < settings.n_rounds
+
+
 @pytest.mark.parametrize(
     ("merits", "n_kept"),
     [([1, 2, 3], 3), ([1, 3, 2], 3), ([1, 3, 3, 2, 9], 2), ([None, 1, 0, 0], 2), ([None] * 4, 4)],

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanflow.features.preparation import FeaturePreparation
 from loanflow.models.boosting import BoostingSettings, fit_default_model
@@ -14,13 +15,13 @@ from loanflow.queries.splits import dataset
 from loanflow.queries.tables import path_of
 from loanflow.queries.tables import table as stored_table
 from loanflow.sources.delimited import PERFORMANCE_LAYOUT, parse_lines, rejected_lines
-from loanflow.streaming.convert import start_conversion
+from loanflow.sources.keyed_table import KeyedTable
+from loanflow.streaming.convert import arrived_rejects, arrived_rows, start_conversion
 from loanflow.streaming.corrections import current_reports, start_correcting
 from loanflow.streaming.labels import current_labels, start_labelling
 from loanflow.streaming.profile import current_profile, start_profiling, yearly_profile
 from loanflow.streaming.runner import arriving_lines, arriving_tables, wait_for
 from loanflow.streaming.scoring import current_scores, start_scoring
-from loanflow.streaming.table import KeyedTable
 from tests.comparing import assert_same_rows
 
 
@@ -50,11 +51,10 @@ def deliveries(spark, odd_book, tmp_path):
 
 
 def test_conversion_stores_every_line_once(root, deliveries):
-    for lines in deliveries("performance_lines", lambda stream: start_conversion(stream, root)):
-        stored = root.read("arrived_performance").drop("row_hash")
+    for lines in deliveries("performance_lines", lambda stream: [start_conversion(stream, root)]):
+        stored = arrived_rows(root).drop("row_hash")
         assert_same_rows(stored, parse_lines(lines, PERFORMANCE_LAYOUT))
-        rejected = root.read("rejected/arrived_performance")
-        assert_same_rows(rejected, rejected_lines(lines, PERFORMANCE_LAYOUT))
+        assert_same_rows(arrived_rejects(root), rejected_lines(lines, PERFORMANCE_LAYOUT))
 
 
 def test_a_hot_loan_in_a_batch_is_written_by_many_tasks(spark, root, configure, tmp_path):
@@ -62,7 +62,7 @@ def test_a_hot_loan_in_a_batch_is_written_by_many_tasks(spark, root, configure,
     configure({"spark.sql.files.minPartitionNum": "8"})
     line = f"concat('POOL|200901|', id, '{'|' * 29}')"
     spark.range(0, 40000, 1, 8).selectExpr(line).write.text(root.path("inbox"))
-    wait_for(start_conversion(arriving_lines(spark, root.path("inbox")), root))
+    wait_for([start_conversion(arriving_lines(spark, root.path("inbox")), root)])
     assert len(list((tmp_path / "arrived_performance").glob("row_hash=*/*.parquet"))) >= 6
 
 
@@ -90,7 +90,8 @@ def test_streamed_scores_equal_those_before_saving(spark, root, odd_book, delive
     loans = dataset(spark, odd_book)
     preparation = FeaturePreparation().fit(loans)
     train = TrainingSet.of(preparation.transform(loans), preparation.features)
-    scorer = Scorer(preparation, fit_default_model(train, BoostingSettings(n_rounds=2)))
+    model = fit_default_model(train, BoostingSettings(n_rounds=2)).calibrated(train)
+    scorer = Scorer(preparation, model)
     scorer.save(root)
     for new_loans in deliveries("new_loans", lambda stream: [start_scoring(stream, root)]):
         assert_same_rows(current_scores(root), scorer.score(distinct_loans(new_loans)))
@@ -117,10 +118,28 @@ class TestKeyedTable:
     def test_a_half_written_batch_is_invisible_and_written_again(self, keyed, table, tmp_path):
         apply = keyed.sink(lambda batch: batch)
         apply(table([("a", 1)], self.SCHEMA), 0)
-        next(tmp_path.glob("*-changes/_SUCCESS")).unlink()
-        assert keyed.read().isEmpty()
-        apply(table([("a", 1)], self.SCHEMA), 0)
+        apply(table([("a", 2)], self.SCHEMA), 1)
+        (tmp_path / "._state.1.json.crc").unlink()
+        (tmp_path / "_state.1.json").write_text('{"number": 1, "sta')
         assert_same_rows(keyed.read(), [("a", 1)])
+        apply(table([("a", 2)], self.SCHEMA), 1)
+        assert_same_rows(keyed.read(), [("a", 2)])
+
+    def test_a_one_key_batch_reads_and_compacts_only_its_partition(self, root, table):
+        keyed = KeyedTable(root, self.SCHEMA, ["key"], F.length("key"), max_changes=2)
+        keyed.replace(table([("a", 0), ("bb", 0), ("cc", 0), ("ddd", 0)], self.SCHEMA), 0)
+        keyed.upsert(table([("a", 1), ("bb", 1)], self.SCHEMA), 1)
+        batch, before = table([("bb", 2)], self.SCHEMA), set(keyed.history().inputFiles())
+
+        found = keyed.lookup(batch)
+        assert_same_rows(found, [("bb", 1)])
+        assert {Path(file).parent.name for file in found.inputFiles()} == {"part=2"}
+
+        keyed.upsert(batch, 2)
+        after = set(keyed.history().inputFiles())
+        assert {Path(file).parent.name for file in before ^ after} == {"part=2"}
+        assert [Path(file).parts[-3] for file in after - before] == ["0000000002-snapshot"]
+        assert_same_rows(keyed.read(), [("a", 1), ("bb", 2), ("cc", 0), ("ddd", 0)])
 
     def test_a_checkpoint_of_another_table_is_refused(self, keyed, table):
         with pytest.raises(RuntimeError, match="do not belong together"):
