@@ -22,7 +22,7 @@ from loanflow.session import build_session
 from loanflow.sources.buckets import read_bucketed
 from loanflow.sources.loan_files import LoanFiles, read_reports
 from loanflow.sources.storage import DataRoot
-from loanflow.streaming.convert import start_conversion
+from loanflow.streaming.convert import arriving_reports, start_conversion
 from loanflow.streaming.corrections import start_correcting
 from loanflow.streaming.labels import start_labelling
 from loanflow.streaming.profile import start_profiling
@@ -201,6 +201,19 @@ def _score(root: DataRoot, args: Namespace) -> Outcome:
     score.score_new_loans(root, args.input)
 
 
+@_job("backtest", *_RAW_FILES)
+def _backtest(root: DataRoot, args: Namespace) -> Outcome:
+    """Measure the model saved under the root on the raw files of later loans."""
+    score.backtest(root, _files(root, args.origination_file, args.performance_file, text=True))
+    return root.child(score.BACKTEST).read(train.METRICS)
+
+
+@_job("cutoffs", "input")
+def _cutoffs(root: DataRoot, args: Namespace) -> Outcome:
+    """Choose each model's cut-off from a table of scored loans, and store the verdicts."""
+    return score.choose_cutoffs(root, args.input)
+
+
 @_job("upsert", "performance", "updates")
 def _upsert(root: DataRoot, args: Namespace) -> Outcome:
     """Store the monthly reports with a batch of corrections merged in."""
@@ -243,20 +256,21 @@ def _prune(root: DataRoot, args: Namespace) -> Outcome:
 def _stream_convert(root: DataRoot, args: Namespace) -> Outcome:
     """Convert raw performance files as they arrive."""
     lines = arriving_lines(root.spark, root.input_path(args.input), args.max_files)
-    return start_conversion(lines, root, interval=args.interval)
+    return [start_conversion(lines, root, interval=args.interval)]
 
 
 @_job("stream-labels", *_STREAM, "horizon")
 def _stream_labels(root: DataRoot, args: Namespace) -> Outcome:
     """Keep labels current as monthly reports arrive."""
-    reports = _arriving(root, args, schemas.PERFORMANCE)
+    reports = arriving_reports(root.spark, root.input_path(args.input), args.max_files)
     return [start_labelling(reports, root, args.horizon, args.interval)]
 
 
 @_job("stream-profile", *_STREAM)
 def _stream_profile(root: DataRoot, args: Namespace) -> Outcome:
     """Keep yearly statistics current as monthly reports arrive."""
-    return [start_profiling(_arriving(root, args, schemas.PERFORMANCE), root, args.interval)]
+    reports = arriving_reports(root.spark, root.input_path(args.input), args.max_files)
+    return [start_profiling(reports, root, args.interval)]
 
 
 @_job("stream-corrections", *_STREAM, "performance")

@@ -31,6 +31,11 @@ def year_of(month: str) -> Column:
     return F.expr(f"int(floor({quoted(month)} / 100))")
 
 
+def month_number(month: str) -> Column:
+    """A YYYYMM number on a scale where January follows December."""
+    return 12 * year_of(month) + F.expr(f"pmod({quoted(month)}, 100)")
+
+
 def year_label(month: str) -> Column:
     """A YYYYMM number as the text that labels its year: 203904 gives '203900'."""
     return F.expr(f"concat(left(string({quoted(month)}), 4), '00')")

@@ -1,4 +1,4 @@
-"""Scoring unlabelled loans with what a training run saved."""
+"""Using what a training run saved: scoring new loans, backtesting, and choosing cut-offs."""
 
 from dataclasses import dataclass
 
@@ -7,12 +7,30 @@ from pyspark.sql import functions as F
 
 from loanflow.features.preparation import FeatureModel
 from loanflow.models.boosting import DefaultModel
+from loanflow.operators.combine import lookup_join
+from loanflow.operators.diagnostics import MODEL_NAME, best_cutoffs, confusion, with_verdicts
+from loanflow.operators.labels import attach_labels, label_loans
+from loanflow.operators.metrics import ranking_metrics
+from loanflow.operators.splits import split_rows
+from loanflow.plans.labels import LabelTables
 from loanflow.plans.prepare import FEATURE_STATE
-from loanflow.plans.train import MODEL
-from loanflow.schemas import CREDIT_SCORE, LOAN, MODEL_COLUMNS, MODEL_INPUT, SCORE
+from loanflow.plans.train import METRICS, MODEL, SCORES
+from loanflow.schemas import (
+    CREDIT_SCORE,
+    DEFAULTED,
+    FLAG,
+    LOAN,
+    MODEL_COLUMNS,
+    MODEL_INPUT,
+    SCORE,
+    SCORED_LOANS,
+    VAL,
+)
+from loanflow.sources.loan_files import LoanFiles, read_loans
 from loanflow.sources.storage import DataRoot
 
-NEW_SCORES = "new_loan_scores"
+NEW_SCORES, BACKTEST = "new_loan_scores", "backtest"
+CUTOFFS, VERDICTS = "cutoffs", "verdicts"
 
 
 def distinct_loans(feed: DataFrame) -> DataFrame:
@@ -37,10 +55,14 @@ class Scorer:
         root.save(FEATURE_STATE, self.preparation)
         root.save(MODEL, self.model)
 
+    def with_scores(self, loans: DataFrame) -> DataFrame:
+        """Model-ready features in place of the raw ones, with ``raw_score`` and ``score``."""
+        return self.model.with_both_scores(self.preparation.transform(loans))
+
     def score(self, loans: DataFrame) -> DataFrame:
         """Each loan's number, its credit score as delivered, and its default probability."""
         delivered = loans.select(*MODEL_COLUMNS, F.col(CREDIT_SCORE).alias("delivered"))
-        scored = self.model.transform(self.preparation.transform(delivered))
+        scored = self.with_scores(delivered)
         return scored.select(LOAN, F.col("delivered").alias(CREDIT_SCORE), SCORE)
 
 
@@ -49,3 +71,34 @@ def score_new_loans(root: DataRoot, new_loans: str, output: str = NEW_SCORES) ->
     root.protect([new_loans, FEATURE_STATE, MODEL], [output])
     loans = distinct_loans(root.read(new_loans, MODEL_INPUT))
     return root.write(output, Scorer.load(root).score(loans))
+
+
+def backtest(root: DataRoot, later: LoanFiles) -> DataFrame:
+    """Label the loans of later raw or converted files, and score them without refitting.
+
+    Stores their labels, their scores and each origination file's ranking metrics under
+    ``backtest``, and returns the scores with their file's metrics.
+    """
+    root.protect([later.origination, later.performance], [BACKTEST])
+    scorer, output = Scorer.load(root), root.child(BACKTEST)
+    labels = LabelTables(output).write(label_loans(later.reports(root.spark)))
+    loans = read_loans(root.spark, later.origination, later.text, also=["file_name"])
+    scored = scorer.with_scores(attach_labels(loans.select(*MODEL_COLUMNS, "file_name"), labels))
+    scores = output.write(SCORES, scored.select(LOAN, "file_name", DEFAULTED, SCORE))
+    per_file = output.write(METRICS, ranking_metrics(scores, ["file_name"])).selectExpr(
+        "file_name", "auc AS file_auc", "average_precision AS file_average_precision"
+    )
+    measured = lookup_join(scores, per_file, ["file_name"])
+    return measured.select(*scores.columns, "file_auc", "file_average_precision")
+
+
+def choose_cutoffs(root: DataRoot, scores: str) -> DataFrame:
+    """Store each model's best cut-off on validation, and every scored loan's verdict under it.
+
+    Returns the hits and errors of each model in each split.
+    """
+    root.protect([scores], [CUTOFFS, VERDICTS])
+    scored = root.read(scores, SCORED_LOANS)
+    cutoffs = root.write(CUTOFFS, best_cutoffs(split_rows(scored, VAL)))
+    verdicts = root.write(VERDICTS, with_verdicts(scored, cutoffs))
+    return confusion(verdicts, [MODEL_NAME, FLAG, "threshold"])

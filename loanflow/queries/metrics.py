@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.operators import metrics
-from loanflow.queries.tables import table
-from loanflow.schemas import FLAG
+from loanflow.operators import diagnostics, metrics
+from loanflow.plans.score import choose_cutoffs
+from loanflow.queries.tables import path_of, table
+from loanflow.schemas import FLAG, LOAN
+from loanflow.sources.storage import DataRoot
 
-_GROUPS = ("model_name", FLAG)
+_GROUPS = (diagnostics.MODEL_NAME, FLAG)
+
+USABLE_SCORES_SQL = "SELECT * FROM scored_loans WHERE isfinite(score) AND defaulted IN (0, 1)"
 
 
 def _flagged_sql(scores: str, groups: str) -> str:
@@ -75,3 +79,81 @@ AVERAGE_PRECISION_SQL = f"SELECT * EXCLUDE (auc) FROM ({RANKING_METRICS_SQL})"
 def ranking_metrics_approx(spark: SparkSession, folder: str) -> DataFrame:
     """AUC within 0.002 and average precision within 0.01, without sorting the scores."""
     return metrics.approximate_ranking_metrics(table(spark, folder, "scored_loans"), _GROUPS)
+
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against observed default rates, by score decile."""
+    return diagnostics.calibration_by_decile(table(spark, folder, "scored_loans"), _GROUPS)
+
+
+SCORE_CALIBRATION_SQL = f"""
+SELECT model_name, flag, decile, count(*) AS n_rows, sum(defaulted)::BIGINT AS n_defaults,
+    min(score) AS min_score, max(score) AS max_score, avg(score) AS mean_score,
+    avg(defaulted) AS default_rate,
+    if(abs(mean_score - default_rate) < 1e-9, 0, mean_score - default_rate) AS rate_gap
+FROM (
+    SELECT *, (10 * (rank() OVER (PARTITION BY model_name, flag ORDER BY score) - 1)
+        // count(*) OVER (PARTITION BY model_name, flag) + 1)::INT AS decile
+    FROM ({USABLE_SCORES_SQL})
+) GROUP BY 1, 2, 3"""
+
+
+def choose_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's hits and errors in every split, at the cut-off with its best validation F1."""
+    return choose_cutoffs(DataRoot.scratch(spark, "cutoffs"), path_of(folder, "scored_loans"))
+
+
+CHOOSE_CUTOFF_SQL = f"""
+WITH cutoffs AS (
+    SELECT model_name, score AS threshold
+    FROM ({_flagged_sql("(SELECT * FROM scored_loans WHERE flag = 'val')", "model_name")})
+    WHERE n_defaults > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY model_name ORDER BY n_caught / (n_flagged + n_defaults) DESC, score DESC) = 1
+)
+SELECT model_name, flag, threshold,
+    count(*) FILTER (score >= threshold AND defaulted = 1) AS n_tp,
+    count(*) FILTER (score >= threshold AND defaulted = 0) AS n_fp,
+    count(*) FILTER (score < threshold AND defaulted = 1) AS n_fn,
+    count(*) FILTER (score < threshold AND defaulted = 0) AS n_tn,
+    n_tp / nullif(n_tp + n_fp, 0) AS precision_value, n_tp / nullif(n_tp + n_fn, 0) AS recall_value,
+    2 * n_tp / nullif(2 * n_tp + n_fp + n_fn, 0) AS f1_value
+FROM ({USABLE_SCORES_SQL}) JOIN cutoffs USING (model_name) GROUP BY 1, 2, 3"""
+
+
+def auc_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether two models' AUCs on the same loans differ by more than chance."""
+    return diagnostics.compare_aucs(table(spark, folder, "scored_loans"))
+
+
+def _placement_sql(score: str) -> str:
+    """A loan's placement, from its mid-rank among all loans and among those of its own class."""
+    ranks = (
+        f"(rank() OVER (PARTITION BY {loans} ORDER BY {score})"
+        f" + count(*) OVER (PARTITION BY {loans}, {score}) / 2)"
+        for loans in ("flag, model_a, model_b", "flag, model_a, model_b, defaulted")
+    )
+    return f"abs(1 - defaulted - ({' - '.join(ranks)}) / nullif(n_others, 0))"
+
+
+AUC_SIGNIFICANCE_SQL = f"""
+WITH once AS (
+    SELECT model_name, flag, {LOAN}, max(score) AS score, max(defaulted) AS defaulted
+    FROM ({USABLE_SCORES_SQL}) GROUP BY 1, 2, 3
+), paired AS (
+    SELECT flag, x.model_name AS model_a, y.model_name AS model_b, defaulted, x.score AS score_a,
+        y.score AS score_b, count(*) OVER (PARTITION BY flag, x.model_name, y.model_name)
+            - count(*) OVER (PARTITION BY flag, x.model_name, y.model_name, defaulted) AS n_others
+    FROM once x JOIN once y USING (flag, {LOAN}, defaulted) WHERE x.model_name < y.model_name
+), placed AS (
+    SELECT *, {_placement_sql("score_a")} AS a, {_placement_sql("score_b")} AS b FROM paired
+), tested AS (
+    SELECT flag, model_a, model_b, count(*) AS n_loans, sum(defaulted)::BIGINT AS n_defaults,
+        avg(a) FILTER (defaulted = 1) AS auc_a, avg(b) FILTER (defaulted = 1) AS auc_b,
+        sqrt(var_samp(a - b) FILTER (defaulted = 1) / n_defaults
+            + var_samp(a - b) FILTER (defaulted = 0) / (n_loans - n_defaults)) AS spread
+    FROM placed GROUP BY 1, 2, 3
+)
+SELECT * EXCLUDE (spread), if(spread < 1e-9, 0, spread) AS std_error,
+    abs(auc_a - auc_b) > 1.96 * nullif(std_error, 0) AS significant
+FROM tested"""

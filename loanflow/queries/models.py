@@ -1,5 +1,7 @@
 """Fitting, validating, tuning and using the models."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from loanflow.features.preparation import FeatureModel, FeaturePreparation
 from loanflow.frames import materialize
 from loanflow.functions.columns import constant
 from loanflow.models import boosting, validation
-from loanflow.models.boosting import BoostingSettings, DefaultModel, fit_default_model
+from loanflow.models.boosting import RAW_SCORE, BoostingSettings, DefaultModel, fit_default_model
 from loanflow.models.elimination import eliminate_features
 from loanflow.models.regression import PREDICTED_PROGRESS, fit_progress_model
 from loanflow.models.training_set import TrainingSet
@@ -21,10 +23,14 @@ from loanflow.queries.tables import path_of, raw_book, stored_book
 from loanflow.schemas import CREDIT_SCORE, DEFAULTED, FLAG, LOAN, PROGRESS, SCORE, TRAIN, VAL
 from loanflow.sources.storage import DataRoot
 
-# Exploratory budgets. A dozen trees rank about as well as fifty but overstate small probabilities,
-# and this search takes 16 small fits where a default one takes 276 large ones.
-QUICK_SETTINGS = BoostingSettings(n_rounds=12)
-QUICK_SEARCH = Search(n_random=2, n_guided=1, space=SearchSpace(max_depth=(3, 6), n_rounds=(3, 8)))
+# Exploratory budgets. The search covers the whole range of every setting but the rounds, in 16
+# short fits where a default one takes 276 long ones.
+QUICK_SETTINGS = BoostingSettings(min_child_weight=3, n_rounds=30)
+QUICK_SEARCH = Search(n_random=2, n_guided=1, space=SearchSpace(n_rounds=(3, 8)))
+
+# Cross-validation gets room for its early stop to fire.
+VALIDATED_SETTINGS = replace(QUICK_SETTINGS, n_rounds=60)
+RECORDED_SEARCH = replace(QUICK_SEARCH, first_rounds=SearchSpace.n_rounds[1], in_steps=True)
 
 
 def prepared_loans(spark: SparkSession, folder: str) -> tuple[FeatureModel, DataFrame]:
@@ -35,13 +41,14 @@ def prepared_loans(spark: SparkSession, folder: str) -> tuple[FeatureModel, Data
 
 
 def fitted_scorer(spark: SparkSession, folder: str) -> score.Scorer:
-    """Features and a default model with `QUICK_SETTINGS`, both fitted on train."""
+    """Features and a calibrated default model with `QUICK_SETTINGS`, both fitted on train."""
     preparation, loans = prepared_loans(spark, folder)
     return score.Scorer(preparation, _fit(loans, preparation.features))
 
 
 def _fit(loans: DataFrame, features: list[str]) -> DefaultModel:
-    return fit_default_model(TrainingSet.of(split_rows(loans, TRAIN), features), QUICK_SETTINGS)
+    labelled = TrainingSet.of(split_rows(loans, TRAIN), features)
+    return fit_default_model(labelled, QUICK_SETTINGS).calibrated(labelled)
 
 
 def train_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +59,15 @@ def train_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(loans).select(LOAN, FLAG, DEFAULTED, SCORE)
 
 
+def calibrate_default_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every labelled loan's score before and after calibration, from saved and reloaded state."""
+    root, loans = DataRoot.scratch(spark, "calibration"), dataset(spark, folder)
+    preparation = FeaturePreparation().fit(split_rows(loans, TRAIN))
+    score.Scorer(preparation, _fit(preparation.transform(loans), preparation.features)).save(root)
+    scored = score.Scorer.load(root).with_scores(loans)
+    return root.write(train.SCORES, scored.select(LOAN, FLAG, DEFAULTED, RAW_SCORE, SCORE))
+
+
 def train_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The yardstick: scores from a model that sees only the credit score, with each split's AUC."""
     root = DataRoot.scratch(spark, "baseline")
@@ -80,10 +96,10 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_cv(spark: SparkSession, folder: str) -> DataFrame:
-    """`QUICK_SETTINGS`, scored by five-fold stratified cross-validation on train."""
+    """`VALIDATED_SETTINGS`, scored by five-fold stratified cross-validation on train."""
     preparation, loans = prepared_loans(spark, folder)
     folds = TrainingSet.of(split_rows(loans, TRAIN), preparation.features, n_folds=5)
-    return validation.cross_validate(folds, QUICK_SETTINGS).table(spark)
+    return validation.cross_validate(folds, VALIDATED_SETTINGS).table(spark)
 
 
 def time_series_cv(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,6 +150,20 @@ def train_and_evaluate_from_text(spark: SparkSession, folder: str) -> DataFrame:
     return train.train_and_evaluate(root, raw_book(folder), search=QUICK_SEARCH)
 
 
+def training_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The main job with a `RECORDED_SEARCH`: the AUC by round of each trial and the final fit."""
+    root = DataRoot.scratch(spark, "training")
+    train.train_and_evaluate(root, stored_book(folder), search=RECORDED_SEARCH)
+    return train.training_history(root)
+
+
+def backtest_later_vintage(spark: SparkSession, folder: str) -> DataFrame:
+    """The loans of the raw files, scored by a model of the typed tables and measured per file."""
+    root = DataRoot.scratch(spark, "backtest")
+    fitted_scorer(spark, folder).save(root)
+    return score.backtest(root, raw_book(folder))
+
+
 def score_new_loans(spark: SparkSession, folder: str) -> DataFrame:
     """The new loans' default probabilities, from features and a model that were saved first."""
     root = DataRoot.scratch(spark, "scoring")

@@ -2,14 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.operators import portfolio
+from loanflow.frames import materialize
+from loanflow.operators import histories, portfolio
+from loanflow.operators.drift import population_stability
+from loanflow.operators.splits import split_rows
+from loanflow.plans.score import distinct_loans
 from loanflow.queries.cleaning import cleaned_sql
 from loanflow.queries.encoding import levels_sql
-from loanflow.queries.labels import IS_DEFAULT_SQL
+from loanflow.queries.labels import FIRST_ROWS_PER_LOAN_SQL, IS_DEFAULT_SQL
 from loanflow.queries.metrics import ranking_sql
 from loanflow.queries.splits import BUILD_DATASET_SQL, dataset
 from loanflow.queries.tables import table
-from loanflow.schemas import LOAN, MONTH
+from loanflow.schemas import (
+    CATEGORICAL_FEATURES,
+    FIRST_PAYMENT,
+    LOAN,
+    MISSING_CODES,
+    MONTH,
+    NUMERIC_FEATURES,
+    STATUS,
+    TRAIN,
+)
 
 CLEANED_DATASET_SQL = cleaned_sql(f"({BUILD_DATASET_SQL})")
 
@@ -74,3 +87,92 @@ def maturity_by_year(spark: SparkSession, folder: str) -> DataFrame:
 MATURITY_BY_YEAR_SQL = """
 SELECT left(maturity_date::VARCHAR, 4) || '00' AS maturity_year, count(credit_score) AS n_loans
 FROM origination WHERE maturity_date IS NOT NULL GROUP BY 1"""
+
+
+def audit_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loan's missing, repeated and conflicting months, and its reports after its end."""
+    return histories.audit_histories(table(spark, folder, "performance"))
+
+
+_FIRST_DAY_SQL = f"make_date({MONTH} // 100, {MONTH} % 100, 1)"
+
+AUDIT_HISTORIES_SQL = f"""
+WITH reports AS (
+    SELECT {LOAN}, {MONTH} AS month, {_FIRST_DAY_SQL} AS first_day,
+        count(*) OVER same_month > 1 AS repeated,
+        min({IS_DEFAULT_SQL}) OVER same_month <> max({IS_DEFAULT_SQL}) OVER same_month AS mixed,
+        min({MONTH}) FILTER (zero_balance_code IS NOT NULL) OVER (PARTITION BY {LOAN}) AS ended
+    FROM performance WINDOW same_month AS (PARTITION BY {LOAN}, {MONTH})
+), horizons AS (
+    SELECT {LOAN}, count(DISTINCT {MONTH}) AS n FROM ({FIRST_ROWS_PER_LOAN_SQL}) GROUP BY 1
+)
+SELECT {LOAN}, count(*) AS n_rows, count(DISTINCT month) AS n_months, min(month) AS first_month,
+    max(month) AS last_month,
+    date_diff('month', min(first_day), max(first_day)) + 1 - n_months AS n_missing_months,
+    count(DISTINCT month) FILTER (repeated) AS n_repeated_months,
+    count(DISTINCT month) FILTER (mixed) AS n_conflicting_months,
+    count(*) FILTER (month > ended) AS n_rows_after_end, max(n) AS n_horizon_months
+FROM reports JOIN horizons USING ({LOAN}) GROUP BY 1"""
+
+
+def delinquency_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often, year by year, loans fall behind, default, cure or end from a month to the next."""
+    return histories.state_transitions(table(spark, folder, "performance"))
+
+
+DELINQUENCY_TRANSITIONS_SQL = f"""
+WITH months AS (
+    SELECT {LOAN}, {_FIRST_DAY_SQL} AS first_day,
+        CASE WHEN bool_or({IS_DEFAULT_SQL}) THEN 'default'
+            WHEN count(zero_balance_code) > 0 THEN 'ended'
+            WHEN bool_or({STATUS} = '2') THEN 'late_2' WHEN bool_or({STATUS} = '1') THEN 'late_1'
+            WHEN bool_or({STATUS} = '0') THEN 'current' ELSE 'other' END AS state
+    FROM performance GROUP BY 1, 2
+)
+SELECT *, n_moves / sum(n_moves) OVER (PARTITION BY reporting_year, from_state) AS move_share
+FROM (
+    SELECT year(a.first_day)::INT AS reporting_year, a.state AS from_state,
+        coalesce(b.state, 'unreported') AS to_state, count(*) AS n_moves
+    FROM months a LEFT JOIN months b
+        ON a.{LOAN} = b.{LOAN} AND b.first_day = a.first_day + INTERVAL 1 MONTH
+    GROUP BY 1, 2, 3
+)"""
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature's distribution in the new loans has moved from the train split."""
+    new = materialize(distinct_loans(table(spark, folder, "new_loans")))
+    return population_stability(split_rows(dataset(spark, folder), TRAIN), new)
+
+
+def _bins_sql(name: str) -> str:
+    """Each loan's bin of one feature: its level, or how many of train's deciles lie below it."""
+    value = f"nullif({name}, {MISSING_CODES[name]!r})" if name in MISSING_CODES else name
+    if name in CATEGORICAL_FEATURES:
+        return f"SELECT '{name}' AS feature_name, {value} AS bin, is_train FROM loans"
+    return f"""
+    SELECT '{name}' AS feature_name, is_train, CASE WHEN {value} IS NOT NULL
+        THEN len(list_filter(cuts, lambda cut: cut < {name}))::VARCHAR END AS bin
+    FROM loans, (
+        SELECT list_transform(range(1, 10), lambda k: known[(k * len(known) + 9) // 10]) AS cuts
+        FROM (SELECT list_sort(list({name})) AS known FROM loans WHERE is_train AND {value} NOTNULL)
+    )"""
+
+
+_DRIFTING = (*NUMERIC_FEATURES, FIRST_PAYMENT, *CATEGORICAL_FEATURES)
+
+FEATURE_DRIFT_SQL = f"""
+WITH loans AS MATERIALIZED (
+    SELECT *, true AS is_train FROM ({BUILD_DATASET_SQL}) WHERE flag = 'train'
+    UNION ALL BY NAME SELECT DISTINCT *, false AS is_train FROM new_loans
+), bins AS (
+    SELECT feature_name, count(*) FILTER (is_train) AS a, count(*) FILTER (NOT is_train) AS b
+    FROM ({" UNION ALL BY NAME ".join(map(_bins_sql, _DRIFTING))}) GROUP BY feature_name, bin
+), shares AS (
+    SELECT *, greatest(a / sum(a) OVER feature, 0.0001) AS p,
+        greatest(b / sum(b) OVER feature, 0.0001) AS q
+    FROM bins WINDOW feature AS (PARTITION BY feature_name)
+)
+SELECT feature_name, sum(a)::BIGINT AS n_train, sum(b)::BIGINT AS n_new, count(*) AS n_bins,
+    CASE WHEN n_train > 0 AND n_new > 0 THEN sum((q - p) * ln(q / p)) END AS psi
+FROM shares GROUP BY 1"""

@@ -1,5 +1,6 @@
 """Loans and monthly reports as typed tables, whether they are stored as Parquet or raw text."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,21 @@ from loanflow.sources.delimited import (
 )
 
 
-def read_loans(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
-    """One row per loan. Raw files, also once converted, can repeat a loan; its last line counts."""
+def read_loans(
+    spark: SparkSession, path: str, text: bool = False, also: Sequence[str] = ()
+) -> DataFrame:
+    """One row per loan. Raw files, also once converted, can repeat a loan; its last line counts.
+
+    ``also`` names further columns to keep, such as that line's ``file_name``.
+    """
     if text:
         loans = parse_lines(read_lines(spark, path), ORIGINATION_LAYOUT)
     else:
         loans = spark.read.parquet(path)
+    columns = [*ORIGINATION.names, *also]
     if "line_id" not in loans.columns:
-        return loans.select(*ORIGINATION.names)
-    return materialize(first_rows(loans, [LOAN], [F.desc("line_id")], 1).select(*ORIGINATION.names))
+        return loans.select(*columns)
+    return materialize(first_rows(loans, [LOAN], [F.desc("line_id")], 1).select(*columns))
 
 
 def read_reports(spark: SparkSession, path: str, text: bool = False) -> DataFrame:

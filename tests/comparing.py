@@ -9,6 +9,8 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import spark_partition_id
 
+from loanflow.sources.storage import DataRoot
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -34,6 +36,11 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` after a round trip through Parquet, which not every set of columns survives."""
+    return DataRoot.scratch(df.sparkSession, "result").write("rows", df)
+
+
 def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
     """Both hold the same rows equally often."""
     actual, expected = (

@@ -12,6 +12,7 @@ from loanflow.queries.labels import labels_sql
 from loanflow.queries.splits import BUILD_DATASET_FROM_TEXT_SQL
 from loanflow.queries.tables import path_of
 from loanflow.schemas import PERFORMANCE
+from loanflow.sources.buckets import read_bucketed
 from loanflow.sources.storage import DataRoot
 from loanflow.streaming.corrections import current_reports
 from loanflow.streaming.labels import current_labels
@@ -81,7 +82,7 @@ def test_training_stores_all_that_scoring_needs(run, converted, folder, odd_book
     run("prepare")
     run("train", "--resume", "--synthesize", "--approximate", *TINY_SEARCH)
     stored = {"model", "trials", "scores", "metrics", "recall_curves", "feature_importance"}
-    assert stored <= names_in(folder)
+    assert stored | {"trial_curves", "validation_curve"} <= names_in(folder)
     assert json.loads((folder / "best_settings.json").read_text())["n_rounds"] == 3
 
     run("score", "--input", path_of(odd_book, "new_loans"))
@@ -89,6 +90,9 @@ def test_training_stores_all_that_scoring_needs(run, converted, folder, odd_book
     assert scores.where("score BETWEEN 0 AND 1").count() == 300
     run("stream-score", "--input", path_of(odd_book, "new_loans"), "--max-files", "2")
     assert_same_rows(current_scores(converted), scores)
+    run("backtest", *RAW)
+    backtested = converted.read("backtest/scores").drop("file_name")
+    assert_same_rows(backtested, converted.read("scores").drop("flag"))
 
 
 def test_variants_on_text_and_on_parquet_do_equally_well(run, converted):
@@ -113,7 +117,8 @@ def test_streamed_corrections_equal_one_batch_of_them(run, converted, odd_book):
     feed = path_of(odd_book, "performance_updates")
     run("upsert", "--updates", feed)
     run("stream-corrections", "--input", feed, "--max-files", "2")
-    assert_same_rows(current_reports(converted), converted.read("performance_merged"))
+    assert_same_rows(current_reports(converted), read_bucketed(converted, "performance_merged"))
+    assert "row_hash" in converted.read("performance_merged").columns
 
 
 def test_profiles_of_raw_and_converted_files_agree_and_store_their_tables(run, converted, folder):

@@ -1,5 +1,7 @@
-"""The model analyses on the odd book, held to what the credit score alone achieves."""
+"""The model analyses, held to what the credit score alone achieves. Most use the odd book."""
 
+import os
+from dataclasses import replace
 from functools import partial
 
 import pandas as pd
@@ -15,11 +17,13 @@ from loanflow.queries.tables import path_of
 from loanflow.schemas import LOAN, TIME_ORDER
 from loanflow.session import run_concurrently
 from tests import brute_force
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, run_sql, stored
 
 # The credit score is all that drives the odd book's defaults, so no model can beat it by much.
 SLACK = 0.05
 
+IMPATIENT_SEARCH = replace(models.RECORDED_SEARCH, patience=1)
+
 
 def frame_of(folder, sql):
     types, rows = run_sql(folder, sql)
@@ -31,16 +35,23 @@ def loans(odd_book):
     return frame_of(odd_book, BUILD_DATASET_SQL)
 
 
+def run_all(spark, folder, analyses):
+    """Every analysis's result, computed side by side because each one leaves most cores idle."""
+    found = run_concurrently(spark, [partial(run, spark, folder) for run in analyses], 4)
+    return {analysis: stored(result).toPandas() for analysis, result in zip(analyses, found)}
+
+
 @pytest.fixture(scope="module")
 def results(spark, odd_book):
-    """Every analysis's result, computed side by side because each one leaves most cores idle."""
     analyses = [
+        models.stratified_cv,
+        models.training_history,
         models.train_and_evaluate,
         models.train_and_evaluate_from_text,
         models.tune_hyperparameters,
         models.recursive_feature_elimination,
-        models.stratified_cv,
         models.time_series_cv,
+        models.backtest_later_vintage,
         models.train_boosted_trees,
         models.train_baseline,
         models.validation_curve,
@@ -48,8 +59,20 @@ def results(spark, odd_book):
         models.progress_regression,
         models.score_new_loans,
     ]
-    found = run_concurrently(spark, [partial(run, spark, odd_book) for run in analyses], 4)
-    return {analysis: result.toPandas() for analysis, result in zip(analyses, found)}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(models, "RECORDED_SEARCH", IMPATIENT_SEARCH)
+        return run_all(spark, odd_book, analyses)
+
+
+@pytest.fixture(scope="module")
+def large_book():
+    """The sample tables with enough defaults in every split for tight margins."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="module")
+def large_results(spark, large_book):
+    return run_all(spark, large_book, [models.calibrate_default_model, models.validation_curve])
 
 
 def assert_ranks_well(scored, loans, by="flag"):
@@ -165,3 +188,52 @@ def test_every_new_loan_is_scored_once_even_with_unseen_values(results, odd_book
     assert scored.score.between(0, 1).all()
     assert scored[scored.credit_score < 680].score.mean() > 0.5
     assert scored[scored.credit_score.between(760, 850)].score.mean() < 0.2
+
+
+def test_the_history_has_each_trial_up_to_its_stop_and_the_whole_final_fit(results, loans):
+    history = results[models.training_history].sort_values(["trial_no", "boosting_round"])
+    final, *trials = (own for _, own in history.groupby("trial_no"))
+    assert len(trials) == 3 and trials[0].planned_rounds.iloc[0] == 100 > len(trials[0])
+    for own in trials:
+        assert list(own.boosting_round) == list(range(1, len(own) + 1))
+        assert list(own.kept) == list(own.auc.diff().fillna(1) > 0)
+        assert not own.kept.iloc[-1] or len(own) == own.planned_rounds.iloc[0]
+        assert set(own.n_defaults) == {loans[loans.flag == "train"].defaulted.sum()}
+    best = max(trials, key=lambda own: own[own.kept].auc.mean())
+    assert list(final.boosting_round) == list(range(1, best.planned_rounds.iloc[0] + 1))
+    assert set(final.n_loans) == {(loans.flag == "val").sum()} and final.kept.all()
+
+
+def test_a_backtest_scores_the_later_loans_and_measures_each_file(results, odd_book):
+    scored = results[models.backtest_later_vintage]
+    assert_ranks_well(scored, frame_of(odd_book, BUILD_DATASET_FROM_TEXT_SQL), by="file_name")
+    for _, own in scored.groupby("file_name"):
+        measured = own[["file_auc", "file_average_precision"]].drop_duplicates().squeeze()
+        expected = (brute_force.auc, brute_force.average_precision)
+        assert list(measured) == pytest.approx([of(own.defaulted, own.score) for of in expected])
+
+
+def test_on_a_large_book_the_model_ranks_as_well_as_the_credit_score(large_results, large_book):
+    scored = large_results[models.calibrate_default_model]
+    book = frame_of(large_book, BUILD_DATASET_SQL).merge(scored, validate="1:1")
+    assert len(book) == len(scored)
+    aucs = {}
+    for flag, own in book.groupby("flag"):
+        aucs[flag] = brute_force.auc(own.defaulted, own.score)
+        assert aucs[flag] == pytest.approx(brute_force.auc(own.defaulted, own.raw_score))
+        assert aucs[flag] >= brute_force.credit_score_auc(own) - 0.01
+    curve = large_results[models.validation_curve].sort_values("boosting_round")
+    assert curve.val_auc.iloc[-1] == pytest.approx(aucs["val"])
+
+
+def test_on_a_large_book_scores_are_probabilities(large_results):
+    scored = large_results[models.calibrate_default_model]
+    assert scored.sort_values("raw_score").score.is_monotonic_increasing
+    train = scored[scored.flag == "train"]
+    gaps = train.score - train.defaulted
+    assert abs(gaps.mean()) < 0.01
+    deciles = 10 * (train.score.rank(method="min") - 1) // len(train)
+    assert gaps.groupby(deciles).mean().abs().max() < 0.03
+    for _, own in scored.groupby("flag"):
+        constant_error = ((train.defaulted.mean() - own.defaulted) ** 2).mean()
+        assert ((own.score - own.defaulted) ** 2).mean() < constant_error

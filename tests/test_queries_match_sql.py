@@ -11,7 +11,7 @@ from importlib import import_module
 import pytest
 
 from loanflow import queries
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import assert_matches_sql, plan_of, stored
 from tests.settings import AS_IF_LARGE, changed
 
 
@@ -39,7 +39,7 @@ def comparisons(request, spark):
     def compare(query, sql):
         result = query(spark, folder)
         assert not UNSCALABLE.search(plan_of(result))
-        assert_matches_sql(result, folder, sql)
+        assert_matches_sql(stored(result), folder, sql)
 
     with changed(spark, AS_IF_LARGE if request.param == "odd_book" else {}):
         with ThreadPoolExecutor(4) as pool:
