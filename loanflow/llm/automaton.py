@@ -98,4 +98,5 @@ class Automaton(NamedTuple):
     def _link_windows(self) -> None:
         self.nearest.extend([_ROOT] * len(self.moves))
         for state in sorted(range(1, len(self.moves)), key=self.lengths.__getitem__):
-            self.nearest[state] = state if state in self.windows else self.nearest[self.links[state]]
+            inherited = self.nearest[self.links[state]]
+            self.nearest[state] = state if state in self.windows else inherited

@@ -67,7 +67,7 @@ class ChatTemplate:
         return F.regexp_replace(text, self._opener(r"\\++") + r"\\", "$1")
 
     def _opener(self, backslashes: str) -> str:
-        """A pattern for a control string's first character, if ``backslashes`` and the rest follow."""
+        """Matches a control string's first character, if ``backslashes`` and the rest follow."""
         forms = (f"{re.escape(c[0])}(?={backslashes}{re.escape(c[1:])})" for c in self.controls)
         openers = re.escape("".join(sorted({control[0] for control in self.controls})))
         return f"(?=[{openers}])({'|'.join(forms)})"
@@ -125,7 +125,7 @@ def trained_texts(text: Column, spans: Column, template: ChatTemplate = ChatTemp
     """What lies under the loss mask of a formatted text, unescaped, as an array in order."""
     return F.transform(
         spans,
-        lambda span: template.unescape(F.substr(text, span["start"] + 1, span["end"] - span["start"])),
+        lambda span: template.unescape(F.substr(text, span.start + 1, span.end - span.start)),
     )
 
 

@@ -41,7 +41,7 @@ _VERDICT = "lang_pred string, score double"
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """A row of ``prototypes`` for each of ``languages``, made from the letter vectors of ``seed``."""
+    """A row of ``prototypes`` for each of ``languages``, from the letter vectors of ``seed``."""
 
     languages: list[str]
     prototypes: np.ndarray

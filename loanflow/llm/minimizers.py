@@ -19,7 +19,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Runs(NamedTuple):
-    """Runs of ``n_windows`` from ``start``, whose anchor is ``lead`` bytes on and has hash ``key``."""
+    """Runs of ``n_windows`` from ``start``; their anchor is ``lead`` bytes on, hashed ``key``."""
 
     key: np.ndarray
     start: np.ndarray
@@ -48,7 +48,8 @@ def window_runs(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int)
         lowest = _sliding_minimum(placed, window - anchor + 1)
 
         opens_run = np.concatenate([[True], lowest[1:] != lowest[:-1]])
-        opens_run[breaks[slice(*np.searchsorted(breaks, [first, first + n_windows]))] - first] = True
+        in_block = slice(*np.searchsorted(breaks, [first, first + n_windows]))
+        opens_run[breaks[in_block] - first] = True
         offset = np.flatnonzero(opens_run)
         place = (lowest[offset] & _PLACE_MASK).astype(np.int64)
         start = first + offset

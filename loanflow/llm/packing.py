@@ -46,7 +46,7 @@ class PackingRules:
 
 @dataclass
 class _Bin:
-    """A sequence being filled, with bitmaps of the sources and clusters that it takes no more of."""
+    """A sequence being filled, with bitmaps of the sources and clusters it takes no more of."""
 
     closed_sources: int = 0
     clusters: int = 0
@@ -85,7 +85,7 @@ def pack(items: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
     n_groups = max(1, math.ceil(n_items / rules.group_size))
     pieces = (
         counted.withColumn("copy", F.expr("explode(sequence(1L, count))"))
-        .withColumn("piece", F.expr(f"explode(sequence(0L, (doc_tokens - 1) div {rules.capacity}))"))
+        .withColumn("piece", F.expr(f"explode(sequence(0, (doc_tokens - 1) div {rules.capacity}))"))
         .withColumn("token_start", F.col("piece") * rules.capacity)
         .withColumn("n_tokens", F.least(F.expr("doc_tokens - token_start"), F.lit(rules.capacity)))
         .withColumn("group", F.pmod(F.xxhash64(*_ITEM, "copy", "piece"), F.lit(n_groups)))
@@ -94,7 +94,8 @@ def pack(items: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
     def pack_group(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in _PIECE)])
         sources, clusters = _bits(rows["source"]), _bits(rows["cluster"])
-        bins, offsets = np.array([*best_fit(rows["n_tokens"].to_pylist(), sources, clusters, rules)]).T
+        places = best_fit(rows["n_tokens"].to_pylist(), sources, clusters, rules)
+        bins, offsets = np.array(list(places)).T
         bin_ids = bins * n_groups + rows["group"].to_numpy()
         placed = rows.select(_PIECE).append_column("bin_id", pa.array(bin_ids))
         return placed.append_column("bin_offset", pa.array(offsets))
@@ -139,7 +140,8 @@ def fill_sequences(placements: DataFrame, tokens: DataFrame) -> DataFrame:
     Pieces whose id is null or not in it are left out.
     """
     pieces = placements.join(tokens.select("doc_id", "ids"), "doc_id").selectExpr(
-        "bin_id", "struct(bin_offset, doc_id, slice(ids, token_start + 1, n_tokens) AS ids) AS piece"
+        "bin_id",
+        "struct(bin_offset, doc_id, slice(ids, token_start + 1, n_tokens) AS ids) AS piece",
     )
     bins = pieces.groupBy("bin_id").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
     return bins.selectExpr(

@@ -26,7 +26,7 @@ from loanflow.sources.storage import DataRoot
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of pattern matches."""
+    """Each document's secrets as ``kind:start:end``; pattern matches are counted and digested."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -92,7 +92,7 @@ def chat_digests(
         )
     )
     whole = parts.where("n_parts = 1").select(*rejoined.columns).unionByName(rejoined)
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return whole.withColumn("trained", F.array_join("trained", "")).select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),
@@ -149,7 +149,8 @@ WITH docs AS (
     SELECT doc_id, {_WORDS_SQL} AS words FROM documents
 ), items AS (
     SELECT *, least(len(words), 10) AS width
-    FROM (SELECT item_id::VARCHAR AS item, {_WORDS_SQL} AS words FROM benchmark) WHERE len(words) > 0
+    FROM (SELECT item_id::VARCHAR AS item, {_WORDS_SQL} AS words FROM benchmark)
+    WHERE len(words) > 0
 ), item_windows AS (
     SELECT item, array_to_string(words[place : place + width - 1], ' ') AS phrase
     FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS place FROM items)

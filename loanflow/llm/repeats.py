@@ -145,7 +145,7 @@ class _Steps:
         return pa.table({"key": keys, "shard": number, "n_runs": counts})
 
     def cut_runs(self, rows: pa.Table, recurring: pa.Table) -> pa.Table:
-        """A shard's runs with recurring anchors: the first of each kind, and the rest as repeats."""
+        """A shard's runs with recurring anchors: the first of each kind, the rest as repeats."""
         shard, recurring, out = _Shard(rows), recurring.sort_by("key"), []
         keys, crowded = recurring["key"].to_numpy(), recurring["crowded"].to_numpy()
         for runs in self._runs_among(shard, keys):
@@ -180,7 +180,8 @@ class _Steps:
         ends = np.maximum.accumulate(starts + self._n_bytes(repeats["n_windows"].to_numpy()))
         owner, starts, ends = _merge_touching(shard.owner(starts), starts, ends)
 
-        stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(shard.data))
+        edges = np.column_stack([starts, ends]).ravel()
+        stretches = np.diff(edges, prepend=0, append=len(shard.data))
         kept = shard.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         first_span = np.searchsorted(owner, np.arange(len(shard.bounds)))
         removed_before = bounds_of(ends - starts)[first_span]
@@ -205,7 +206,8 @@ class _Steps:
         """The shard's runs whose key is among the sorted ``keys``, in lots that fit one sort."""
         lot, n_runs = [], 0
         for runs in self._runs(shard) if len(keys) else ():
-            lot.append(runs.pick(keys.take(np.searchsorted(keys, runs.key), mode="clip") == runs.key))
+            nearest = keys.take(np.searchsorted(keys, runs.key), mode="clip")
+            lot.append(runs.pick(nearest == runs.key))
             n_runs += len(lot[-1].key)
             if n_runs >= _SUFFIXES_AT_ONCE:
                 yield Runs.join(lot)
@@ -216,7 +218,8 @@ class _Steps:
     def _equal_earlier_run(self, data: np.ndarray, runs: Runs) -> np.ndarray:
         """Which runs have all their bytes in common with one listed before them."""
         buckets = np.unique(runs.key, return_inverse=True)[1] * self.window + runs.n_windows
-        return _ranked_before(rank_suffixes(data, runs.start, self._n_bytes(runs.n_windows), buckets))
+        depths = self._n_bytes(runs.n_windows)
+        return _ranked_before(rank_suffixes(data, runs.start, depths, buckets))
 
     def _distinct_runs(
         self, batches: Iterator[pa.RecordBatch]

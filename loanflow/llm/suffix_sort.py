@@ -127,7 +127,8 @@ class _BlindTries:
     def _insert(self, new: np.ndarray) -> None:
         """Add one member to each of several tries. One that equals a leaf shares that leaf."""
         nearest = ~self.slots[self._descend(new, np.full_like(new, _NO_DIFFERENCE))]
-        bit = self.suffixes.first_difference(self.members[new], self.members[nearest], SHALLOW_WORDS)
+        compared = self.members[new], self.members[nearest]
+        bit = self.suffixes.first_difference(*compared, from_word=SHALLOW_WORDS)
         new, bit = new[bit != _NO_DIFFERENCE], bit[bit != _NO_DIFFERENCE]
         slot, side = self._descend(new, bit), self.suffixes.bit(self.members[new], bit)
         self.branch_bit[new] = bit

@@ -225,4 +225,5 @@ def _fold_features(without_fold: list[Lexicon], text: bytes, fold: int) -> list[
 
 
 def _raw_scores(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
-    return trees.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("raw"))
+    raw = vector_to_array("probability")[1].alias("raw")
+    return trees.transform(rows).select(*rows.columns, raw)

@@ -50,7 +50,7 @@ FEATURES = (
 )
 
 _ONLY_LETTERS = re.sub(rb"[^a-z\x80-\xff]", b" ", bytes(range(256)))
-_WIDE_PUNCTUATION = re.compile("[\u0080-¿ -⯿　-〿\U0001f000-\U0001faff]")
+_WIDE_PUNCTUATION = re.compile("[\x80-\xbf\u2000-\u2bff\u3000-\u303f\U0001f000-\U0001faff]")
 
 # Obfuscation: signs that stand for letters inside a word, and dots or dashes between all letters.
 _LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi", "*")
@@ -110,7 +110,8 @@ def _stem(word: str) -> str:
 
 def _plain_words(text: str) -> tuple[list[str], int, int]:
     """The words in lower case with obfuscation undone, and how often it and stretching were."""
-    text, n_signs = _SIGNS_IN_WORD.subn(lambda signs: signs[0].translate(_LOOK_ALIKES), text.lower())
+    text = text.lower()
+    text, n_signs = _SIGNS_IN_WORD.subn(lambda signs: signs[0].translate(_LOOK_ALIKES), text)
     text, n_spelled = _SPELLED_OUT.subn(lambda letters: letters[0][1::2], text)
     if not text.isascii():
         text = _WIDE_PUNCTUATION.sub(" ", text)

@@ -20,8 +20,12 @@ def ascii_lower(text: str | None) -> str:
 
 
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    name = "(?ai)(password|passwd|secret|token|api_?key)"
+    kinds = [
+        ("assign", name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     found = [
         (kind, *match.span(group))
         for kind, pattern, group, length in kinds

@@ -34,8 +34,8 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "a a a a",
-    "no break em\x1cspace \x00 nul",
-    "ÀÉ ẞ İ K 😀 é 漢字かな # <b>|&",
+    "no\u00a0break\u2003em\x1cspace \x00 nul",
+    "ÀÉ ẞ İ K 😀 e\u0301 漢字かな # <b>|&",
     "same line\nsame line\n\n\n \n \nsame line\r\nsame line",
     "a" * 3000,
     "spam and eggs " * 400,

@@ -30,7 +30,7 @@ def expected_digests(rows):
 
 def hostile_rows():
     rng = random.Random(0)
-    pieces = [*ChatTemplate().controls, "<", "[", "\\", "/s>", "|im_end|>", "<\\/s>", "\n", "$1", "😀"]
+    pieces = [*ChatTemplate().controls, *r"< [ \ /s> |im_end|> <\/s> $1 😀".split(), "\n"]
     roles = ["user", "assistant", "assistant", None, "<|im_sep|>x\n"]
     rows = [
         (

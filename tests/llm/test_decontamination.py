@@ -19,7 +19,7 @@ WORDS = st.lists(st.sampled_from("abc"), max_size=14)
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(WORDS, max_size=5), st.lists(st.sampled_from("abcd"), max_size=40), st.integers(1, 5))
+@given(st.lists(WORDS, max_size=5), st.text("abcd", max_size=40).map(list), st.integers(1, 5))
 def test_the_automaton_finds_every_window_with_its_items(items, words, window):
     automaton = Automaton.of(enumerate(items), window)
     found = [

@@ -46,7 +46,8 @@ def test_odd_texts_get_the_cosine_of_a_plainly_built_profile(profiles, odd_docs)
 
 def test_short_unseen_texts_are_identified_also_by_a_reloaded_model(profiles, table, root):
     rows = [(prose(100 + seed, 8, lang).upper(), lang) for lang in SYLLABLES for seed in range(30)]
-    docs = table([*rows, ("3.14 ... 😀", "und"), (f"{'? ' * 300_000}{prose(1, 9, 'ru')}", "ru")], LABELLED)
+    rows += [("3.14 ... 😀", "und"), ("? " * 300_000 + prose(1, 9, "ru"), "ru")]
+    docs = table(rows, LABELLED)
     profiles.save(root)
     identified = LanguageProfiles.load(root).identify(docs)
     assert identified.where("lang != lang_pred").count() <= 2
@@ -55,7 +56,7 @@ def test_short_unseen_texts_are_identified_also_by_a_reloaded_model(profiles, ta
 
 def test_without_training_texts_everything_is_undetermined(table, odd_docs, no_docs, profiles):
     untrained = LanguageProfiles.fit(table([], LABELLED))
-    assert untrained.identify(odd_docs).select("lang_pred", "score").distinct().collect() == [("und", 0)]
+    assert set(untrained.identify(odd_docs).select("lang_pred", "score").collect()) == {("und", 0)}
     assert profiles.identify(no_docs).collect() == []
 
 

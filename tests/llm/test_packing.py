@@ -11,6 +11,8 @@ from tests.llm.corpus import DOCUMENTS, ODD_ROWS, as_documents
 
 ITEMS = "doc_id bigint, source string, cluster bigint, doc_tokens bigint"
 
+BITS = st.sampled_from([0, 1, 2, 4, 1 << 70])
+
 
 def checked_fill(pieces, lengths, rules) -> float:
     """The share of the bins that is filled, once it is certain that all rules hold."""
@@ -34,7 +36,7 @@ def checked_fill(pieces, lengths, rules) -> float:
 
 @settings(deadline=None, max_examples=300)
 @given(
-    st.lists(st.tuples(st.integers(1, 10), *[st.sampled_from([0, 1, 2, 4, 1 << 70])] * 2), min_size=1),
+    st.lists(st.tuples(st.integers(1, 10), BITS, BITS), min_size=1),
     st.sampled_from([1, 2, None]),
 )
 def test_each_piece_goes_to_the_tightest_bin_without_a_conflict(pieces, max_per_source):

@@ -13,14 +13,16 @@ from tests.llm.brute_force import pattern_secrets, sha256
 from tests.llm.corpus import DOCUMENTS, as_documents, prose
 
 FRAGMENTS = [
-    *"token PassWord api_key apiKey ſecret toKen AKIA ABCD1234WXYZ deadbeef01234567 short é 😀".split(),
+    *"token PassWord api_key apiKey ſecret to\N{KELVIN SIGN}en".split(),
+    *"AKIA ABCD1234WXYZ deadbeef01234567 short é 😀".split(),
     *"= : \" ' ` + ( ) [ ] , ${x} <a> </a> \\ #define x s w n b".split(),
     *[" ", "\n", '"""'],
 ]
 
 
 def parsed(text: str) -> list[tuple[str, str]]:
-    return [(s.kind, text[s.start : s.end]) for s in secrets_in(text) if s.kind not in PATTERN_KINDS]
+    added = (secret for secret in secrets_in(text) if secret.kind not in PATTERN_KINDS)
+    return [(secret.kind, text[secret.start : secret.end]) for secret in added]
 
 
 @settings(deadline=None, max_examples=500)
@@ -94,7 +96,7 @@ def test_stand_ins_lookups_and_prose_are_left_alone(text):
 
 def test_hostile_texts_take_linear_time():
     started = time.process_time()
-    for piece in ('a="', "a=", "a = a + a\n", "x+", "'", "<a>", "${", '"a" ', "\\", "a-", "A", "\n"):
+    for piece in [*"""a=" a= x+ ' <a> ${ \\ a- A""".split(), "a = a + a\n", '"a" ', "\n"]:
         secrets_in(f"a = 'Zz1!'\npwd = {piece * 20_000}1\npwd = a")
     assert time.process_time() - started < 20
 
@@ -103,7 +105,8 @@ def test_odd_texts_are_scanned_and_long_ones_to_their_end(odd_docs, table):
     text = f"{prose(0, 70_000, 'ru')} AKIAABCDEFGH1234"
     docs = odd_docs.unionByName(table([(text,)], "text string"), allowMissingColumns=True)
     found = [row.secrets for row in find_secrets(docs).collect() if row.secrets != []]
-    assert found == [[("hex", 0, 3000, 1.0, None)], [("access", len(text) - 16, len(text), 1.0, None)]]
+    key = ("access", len(text) - 16, len(text), 1.0, None)
+    assert found == [[("hex", 0, 3000, 1.0, None)], [key]]
 
 
 def test_redaction_changes_only_the_secrets(table, with_clashes, no_docs):

@@ -31,7 +31,8 @@ def model(spark):
     docs = spark.createDataFrame([*map(example, range(300)), example(4), (301, None)], TEXTS)
     labels = [(number, int(number % 4 == 0)) for number in range(320)]
     labels += [(None, 1), (1, None), (2, 7), (4, 0)]
-    return ToxicityModel.fit(docs, spark.createDataFrame(labels, LABELS), ToxicitySettings(n_trees=4))
+    settings = ToxicitySettings(n_trees=4)
+    return ToxicityModel.fit(docs, spark.createDataFrame(labels, LABELS), settings)
 
 
 def test_features_of_a_hand_worked_text():
@@ -65,7 +66,7 @@ def test_obfuscation_is_undone(spelling):
 
 
 def test_the_lexicon_is_learned_and_new_texts_get_calibrated_scores(model, table):
-    assert {*INSULTS, "zork-"} <= {term for term, evidence in model.lexicon.items() if evidence > 0.5}
+    assert all(model.lexicon[term] > 0.5 for term in [*INSULTS, "zork-"])
     scored = model.score(table(map(example, range(1000, 1200)), TEXTS))
     assert "Exchange" not in plan_of(scored)
     errors = [row.score - (row.doc_id % 4 == 0) for row in scored.collect()]
