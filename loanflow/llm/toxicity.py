@@ -147,14 +147,17 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, settings: ToxicitySettin
 
     Folds go by text, so that copies share one.
     """
-    sample = (
-        labels.where(F.col("toxic").cast("int").isin(0, 1))
+    known = materialize(
+        labels.select("doc_id", F.col("toxic").try_cast("int").alias("label"))
+        .where("label IN (0, 1)")
         .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int")).alias("label"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id")
-        .limit(settings.max_labelled)
+        .agg(F.max("label").alias("label"))
+        .join(docs.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     )
+    # Thinning to twice the sample first bounds what the task that picks it has to read.
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.lit(max(known.count(), 1)))
+    thinned = known.where(draw < 2 * settings.max_labelled)
+    sample = thinned.orderBy(draw, "doc_id").limit(settings.max_labelled)
     texts = (
         docs.select("doc_id", text_bytes(F.col("text")).alias("text"))
         .join(F.broadcast(sample), "doc_id")
