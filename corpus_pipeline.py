@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns that they were given, whatever those are named, and an
 empty table for an empty one. Texts of any length are read whole.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.llm.decontamination import remove_leaks
@@ -14,6 +18,7 @@ from loanflow.llm.quality import keep_quality
 from loanflow.llm.secrets import redact_secrets
 from loanflow.llm.simhash import SimHash, drop_near_duplicates
 from loanflow.llm.tokenizing import TextEncoder
+from loanflow.session import build_session
 from loanflow.sources.storage import DataRoot
 
 
@@ -53,8 +58,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    root = DataRoot.scratch(spark, "corpus")
-    docs = text_table(spark, sf_dir, "documents")
+    return run_into(DataRoot.scratch(spark, "corpus"), sf_dir)
+
+
+def run_into(root: DataRoot, sf_dir: str) -> DataFrame:
+    """Store each stage's result by its name under ``root``, where the next stage reads it."""
+    docs = text_table(root.spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = root.write(name, stage(spark, docs, sf_dir))
+        docs = root.write(name, stage(root.spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, clean and pack a corpus.")
+    parser.add_argument("tables", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run_into(DataRoot.at(build_session("corpus pipeline"), arguments.output), arguments.tables)
