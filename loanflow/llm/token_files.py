@@ -28,7 +28,6 @@ TOKENS, SHARDS = "tokens", "shards"
 
 _TOKENS_SCHEMA = "doc_id bigint, shard int, offset bigint, end_offset bigint, ids array<int>"
 _SHARDS_SCHEMA = "shard int, shard_start bigint, shard_end bigint, n_docs bigint"
-_BYTES_AT_ONCE = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -109,7 +108,7 @@ class TokenFiles:
         return self._placed(self.root.read(TOKENS, _TOKENS_SCHEMA))
 
     def token_range(self, start: int, stop: int) -> DataFrame:
-        """The ids at positions ``start`` up to ``stop``, as the parts of `documents` they are in."""
+        """The ids at positions ``start`` up to ``stop``, as pieces of `documents`."""
         touched = self._shards().where(f"shard_end > {start} AND shard_start < {stop}")
         place = F.struct("shard", "shard_start")
         first, last = touched.agg(F.min(place), F.max(place)).first()
@@ -140,7 +139,7 @@ def _encode_shard(
 ) -> Iterator[pa.RecordBatch]:
     shard, n_before = TaskContext.get().partitionId(), 0
     for batch in batches:
-        for rows in text_chunks(batch["text"], _BYTES_AT_ONCE):
+        for rows in text_chunks(batch["text"]):
             ids = encoder.encode(batch["text"][rows])
             bounds = n_before + ids.offsets.to_numpy().astype(np.int64)
             n_before = bounds[-1]

@@ -2,7 +2,10 @@
 
 import json
 import os
-from array import array
+import re
+from codecs import charmap_decode
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,18 +13,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from loanflow.llm.batches import bounds_of, cut_bytes, flat_bytes, per_slice
+from loanflow.llm.batches import bounds_of, flat_bytes, per_slice
+from loanflow.llm.word_cache import WordCache
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A worker remembers the ids of this many words, each no longer than this.
-_MAX_CACHED_WORDS = 500_000
-_MAX_CACHED_BYTES = 48
-_WORDS_AT_ONCE = 10_000
-
 # First bytes of UTF-8 characters that cannot be white space.
 _OPENS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
+# Byte-level vocabularies spell each byte that is no visible Latin-1 character from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+# Words that the byte-level splitter is certain to leave whole: Latin or Cyrillic letters.
+_UNSPLIT = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+
 
 class TextEncoder:
     """A ``tokenizers`` file, shipped to the executors, that ends each text with ``end_id``.
@@ -30,8 +37,8 @@ class TextEncoder:
     special token is added. One that is spelled out in a text gets its special id, unless
     ``specials_as_text`` is set.
 
-    Byte-level BPE never merges across the start of a word. For such a tokenizer each distinct word
-    is encoded once per worker, which gives the same ids several times faster.
+    Byte-level BPE never merges across the edge of a word. For such a tokenizer each worker
+    remembers the words that it has encoded, which gives the same ids several times faster.
     """
 
     def __init__(
@@ -47,9 +54,11 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.end_id, self.specials_as_text = end_id, specials_as_text
-        self.by_word = _keeps_words_apart(json.loads(tokenizer.to_str()))
+        settings = json.loads(tokenizer.to_str())
+        self.by_word = _keeps_words_apart(settings)
+        self.added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
         # Workers keep a broadcast value between tasks, and with it their own cache.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast(SimpleNamespace(tokenizer=tokenizer))
 
     def ids(self, text: Column) -> Column:
         """Each text's ids. A null or empty text has just the end id."""
@@ -63,41 +72,49 @@ class TextEncoder:
         """`ids` for an array of UTF-8 texts without nulls."""
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
         if self.by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces[_OPENS_WORD[data[spaces + 1]]]] = True
+            is_cut[:-1] = _word_edges(data)
+            for token in self.added_tokens:
+                for found in re.finditer(re.escape(token), data):
+                    is_cut[found.start() + 1 : found.end()] = False
+        is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        words = cut_bytes(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_pylist()).take(words.indices)
-        offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-        ids = np.insert(encoded.values.to_numpy(), offsets[1:], self.end_id)
-        return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), ids)
-
-    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
-        tokenizer, cache = self._shared.value
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer.encode_special_tokens = self.specials_as_text
-        packed = list(map(cache.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        if len(cache) + len(missing) > _MAX_CACHED_WORDS:
-            cache.clear()
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[first : first + _WORDS_AT_ONCE]
-            new = [words[place].decode(errors="replace") for place in places]
-            encodings = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                packed[place] = array("i", encoding.ids).tobytes()
-                if len(words[place]) <= _MAX_CACHED_BYTES:
-                    cache[words[place]] = packed[place]
-        n_ids = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return pa.ListArray.from_arrays(bounds_of(n_ids), np.frombuffer(b"".join(packed), np.int32))
+        worker = self._shared.value
+        if not hasattr(worker, "cache"):
+            worker.cache, worker.model = WordCache(), worker.tokenizer.model
+            worker.tokenizer.encode_special_tokens = self.specials_as_text
+        ids, counts = worker.cache.ids_of(data, cuts, partial(self._encode_word, worker))
+        offsets = bounds_of(counts)[np.searchsorted(cuts, bounds)]
+        ended = np.insert(ids, offsets[1:], self.end_id)
+        return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), ended)
+
+    def _encode_word(self, worker: SimpleNamespace, word: bytes) -> list[int]:
+        text = word.decode(errors="replace")
+        if self.by_word and _UNSPLIT.fullmatch(text):
+            spelled, _ = charmap_decode(word, "strict", _BYTE_SPELLING)
+            return [token.id for token in worker.model.tokenize(spelled)]
+        return worker.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """Whether the byte-level splitter is certain to cut before each byte, whatever surrounds it.
+
+    It does after an ASCII letter if another kind of ASCII follows, before the space in front of a
+    word, and after a lone line break.
+    """
+    is_edge, is_letter = np.zeros(len(data), bool), (data | 0x20) - ord("a") < 26
+    is_edge[1:] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_edge[spaces[_OPENS_WORD[data[spaces + 1]]]] = True
+    breaks = 1 + np.flatnonzero(data[1:-1] == ord("\n"))
+    after_sign = (data[breaks - 1] > 0x20) & (data[breaks - 1] < 0x80)
+    is_edge[1 + breaks[after_sign & _OPENS_WORD[data[breaks + 1]]]] = True
+    return is_edge
 
 
 def _keeps_words_apart(settings: dict) -> bool:
-    """Whether cutting a text before the space in front of a word leaves its ids as they are."""
+    """Whether cutting a text at its `_word_edges` leaves its ids as they are."""
     splitter = settings["pre_tokenizer"] or {}
     return (
         settings["normalizer"] is None
@@ -106,7 +123,10 @@ def _keeps_words_apart(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not settings["model"].get("dropout")
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            token["lstrip"]
+            or token["rstrip"]
+            or token["single_word"]
+            or _UNSPLIT.fullmatch(token["content"])
             for token in settings["added_tokens"]
         )
     )

@@ -1,4 +1,5 @@
 import os
+import random
 import struct
 import zlib
 from itertools import accumulate
@@ -12,15 +13,17 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from loanflow.llm.batches import flat_bytes
 from loanflow.llm.queries import token_checksums
 from loanflow.llm.token_files import TOKENS, TokenFiles, TokenLayout
 from loanflow.llm.tokenizing import TextEncoder
+from loanflow.llm.word_cache import WordCache
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS, TEXTS, prose
 
 FRAGMENTS = [
-    *"a the 's 'll ' 12 . ! é я 漢 😀 “ <|endoftext|>".split(),
-    *[" ", " ", "  ", "\n", "\t", "\r", "\x00", "\x1c", "\x85", " ", " ", " ", "　"],
+    *"a the 's 'll ' 12 . ! é × ÿ я ҂ 漢 😀 “ <|endoftext|>".split(),
+    *"    \n\n\t\r\x00\x1c\x7f\x85\u00a0\u1680\u2003\u3000",
 ]
 
 
@@ -42,6 +45,15 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, tokenizer, te
     assert encoded(encoder, texts) == [row[-1] for row in expected]
 
 
+def test_a_tiny_word_cache_is_right_through_collisions_and_resets():
+    rng, cache = random.Random(0), WordCache(slot_bits=2, max_ids=300)
+    vocabulary = [b"a" * n + end for n in (0, 7, 15, 22, 23, 40) for end in (b"a", b"b", b"\0")]
+    for _ in range(50):
+        words = rng.choices(vocabulary, k=rng.randint(0, 12))
+        ids, counts = cache.ids_of(*flat_bytes(pa.array(words, pa.binary())), encode=list)
+        assert (bytes(ids.tolist()), counts.tolist()) == (b"".join(words), list(map(len, words)))
+
+
 def test_other_tokenizers_get_whole_texts_and_specials_can_be_plain_text(spark):
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "A  cat's <b> hat"
     other = TextEncoder(spark, path, end_id=7)
