@@ -25,7 +25,7 @@ from loanflow.sources.storage import DataRoot
 
 # Exploratory budgets. The search covers the whole range of every setting but the rounds, in 16
 # short fits where a default one takes 276 long ones.
-QUICK_SETTINGS = BoostingSettings(min_child_weight=3, n_rounds=30)
+QUICK_SETTINGS = BoostingSettings(n_rounds=30)
 QUICK_SEARCH = Search(n_random=2, n_guided=1, space=SearchSpace(n_rounds=(3, 8)))
 
 # Cross-validation gets room for its early stop to fire.
