@@ -6,7 +6,7 @@ anything beyond ASCII; case, punctuation and layout therefore hide no leak.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
@@ -19,7 +19,7 @@ from loanflow.frames import materialize
 from loanflow.llm.automaton import Automaton
 from loanflow.llm.batches import per_text, with_computed, with_fields
 from loanflow.llm.documents import with_edited_text
-from loanflow.llm.spans import merged, replaced
+from loanflow.llm.spans import Span, merged, replaced
 
 _NORMALISED = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
 _WORD = re.compile(rb"[^ ]+")
@@ -27,7 +27,7 @@ _WORD = re.compile(rb"[^ ]+")
 _REPORT = (
     "struct<n_words: bigint, n_hit: bigint, item_ids: array<string>,"
     " spans: array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>,"
-    " remainder: string>"
+    " remainder: string, leaks_again: boolean>"
 )
 
 
@@ -61,8 +61,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, limits: LeakLimits = LeakLimit
     Rows are judged one by one. A null text has no words, in either table. Items that share an id
     are named once, and an item without one is matched but not named.
     """
-    scanned, report = _scan(docs, F.col("text"), _automata(items, limits))
-    return with_fields(scanned, F.col(report)).drop(report)
+    scanned, report = _scan(docs, [partial(_match, shared) for shared in _automata(items, limits)])
+    return with_fields(scanned, F.col(report).dropFields("leaks_again")).drop(report)
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, limits: LeakLimits = LeakLimits()) -> DataFrame:
@@ -71,12 +71,16 @@ def remove_leaks(docs: DataFrame, items: DataFrame, limits: LeakLimits = LeakLim
     A document is dropped if it is beyond ``max_coverage``, or if the words on both sides of a cut
     close up to a new match. So no window of any item is left.
     """
-    automata = _automata(items, limits)
-    docs, found = _scan(docs, F.col("text"), automata)
-    docs = docs.where(F.col(found)["n_hit"] <= limits.max_coverage * F.col(found)["n_words"])
-    docs, left = _scan(docs, F.col(found)["remainder"], automata)
-    docs = docs.where(F.col(left)["n_hit"] == 0)
-    return with_edited_text(docs, F.col(found)["remainder"]).drop(found, left)
+    *others, last = _automata(items, limits)
+    passes = [
+        *(partial(_match, shared) for shared in others),
+        lambda text, *earlier: _match_remainder(last, text, _match(last, text, *earlier)),
+        *(partial(_match_remainder, shared) for shared in others),
+    ]
+    docs, name = _scan(docs, passes)
+    report = F.col(name)
+    kept = docs.where((report.n_hit <= limits.max_coverage * report.n_words) & ~report.leaks_again)
+    return with_edited_text(kept, report.remainder).drop(name)
 
 
 def _automata(items: DataFrame, limits: LeakLimits) -> list[Broadcast]:
@@ -98,17 +102,25 @@ def _item_parts(items: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | N
     yield part
 
 
-def _scan(docs: DataFrame, text: Column, automata: list[Broadcast]) -> tuple[DataFrame, str]:
-    """Add a report on ``text`` and return its name. Tasks hold one automaton at a time."""
-    docs, report = with_computed(docs, per_text(partial(_report, automata[0]), _REPORT, text))
-    for automaton in automata[1:]:
-        extended = per_text(partial(_report, automaton), _REPORT, text, F.col(report))
+def _scan(docs: DataFrame, passes: list[Callable[..., dict]]) -> tuple[DataFrame, str]:
+    """Add the report that ``passes`` build up, and name it. Tasks hold one automaton at a time."""
+    docs, report = with_computed(docs, per_text(passes[0], _REPORT, F.col("text")))
+    for extend in passes[1:]:
+        extended = per_text(extend, _REPORT, F.col("text"), F.col(report))
         docs, name = with_computed(materialize(docs), extended)
         docs, report = docs.drop(report), name
     return docs, report
 
 
-def _report(shared: Broadcast, text: bytes, earlier: dict | None = None) -> dict:
+def _match_remainder(shared: Broadcast, text: bytes, report: dict) -> dict:
+    """Note in a finished report whether what is left of the text has a match in an automaton."""
+    words = (report["remainder"] or "").encode().translate(_NORMALISED).split()
+    return report | {
+        "leaks_again": report["leaks_again"] or any(Automaton(*shared.value).occurrences(words))
+    }
+
+
+def _match(shared: Broadcast, text: bytes, earlier: dict | None = None) -> dict:
     """One text's matches in an automaton, added to those of an ``earlier`` report."""
     automaton, normalised = Automaton(*shared.value), text.translate(_NORMALISED)
     words = normalised.split()
@@ -118,17 +130,23 @@ def _report(shared: Broadcast, text: bytes, earlier: dict | None = None) -> dict
     if earlier:
         hits += [(span["first_word"], span["end_word"]) for span in earlier["spans"]]
         names.update(earlier["item_ids"])
-    if not (hits := merged(hits)):
-        return {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
-
-    starts = [word.start() for word in _WORD.finditer(normalised)]
-    in_bytes = [(starts[first], starts[end - 1] + len(words[end - 1])) for first, end in hits]
-    stretches = pairwise([0, *(edge for span in in_bytes for edge in span)])
-    edges = list(accumulate(len(text[a:b].decode(errors="replace")) for a, b in stretches))
+    hits = merged(hits)
+    spans, remainder = _cut(text, normalised, hits) if hits else ([], None)
     return {
         "n_words": len(words),
         "n_hit": sum(end - first for first, end in hits),
         "item_ids": sorted(names - {None}),
-        "spans": [(*hit, start, end) for hit, start, end in zip(hits, edges[::2], edges[1::2])],
-        "remainder": replaced(text, in_bytes, b"\n").decode(errors="replace"),
+        "spans": spans,
+        "remainder": remainder,
+        "leaks_again": False,
     }
+
+
+def _cut(text: bytes, normalised: bytes, hits: list[Span]) -> tuple[list[tuple], str]:
+    """Spans of words together with their code points, and the text without them."""
+    words = [word.span() for word in _WORD.finditer(normalised)]
+    in_bytes = [(words[first][0], words[end - 1][1]) for first, end in hits]
+    stretches = pairwise([0, *(edge for span in in_bytes for edge in span)])
+    edges = list(accumulate(len(text[a:b].decode(errors="replace")) for a, b in stretches))
+    spans = [(*hit, start, end) for hit, start, end in zip(hits, edges[::2], edges[1::2])]
+    return spans, replaced(text, in_bytes, b"\n").decode(errors="replace")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.frames import materialize
+from loanflow.llm.batches import with_computed
 from loanflow.llm.tokenizing import TextEncoder
 
 _ITEM = ["doc_id", "source", "cluster", "doc_tokens"]
@@ -66,7 +67,8 @@ def pack_documents(
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     cluster = F.xxhash64(text) if cluster is None else cluster
-    return pack(docs.select("doc_id", "source", cluster, encoder.count(text)).toDF(*_ITEM), rules)
+    counted, n_tokens = with_computed(docs, encoder.count(text))
+    return pack(counted.select("doc_id", "source", cluster, n_tokens).toDF(*_ITEM), rules)
 
 
 def pack(items: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:

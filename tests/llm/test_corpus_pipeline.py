@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from loanflow.llm.documents import SCHEMAS
+from tests.comparing import plan_of
 from tests.llm.corpus import DOCUMENTS, as_documents, prose
 
 # A made-up test item and a made-up credential.
@@ -33,7 +34,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, root
     docs, texts = spark.read.parquet(f"{folder}/documents.parquet"), {}
     layout = docs.dtypes
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = root.write(name, stage(spark, docs, folder))
+        result = stage(spark, docs, folder)
+        assert plan_of(result).count("ArrowEvalPython") <= 1
+        docs = root.write(name, result)
         assert docs.dtypes == layout
         texts[name] = sorted(docs.select("doc_id", "text").collect(), key=lambda row: row[0] or 0)
 
