@@ -1,4 +1,4 @@
-"""Connected components of a graph that no task or driver could hold.
+"""Connected components of a graph that no one machine could hold.
 
 Links are rewired until every component is a star around its smallest node, by alternating the
 small-star and large-star steps of Kiveris et al. (2014). The small-star step also contracts

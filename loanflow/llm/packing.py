@@ -41,7 +41,8 @@ class PackingRules:
     group_size: int = 4096
 
     def __post_init__(self) -> None:
-        if min(self.capacity, self.group_size) < 1 or (self.max_per_source or 1) < 1:
+        limits = self.capacity, self.max_per_source, self.group_size
+        if any(limit is not None and limit < 1 for limit in limits):
             raise ValueError("capacity, max_per_source and group_size must be positive")
 
 
