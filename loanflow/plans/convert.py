@@ -13,11 +13,9 @@ from loanflow.sources.delimited import (
     ORIGINATION_LAYOUT,
     PERFORMANCE_LAYOUT,
     FileLayout,
-    classify_lines,
     read_lines,
     rejected_lines,
-    rejected_rows,
-    typed_rows,
+    sorted_out,
 )
 from loanflow.sources.storage import DataRoot
 
@@ -50,13 +48,9 @@ def _store_rejects(root: DataRoot, file: str, layout: FileLayout) -> DataFrame:
 
 
 def _convert(root: DataRoot, file: str, layout: FileLayout) -> DataFrame:
-    """Read and check each line once. The first write caches the outcome for the second."""
-    classified = classify_lines(read_lines(root.spark, root.input_path(file)), layout).persist()
-    try:
-        stored = write_bucketed(root, layout.name, typed_rows(classified))
-        rejected = root.write(f"rejected/{layout.name}", rejected_rows(classified, layout))
-    finally:
-        classified.unpersist()
+    with sorted_out(read_lines(root.spark, root.input_path(file)), layout) as (typed, rejected):
+        stored = write_bucketed(root, layout.name, typed)
+        rejected = root.write(f"rejected/{layout.name}", rejected)
     outcomes = stored.select("file_name", LOAN, layout.month).unionByName(
         rejected.select("file_name"), allowMissingColumns=True
     )

@@ -5,6 +5,8 @@ damaged delivery would load without a trace. Here every line is either typed or
 reason. Both are per-row expressions, so they work alike on batches and streams.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +17,7 @@ from loanflow import schemas
 from loanflow.functions.columns import constant
 from loanflow.functions.text import fits_type
 
-RAW_LINE, REASON = "raw_line", "reason"
-
-_REJECTION = (RAW_LINE, "n_fields", REASON, "column_name")
+RAW_LINE = "raw_line"
 
 # Fields that certainly fit their type, because they have too few digits to overflow it.
 _ORDINARY_FIELD = {
@@ -100,14 +100,31 @@ def rejected_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     ``reason`` is the first that applies of 'field_count', 'empty_key' and 'bad_number', and
     ``column_name`` the leftmost field with that fault.
     """
-    return rejected_rows(classify_lines(lines.where(_fault(layout).isNotNull()), layout), layout)
+    return _rejected(_classify(lines.where(_fault(layout).isNotNull()), layout), layout)
 
 
-def classify_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
-    """Every line, checked once, with the columns of both `parse_lines` and `rejected_lines`.
+@contextmanager
+def sorted_out(lines: DataFrame, layout: FileLayout) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Both `parse_lines` and `rejected_lines`, from one scan and check that is cached meanwhile."""
+    classified = _classify(lines, layout).persist()
+    try:
+        typed = classified.where("reason IS NULL")
+        rejected = _rejected(classified, layout)
+        yield typed.drop(RAW_LINE, "n_fields", "reason", "column_name"), rejected
+    finally:
+        classified.unpersist()
 
-    Those that do not apply to it are null. `typed_rows` and `rejected_rows` take the result apart.
-    """
+
+def read_delimited(
+    spark: SparkSession, path: str, layout: FileLayout, max_rows: int | None = None
+) -> DataFrame:
+    """The typed table in raw files. ``max_rows`` is for a quick look: it can cut a history."""
+    table = parse_lines(read_lines(spark, path).select(RAW_LINE), layout)
+    return table if max_rows is None else table.limit(max_rows)
+
+
+def _classify(lines: DataFrame, layout: FileLayout) -> DataFrame:
+    """Every line with the columns of a typed and of a rejected one; those of the other are null."""
     kept = [name for name in lines.columns if name != RAW_LINE]
     fault = F.col("_fault")
     rejection = F.struct(RAW_LINE, F.size(_fields()).alias("n_fields"), "_fault.*")
@@ -121,25 +138,11 @@ def classify_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     return checked.selectExpr(*kept, *typed, "_rejection.*")
 
 
-def typed_rows(classified: DataFrame) -> DataFrame:
-    """The well-formed lines among those of `classify_lines`."""
-    return classified.where(F.isnull(REASON)).drop(*_REJECTION)
-
-
-def rejected_rows(classified: DataFrame, layout: FileLayout) -> DataFrame:
-    """The other lines."""
-    rejected = classified.where(F.isnotnull(REASON)).drop(*layout.table.names)
+def _rejected(classified: DataFrame, layout: FileLayout) -> DataFrame:
+    rejected = classified.where("reason IS NOT NULL").drop(*layout.table.names)
     return rejected.select(F.lit(layout.name).alias("source_name"), "*")
 
 
-def read_delimited(
-    spark: SparkSession, path: str, layout: FileLayout, max_rows: int | None = None
-) -> DataFrame:
-    """The typed table in raw files. ``max_rows`` is for a quick look: it can cut a history."""
-    table = parse_lines(read_lines(spark, path).select(RAW_LINE), layout)
-    return table if max_rows is None else table.limit(max_rows)
-
-
 def _fields() -> Column:
     return F.split(RAW_LINE, r"\|")
 

@@ -34,6 +34,13 @@ def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     return f"{in_full(spark, path)}/".startswith(f"{in_full(spark, folder)}/")
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder a name that is not taken; in one step, where the file system can."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     """The names in a folder that match a glob pattern; none if there is no such folder."""
     file_system, location = _locate(spark, path)

@@ -78,6 +78,16 @@ class DataRoot:
         writes = [partial(self.store, name, df, partition_by) for name, df in tables.items()]
         run_concurrently(self.spark, writes)
 
+    def append_once(
+        self, name: str, folder: str, df: DataFrame, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Add ``df`` to a table as ``folder``, unless that is there. It appears only when whole."""
+        path = self._claim(name)
+        if not files.exists(self.spark, f"{path}/{folder}"):
+            hidden = f"{path}/_incoming-{uuid.uuid4().hex}"
+            df.write.partitionBy(list(partition_by)).parquet(hidden)
+            files.move(self.spark, hidden, f"{path}/{folder}")
+
     def replace_partitions(
         self, name: str, df: DataFrame, column: str, values: Iterable[int]
     ) -> None:

@@ -1,25 +1,14 @@
 """Converting raw lines into the bucketed table as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
-from loanflow.schemas import LOAN, MONTH, PERFORMANCE, ZERO_BALANCE_CODE
+from loanflow.schemas import LOAN, MONTH, ZERO_BALANCE_CODE
 from loanflow.sources.buckets import BUCKET, into_buckets
-from loanflow.sources.delimited import (
-    PERFORMANCE_LAYOUT,
-    REASON,
-    FileLayout,
-    classify_lines,
-    rejected_rows,
-    typed_rows,
-)
+from loanflow.sources.delimited import PERFORMANCE_LAYOUT, FileLayout, sorted_out
 from loanflow.sources.storage import DataRoot
-from loanflow.streaming.runner import arriving_tables, start
-
-# The folder, beside the buckets, in which rejected lines are set aside.
-NO_BUCKET = -1
+from loanflow.streaming.runner import start
 
 
 def start_conversion(
@@ -28,33 +17,19 @@ def start_conversion(
     layout: FileLayout = PERFORMANCE_LAYOUT,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each line to ``arrived_<layout>``: typed in its loan's bucket, or as a rejected one.
+    """Append well-formed lines, typed, to ``arrived_<layout>`` and the others to its rejects.
 
-    One stream reads and checks each line once. Its sink is Spark's own, whose log makes every line
-    appear exactly once. That log hides other files, so the batch job's tables are not shared.
+    Each line is read and checked once. A batch adds one whole ``batch_no`` folder to either table,
+    so other streams can read them, and a replayed batch adds nothing twice.
     """
     table = f"arrived_{layout.name}"
-    bucket = F.when(F.isnull(REASON), F.col(BUCKET)).otherwise(NO_BUCKET)
-    placed = into_buckets(classify_lines(lines, layout)).withColumn(BUCKET, bucket)
-    writer = placed.writeStream.partitionBy(BUCKET).format("parquet")
-    return start(writer.option("path", root.path(table)), root, table, interval)
-
-
-def arrived_rows(root: DataRoot, layout: FileLayout = PERFORMANCE_LAYOUT) -> DataFrame:
-    """The well-formed lines converted so far."""
-    return typed_rows(root.read(f"arrived_{layout.name}").where(F.col(BUCKET) != NO_BUCKET))
-
-
-def arrived_rejects(root: DataRoot, layout: FileLayout = PERFORMANCE_LAYOUT) -> DataFrame:
-    """The lines set aside so far, with their reasons."""
-    set_aside = root.read(f"arrived_{layout.name}").where(F.col(BUCKET) == NO_BUCKET)
-    return rejected_rows(set_aside.drop(BUCKET), layout)
 
+    def convert(batch: DataFrame, batch_id: int) -> None:
+        with sorted_out(batch, layout) as (typed, rejected):
+            root.append_once(table, f"batch_no={batch_id}", into_buckets(typed), [BUCKET])
+            root.append_once(f"rejected/{table}", f"batch_no={batch_id}", rejected)
 
-def arriving_reports(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Monthly reports as they land in a folder of Parquet files, which may be a conversion's."""
-    schema = StructType([*PERFORMANCE, StructField(REASON, StringType())])
-    return typed_rows(arriving_tables(spark, folder, schema, max_files))
+    return start(lines.writeStream.foreachBatch(convert), root, table, interval)
 
 
 def control_totals(reports: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from loanflow.queries.tables import path_of
 from loanflow.queries.tables import table as stored_table
 from loanflow.sources.delimited import PERFORMANCE_LAYOUT, parse_lines, rejected_lines
 from loanflow.sources.keyed_table import KeyedTable
-from loanflow.streaming.convert import arrived_rejects, arrived_rows, start_conversion
+from loanflow.streaming.convert import start_conversion
 from loanflow.streaming.corrections import current_reports, start_correcting
 from loanflow.streaming.labels import current_labels, start_labelling
 from loanflow.streaming.profile import current_profile, start_profiling, yearly_profile
@@ -52,18 +52,21 @@ def deliveries(spark, odd_book, tmp_path):
 
 def test_conversion_stores_every_line_once(root, deliveries):
     for lines in deliveries("performance_lines", lambda stream: [start_conversion(stream, root)]):
-        stored = arrived_rows(root).drop("row_hash")
+        stored = root.read("arrived_performance").drop("batch_no", "row_hash")
         assert_same_rows(stored, parse_lines(lines, PERFORMANCE_LAYOUT))
-        assert_same_rows(arrived_rejects(root), rejected_lines(lines, PERFORMANCE_LAYOUT))
+        rejected = root.read("rejected/arrived_performance").drop("batch_no")
+        assert_same_rows(rejected, rejected_lines(lines, PERFORMANCE_LAYOUT))
 
 
-def test_a_hot_loan_in_a_batch_is_written_by_many_tasks(spark, root, configure, tmp_path):
+def test_a_hot_loan_is_read_once_and_written_by_many_tasks(spark, root, configure, tmp_path):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
     configure({"spark.sql.files.minPartitionNum": "8"})
     line = f"concat('POOL|200901|', id, '{'|' * 29}')"
     spark.range(0, 40000, 1, 8).selectExpr(line).write.text(root.path("inbox"))
-    wait_for([start_conversion(arriving_lines(spark, root.path("inbox")), root)])
-    assert len(list((tmp_path / "arrived_performance").glob("row_hash=*/*.parquet"))) >= 6
+    conversion = start_conversion(arriving_lines(spark, root.path("inbox")), root)
+    wait_for([conversion])
+    assert sum(progress.numInputRows for progress in conversion.recentProgress) == 40000
+    assert len(list((tmp_path / "arrived_performance").glob("*/row_hash=*/*.parquet"))) >= 6
 
 
 def test_labels_follow_late_reports(either_size, root, deliveries):
