@@ -60,7 +60,7 @@ _SENSITIVE_CORES = [
 ]
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLACEHOLDER = re.compile(
-    r"[<\[{%].*[>\]}%]|\$\w+|(.)\1*|none|null|true|false|todo|change_?me|(your|example)[\w -]*",
+    r"[<\[{%].*[>\]}%]|\$\w+|(.)\1*+|none|null|true|false|todo|change_?me|(your|example)[\w -]*",
     re.IGNORECASE,
 )
 _IDENTIFIER = re.compile(r"[^\W\d]+(-[^\W\d]+)*\W*|\w+(\.[^\W\d]\w*)+")

@@ -56,7 +56,7 @@ _WIDE_PUNCTUATION = re.compile("[\x80-\xbf\u2000-\u2bff\u3000-\u303f\U0001f000-\
 _LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi", "*")
 _SIGNS_IN_WORD = re.compile(r"[013457@$!*](?<=[a-z].)[013457@$!*]?(?=[a-z])")
 _SPELLED_OUT = re.compile(r"[.\-_](?<=\b[a-z].)[a-z](?:[.\-_][a-z]){2,}\b")
-_STRETCHED = re.compile(r"([a-z])\1{2,}")
+_STRETCHED = re.compile(r"([a-z])\1{2,}+")
 
 
 def terms_of(text: str) -> set[str]:
