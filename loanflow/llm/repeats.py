@@ -107,7 +107,9 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     )
     for sort in (steps.sort_runs, steps.sort_windows):
         keyed = runs.withColumn("key", F.expr("if(crowded, xxhash64(bytes), key)"))
-        runs = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(sort, run_schema)
+        # The order is total, so that a task which is run again sends the very same rows.
+        placed = keyed.repartition("key").sortWithinPartitions("key", "shard", "start", "n_windows")
+        runs = placed.mapInArrow(sort, run_schema)
     return (
         shards()
         .cogroup(runs.select("shard", "start", "n_windows").groupBy("shard"))

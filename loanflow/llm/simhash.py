@@ -116,11 +116,13 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
 def spanning_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Links that connect distinct fingerprints, in column ``node``, as all close pairs would.
 
-    Each task reduces its verified pairs to a forest, so a dense group yields few rows.
+    Each task reduces its verified pairs to a forest, so a dense group yields few rows. Shards are
+    sorted first: a task that is run again must give the same forest, as parts of two don't connect.
     """
     shards = _shard_members(fingerprints, simhash).groupBy(*_SHARD)
     members = shards.agg(F.collect_list("node").alias("members")).where("size(members) > 1")
-    return members.select("anchor", "members").mapInArrow(partial(_link_shards, simhash), LINKS)
+    in_order = members.sortWithinPartitions(*_SHARD).select("anchor", "members")
+    return in_order.mapInArrow(partial(_link_shards, simhash), LINKS)
 
 
 def _fingerprint(simhash: SimHash, text: bytes) -> int:
