@@ -37,7 +37,7 @@ class PackingRules:
     """
 
     capacity: int = 2048
-    max_per_source: int | None = 2
+    max_per_source: int | None = 3
     group_size: int = 4096
 
     def __post_init__(self) -> None:
