@@ -1,14 +1,15 @@
 """Comma-separated files with a header and no declared types."""
 
 import csv
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanflow.frames import materialize
 from loanflow.functions.columns import column
 from loanflow.functions.text import is_plain_bigint, is_plain_decimal
-from loanflow.operators.combine import lookup_join
 from loanflow.operators.reshape import for_each_column
 
 # Fields may stand in double quotes, with inner quotes doubled. Short records are padded with
@@ -26,20 +27,21 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """`parse_csv_lines` for a file or folder.
 
     Spark's own CSV reader would skip records of only white space, so the files are read as lines.
-    A first scan finds which line begins each file.
+    A task meets a file's lines in order, which tells it the first.
     """
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("raw_line"),
-    )
-    firsts = lines.where("file_block_start = 0").groupBy("file_path")
-    headers = materialize(
-        firsts.agg(F.min("row").alias("row"), F.min_by("raw_line", "row").alias("raw_line"))
-    )
-    records = lookup_join(lines, headers.select("row"), ["row"], "left_anti")
-    return _parse(headers.orderBy("file_path"), records)
+
+    def mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = [0]
+        for batch in batches:
+            files = np.concatenate([previous, batch["opened_file"].to_numpy()])
+            previous = files[-1:]
+            is_header = (files[1:] != files[:-1]) & (files[1:] != 0)
+            yield pa.record_batch({"is_header": is_header, "raw_line": batch["value"]})
+
+    opened = "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)"
+    texts = spark.read.text(path).selectExpr(f"{opened} AS opened_file", "value")
+    lines = texts.mapInArrow(mark_headers, "is_header boolean, raw_line string")
+    return _parse(lines.where("is_header"), lines.where("NOT is_header"))
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
