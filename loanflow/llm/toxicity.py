@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ from loanflow.sources.storage import DataRoot
 Lexicon = dict[str, float]
 
 N_FOLDS = 5
-_CALIBRATION_FOLD = 0
+_CALIBRATION_FOLD, _CALIBRATION_DIGITS = 0, 4
 
 # A term's evidence is the lower end of this many standard errors around its share of toxic texts.
 _EVIDENCE_Z = 2.5
@@ -103,12 +103,7 @@ class ToxicityModel:
         ).fit(examples.where(F.col("fold") != _CALIBRATION_FOLD))
 
         unseen = _raw_scores(trees, examples.where(F.col("fold") == _CALIBRATION_FOLD))
-        # The two ends keep the calibration rising even if its fold lacks a class.
-        ends = small_table(spark, [{"raw": y, "label": y} for y in (0, 1)], "raw double, label int")
-        calibration = IsotonicRegression(featuresCol="raw", predictionCol="calibrated").fit(
-            unseen.select("raw", "label").unionByName(ends)
-        )
-        return cls(lexicon, PipelineModel([trees, calibration]), base_rate)
+        return cls(lexicon, PipelineModel([trees, _calibration(unseen)]), base_rate)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the chance from 0 to 1 that the text would be labelled toxic.
@@ -230,3 +225,16 @@ def _fold_features(without_fold: list[Lexicon], text: bytes, fold: int) -> list[
 def _raw_scores(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     raw = vector_to_array("probability")[1].alias("raw")
     return trees.transform(rows).select(*rows.columns, raw)
+
+
+def _calibration(scored: DataFrame) -> IsotonicRegressionModel:
+    """Fit on counts per rounded score, as most texts share one.
+
+    A point at each end keeps the calibration rising even if the texts lack a class.
+    """
+    points = scored.select(F.round("raw", _CALIBRATION_DIGITS).alias("raw"), "label")
+    ends = small_table(scored.sparkSession, [{"raw": y, "label": y} for y in (0, 1)], points.schema)
+    by_score = points.union(ends).groupBy("raw")
+    rates = by_score.agg(F.avg("label").alias("label"), F.count("*").alias("n"))
+    isotonic = IsotonicRegression(featuresCol="raw", weightCol="n", predictionCol="calibrated")
+    return isotonic.fit(rates.coalesce(1))
