@@ -96,7 +96,7 @@ def profile_performance(
     reports = read_reports(root.spark, path, text)
     if text:
         reports = materialize_columns(reports)
-    sample = output.write("sample", sample_rows(reports, fraction, seed))
+    sample = output.write("sample", sample_rows(reports, fraction, seed).hint("rebalance"))
     studies = {
         "yearly_histograms": yearly_histograms(sample, MONTH_COLUMNS),
         "missingness": missingness_dependence(sample, MARKER_COLUMNS),
