@@ -4,11 +4,17 @@ Texts and spans are reduced to counts and digests, so that two runs can be compa
 Where SQL can state a result, a ``*_SQL`` constant does so naively, in DuckDB's dialect.
 """
 
+import hashlib
 import zlib
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from loanflow.llm.chat import ChatTemplate, format_chats, parse_turns, trained_texts
 from loanflow.llm.decontamination import find_leaks
@@ -72,35 +78,35 @@ def chat_digests(
 ) -> DataFrame:
     """Format conversations, and digest the turns and trained texts read back from the output.
 
-    A digest needs its whole conversation, so the parts of a very long one are joined again.
+    Spark digests only what fits one value. The parts of a very long conversation are therefore not
+    joined again, but streamed in order through running digests.
     """
-    parts = format_chats(turns, template, max_turns).select(
+    chats = format_chats(turns, template, max_turns)
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    trained = trained_texts(F.col("text"), F.col("loss_spans"), template)
+    parts = chats.withColumn("turns", parse_turns(F.col("text"), template)).select(
         "conv_id",
         "part",
         "n_parts",
-        parse_turns(F.col("text"), template).alias("turns"),
-        trained_texts(F.col("text"), F.col("loss_spans"), template).alias("trained"),
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(trained, "").alias("trained"),
         F.length("text").cast("bigint").alias("formatted_chars"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("part", "turns", "trained")))
-    rejoined = (
-        parts.where("n_parts > 1")
-        .groupBy("conv_id")
-        .agg(
-            *(F.flatten(in_order[name]).alias(name) for name in ("turns", "trained")),
-            F.sum("formatted_chars").alias("formatted_chars"),
-        )
-    )
-    whole = parts.where("n_parts = 1").select(*rejoined.columns).unionByName(rejoined)
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return whole.withColumn("trained", F.array_join("trained", "")).select(
+    whole = parts.where("n_parts = 1").selectExpr(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
+        "n_turns",
+        "sha2(lines, 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
         "formatted_chars",
     )
+    split = parts.where("n_parts > 1")
+    if split.isEmpty():
+        return whole
+    schema = whole.schema.toNullable()
+    in_order = split.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.union(in_order.mapInArrow(partial(_digest_parts, to_arrow_schema(schema)), schema))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,6 +194,22 @@ def _id_remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
 
+def _digest_parts(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row of `chat_digests` for each conversation among sorted parts, read one at a time."""
+    rows = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+        for part in parts:
+            turns.update(part["lines"].encode())
+            loss.update(part["trained"].encode())
+            row["n_turns"] += part["n_turns"]
+            row["loss_chars"] += len(part["trained"])
+            row["formatted_chars"] += part["formatted_chars"]
+        row |= {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+        yield pa.RecordBatch.from_pylist([row], schema)
+
+
 def _checksums(ids: pa.Array) -> pa.Array:
     """The CRC-32 of each list of ids, as little-endian 32-bit numbers."""
     values, bounds = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_pylist()

@@ -67,6 +67,19 @@ def test_long_conversations_come_in_bounded_parts_that_lose_nothing(table, as_if
     assert_same_rows(digests.drop("formatted_chars"), expected_digests(hostile_rows()))
 
 
+def test_a_long_conversation_is_digested_across_batches_without_being_joined(table, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    roles = "user", "assistant", "assistant"
+    rows = [(c, turn, roles[turn % 3], f"é😀 {turn}") for c in (None, 1) for turn in range(70)]
+    turns = table([*rows, (2, 0, "user", "short")], TURNS).coalesce(2)
+    digests = chat_digests(turns, max_turns=6)
+    assert "collect_list(struct(part" not in plan_of(digests)
+    lengths = format_chats(turns, max_turns=6).groupBy("conv_id").agg(F.sum(F.length("text")))
+    n_chars = dict(lengths.collect())
+    expected = [(*row, n_chars[row[0]]) for row in expected_digests(turns.collect())]
+    assert_same_rows(digests, expected)
+
+
 def test_no_turns_give_no_rows(table):
     assert chat_digests(table([], TURNS)).collect() == []
 
