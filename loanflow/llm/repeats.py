@@ -27,9 +27,11 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from loanflow.frames import materialize
 from loanflow.llm.batches import bounds_of, chunks, cut_bytes, flat_bytes, ranges, text_bytes
 from loanflow.llm.minimizers import Runs, window_runs
 from loanflow.llm.suffix_sort import WORD_BYTES, rank_suffixes
+from loanflow.operators.combine import lookup_join
 
 # A run of windows, placed by its shard and its start there. One without bytes is a known repeat.
 _RUN = pa.schema(
@@ -48,7 +50,9 @@ _ANCHORS = "key bigint, shard int, n_runs bigint"
 _CLEANED = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 )
+_CORPUS_ORDER = "doc_id", "shard", "start"
 
+_ROW_BYTES = 16
 _SUFFIXES_AT_ONCE = 1 << 17
 _BYTES_AT_ONCE = 1 << 20
 
@@ -80,18 +84,13 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     those as ``text``, with U+FFFD where a cut went through a character.
 
     Rows that share an id are ordered by text, so the second of two equal rows is a repeat. Rows
-    without an id come last. Ids pick the shard and should be mostly distinct. Other columns are
-    not read.
+    without an id come last. Other columns are not read.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes(F.col("text")).alias("text"))
-    n_bytes = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
-    n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_bytes / search.shard_bytes), 4 * n_cores)
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int")
+    sharded = into_shards(docs, search.shard_bytes)
 
     def shards() -> GroupedData:
         """Each call gives an equal plan, so Spark shuffles the texts once and reuses that."""
-        return texts.select(shard, "*").toDF("shard", "doc_id", "text").groupBy("shard")
+        return sharded.toDF(*sharded.columns).groupBy("shard")
 
     steps, run_schema = _Steps(search), from_arrow_schema(_RUN)
     anchors = shards().applyInArrow(lambda rows: steps.count_anchors(rows), _ANCHORS)
@@ -118,6 +117,40 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     )
 
 
+def into_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """``shard``, ``doc_id`` and the bytes of ``text``, with about ``shard_bytes`` in a shard.
+
+    A hash of the id picks the shard. Rows that share an id, or have none, and would overfill it
+    get further shards instead, which ascend with their texts.
+    """
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes(F.col("text")).alias("text"))
+    # A struct joins on null ids too.
+    keyed = texts.withColumn("key", F.struct("doc_id"))
+    size = F.sum(F.length("text") + _ROW_BYTES)
+    by_id = keyed.groupBy("key").agg(
+        size.alias("size"), ((F.count("*") > 1) & (size > shard_bytes)).alias("overfull")
+    )
+    n_bytes, overfull_bytes = by_id.selectExpr(
+        "zeroifnull(sum(size))", "zeroifnull(sum(size) FILTER (WHERE overfull))"
+    ).first()
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil((n_bytes - overfull_bytes) / shard_bytes), 4 * n_cores)
+    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int").alias("shard")
+    if not overfull_bytes:
+        return texts.select(hashed, "*")
+
+    overfull = materialize(by_id.where("overfull").select("key"))
+    others = lookup_join(keyed, overfull, ["key"], "left_anti").select(hashed, *texts.columns)
+    # Equal rows may come in any order, so the task that read them can tell them apart.
+    ranged = (
+        lookup_join(keyed, overfull, ["key"], "left_semi")
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(math.ceil(overfull_bytes / shard_bytes), *texts.columns, "origin")
+        .select((n_shards + F.spark_partition_id()).alias("shard"), *texts.columns)
+    )
+    return others.union(materialize(ranged))
+
+
 class _Shard:
     """A shard's texts in one buffer, in an order that every step and every retry arrives at."""
 
@@ -234,7 +267,7 @@ class _Steps:
         for batch in batches:
             known = batch.filter(batch["bytes"].is_null())
             rows = pa.concat_batches([carried, batch.filter(batch["bytes"].is_valid()).cast(_RUN)])
-            order = pc.sort_indices(rows, [(by, "ascending") for by in ("key", "doc_id", "start")])
+            order = pc.sort_indices(rows, [(by, "ascending") for by in ("key", *_CORPUS_ORDER)])
             rows = rows.take(order)
             is_repeat = self._equal_earlier_run(*_laid_out(rows))
             found, distinct = rows.filter(is_repeat), rows.filter(~is_repeat)
