@@ -1,7 +1,8 @@
-"""Stacking many columns into one, so that a single grouped aggregate serves them all.
+"""Making tables longer: a row per column, or a row per counted copy.
 
-An aggregate with a few expressions stays inside whole-stage code generation. One with several
-expressions for each of dozens of columns does not, and runs several times slower.
+Stacking many columns into one lets a single grouped aggregate serve them all. An aggregate with a
+few expressions stays inside whole-stage code generation. One with several expressions for each of
+dozens of columns does not, and runs several times slower.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,8 @@ from loanflow.frames import small_table
 from loanflow.functions.columns import quoted
 from loanflow.functions.numbers import is_finite
 
+_COPIES_PER_BLOCK = 100_000
+
 
 def stack(
     df: DataFrame, columns: Sequence[str], type_name: str, keep: Sequence[str | Column] = ()
@@ -38,3 +41,13 @@ def for_each_column(measures: DataFrame, columns: Sequence[str]) -> DataFrame:
         "column_no int, column_name string",
     )
     return names.join(measures, "column_no", "left")
+
+
+def numbered_copies(df: DataFrame, count: str, number: str) -> DataFrame:
+    """Each row as often as its positive ``count`` says, with the copy's ``number`` from 1.
+
+    Copies are made a block at a time, so that no array holds all those of a much repeated row.
+    """
+    blocks = f"explode(sequence(1L, {count}, {_COPIES_PER_BLOCK}L))"
+    copies = f"explode(sequence({number}, least({number} + {_COPIES_PER_BLOCK - 1}, {count})))"
+    return df.withColumn(number, F.expr(blocks)).withColumn(number, F.expr(copies))

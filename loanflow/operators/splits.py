@@ -19,6 +19,7 @@ from loanflow.frames import materialize_columns
 from loanflow.functions.columns import column
 from loanflow.operators.labels import attach_labels
 from loanflow.operators.ranking import Order, rank_cuts, with_group_rank, with_rank
+from loanflow.operators.reshape import numbered_copies
 from loanflow.schemas import DEFAULTED, FLAG, LOAN, MODEL_COLUMNS, TEST, TIME_ORDER, TRAIN, VAL
 from loanflow.session import run_concurrently
 
@@ -29,8 +30,6 @@ TRAIN_VAL = {TRAIN: 0.9, VAL: 0.1}
 TRAIN_TEST = {TRAIN: 0.8, TEST: 0.2}
 TRAIN_TEST_VAL = {TRAIN: 0.8, TEST: 0.1, VAL: 0.1}
 
-_COPIES_PER_BLOCK = 100_000
-
 
 @dataclass(frozen=True)
 class DatasetSplit:
@@ -213,11 +212,8 @@ def sample_rows(
     if identity is not None:
         return df.where(is_drawn(*map(column, identity)))
     values = [column(name) for name in df.columns]
-    # Copies are numbered a block at a time, so that no array grows with a row's repeats.
-    blocks = f"explode(sequence(1L, _n_copies, {_COPIES_PER_BLOCK}L)) AS _first"
-    copies = f"explode(sequence(_first, least(_first + {_COPIES_PER_BLOCK - 1}, _n_copies)))"
     counted = df.groupBy(*values).agg(F.count("*").alias("_n_copies"))
-    numbered = counted.selectExpr("*", blocks).selectExpr("*", f"{copies} AS _copy")
+    numbered = numbered_copies(counted, "_n_copies", "_copy")
     return numbered.where(is_drawn(*values, F.col("_copy"))).select(*values)
 
 
