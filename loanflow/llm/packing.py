@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from loanflow.frames import materialize
 from loanflow.llm.batches import with_computed
 from loanflow.llm.tokenizing import TextEncoder
+from loanflow.operators.reshape import numbered_copies
 
 _ITEM = ["doc_id", "source", "cluster", "doc_tokens"]
 _PIECE = [*_ITEM, "piece", "token_start", "n_tokens"]
@@ -87,7 +88,7 @@ def pack(items: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
     n_items = counted.agg(F.zeroifnull(F.sum("count"))).first()[0]
     n_groups = max(1, math.ceil(n_items / rules.group_size))
     pieces = (
-        counted.withColumn("copy", F.expr("explode(sequence(1L, count))"))
+        numbered_copies(counted, "count", "copy")
         .withColumn("piece", F.expr(f"explode(sequence(0, (doc_tokens - 1) div {rules.capacity}))"))
         .withColumn("token_start", F.col("piece") * rules.capacity)
         .withColumn("n_tokens", F.least(F.expr("doc_tokens - token_start"), F.lit(rules.capacity)))
