@@ -28,6 +28,7 @@ TOKENS, SHARDS = "tokens", "shards"
 
 _TOKENS_SCHEMA = "doc_id bigint, shard int, offset bigint, end_offset bigint, ids array<int>"
 _SHARDS_SCHEMA = "shard int, shard_start bigint, shard_end bigint, n_docs bigint"
+_RANGE_KEY_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,9 @@ class TokenFiles:
         """
         by_id = F.asc_nulls_last("doc_id")
         texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes(F.col("text")).alias("text"))
-        ordered = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+        # Shards may part among rows of one id, or of none, by how their texts begin.
+        ranged = texts.repartitionByRange(by_id, F.substring("text", 1, _RANGE_KEY_BYTES))
+        ordered = ranged.sortWithinPartitions(by_id, "text")
         tokens = ordered.mapInArrow(partial(_encode_shard, encoder), _TOKENS_SCHEMA)
         tokens.write.options(**layout.writer_options()).parquet(root.path(TOKENS))
 

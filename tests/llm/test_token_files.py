@@ -114,3 +114,13 @@ def test_the_sample_corpus_round_trips(spark, sample_book, sample_rows, tokenize
         for *place, ids in expected_rows(tokenizer, rows)
     ]
     assert_same_rows(token_checksums(spark, sample_book), expected)
+
+
+def test_rows_without_an_id_are_spread_over_shards_in_order_of_text(
+    table, root, encoder, tokenizer, uncoalesced
+):
+    texts = [prose(n, 20) for n in range(200)]
+    files = TokenFiles.write(table([(None, text) for text in texts], TEXTS), root, encoder)
+    assert max(shard.n_docs for shard in root.read("shards").collect()) < 50
+    rows = sorted(files.documents().collect(), key=lambda row: row.start)
+    assert [tokenizer.decode(row.ids[:-1]) for row in rows] == sorted(texts)
