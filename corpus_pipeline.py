@@ -62,16 +62,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_into(root: DataRoot, sf_dir: str) -> DataFrame:
-    """Store each stage's result by its name under ``root``, where the next stage reads it."""
+    """Store each stage's result by its name under ``root``, where the next stage reads it.
+
+    Nothing is replaced: a root that already holds a stage's result is refused.
+    """
     docs = text_table(root.spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = root.write(name, stage(root.spark, docs, sf_dir))
+        result = stage(root.spark, docs, sf_dir)
+        result.write.parquet(root.path(name))
+        docs = root.read(name, result.schema)
     return docs
 
 
 if __name__ == "__main__":
     parser = ArgumentParser(description="Filter, deduplicate, clean and pack a corpus.")
     parser.add_argument("tables", help="folder of documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="folder for the result of each stage")
+    parser.add_argument("output", help="new folder for the result of each stage")
     arguments = parser.parse_args()
     run_into(DataRoot.at(build_session("corpus pipeline"), arguments.output), arguments.tables)

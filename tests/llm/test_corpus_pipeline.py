@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from loanflow.llm.documents import SCHEMAS
@@ -54,3 +55,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, root
 def test_every_stage_takes_an_empty_table(spark, folder, table):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table([], DOCUMENTS), folder).collect() == []
+
+
+def test_the_result_of_an_earlier_run_is_never_replaced(spark, root, sample_book):
+    root.store("quality_rules", spark.range(3))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        corpus_pipeline.run_into(root, sample_book)
+    assert root.read("quality_rules").count() == 3
