@@ -3,9 +3,13 @@
 Prose of a given length compresses to a fairly narrow band of ratios. Templates, logs and spam fall
 below it; encoded blobs and noise lie above it. Fixed chunks are judged as well as the whole text,
 because a repetitive half and a random half average out to an innocent ratio.
+
+Where the band lies depends on the corpus, so it is learned from the ratios of all its documents:
+their median and spread at each length, apart for scripts of one, two and more bytes a letter.
 """
 
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -15,11 +19,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.llm.batches import flat_bytes, per_slice, ranges, with_fields
+from loanflow.llm.batches import bounds_of, flat_bytes, per_slice, ranges, with_fields
 
 # Length in bytes, and the lowest and highest compressed share accepted at that length. Short texts
-# compress less. The bands leave room for scripts of two and three bytes a letter.
-PROSE_BANDS = (
+# compress less. These limits leave room for any script; `CorpusBands` narrows them to a corpus.
+OUTER_BANDS = (
     (64, 0.55, 1.20),
     (256, 0.43, 0.95),
     (1 << 10, 0.36, 0.75),
@@ -29,6 +33,15 @@ PROSE_BANDS = (
     (1 << 20, 0.15, 0.55),
 )
 
+# Ratios are counted in thousandths, by buckets of length. Chunks have a bucket of their own.
+_RATIO_STEPS = 1000
+_BUCKETS_PER_DOUBLING = 2
+_BUCKET_LENGTHS = 2 ** (np.arange(32 * _BUCKETS_PER_DOUBLING) / _BUCKETS_PER_DOUBLING)
+_CHUNK_BUCKET = -2
+# The chunks of a text share its weight. Whole numbers add up alike in any order.
+_TEXT_WEIGHT = 1 << 24
+_QUARTILE_IN_DEVIATIONS = 0.6745
+
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 _REPORT = (
@@ -45,14 +58,23 @@ class QualityRules:
 
     Between the lengths of ``bands`` the limits are interpolated on a log scale, and beyond them
     they stay level. Up to ``max_odd_chunk_percent`` of the chunks may lie outside their band.
+
+    Where a corpus has ``min_band_texts`` texts of a length and script, the limits close in to
+    ``spreads_below`` and ``spreads_above`` robust standard deviations around their median. There is
+    more room above, where names, numbers and quotations take good prose. A deviation is at least
+    ``min_spread`` of the median, so that a uniform corpus does not reject slight differences.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: tuple[tuple[int, float, float], ...] = OUTER_BANDS
     chunk_bytes: int = 2048
     max_odd_chunk_percent: int = 35
     zstd_level: int = 3
+    spreads_below: float = 3.5
+    spreads_above: float = 7.0
+    min_spread: float = 0.02
+    min_band_texts: int = 30
 
     def band(self, n_bytes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and highest ratio accepted for texts of these lengths."""
@@ -61,29 +83,137 @@ class QualityRules:
         return np.interp(at, np.log(lengths), lowest), np.interp(at, np.log(lengths), highest)
 
 
-def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+@dataclass(frozen=True)
+class CorpusBands:
+    """The lowest and highest usual ratio in a corpus, by bytes a letter and bucket of length.
+
+    Where the corpus has too few texts, the outer limits of the rules hold. A text of a rare length
+    is then still judged by its chunks, which compare with those of all other texts.
+    """
+
+    limits: dict[tuple[int, int], tuple[float, float]] = field(default_factory=dict)
+
+    @classmethod
+    def fit(cls, docs: DataFrame, rules: QualityRules = QualityRules()) -> "CorpusBands":
+        """Learn from all texts within the outer limits, most of which must be prose.
+
+        A text counts once, however long it is and however often it occurs. Only a histogram is
+        collected, whose size does not depend on the number of texts.
+        """
+        histograms = defaultdict(list)
+        for width, bucket, step, weight in _ratio_histogram(docs, rules).collect():
+            histograms[width, bucket].append((step, weight))
+        found = {
+            key: _usual_ratios(cells, rules)
+            for key, cells in histograms.items()
+            if sum(weight for _, weight in cells) >= rules.min_band_texts * _TEXT_WEIGHT
+        }
+        # Near copies can outnumber the prose of their length, so both neighbours have a vote.
+        limits = {}
+        for (width, bucket), own in found.items():
+            votes = [found.get((width, bucket + shift), own) for shift in (-1, 0, 1)]
+            limits[width, bucket] = tuple(np.median(votes, axis=0).tolist())
+        return cls(limits)
+
+    def of_texts(self, rules: QualityRules, widths: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        """The lowest and highest ratio of each text, interpolated between the buckets."""
+        outer, at = rules.band(n_bytes), np.log(np.maximum(n_bytes, 1))
+        unfitted, band = list(zip(*rules.band(_BUCKET_LENGTHS))), np.array(outer)
+        for width in {width for width, _ in self.limits}:
+            knots = [self.limits.get((width, bucket), wide) for bucket, wide in enumerate(unfitted)]
+            rows = widths == width
+            band[:, rows] = [np.interp(at[rows], np.log(_BUCKET_LENGTHS), y) for y in zip(*knots)]
+        return np.clip(band, *outer)
+
+    def of_chunks(self, rules: QualityRules, widths: np.ndarray) -> np.ndarray:
+        """The lowest and highest ratio of the chunks of each text."""
+        outer = rules.band(rules.chunk_bytes)
+        band = [self.limits.get((width, _CHUNK_BUCKET), outer) for width in widths.tolist()]
+        return np.clip(np.reshape(band, (-1, 2)).T, *outer)
+
+
+def assess_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), bands: CorpusBands | None = None
+) -> DataFrame:
     """Add each document's measures, whether it is ``kept``, and else the first ``reason`` against.
 
     Words are runs of anything but ASCII white space. ``n_dup_lines`` counts lines with a word that
     equal an earlier line, and ``n_repeat_words`` the words of three-word windows that occur more
     than once. ``base_failed`` says that the word counts alone reject the document.
 
-    Every row is judged by itself, without a shuffle, so repeated rows get the same verdict. A null
-    or empty text has no words and no ratio, and is ``too_short``.
+    Unless ``bands`` are given, a first pass fits them to ``docs``. Every row is then judged without
+    a shuffle, and repeated rows get the same verdict. A null or empty text has no words and no
+    ratio, and is ``too_short``.
     """
-    return with_fields(docs, _report(rules))
+    return with_fields(docs, _report(rules, bands or CorpusBands.fit(docs, rules)))
 
 
-def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def keep_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), bands: CorpusBands | None = None
+) -> DataFrame:
     """The rows that `assess_quality` keeps, unchanged."""
-    return docs.where(_report(rules)["kept"])
+    return docs.where(_report(rules, bands or CorpusBands.fit(docs, rules))["kept"])
+
+
+def _ratio_histogram(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """The weight of distinct texts, and of their chunks, by width, bucket and step of ratio."""
+    layout = "plausible boolean, width int, bucket int, step int, chunk_steps array<int>"
+    measures = per_slice(partial(_measure, rules), layout, F.col("text"))
+    texts = docs.select("text", F.xxhash64("text").alias("digest"))
+    distinct = with_fields(texts, measures).where("plausible").drop("text").distinct()
+    cells = distinct.selectExpr(
+        "width",
+        f"""inline(array_append(
+            transform(chunk_steps, chunk -> struct(
+                {_CHUNK_BUCKET} AS bucket,
+                chunk AS step,
+                ceil({_TEXT_WEIGHT} / size(chunk_steps)) AS weight)),
+            struct(bucket, step, {_TEXT_WEIGHT}L AS weight)))""",
+    )
+    return cells.groupBy("width", "bucket", "step").sum("weight")
+
+
+def _measure(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
+    def steps(ratios: np.ndarray) -> np.ndarray:
+        return np.rint(np.nan_to_num(ratios) * _RATIO_STEPS).astype(np.int32)
+
+    data, bounds = flat_bytes(texts)
+    lengths = np.maximum(np.diff(bounds), 1)
+    ratio = _ratios(data, bounds[:-1], bounds[1:], rules.zstd_level)
+    lowest, highest = rules.band(lengths)
+    n_chunks, chunk_ratio = _chunk_ratios(data, bounds, rules)
+    measures = {
+        "plausible": (lowest <= ratio) & (ratio <= highest),
+        "width": _letter_widths(texts),
+        "bucket": np.rint(np.log2(lengths) * _BUCKETS_PER_DOUBLING).astype(np.int32),
+        "step": steps(ratio),
+        "chunk_steps": pa.ListArray.from_arrays(bounds_of(n_chunks), steps(chunk_ratio)),
+    }
+    return pa.StructArray.from_arrays(list(measures.values()), list(measures))
+
 
+def _usual_ratios(cells: list[tuple[int, int]], rules: QualityRules) -> tuple[float, float]:
+    """The limits around a histogram's median. The quartile on each side gives its spread."""
+    steps, weights = np.array(sorted(cells)).T
+    quartiles = np.searchsorted(np.cumsum(weights), weights.sum() * np.array([0.25, 0.5, 0.75]))
+    lower, median, upper = steps[quartiles] / _RATIO_STEPS
+    spreads = np.array([median - lower, upper - median]) / _QUARTILE_IN_DEVIATIONS
+    below, above = np.maximum(spreads, rules.min_spread * median)
+    return median - rules.spreads_below * below, median + rules.spreads_above * above
 
-def _report(rules: QualityRules) -> Column:
-    return per_slice(partial(_assess, rules), _REPORT, F.col("text"))
+
+def _letter_widths(texts: pa.Array) -> np.ndarray:
+    """Each text's bytes per code point, rounded. Scripts of different widths compress unalike."""
+    strings = texts.cast(pa.large_binary()).view(pa.large_string())
+    n_bytes, n_letters = pc.binary_length(strings).to_numpy(), pc.utf8_length(strings).to_numpy()
+    return np.rint(n_bytes / np.maximum(n_letters, 1)).clip(1, 4).astype(np.int32)
 
 
-def _assess(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
+def _report(rules: QualityRules, bands: CorpusBands) -> Column:
+    return per_slice(partial(_assess, rules, bands), _REPORT, F.col("text"))
+
+
+def _assess(rules: QualityRules, bands: CorpusBands, texts: pa.Array) -> pa.StructArray:
     data, bounds = flat_bytes(texts)
     strings = texts.cast(pa.large_binary()).view(pa.large_string())
     n_words, word_chars, n_repeat_words = _word_counts(strings)
@@ -91,8 +221,10 @@ def _assess(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
     repeats = 100 * n_repeat_words > rules.max_repeat_percent * n_words
 
     ratio = _ratios(data, bounds[:-1], bounds[1:], rules.zstd_level)
-    lowest, highest = rules.band(np.diff(bounds))
-    n_chunks, n_below, n_above = _chunk_counts(data, bounds, rules)
+    widths = _letter_widths(texts)
+    lowest, highest = bands.of_texts(rules, widths, np.diff(bounds))
+    n_chunks, chunk_ratio = _chunk_ratios(data, bounds, rules)
+    n_below, n_above = _odd_chunks(n_chunks, chunk_ratio, bands.of_chunks(rules, widths))
     odd_chunks = 100 * (n_below + n_above) > rules.max_odd_chunk_percent * n_chunks
     failures = {
         "too_short": too_short,
@@ -161,10 +293,10 @@ def _ratios(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, level: int)
     return np.array(sizes) / np.where(ends > starts, ends - starts, np.nan)
 
 
-def _chunk_counts(
+def _chunk_ratios(
     data: np.ndarray, bounds: np.ndarray, rules: QualityRules
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's chunks, and how many of them lie below and above the band.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of chunks, and the ratios of all chunks in a row.
 
     The last chunk ends with the text and overlaps the one before, so that all have one length. A
     text shorter than a chunk has none.
@@ -174,7 +306,14 @@ def _chunk_counts(
     owner = np.repeat(np.arange(len(lengths)), n_chunks)
     offsets = np.minimum(size * ranges(np.zeros_like(n_chunks), n_chunks), lengths[owner] - size)
     starts = bounds[owner] + offsets
-    ratio = _ratios(data, starts, starts + size, rules.zstd_level)
-    lowest, highest = rules.band(size)
-    per_owner = partial(np.bincount, minlength=len(lengths))
-    return n_chunks, per_owner(owner[ratio < lowest]), per_owner(owner[ratio > highest])
+    return n_chunks, _ratios(data, starts, starts + size, rules.zstd_level)
+
+
+def _odd_chunks(
+    n_chunks: np.ndarray, ratio: np.ndarray, band: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many of each text's chunks lie below and above its band."""
+    owner = np.repeat(np.arange(len(n_chunks)), n_chunks)
+    lowest, highest = band[:, owner]
+    per_owner = partial(np.bincount, minlength=len(n_chunks))
+    return per_owner(owner[ratio < lowest]), per_owner(owner[ratio > highest])

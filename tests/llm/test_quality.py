@@ -3,7 +3,7 @@ import random
 
 import zstandard
 
-from loanflow.llm.quality import QualityRules, assess_quality, keep_quality
+from loanflow.llm.quality import CorpusBands, QualityRules, assess_quality, keep_quality
 from loanflow.llm.queries import quality_report
 from tests.comparing import assert_same_rows, plan_of
 from tests.llm.brute_force import word_measures
@@ -22,6 +22,23 @@ def log_lines(n_lines: int) -> str:
     return "\n".join(f"connection-to-the-primary-database-was-reset {n}" for n in range(n_lines))
 
 
+def symbol_spam(seed: int, n_words: int) -> str:
+    """Made-up spam: prose with a run of one symbol after every word."""
+    rng = random.Random(seed)
+    return " ".join(word + 3 * rng.choice("#$%&*") for word in prose(seed, n_words).split())
+
+
+def cyrillic(n_words: int) -> str:
+    """Made-up words of two bytes a letter."""
+    rng = random.Random(0)
+    words = (rng.choices("абвгдеиклмнопрст", k=rng.randint(2, 8)) for _ in range(n_words))
+    return " ".join(map("".join, words))
+
+
+def prose_corpus() -> list[str]:
+    return [prose(seed, int(100 * 1.01**seed)) for seed in range(320)]
+
+
 def test_measures_of_odd_and_repeated_rows_match_brute_force(odd_docs, table):
     docs = odd_docs.unionByName(table([(None, "x"), *ODD_ROWS[:5]], TEXTS), True)
     rows = [*ODD_ROWS, (None, "x"), *ODD_ROWS[:5]]
@@ -74,3 +91,25 @@ def test_the_sample_corpus_keeps_its_good_documents_without_a_shuffle(
     assert_same_rows(report.select("doc_id", *MEASURES), expected)
     good = {row["doc_id"] for row in sample_rows("labels") if row["quality"]}
     assert not good & {row.doc_id for row in report.where("NOT base_failed AND NOT kept").collect()}
+
+
+def test_learned_bands_reject_spam_and_keep_very_long_prose_and_rare_scripts(table):
+    good = [*prose_corpus(), prose(1, 50), prose(2, 200_000), cyrillic(400)]
+    spam = [symbol_spam(n_words, n_words) for n_words in (500, 1000, 30_000)]
+    rows = [*((True, text) for text in good), *((False, text) for text in spam)]
+    report = assess_quality(table(rows, "good boolean, text string"))
+    assert report.where("base_failed OR kept != good").drop("text").collect() == []
+
+
+def test_copies_and_partitioning_do_not_move_the_bands(table):
+    rows = list(enumerate([symbol_spam(0, 500), *prose_corpus()]))
+    bands = CorpusBands.fit(table(rows, TEXTS))
+    assert bands.limits
+    assert CorpusBands.fit(table(rows + rows[:1] * 500, TEXTS).repartition(3)) == bands
+    assert keep_quality(table(rows[:2], TEXTS), bands=bands).collect() == rows[1:2]
+
+
+def test_long_junk_of_the_sample_corpus_is_rejected(spark, sample_book, sample_rows):
+    junk = {row["doc_id"] for row in sample_rows("labels") if not row["quality"]}
+    long = quality_report(spark, sample_book).where("NOT base_failed AND n_chunks > 2").collect()
+    assert {row.kept for row in long if row.doc_id in junk} == {False}
