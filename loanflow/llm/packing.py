@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from loanflow.frames import materialize
 from loanflow.llm.batches import with_computed
+from loanflow.llm.components import connected_components, spread_lookup
+from loanflow.llm.simhash import SimHash, fingerprint, spanning_links
 from loanflow.llm.tokenizing import TextEncoder
 from loanflow.operators.reshape import numbered_copies
 
@@ -73,6 +75,26 @@ def pack_documents(
     return pack(counted.select("doc_id", "source", cluster, n_tokens).toDF(*_ITEM), rules)
 
 
+def pack_near_copies_apart(
+    docs: DataFrame,
+    encoder: TextEncoder,
+    rules: PackingRules = PackingRules(),
+    simhash: SimHash = SimHash(),
+) -> DataFrame:
+    """`pack_documents` with the groups of `near_duplicate_groups` as clusters, in one pass.
+
+    A cluster is named by its smallest fingerprint, so that rows with a repeated id, or with none,
+    are kept from their own near copies too.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    measures = fingerprint(text, simhash).alias("node"), encoder.count(text).alias("doc_tokens")
+    rows = materialize(docs.select("doc_id", "source", *measures))
+    nodes = materialize(rows.select("node").distinct())
+    roots = connected_components(spanning_links(nodes, simhash))
+    rooted = spread_lookup(rows, roots, "node", spread_by="doc_id")
+    return pack(rooted.withColumn("cluster", F.coalesce("root", "node")), rules)
+
+
 def pack(items: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
     """Place items of ``doc_id``, ``source``, ``cluster`` and ``doc_tokens`` in bins.
 

@@ -20,7 +20,7 @@ from loanflow.llm.chat import ChatTemplate, format_chats, parse_turns, trained_t
 from loanflow.llm.decontamination import find_leaks
 from loanflow.llm.documents import text_table
 from loanflow.llm.language import LanguageProfiles
-from loanflow.llm.packing import pack_documents
+from loanflow.llm.packing import pack_near_copies_apart
 from loanflow.llm.quality import assess_quality
 from loanflow.llm.repeats import remove_repeats
 from loanflow.llm.secrets import PATTERN_KINDS, find_secrets
@@ -182,8 +182,8 @@ FROM docs LEFT JOIN hits USING (doc_id)"""
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return pack_documents(text_table(spark, folder, "documents"), TextEncoder(spark))
+    """Where each piece of each document lies in sequences of 2,048 tokens, near copies apart."""
+    return pack_near_copies_apart(text_table(spark, folder, "documents"), TextEncoder(spark))
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:

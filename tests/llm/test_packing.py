@@ -6,8 +6,9 @@ from hypothesis import strategies as st
 
 from loanflow.llm.packing import PackingRules, best_fit, fill_sequences, pack, pack_documents
 from loanflow.llm.queries import packed_sequences
+from loanflow.llm.simhash import near_duplicate_groups
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import DOCUMENTS, ODD_ROWS, as_documents
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, as_documents, prose
 
 ITEMS = "doc_id bigint, source string, cluster bigint, doc_tokens bigint"
 
@@ -82,6 +83,17 @@ def test_sequences_hold_every_token_of_odd_documents(table, with_clashes, encode
     assert max(Counter((piece.bin_id, texts[piece.doc_id]) for piece in pieces).values()) == 1
 
 
+def test_near_copies_never_share_a_sequence_whatever_their_ids(spark, table, root):
+    copies = [(i, prose(1, 150) + " " * n) for n, i in enumerate([1, 2, 2, None, None])]
+    rows = [*copies, (3, prose(1, 150) + " too"), (4, prose(2, 150))]
+    docs = root.write("documents.parquet", table(as_documents(rows), DOCUMENTS).coalesce(1))
+    assert near_duplicate_groups(docs).where("component_id = 1").count() == 6
+    pieces = packed_sequences(spark, root.location).collect()
+    assert Counter(piece.doc_id for piece in pieces) == Counter(doc_id for doc_id, _ in rows)
+    assert len({piece.bin_id for piece in pieces if piece.doc_id != 4}) == 6
+    assert len({piece.bin_id for piece in pieces}) == 6
+
+
 def test_no_documents_give_no_rows(table, encoder):
     assert pack_documents(table([], DOCUMENTS), encoder).collect() == []
 
