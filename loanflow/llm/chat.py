@@ -80,8 +80,9 @@ def format_chats(
 
     The result has ``conv_id``, ``part``, ``n_parts``, the formatted ``text``, and ``loss_spans``:
     where each trained turn's text lies in it, in code points from 0 with the end left out. A
-    conversation of more than ``max_turns`` rows is formatted in consecutive parts, each complete
-    in itself, so that no task collects more than that and nothing is lost.
+    conversation of more than ``max_turns`` rows comes in consecutive parts, so that no task
+    collects more than that. Joined in order, they are exactly the text of the whole conversation.
+    ``open_role`` is the role of the message that the part before left open, or null in the first.
 
     Rows without a turn number come last, and ties are ordered by role and then text. Repeated rows
     are all kept. A null role or text is empty, and rows without an id are one conversation. Other
@@ -94,22 +95,34 @@ def format_chats(
         *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")),
     )
     parts = _with_parts(rows, max_turns).groupBy("conv_id", "part", "n_parts")
-    collected = parts.agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
-    segments = _segments(_merge_neighbours(F.col("turns")), template)
+    carried = F.col("carried")
+    collected = parts.agg(
+        F.sort_array(F.collect_list(F.when(~carried, F.struct(*_ORDER)))).alias("turns"),
+        F.max(F.when(carried, F.col("role"))).alias("open_role"),
+    )
+    is_last = F.col("part") == F.col("n_parts") - 1
+    segments = _segments(_merge_neighbours(F.col("turns")), F.col("open_role"), is_last, template)
     return collected.withColumn("segments", segments).select(
         "conv_id",
         "part",
         "n_parts",
         F.array_join("segments.text", "").alias("text"),
         _trained_spans(F.col("segments")).alias("loss_spans"),
+        "open_role",
     )
 
 
-def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The original turns of a formatted text, as an array of ``role`` and ``text``."""
+def parse_turns(
+    text: Column, template: ChatTemplate = ChatTemplate(), open_role: Column | None = None
+) -> Column:
+    """The original turns of a formatted text, as an array of ``role`` and ``text``.
+
+    Turns that continue a message of the part before get ``open_role``.
+    """
 
-    def turns_of(message: Column) -> Column:
-        role = template.unescape(F.substring_index(message, template.role_end, 1))
+    def turns_of(message: Column, place: Column) -> Column:
+        named = template.unescape(F.substring_index(message, template.role_end, 1))
+        role = F.when(place > 0, named).otherwise(open_role)
         closed = F.substring_index(message, template.message_end, 1)
         body = F.substring_index(closed, template.role_end, -1)
         return F.transform(
@@ -117,8 +130,9 @@ def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column
             lambda turn: F.struct(role.alias("role"), template.unescape(turn).alias("text")),
         )
 
-    pieces = F.split(text, re.escape(template.message_start))
-    return F.flatten(F.transform(F.filter(pieces, lambda _, place: place > 0), turns_of))
+    turns = F.flatten(F.transform(F.split(text, re.escape(template.message_start)), turns_of))
+    # Every turn follows a marker, so what stands before the first one is no turn.
+    return F.filter(turns, lambda _, place: place > 0)
 
 
 def trained_texts(text: Column, spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -130,17 +144,27 @@ def trained_texts(text: Column, spans: Column, template: ChatTemplate = ChatTemp
 
 
 def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Number each row's part. Only conversations that need several are ranked, across tasks."""
+    """Number each row's part. Only conversations that need several are ranked, across tasks.
+
+    The row before a cut is also ``carried`` into the next part, which needs its role.
+    """
     # A struct joins on null ids too.
     rows = rows.withColumn("key", F.struct("conv_id"))
     whole = {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
+    whole["carried"] = F.lit(False)
     sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / max_turns).alias("n_parts"))
     long = materialize(sizes.where("n_parts > 1"))
     if long.isEmpty():
         return rows.withColumns(whole)
     in_long = materialize(lookup_join(rows, long, ["key"], "inner"))
     ranked = with_group_rank(in_long, _ORDER, ["conv_id"], "place")
-    split = ranked.withColumn("part", F.expr(f"(place - 1) div {max_turns}")).drop("place")
+    copies = F.expr(f"explode(if(place % {max_turns} = 0, array(false, true), array(false)))")
+    split = (
+        ranked.withColumn("carried", copies)
+        .withColumn("part", F.expr(f"(place - 1) div {max_turns} + int(carried)"))
+        .where("part < n_parts")
+        .drop("place")
+    )
     return lookup_join(rows, long, ["key"], "left_anti").withColumns(whole).unionByName(split)
 
 
@@ -159,28 +183,38 @@ def _merge_neighbours(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_MESSAGES), add)
 
 
-def _segments(messages: Column, template: ChatTemplate) -> Column:
-    """The output piece by piece: its ``text``, and whether it is ``trained`` on."""
+def _segments(
+    messages: Column, open_role: Column, is_last: Column, template: ChatTemplate
+) -> Column:
+    """A part piece by piece: its ``text``, and whether it is ``trained`` on.
+
+    A message is closed by what follows it, which may lie in the next part.
+    """
 
     def segment(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
 
-    def of_message(message: Column) -> Column:
+    def of_message(message: Column, number: Column) -> Column:
         role = message["role"]
         header = F.concat(
             F.lit(template.message_start), template.escape(role), F.lit(template.role_end)
         )
+        opening = (
+            F.when((number == 0) & open_role.isNull(), F.concat(F.lit(template.begin), header))
+            .when((number == 0) & (open_role == role), template.next_turn)
+            .otherwise(F.concat(F.lit(template.message_end), header))
+        )
         turns = F.transform(
             message["texts"],
             lambda text, place: F.array(
-                segment(F.when(place == 0, header).otherwise(template.next_turn)),
+                segment(F.when(place == 0, opening).otherwise(template.next_turn)),
                 segment(template.escape(text), role.isin(*template.trained_roles)),
             ),
         )
-        return F.array_append(F.flatten(turns), segment(F.lit(template.message_end)))
+        return F.flatten(turns)
 
-    begin, end = (F.array(segment(F.lit(marker))) for marker in (template.begin, template.end))
-    return F.concat(begin, F.flatten(F.transform(messages, of_message)), end)
+    closing = F.when(is_last, template.message_end + template.end).otherwise("")
+    return F.array_append(F.flatten(F.transform(messages, of_message)), segment(closing))
 
 
 def _trained_spans(segments: Column) -> Column:

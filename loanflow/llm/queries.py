@@ -84,7 +84,8 @@ def chat_digests(
     chats = format_chats(turns, template, max_turns)
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     trained = trained_texts(F.col("text"), F.col("loss_spans"), template)
-    parts = chats.withColumn("turns", parse_turns(F.col("text"), template)).select(
+    parsed = parse_turns(F.col("text"), template, F.col("open_role"))
+    parts = chats.withColumn("turns", parsed).select(
         "conv_id",
         "part",
         "n_parts",

@@ -80,6 +80,19 @@ def test_a_long_conversation_is_digested_across_batches_without_being_joined(tab
     assert_same_rows(digests, expected)
 
 
+def test_parts_join_to_the_text_and_loss_mask_of_the_whole_conversation(table):
+    def joined(max_turns):
+        texts, spans = defaultdict(str), defaultdict(list)
+        parts = format_chats(table(hostile_rows(), TURNS), max_turns=max_turns).collect()
+        for part in sorted(parts, key=lambda row: row.part):
+            before = len(texts[part.conv_id])
+            spans[part.conv_id] += [(before + a, before + b) for a, b in part.loss_spans]
+            texts[part.conv_id] += part.text
+        return {conv_id: (sha256(text), spans[conv_id]) for conv_id, text in texts.items()}
+
+    assert joined(3) == joined(1024)
+
+
 def test_no_turns_give_no_rows(table):
     assert chat_digests(table([], TURNS)).collect() == []
 
