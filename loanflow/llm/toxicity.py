@@ -44,11 +44,11 @@ _TIE_BREAK = 0.001
 class ToxicitySettings:
     """The model is fitted on up to ``max_labelled`` documents, picked by a hash of their ids.
 
-    That bounds the labels that are broadcast, as ``max_terms`` bounds the lexicon.
+    That bounds the labels that are broadcast. The lexicon has every term of those documents that
+    passes the evidence test.
     """
 
     max_labelled: int = 200_000
-    max_terms: int = 20_000
     n_trees: int = 20
     max_depth: int = 4
     learning_rate: float = 0.2
@@ -82,7 +82,7 @@ class ToxicityModel:
         if not np.delete(n_texts, _CALIBRATION_FOLD, axis=0).sum(axis=0).all():
             return cls({}, None, base_rate)
 
-        lexicon, without_fold = _lexicons(texts, base_rate, settings.max_terms)
+        lexicon, without_fold = _lexicons(texts, base_rate)
         features = per_text(
             partial(_fold_features, without_fold), "array<double>", F.col("text"), F.col("fold")
         )
@@ -162,7 +162,7 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, settings: ToxicitySettin
     return DataRoot.scratch(docs.sparkSession, "toxicity").write("labelled", texts)
 
 
-def _lexicons(texts: DataFrame, base_rate: float, max_terms: int) -> tuple[Lexicon, list[Lexicon]]:
+def _lexicons(texts: DataFrame, base_rate: float) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of all folds, and for each fold the lexicon of the others."""
     counts = texts.select("text", "fold", "label").mapInArrow(
         _count_terms, "term string, fold bigint, label bigint, n bigint"
@@ -173,10 +173,9 @@ def _lexicons(texts: DataFrame, base_rate: float, max_terms: int) -> tuple[Lexic
         counts.groupBy("term")
         .agg(F.array(*evidence).alias("evidence"))
         .where(F.array_max("evidence") > least)
-        .orderBy(F.array_max("evidence").desc(), "term")
-        .limit(max_terms)
         .collect()
     )
+    terms.sort()
     *without_fold, whole = (
         {term: values[fold] for term, values in terms if values[fold] > least}
         for fold in range(N_FOLDS + 1)

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
@@ -73,6 +74,15 @@ def test_the_lexicon_is_learned_and_new_texts_get_calibrated_scores(model, table
     assert np.abs(errors).mean() < 0.03
 
 
+def test_the_lexicon_keeps_every_term_with_enough_evidence(table):
+    insults = ["".join(letters) for letters in islice(permutations("bcdfghjklmnpqrs", 4), 21_000)]
+    toxic = [(number, " ".join([*insults, prose(number, 5)])) for number in range(12)]
+    docs = table([*toxic, *((number, prose(number, 30)) for number in range(12, 60))], TEXTS)
+    labels = table([(number, int(number < 12)) for number in range(60)], LABELS)
+    lexicon = ToxicityModel.fit(docs, labels, ToxicitySettings(n_trees=1)).lexicon
+    assert len(lexicon.keys() & insults) == len(insults)
+
+
 def test_odd_texts_are_scored_alike_by_a_reloaded_model(model, odd_docs, no_docs, root):
     scored = model.score(odd_docs)
     assert scored.where("score BETWEEN 0 AND 0.5").count() == len(ODD_ROWS)
