@@ -5,13 +5,16 @@ it, so the corpus is never shuffled. Words are runs of digits, ASCII letters in
 anything beyond ASCII; case, punctuation and layout therefore hide no leak.
 """
 
+import pickle
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate, pairwise
 
-from pyspark import Broadcast
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +23,14 @@ from loanflow.llm.automaton import Automaton
 from loanflow.llm.batches import per_text, with_computed, with_fields
 from loanflow.llm.documents import with_edited_text
 from loanflow.llm.spans import Span, merged, replaced
+from loanflow.operators.ranking import with_running_totals
+from loanflow.sources.storage import DataRoot
 
 _NORMALISED = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
 _WORD = re.compile(rb"[^ ]+")
 
+_BLOCKS, _BLOCK_BYTES = "start bigint, block binary", 1 << 18
+
 _REPORT = (
     "struct<n_words: bigint, n_hit: bigint, item_ids: array<string>,"
     " spans: array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>,"
@@ -38,8 +45,9 @@ class LeakLimits:
     A match counts once it is ``window_words`` long or covers a whole shorter item. A document goes
     if more than ``max_coverage`` of its words are in such matches.
 
-    One automaton takes up to ``automaton_bytes`` of item text, and about 80 times that in each
-    Python worker. A larger benchmark gives the same result in several passes over the corpus.
+    One automaton takes ``automaton_bytes`` of item text, up to the end of its last item, and about
+    80 times that in each Python worker. A larger benchmark gives the same result in several passes
+    over the corpus.
     """
 
     window_words: int = 10
@@ -51,6 +59,17 @@ class LeakLimits:
             raise ValueError("a window needs at least one word")
 
 
+@dataclass
+class _SharedAutomaton:
+    """An automaton that each task loads when it first needs it."""
+
+    read: Callable[[], bytes]
+
+    @cached_property
+    def automaton(self) -> Automaton:
+        return Automaton(*pickle.loads(self.read()))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, limits: LeakLimits = LeakLimits()) -> DataFrame:
     """Add what each document has in common with ``items``, a table of ``item_id`` and ``text``.
 
@@ -83,23 +102,61 @@ def remove_leaks(docs: DataFrame, items: DataFrame, limits: LeakLimits = LeakLim
     return with_edited_text(kept, report.remainder).drop(name)
 
 
-def _automata(items: DataFrame, limits: LeakLimits) -> list[Broadcast]:
-    broadcast = items.sparkSession.sparkContext.broadcast
-    parts = _item_parts(items, limits.automaton_bytes)
-    return [broadcast(tuple(Automaton.of(part, limits.window_words))) for part in parts]
+def _automata(items: DataFrame, limits: LeakLimits) -> list[_SharedAutomaton]:
+    """At least one automaton. Tasks build them, and store them in the shared folder."""
+
+    def build(rows: pa.Table) -> pa.Table:
+        words = (text.translate(_NORMALISED).split() for text in rows["text"].to_pylist())
+        data = _pickled(zip(rows["name"].to_pylist(), words), limits.window_words)
+        starts = range(0, len(data), _BLOCK_BYTES)
+        blocks = [data[start : start + _BLOCK_BYTES] for start in starts]
+        parts = pa.repeat(rows["part"][0], len(blocks))
+        return pa.table({"part": parts, "start": list(starts), "block": blocks})
+
+    root, layout = DataRoot.scratch(items.sparkSession, "leaks"), f"part bigint, {_BLOCKS}"
+    built = _item_parts(items, limits.automaton_bytes).groupBy("part").applyInArrow(build, layout)
+    stored = root.write("automata", built, ["part"]).where("start = 0").select("part")
+    readers = [_reader(root, f"automata/part={part}") for (part,) in sorted(stored.collect())]
+    return [*map(_SharedAutomaton, readers or [partial(_pickled, [], limits.window_words)])]
+
+
+def _item_parts(items: DataFrame, max_bytes: int) -> DataFrame:
+    """Each item's ``name``, ``text`` and ``part``: the stretch of ``max_bytes`` it starts in."""
+    rows = materialize(
+        items.where("text IS NOT NULL")
+        .selectExpr("string(item_id) AS name", "binary(string(text)) AS text")
+        .selectExpr("*", "length(text) + 1L AS size", "xxhash64(name, text) AS digest")
+    )
+    n_rows, n_bytes = rows.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    if n_bytes <= max_bytes:
+        return rows.selectExpr("name", "text", "0L AS part")
+    placed = with_running_totals(rows, ["size"], ["digest"], n_rows=n_rows)
+    return placed.selectExpr("name", "text", f"(size_running - size) div {max_bytes} AS part")
+
+
+def _pickled(items: Iterable[tuple[str | None, list[bytes]]], window: int) -> bytes:
+    return pickle.dumps(tuple(Automaton.of(items, window)))
+
+
+def _reader(root: DataRoot, name: str) -> Callable[[], bytes]:
+    """How a task gets a stored automaton. From a store that only Spark opens, it is broadcast."""
+    try:
+        store, path = FileSystem.from_uri(root.path(name))
+        if store.get_file_info(path).type == FileType.Directory:
+            return partial(_read_blocks, root.path(name))
+    except (pa.ArrowException, OSError):
+        pass
+    shared = root.spark.sparkContext.broadcast(_joined(root.read(name, _BLOCKS).toArrow()))
+    return lambda: shared.value
+
+
+def _read_blocks(location: str) -> bytes:
+    store, path = FileSystem.from_uri(location)
+    return _joined(pq.read_table(path, filesystem=store, partitioning=None, use_threads=False))
 
 
-def _item_parts(items: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
-    """The items' names and words, in at least one part, each fetched when the last is done with."""
-    rows = items.where("text IS NOT NULL").selectExpr("string(item_id)", "binary(string(text))")
-    part, n_bytes = [], 0
-    for name, text in rows.toLocalIterator():
-        if part and n_bytes + len(text) > max_bytes:
-            yield part
-            part, n_bytes = [], 0
-        part.append((name, bytes(text).translate(_NORMALISED).split()))
-        n_bytes += len(text) + 1
-    yield part
+def _joined(blocks: pa.Table) -> bytes:
+    return b"".join(blocks.sort_by("start")["block"].to_pylist())
 
 
 def _scan(docs: DataFrame, passes: list[Callable[..., dict]]) -> tuple[DataFrame, str]:
@@ -112,17 +169,17 @@ def _scan(docs: DataFrame, passes: list[Callable[..., dict]]) -> tuple[DataFrame
     return docs, report
 
 
-def _match_remainder(shared: Broadcast, text: bytes, report: dict) -> dict:
+def _match_remainder(shared: _SharedAutomaton, text: bytes, report: dict) -> dict:
     """Note in a finished report whether what is left of the text has a match in an automaton."""
     words = (report["remainder"] or "").encode().translate(_NORMALISED).split()
     return report | {
-        "leaks_again": report["leaks_again"] or any(Automaton(*shared.value).occurrences(words))
+        "leaks_again": report["leaks_again"] or any(shared.automaton.occurrences(words))
     }
 
 
-def _match(shared: Broadcast, text: bytes, earlier: dict | None = None) -> dict:
+def _match(shared: _SharedAutomaton, text: bytes, earlier: dict | None = None) -> dict:
     """One text's matches in an automaton, added to those of an ``earlier`` report."""
-    automaton, normalised = Automaton(*shared.value), text.translate(_NORMALISED)
+    automaton, normalised = shared.automaton, text.translate(_NORMALISED)
     words = normalised.split()
     found = list(automaton.occurrences(words))
     hits = [(first, end) for first, end, _ in found]

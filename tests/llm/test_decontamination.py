@@ -1,3 +1,6 @@
+import os
+from unittest.mock import Mock
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -67,6 +70,28 @@ def test_passages_are_cut_and_documents_go_when_little_or_a_new_match_is_left(ta
     assert_same_rows(remove_leaks(docs, items), with_clashes(expected))
 
 
+def test_automata_are_built_and_loaded_by_tasks(spark, table, monkeypatch):
+    build, own_process = Automaton.of.__func__, os.getpid()
+
+    def build_elsewhere(cls, items, window):
+        if os.getpid() == own_process:
+            raise RuntimeError("an automaton was built outside a task")
+        return build(cls, items, window)
+
+    monkeypatch.setattr(Automaton, "of", classmethod(build_elsewhere))
+    monkeypatch.delattr(type(spark.sparkContext), "broadcast")
+    docs = table([(1, f"{QUESTION} {OTHER}")], TEXTS)
+    items = table([(1, QUESTION), (2, OTHER)], ITEMS)
+    assert find_leaks(docs, items, LeakLimits(automaton_bytes=40)).first().item_ids == ["1", "2"]
+
+
+def test_automata_reach_tasks_from_a_store_that_only_spark_opens(table, monkeypatch):
+    unknown = Mock(from_uri=Mock(side_effect=OSError))
+    monkeypatch.setattr("loanflow.llm.decontamination.FileSystem", unknown)
+    items = table([(1, QUESTION), (2, prose(1, 20_000))], ITEMS)
+    assert find_leaks(table([(1, QUESTION)], TEXTS), items).first().item_ids == ["1"]
+
+
 def test_either_table_may_be_empty(odd_docs, no_docs, table):
     assert_same_rows(remove_leaks(odd_docs, table([], ITEMS)), odd_docs)
     assert remove_leaks(no_docs, table([(1, QUESTION)], ITEMS)).collect() == []
