@@ -12,7 +12,7 @@ from loanflow.operators.combine import union_all
 from loanflow.operators.labels import label_loans
 from loanflow.operators.splits import DatasetSplit, modelling_table, split_rows
 from loanflow.plans.labels import DEFAULT_LABELS, PROGRESS_LABELS, LabelTables
-from loanflow.schemas import DEFAULTED, NON_FEATURES, TRAIN
+from loanflow.schemas import DEFAULTED, TRAIN
 from loanflow.sources.files import listing_digest
 from loanflow.sources.loan_files import LoanFiles
 from loanflow.sources.storage import DataRoot
@@ -75,8 +75,7 @@ class Preparation:
         """Finish all stages."""
         self.labels()
         self._stage([UNSCALED], self._fit_and_encode)
-        model = self._model or FeatureModel.load(self.root.path(FEATURE_STATE))
-        unscaled = self.root.read(UNSCALED)
+        model, unscaled = self._fitted(), self.root.read(UNSCALED)
         scaled = model.scaling.transform(unscaled)
         self._stage([SCALED], lambda: self.root.write(SCALED, scaled))
         return Prepared(model, unscaled, self.root.read(SCALED, scaled.schema))
@@ -92,12 +91,21 @@ class Preparation:
                 F.lit(name).alias("stage_name"),
                 F.count("*").alias("n_rows"),
                 n_defaults.cast("bigint").alias("n_defaults"),
-                F.lit(len(set(table.columns) - set(NON_FEATURES))).alias("n_features"),
+                F.lit(len(self._features_in(name))).alias("n_features"),
                 F.lit(name in self.reused).alias("reused"),
             )
 
         return union_all(*map(describe, self._finished))
 
+    def _features_in(self, table: str) -> list[str]:
+        if table == UNSCALED:
+            return list(self._fitted().scaling.bounds)
+        return self._fitted().features if table == SCALED else []
+
+    def _fitted(self) -> FeatureModel:
+        self._model = self._model or FeatureModel.load(self.root.path(FEATURE_STATE))
+        return self._model
+
     def _fit_and_encode(self) -> None:
         dataset = self.dataset()
         self._model = FeaturePreparation().fit(split_rows(dataset, TRAIN))

@@ -167,8 +167,11 @@ SELECT 'default_labels' AS stage_name, count(*) AS n_rows,
     count(*) FILTER (defaulted = 1) AS n_defaults, 0 AS n_features, true AS reused
 FROM labels
 UNION ALL SELECT 'progress_labels', count(*), NULL, 0, true FROM labels WHERE has_progress
-UNION ALL SELECT unnest(['unscaled', 'scaled']), count(*), count(*) FILTER (defaulted = 1),
+UNION ALL SELECT 'unscaled', count(*), count(*) FILTER (defaulted = 1),
     (SELECT count(*)::INT FROM judged WHERE reason IS NULL), false
+FROM cleaned
+UNION ALL SELECT 'scaled', count(*), count(*) FILTER (defaulted = 1),
+    (SELECT count(*)::INT FROM bounds), false
 FROM cleaned"""
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from loanflow.features.preparation import FeatureModel
 from loanflow.operators.splits import DatasetSplit
 from loanflow.plans.prepare import FEATURE_STATE, SCALED, STAGE_TABLES, UNSCALED, Preparation
+from loanflow.queries.features import RESUME_FROM_STAGES_SQL, resume_from_stages
 from loanflow.queries.tables import stored_book
 from loanflow.schemas import LOAN, NON_FEATURES
 from loanflow.sources.loan_files import LoanFiles
 from loanflow.sources.storage import DataRoot
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 LABEL_TABLES = list(STAGE_TABLES[:2])
 
@@ -108,3 +109,13 @@ def test_labels_are_not_reused_once_an_input_file_has_been_added(spark, root, bo
     resumed = Preparation(root, growing, resume=True)
     assert resumed.labels().count() == reports.select(LOAN).distinct().count()
     assert resumed.reused == []
+
+
+def test_a_single_train_loan_leaves_the_scaled_table_without_features(spark, tmp_path, book):
+    tiny, is_kept = stored_book(str(tmp_path)), F.col(LOAN).isin("L00003", "L00004")
+    book.loans(spark).where(is_kept).write.parquet(tiny.origination)
+    book.reports(spark).where(is_kept).write.parquet(tiny.performance)
+    report = resume_from_stages(spark, str(tmp_path))
+    assert_matches_sql(report, str(tmp_path), RESUME_FROM_STAGES_SQL)
+    sizes = report.select("stage_name", "n_rows", "n_features")
+    assert_same_rows(sizes, [(name, 2, 46 * (name == UNSCALED)) for name in STAGE_TABLES])
