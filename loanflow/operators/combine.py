@@ -1,5 +1,6 @@
 """Joins that hold up under hot keys, and unions by column name."""
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,7 +21,10 @@ VALUE_BYTES = 8
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_TASK = 100
 
-_SALT, _SHARED, _FINGERPRINT = "_salt", "_shared", "_fingerprint"
+_SHARED, _FINGERPRINT = "_shared", "_fingerprint"
+
+# No caller's column can have this name.
+_SALT = f"_salt_{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
