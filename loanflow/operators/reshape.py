@@ -43,11 +43,18 @@ def for_each_column(measures: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(measures, "column_no", "left")
 
 
-def numbered_copies(df: DataFrame, count: str, number: str) -> DataFrame:
+def numbered_copies(
+    df: DataFrame, count: str, number: str, spread_by: str | None = None
+) -> DataFrame:
     """Each row as often as its positive ``count`` says, with the copy's ``number`` from 1.
 
     Copies are made a block at a time, so that no array holds all those of a much repeated row.
+    With ``spread_by``, a column that tells the rows apart, one row's blocks go to different tasks.
     """
-    blocks = f"explode(sequence(1L, {count}, {_COPIES_PER_BLOCK}L))"
+    starts = f"explode(sequence(1L, {count}, {_COPIES_PER_BLOCK}L))"
     copies = f"explode(sequence({number}, least({number} + {_COPIES_PER_BLOCK - 1}, {count})))"
-    return df.withColumn(number, F.expr(blocks)).withColumn(number, F.expr(copies))
+    blocks = df.withColumn(number, F.expr(starts))
+    if spread_by:
+        n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = blocks.repartition(n_partitions, spread_by, number)
+    return blocks.withColumn(number, F.expr(copies))

@@ -1,4 +1,4 @@
-"""Dividing loans into train, validation and test sets, folds and samples.
+"""Dividing loans into train, validation and test sets, and into folds.
 
 Every split is exact in size, repeatable, and independent of row order. Inputs are read several
 times, as in `loanflow.operators.ranking`, so they should be stored or materialized tables.
@@ -16,10 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.frames import materialize_columns
-from loanflow.functions.columns import column
 from loanflow.operators.labels import attach_labels
 from loanflow.operators.ranking import Order, rank_cuts, with_group_rank, with_rank
-from loanflow.operators.reshape import numbered_copies
 from loanflow.schemas import DEFAULTED, FLAG, LOAN, MODEL_COLUMNS, TEST, TIME_ORDER, TRAIN, VAL
 from loanflow.session import run_concurrently
 
@@ -194,29 +192,6 @@ def split_sizes(df: DataFrame) -> DataFrame:
     return df.groupBy(FLAG).agg(F.count("*").alias("n_loans"))
 
 
-def sample_rows(
-    df: DataFrame, fraction: float, seed: int = SEED, identity: Sequence[str] | None = None
-) -> DataFrame:
-    """Draw each row with probability ``fraction``, by its values and the seed alone.
-
-    The same rows give the same sample in any order, files or partitions. Equal rows are counted
-    and drawn copy by copy. Naming ``identity``, columns that tell all rows apart, saves that
-    shuffle.
-    """
-    resolution = 1 << 40
-
-    def is_drawn(*values: Column) -> Column:
-        draw = F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(resolution))
-        return draw < round(fraction * resolution)
-
-    if identity is not None:
-        return df.where(is_drawn(*map(column, identity)))
-    values = [column(name) for name in df.columns]
-    counted = df.groupBy(*values).agg(F.count("*").alias("_n_copies"))
-    numbered = numbered_copies(counted, "_n_copies", "_copy")
-    return numbered.where(is_drawn(*values, F.col("_copy"))).select(*values)
-
-
 def _exact(share: float) -> Fraction:
     """A share as the fraction that was meant: 0.29 of 100 rows is 29, not 28.999."""
     if not 0 <= share <= 1:

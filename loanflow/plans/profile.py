@@ -16,7 +16,8 @@ from loanflow.operators.distributions import (
 )
 from loanflow.operators.missingness import drop_null_columns, missingness_dependence, null_counts
 from loanflow.operators.portfolio import maturities_by_year
-from loanflow.operators.splits import SEED, sample_rows
+from loanflow.operators.sampling import draw_sample
+from loanflow.operators.splits import SEED
 from loanflow.operators.summary import describe, summarize
 from loanflow.schemas import (
     CREDIT_SCORE,
@@ -96,7 +97,14 @@ def profile_performance(
     reports = read_reports(root.spark, path, text)
     if text:
         reports = materialize_columns(reports)
-    sample = output.write("sample", sample_rows(reports, fraction, seed).hint("rebalance"))
+    (drawn, n_rows), statistics = run_concurrently(
+        root.spark,
+        [
+            partial(draw_sample, reports, fraction, seed),
+            partial(describe, reports, rank_error=_QUARTILE_RANK_ERROR),
+        ],
+    )
+    sample = output.write("sample", drawn)
     studies = {
         "yearly_histograms": yearly_histograms(sample, MONTH_COLUMNS),
         "missingness": missingness_dependence(sample, MARKER_COLUMNS),
@@ -105,7 +113,7 @@ def profile_performance(
     summary, *_ = run_concurrently(
         root.spark,
         [
-            partial(_store_report_summary, output, reports, sample),
+            partial(_store_report_summary, output, statistics, sample, n_rows),
             partial(_store_report_distributions, output, sample),
             partial(output.write_all, studies),
             lambda: output.write("preview", preview_reports(reports)),
@@ -157,14 +165,15 @@ def _store_loan_distributions(output: DataRoot, loans: DataFrame) -> None:
     )
 
 
-def _store_report_summary(output: DataRoot, reports: DataFrame, sample: DataFrame) -> DataFrame:
-    statistics = describe(reports, rank_error=_QUARTILE_RANK_ERROR)
+def _store_report_summary(
+    output: DataRoot, statistics: DataFrame, sample: DataFrame, n_rows: int
+) -> DataFrame:
     summary = (
         null_counts(sample)
         .join(statistics, "column_name", "left")
         .selectExpr(
             "column_name",
-            f"{reports.count()}L AS n_rows",
+            f"{n_rows}L AS n_rows",
             *statistics.columns[1:],
             "n_rows AS n_sample",
             "null_ratio AS sample_null_ratio",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanflow.frames import materialize
 from loanflow.operators import splits
 from loanflow.operators.labels import label_loans
+from loanflow.operators.sampling import sample_rows
 from loanflow.plans.prepare import Preparation
 from loanflow.queries.ingest import TYPED_ORIGINATION_LINES_SQL, TYPED_PERFORMANCE_LINES_SQL
 from loanflow.queries.labels import BUILD_LABELS_SQL, labels_sql
@@ -142,4 +143,4 @@ def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_performance(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable 10% sample of the monthly reports."""
-    return splits.sample_rows(table(spark, folder, "performance"), 0.1)
+    return sample_rows(table(spark, folder, "performance"), 0.1)

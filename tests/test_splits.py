@@ -6,7 +6,6 @@ import pytest
 
 from loanflow.operators import splits
 from loanflow.queries import splits as queries
-from loanflow.queries.tables import table as stored_table
 from loanflow.schemas import FLAG, LOAN, MODEL_INPUT
 from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 from tests.odd_book import N_LOANS
@@ -117,26 +116,3 @@ def test_folds_share_each_class_evenly(spark, either_size, odd_book):
         sizes = Counter(row.fold_no for row in folds if row.defaulted == label)
         assert set(sizes) == set(range(5))
         assert max(sizes.values()) - min(sizes.values()) <= 1
-
-
-def test_a_sample_is_a_tenth_of_the_rows_however_they_are_split(spark, odd_book, configure):
-    reports = Counter(map(repr, rows_of(stored_table(spark, odd_book, "performance"))))
-    sample = Counter(map(repr, rows_of(queries.sample_performance(spark, odd_book))))
-    assert sample <= reports
-    assert abs(sample.total() - reports.total() / 10) <= math.sqrt(reports.total())
-    configure({"spark.sql.files.minPartitionNum": "1"})
-    assert Counter(map(repr, rows_of(queries.sample_performance(spark, odd_book)))) == sample
-
-
-def test_a_sample_survives_reordering_splitting_and_recompressing(spark, odd_book, tmp_path):
-    reordered = stored_table(spark, odd_book, "performance").repartition(5, "loan_age")
-    reordered.write.parquet(str(tmp_path / "performance.parquet"), compression="gzip")
-    samples = (queries.sample_performance(spark, folder) for folder in (str(tmp_path), odd_book))
-    assert_same_rows(*samples)
-
-
-def test_identical_rows_are_drawn_one_by_one(spark, root):
-    copies = root.write("copies", spark.range(5000).selectExpr("'same' AS value"))
-    assert abs(splits.sample_rows(copies, 0.1).count() - 500) < 120
-    assert splits.sample_rows(spark.range(250_001).selectExpr("0"), 1.0).count() == 250_001
-    assert abs(splits.sample_rows(spark.range(5000), 0.5, identity=["id"]).count() - 2500) < 120
