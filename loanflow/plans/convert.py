@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from loanflow.operators.combine import union_all
 from loanflow.schemas import LOAN
 from loanflow.session import run_concurrently
-from loanflow.sources.buckets import write_bucketed
+from loanflow.sources.buckets import read_set_aside, write_bucketed
 from loanflow.sources.delimited import (
     ORIGINATION_LAYOUT,
     PERFORMANCE_LAYOUT,
     FileLayout,
+    checked_lines,
     read_lines,
     rejected_lines,
-    sorted_out,
 )
 from loanflow.sources.storage import DataRoot
 
@@ -23,6 +23,7 @@ from loanflow.sources.storage import DataRoot
 def convert_to_parquet(root: DataRoot, origination_file: str, performance_file: str) -> DataFrame:
     """Store the tables ``origination`` and ``performance``, and what they reject.
 
+    The raw lines are scanned once, by a write that routes each to its bucket or to the rejects.
     Stored rows keep their ``file_name`` and ``line_id``. Returns an account of every file, taken
     from what was written.
     """
@@ -48,9 +49,9 @@ def _store_rejects(root: DataRoot, file: str, layout: FileLayout) -> DataFrame:
 
 
 def _convert(root: DataRoot, file: str, layout: FileLayout) -> DataFrame:
-    with sorted_out(read_lines(root.spark, root.input_path(file)), layout) as (typed, rejected):
-        stored = write_bucketed(root, layout.name, typed)
-        rejected = root.write(f"rejected/{layout.name}", rejected)
+    checked = checked_lines(read_lines(root.spark, root.input_path(file)), layout)
+    stored = write_bucketed(root, layout.name, checked)
+    rejected = root.write(f"rejected/{layout.name}", read_set_aside(root, layout.name, checked))
     outcomes = stored.select("file_name", LOAN, layout.month).unionByName(
         rejected.select("file_name"), allowMissingColumns=True
     )

@@ -23,7 +23,7 @@ from loanflow.schemas import (
     PROGRESS,
     REPORT_ORDER,
 )
-from loanflow.sources.buckets import BUCKET, read_bucketed, write_bucketed
+from loanflow.sources.buckets import BUCKET, read_bucketed, rows_of_loans, write_bucketed
 from loanflow.sources.keyed_table import KeyedTable
 from loanflow.sources.storage import DataRoot
 
@@ -53,7 +53,8 @@ def refresh_labels(
 
     ``reports`` are those the labels were first built from. The winning corrections of earlier
     batches are remembered and compete with the new ones, so after any batches, in any order, both
-    tables equal a full rebuild. Only the buckets of touched loans are read and rewritten.
+    tables equal a full rebuild. Only the label buckets of touched loans are read and rewritten.
+    Pass the reports from `open_bucketed`, and only their folders and row groups are read too.
 
     A revision is stored in full before the tables are changed. Running the latest batch again,
     also after a stop, finishes that revision and returns the same report.
@@ -83,7 +84,8 @@ def _stage_revision(
 
     earlier = _applied(tables).lookup(touched, on=[LOAN])
     winners = staged.write("winners", latest_updates(batch.unionByName(earlier)))
-    history = apply_updates(of_touched(reports.select(*shared_columns(reports, batch))), winners)
+    reported = rows_of_loans(reports.drop(*{*reports.columns} - {*batch.columns, BUCKET}), touched)
+    history = apply_updates(reported, winners)
 
     stored = tables.read(buckets)
     old = of_touched(stored).select(LOAN, F.col(DEFAULTED).alias("old_defaulted"))

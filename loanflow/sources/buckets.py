@@ -1,19 +1,40 @@
-"""Parquet tables spread over folders by loan, so that a loan's rows lie together."""
+"""Parquet tables laid out by loan, so that a few loans can be read without the rest.
+
+A loan's rows lie in one of the folders named by ``row_hash``. Files are sorted by loan and carry a
+Bloom filter of their loans, so that a lookup also skips row groups and pages within its folders.
+"""
 
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loanflow.operators.combine import lookup_join
 from loanflow.schemas import LOAN
+from loanflow.session import rows_per_task
+from loanflow.sources import files
 from loanflow.sources.storage import DataRoot
 
 BUCKET = "row_hash"
 N_BUCKETS = 50
+ROW_GROUP_BYTES = 32 << 20
+
+# Holds what is known of a row that does not belong in the table, and is null for all that do.
+SET_ASIDE = "_set_aside"
+_NO_BUCKET = -1
+
+_LAYOUT_NOTE = "_layout.json"
 
 # One loan may hold this share of all rows, so its bucket needs that share of the tasks.
 _HOTTEST_SHARE = 1 / 3
 
+# About what a loan's compressed reports take, which sizes a row group's Bloom filter.
+_LOAN_BYTES = 512
+
+# A list of up to this many loans is written into the scan. A longer one hits every row group.
+_MAX_PUSHED_LOANS = 5000
+
 
 def bucket_of(loan: Column, n_buckets: int = N_BUCKETS) -> Column:
     """A loan's bucket. It depends on the loan number alone, so all tables and runs agree."""
@@ -21,24 +42,83 @@ def bucket_of(loan: Column, n_buckets: int = N_BUCKETS) -> Column:
 
 
 def into_buckets(df: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
-    """Add ``row_hash`` and gather each bucket's rows, ready to be written by it.
+    """Add ``row_hash`` and gather each bucket's rows in order of loan, ready to be written by it.
 
     Repartitioning by bucket would give a pool account to one task. A salt shares every bucket
     among enough tasks even without adaptive execution, which then evens out the files.
     """
+    bucket = bucket_of(F.col(LOAN), n_buckets)
+    if SET_ASIDE in df.columns:
+        bucket = F.when(F.col(SET_ASIDE).isNull(), bucket).otherwise(_NO_BUCKET)
     n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.spark_partition_id() % math.ceil(n_partitions * _HOTTEST_SHARE)
-    placed = df.withColumns({BUCKET: bucket_of(F.col(LOAN), n_buckets), "_salt": salt})
-    return placed.hint("rebalance", BUCKET, "_salt").drop("_salt")
+    placed = df.withColumns({BUCKET: bucket, "_salt": salt}).hint("rebalance", BUCKET, "_salt")
+    return placed.drop("_salt").sortWithinPartitions(BUCKET, LOAN)
 
 
 def write_bucketed(
-    root: DataRoot, name: str, df: DataFrame, n_buckets: int = N_BUCKETS
+    root: DataRoot,
+    name: str,
+    df: DataFrame,
+    n_buckets: int = N_BUCKETS,
+    row_group_bytes: int = ROW_GROUP_BYTES,
 ) -> DataFrame:
-    """Store ``df`` with one folder per bucket; returns the stored table with ``row_hash``."""
-    return root.write(name, into_buckets(df, n_buckets), partition_by=[BUCKET])
+    """Store ``df`` with one folder per bucket; returns the stored table with ``row_hash``.
+
+    The same write routes rows that have a `SET_ASIDE` value to a folder of their own. That is
+    hidden from readers before the table is marked as finished; see `read_set_aside`.
+    """
+    spark, path = root.spark, root.path(name)
+    options = {
+        "parquet.block.size": row_group_bytes,
+        f"parquet.bloom.filter.enabled#{LOAN}": True,
+        f"parquet.bloom.filter.expected.ndv#{LOAN}": math.ceil(row_group_bytes / _LOAN_BYTES),
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    root.store(name, into_buckets(df, n_buckets), [BUCKET], options)
+    if files.exists(spark, routed := f"{path}/{BUCKET}={_NO_BUCKET}"):
+        files.move(spark, routed, f"{path}/{SET_ASIDE}/rows")
+    files.write_json(spark, f"{path}/{_LAYOUT_NOTE}", {"n_buckets": n_buckets})
+    files.mark_committed(spark, path)
+    return root.read(name, df.drop(SET_ASIDE).withColumn(BUCKET, F.lit(0)).schema)
+
+
+def read_set_aside(root: DataRoot, name: str, written: DataFrame) -> DataFrame:
+    """The fields of `SET_ASIDE` for the rows of ``written`` that `write_bucketed` left out."""
+    aside, path = written.select(SET_ASIDE), f"{root.path(name)}/{SET_ASIDE}/rows"
+    rows = root.read(path, aside.schema) if files.exists(root.spark, path) else aside.limit(0)
+    return rows.select(f"{SET_ASIDE}.*")
+
+
+def open_bucketed(root: DataRoot, name: str, schema: StructType | None = None) -> DataFrame:
+    """A stored table for `rows_of_loans`: its ``row_hash``, if any, knows the number of buckets."""
+    table, note = root.read(name, schema).drop(SET_ASIDE), f"{root.input_path(name)}/{_LAYOUT_NOTE}"
+    if BUCKET not in table.columns or not files.exists(root.spark, note):
+        return table
+    return table.withMetadata(BUCKET, files.read_json(root.spark, note))
 
 
 def read_bucketed(root: DataRoot, name: str) -> DataFrame:
     """A stored table without its bucket column. Tables that have none are read as they are."""
-    return root.read(name).drop(BUCKET)
+    return open_bucketed(root, name).drop(BUCKET)
+
+
+def rows_of_loans(table: DataFrame, loans: DataFrame) -> DataFrame:
+    """All rows of the loans that ``loans`` lists, once however often it lists them.
+
+    Of a table from `open_bucketed`, only their folders are read. A short list also becomes a filter
+    in the Parquet reader; a long one is joined.
+    """
+    wanted = loans.select(LOAN).where(F.col(LOAN).isNotNull()).distinct()
+    n_buckets = BUCKET in table.columns and table.schema[BUCKET].metadata.get("n_buckets")
+    placed = wanted.withColumn(BUCKET, bucket_of(F.col(LOAN), n_buckets or 1))
+
+    max_pushed = min(_MAX_PUSHED_LOANS, rows_per_task(table.sparkSession))
+    listed = placed.take(max_pushed + 1)
+    is_short = len(listed) <= max_pushed
+    if n_buckets:
+        found = listed if is_short else placed.select(BUCKET).distinct().collect()
+        table = table.where(F.col(BUCKET).isin({row[BUCKET] for row in found}))
+    if is_short:
+        return table.where(F.col(LOAN).isin([row[LOAN] for row in listed])).drop(BUCKET)
+    return lookup_join(table, wanted, [LOAN], "left_semi").select(*table.columns).drop(BUCKET)

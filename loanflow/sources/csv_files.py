@@ -1,15 +1,14 @@
 """Comma-separated files with a header and no declared types."""
 
 import csv
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanflow.frames import materialize, materialize_columns
 from loanflow.functions.columns import column
 from loanflow.functions.text import is_plain_bigint, is_plain_decimal
+from loanflow.operators.combine import lookup_join, measure
 from loanflow.operators.reshape import for_each_column
 
 # Fields may stand in double quotes, with inner quotes doubled. Short records are padded with
@@ -27,21 +26,23 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """`parse_csv_lines` for a file or folder.
 
     Spark's own CSV reader would skip records of only white space, so the files are read as lines.
-    A task meets a file's lines in order, which tells it the first.
+    The first file's first line names the columns. Records have no order, so rather than each file's
+    first line, one copy of it is dropped. Only lines that read like a header are shuffled.
     """
-
-    def mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous = [0]
-        for batch in batches:
-            files = np.concatenate([previous, batch["opened_file"].to_numpy()])
-            previous = files[-1:]
-            is_header = (files[1:] != files[:-1]) & (files[1:] != 0)
-            yield pa.record_batch({"is_header": is_header, "raw_line": batch["value"]})
-
-    opened = "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)"
-    texts = spark.read.text(path).selectExpr(f"{opened} AS opened_file", "value")
-    lines = texts.mapInArrow(mark_headers, "is_header boolean, raw_line string")
-    return _parse(lines.where("is_header"), lines.where("NOT is_header"))
+    texts = spark.read.text(path)
+    lines = texts.select(F.col("value").alias("raw_line"))
+    opening = texts.where("_metadata.file_block_start = 0").select(
+        "_metadata.file_path", F.monotonically_increasing_id().alias("place"), "value"
+    )
+    # A task meets each file's lines in order and numbers them, so its lowest number is the first.
+    first_line = F.min_by("value", "place").alias("raw_line")
+    headers = materialize(opening.groupBy("file_path").agg(first_line))
+    known, n_bytes = headers.select("raw_line"), measure(headers).n_bytes
+    alike, others = (
+        lookup_join(lines, known.distinct(), ["raw_line"], how, n_bytes)
+        for how in ("left_semi", "left_anti")
+    )
+    return _parse(headers.orderBy("file_path"), others.union(alike.exceptAll(known)))
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
@@ -90,8 +91,12 @@ def with_inferred_types(records: DataFrame) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A typed table, with names from the header and types from the data."""
-    return with_inferred_types(read_csv_text(spark, path))
+    """A typed table, with names from the header and types from the data.
+
+    The text is parsed once, into Parquet, so that inference and later scans read only columns.
+    """
+    records = read_csv_text(spark, path)
+    return with_inferred_types(materialize_columns(records) if records.columns else records)
 
 
 def _parse(headers: DataFrame, records: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from loanflow import schemas
 from loanflow.functions.columns import constant
 from loanflow.functions.text import fits_type
+from loanflow.sources.buckets import SET_ASIDE
 
 RAW_LINE = "raw_line"
 
@@ -100,19 +101,37 @@ def rejected_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     ``reason`` is the first that applies of 'field_count', 'empty_key' and 'bad_number', and
     ``column_name`` the leftmost field with that fault.
     """
-    return _rejected(_classify(lines.where(_fault(layout).isNotNull()), layout), layout)
+    checked = checked_lines(lines.where(_fault(layout).isNotNull()), layout)
+    return checked.select(f"{SET_ASIDE}.*")
+
+
+def checked_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
+    """Every line, checked once: typed as by `parse_lines`, or else with a `SET_ASIDE` value.
+
+    That value is the line's row of `rejected_lines`.
+    """
+    kept = [name for name in lines.columns if name != RAW_LINE]
+    fault, source = F.col("_fault"), F.lit(layout.name).alias("source_name")
+    rejection = F.struct(source, *kept, RAW_LINE, F.size(_fields()).alias("n_fields"), "_fault.*")
+    checked = lines.withColumn("_fault", _fault(layout)).withColumns(
+        {
+            "_fields": F.when(fault.isNull(), _filled_fields()),
+            SET_ASIDE: F.when(fault.isNotNull(), rejection),
+        }
+    )
+    typed = (_typed(layout, name) for name in layout.table.names)
+    return checked.selectExpr(*kept, *typed, SET_ASIDE)
 
 
 @contextmanager
 def sorted_out(lines: DataFrame, layout: FileLayout) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Both `parse_lines` and `rejected_lines`, from one scan and check that is cached meanwhile."""
-    classified = _classify(lines, layout).persist()
+    """The typed and the rejected lines of a stream's batch, which is cached meanwhile."""
+    checked, is_typed = checked_lines(lines, layout).persist(), F.col(SET_ASIDE).isNull()
     try:
-        typed = classified.where("reason IS NULL")
-        rejected = _rejected(classified, layout)
-        yield typed.drop(RAW_LINE, "n_fields", "reason", "column_name"), rejected
+        rejected = checked.where(~is_typed).select(f"{SET_ASIDE}.*")
+        yield checked.where(is_typed).drop(SET_ASIDE), rejected
     finally:
-        classified.unpersist()
+        checked.unpersist()
 
 
 def read_delimited(
@@ -123,26 +142,6 @@ def read_delimited(
     return table if max_rows is None else table.limit(max_rows)
 
 
-def _classify(lines: DataFrame, layout: FileLayout) -> DataFrame:
-    """Every line with the columns of a typed and of a rejected one; those of the other are null."""
-    kept = [name for name in lines.columns if name != RAW_LINE]
-    fault = F.col("_fault")
-    rejection = F.struct(RAW_LINE, F.size(_fields()).alias("n_fields"), "_fault.*")
-    checked = lines.withColumn("_fault", _fault(layout)).withColumns(
-        {
-            "_fields": F.when(fault.isNull(), _filled_fields()),
-            "_rejection": F.when(fault.isNotNull(), rejection),
-        }
-    )
-    typed = (_typed(layout, name) for name in layout.table.names)
-    return checked.selectExpr(*kept, *typed, "_rejection.*")
-
-
-def _rejected(classified: DataFrame, layout: FileLayout) -> DataFrame:
-    rejected = classified.where("reason IS NOT NULL").drop(*layout.table.names)
-    return rejected.select(F.lit(layout.name).alias("source_name"), "*")
-
-
 def _fields() -> Column:
     return F.split(RAW_LINE, r"\|")
 

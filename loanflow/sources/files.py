@@ -23,6 +23,12 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Leave that marker, for a table that needed a last step after Spark wrote it."""
+    file_system, location = _locate(spark, f"{path}/_SUCCESS")
+    file_system.create(location, True).close()
+
+
 def in_full(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, without a trailing slash."""
     file_system, location = _locate(spark, path)
@@ -37,7 +43,9 @@ def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Give a folder a name that is not taken; in one step, where the file system can."""
     file_system, location = _locate(spark, path)
-    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
         raise OSError(f"could not move {path} to {target}")
 
 

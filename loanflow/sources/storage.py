@@ -61,12 +61,19 @@ class DataRoot:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.input_path(name))
 
-    def store(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Store ``df`` as the Parquet table ``name``.
+    def store(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Store ``df`` as the Parquet table ``name``, with any ``options`` of the writer.
 
         A rerun replaces the table, whether or not the earlier run finished writing it.
         """
-        df.write.mode("overwrite").partitionBy(list(partition_by)).parquet(self._claim(name))
+        writer = df.write.mode("overwrite").options(**(options or {}))
+        writer.partitionBy(list(partition_by)).parquet(self._claim(name))
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """`store` a table and return it as stored."""

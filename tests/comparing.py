@@ -4,6 +4,7 @@ import math
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ _SPARK_TYPES = {
     "BOOLEAN": "boolean",
 }
 
+# All threads share one standard output.
+_PRINTING = Lock()
+
 
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column types and rows that DuckDB gives for ``sql`` over a folder's tables."""
@@ -62,7 +66,7 @@ def assert_matches_sql(df: DataFrame, folder: str, sql: str) -> None:
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
+    with _PRINTING, redirect_stdout(StringIO()) as printed:
         df.explain()
     return printed.getvalue()
 

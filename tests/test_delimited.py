@@ -5,10 +5,12 @@ import csv
 import pandas as pd
 import pytest
 
+from loanflow.plans import convert
 from loanflow.queries.ingest import read_csv_inferred
 from loanflow.queries.tables import path_of
 from loanflow.schemas import LINES, LOAN, MONTH, ORIGINATION, ORIGINATION_FILE, PERFORMANCE, STATUS
-from loanflow.sources.csv_files import infer_types, parse_csv_lines, read_csv
+from loanflow.sources.buckets import read_bucketed, write_bucketed
+from loanflow.sources.csv_files import infer_types, parse_csv_lines, read_csv, read_csv_text
 from loanflow.sources.delimited import (
     ORIGINATION_LAYOUT,
     PERFORMANCE_LAYOUT,
@@ -18,7 +20,7 @@ from loanflow.sources.delimited import (
     rejected_lines,
 )
 from loanflow.sources.loan_files import read_loans
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.odd_book import as_line
 
 ARCHIVE = "line_id bigint, line_no bigint, raw_line string"
@@ -104,6 +106,44 @@ def test_line_ids_follow_files_and_lines_across_splits(spark, tmp_path, configur
     assert_same_rows(loans.select(LOAN, "dti_ratio"), [("L1", 89)])
 
 
+@pytest.mark.parametrize("damaged", [[], ["", "cut|short"]])
+def test_a_conversion_needs_its_raw_files_for_one_uncached_write_only(
+    root, tmp_path, monkeypatch, damaged
+):
+    (tmp_path / "origination.txt").write_text("\n".join(["no loan at all", *damaged]))
+    (tmp_path / "performance.txt").write_text("\n".join([report_line(), *damaged, report_line()]))
+
+    def write_and_lose_the_file(own_root, name, checked):
+        plan = plan_of(checked)
+        assert plan.count("FileScan") == 1 and "InMemoryRelation" not in plan
+        stored = write_bucketed(own_root, name, checked)
+        (tmp_path / f"{name}.txt").unlink()
+        return stored
+
+    monkeypatch.setattr(convert, "write_bucketed", write_and_lose_the_file)
+    accounts = convert.convert_to_parquet(root, "origination.txt", "performance.txt")
+    assert_same_rows(
+        accounts.select("source_name", "n_stored", "n_rejected"),
+        [("origination", 0, 1 + len(damaged)), ("performance", 2, len(damaged))],
+    )
+    stored = read_bucketed(root, "performance")
+    assert stored.columns == ["line_id", "file_name", *PERFORMANCE.names]
+    assert stored.count() == 2 and root.is_committed("performance")
+    rejected = root.read("rejected/performance").select("raw_line", "reason")
+    assert_same_rows(rejected, [(line, "field_count") for line in damaged])
+
+
+def test_csv_headers_go_without_python_and_records_like_them_stay(spark, either_size, tmp_path):
+    (tmp_path / "a.csv").write_text("n,m\n1,2\nn,m\nN,M\nn,m\n")
+    (tmp_path / "b.csv").write_text("N,M\n3,4\n")
+    (tmp_path / "c.csv").write_text("n,m\n")
+    (tmp_path / "d.csv").write_text("")
+    records = read_csv_text(spark, str(tmp_path))
+    assert not any(step in plan_of(records) for step in ("Python", "Arrow", "Pandas"))
+    assert records.columns == ["n", "m"]
+    assert_same_rows(records, [("1", "2"), ("3", "4"), ("N", "M"), ("n", "m"), ("n", "m")])
+
+
 def test_csv_types_come_from_every_value(spark, tmp_path):
     header = "id,price.usd,grade,note,unused\n"
     (tmp_path / "a.csv").write_text(header + '1,5,4,"x, ""y""",\n\n2,6\n')
