@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.frames import materialize
-from loanflow.operators import histories, portfolio
+from loanflow.operators import histories, portfolio, survival
 from loanflow.operators.drift import population_stability
 from loanflow.operators.splits import split_rows
+from loanflow.plans.lookup import loan_histories
 from loanflow.plans.score import distinct_loans
 from loanflow.queries.cleaning import cleaned_sql
 from loanflow.queries.encoding import levels_sql
@@ -21,8 +22,11 @@ from loanflow.schemas import (
     MONTH,
     NUMERIC_FEATURES,
     STATUS,
+    TEST,
     TRAIN,
 )
+from loanflow.sources.buckets import write_bucketed
+from loanflow.sources.storage import DataRoot
 
 CLEANED_DATASET_SQL = cleaned_sql(f"({BUILD_DATASET_SQL})")
 
@@ -176,3 +180,52 @@ WITH loans AS MATERIALIZED (
 SELECT feature_name, sum(a)::BIGINT AS n_train, sum(b)::BIGINT AS n_new, count(*) AS n_bins,
     CASE WHEN n_train > 0 AND n_new > 0 THEN sum((q - p) * ln(q / p)) END AS psi
 FROM shares GROUP BY 1"""
+
+
+def vintage_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each first-payment year's cumulative chances of default and of another end, by loan age."""
+    loans, reports = table(spark, folder, "origination"), table(spark, folder, "performance")
+    return survival.vintage_curves(loans, reports)
+
+
+VINTAGE_CURVES_SQL = f"""
+WITH months AS (
+    SELECT {LOAN}, {MONTH} AS month, bool_or({IS_DEFAULT_SQL}) AS is_default,
+        bool_or({IS_DEFAULT_SQL} OR zero_balance_code IS NOT NULL) AS is_exit
+    FROM performance GROUP BY 1, 2
+    QUALIFY row_number() OVER (
+        PARTITION BY {LOAN} ORDER BY is_exit DESC, if(is_exit, month, -month)) = 1
+), exits AS (
+    SELECT first_payment_date // 100 AS vintage_year,
+        12 * (month // 100 - vintage_year) + month % 100 - first_payment_date % 100 AS age_months,
+        count(*) AS n_exits, count(*) FILTER (is_default) AS n_defaults,
+        count(*) FILTER (is_exit AND NOT is_default) AS n_ended,
+        count(*) FILTER (NOT is_exit) AS n_censored
+    FROM months JOIN origination USING ({LOAN}) GROUP BY 1, 2
+), at_risk AS (
+    SELECT vintage_year, age_months,
+        (sum(n_exits) OVER (PARTITION BY vintage_year ORDER BY age_months DESC))::BIGINT n_at_risk,
+        n_defaults, n_ended, n_censored
+    FROM exits
+), steps AS (
+    SELECT *, (n_at_risk - n_defaults - n_ended) / n_at_risk AS staying,
+        coalesce(product(staying) OVER (PARTITION BY vintage_year ORDER BY age_months
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS survived
+    FROM at_risk
+)
+SELECT * EXCLUDE (staying, survived), staying * survived AS survival,
+    sum(n_defaults / n_at_risk * survived) OVER so_far AS cum_default,
+    sum(n_ended / n_at_risk * survived) OVER so_far AS cum_ended
+FROM steps WINDOW so_far AS (PARTITION BY vintage_year ORDER BY age_months)"""
+
+
+def fetch_loan_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the monthly reports in buckets, and look up those of the test loans that defaulted."""
+    root = DataRoot.scratch(spark, "lookup")
+    write_bucketed(root, "performance", table(spark, folder, "performance"))
+    return loan_histories(root, split_rows(dataset(spark, folder), TEST).where("defaulted = 1"))
+
+
+FETCH_LOAN_HISTORIES_SQL = f"""
+SELECT * FROM performance
+WHERE {LOAN} IN (SELECT {LOAN} FROM ({BUILD_DATASET_SQL}) WHERE flag = 'test' AND defaulted = 1)"""
