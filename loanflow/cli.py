@@ -12,14 +12,27 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loanflow import schemas
+from loanflow.models.boosting import BoostingSettings
+from loanflow.models.stopping import PATIENCE
 from loanflow.models.tuning import Search, SearchSpace
 from loanflow.models.validation import OBJECTIVES
 from loanflow.operators.labels import HORIZON
+from loanflow.operators.metrics import ranking_metrics
 from loanflow.operators.splits import DatasetSplit, split_sizes
-from loanflow.plans import convert, corrections, labels, profile, score, train
+from loanflow.plans import (
+    convert,
+    corrections,
+    labels,
+    lookup,
+    losses,
+    profile,
+    retrain,
+    score,
+    train,
+)
 from loanflow.plans.prepare import Preparation
 from loanflow.session import build_session
-from loanflow.sources.buckets import read_bucketed
+from loanflow.sources.buckets import open_bucketed
 from loanflow.sources.loan_files import LoanFiles, read_reports
 from loanflow.sources.storage import DataRoot
 from loanflow.streaming.convert import start_conversion
@@ -49,7 +62,7 @@ _OPTIONS = {
     "horizon": {"type": int, "default": HORIZON, "help": "reports observed per loan"},
     "test-size": {"type": int, "default": DatasetSplit.test_size, "help": "latest loans held out"},
     "train-share": {"type": float, "default": DatasetSplit.train_share},
-    "resume": {"action": "store_true", "help": "reuse the stages that an earlier start finished"},
+    "resume": {"action": "store_true", "help": "reuse the finished stages and trials"},
     "baseline": {"action": "store_true", "help": "use the credit score as the only feature"},
     "synthesize": {"action": "store_true", "help": "add features derived by column type"},
     "random-trials": {"type": int, "default": Search.n_random},
@@ -57,6 +70,11 @@ _OPTIONS = {
     "concurrent-trials": {"type": int, "default": Search.concurrent_trials},
     "max-rounds": {"type": int, "default": SearchSpace.n_rounds[1], "help": "most trees per model"},
     "max-depth": {"type": int, "default": SearchSpace.max_depth[1]},
+    "stop-after": {"type": int, "required": True, "help": "the last trial to run for now"},
+    "rounds": {"type": int, "default": BoostingSettings.n_rounds, "help": "trees to fit"},
+    "depth": {"type": int, "default": BoostingSettings.max_depth},
+    "patience": {"type": int, "default": PATIENCE, "help": "rounds without gain that end a fit"},
+    "loans": {"nargs": "+", "required": True, "help": "loan numbers"},
     "objective": {"choices": list(OBJECTIVES), "default": Search.objective},
     "approximate": {"action": "store_true", "help": "score trials without sorting the loans"},
     "seed": {"type": int, "default": Search.seed},
@@ -69,7 +87,7 @@ _RAW_FILES = ("origination-file", "performance-file")
 _TABLES = ("origination", "performance", "test-size", "train-share")
 _DATASET = (*_TABLES, "text", "resume")
 _TRIALS = ("random-trials", "guided-trials", "concurrent-trials")
-_SEARCH = (*_TRIALS, "max-rounds", "max-depth", "objective", "approximate", "seed")
+_SEARCH = (*_TRIALS, "max-rounds", "max-depth", "patience", "objective", "approximate", "seed")
 _STREAM = ("input", "interval", "max-files")
 
 _JOBS: dict[str, tuple[Callable[[DataRoot, Namespace], Outcome], Sequence[str]]] = {}
@@ -133,6 +151,7 @@ def _search(args: Namespace) -> Search:
         seed=args.seed,
         concurrent_trials=args.concurrent_trials,
         approximate=args.approximate,
+        patience=args.patience,
     )
 
 
@@ -187,6 +206,54 @@ def _train(root: DataRoot, args: Namespace) -> Outcome:
     return train.train_and_evaluate(root, inputs, variant, _search(args), _split(args), args.resume)
 
 
+@_job("search", *_DATASET, "baseline", "synthesize", *_SEARCH, "stop-after")
+def _start_search(root: DataRoot, args: Namespace) -> Outcome:
+    """Run a search up to a given trial. Training with --resume finishes it."""
+    prepared = _preparation(root, args).run()
+    variant = train.Variant(args.baseline, args.synthesize)
+    return train.start_search(root, prepared, args.stop_after, variant, _search(args), args.resume)
+
+
+@_job("fit", *_DATASET, "rounds", "depth")
+def _fit(root: DataRoot, args: Namespace) -> Outcome:
+    """Fit the default model without a search, and make it the current one."""
+    settings = BoostingSettings(max_depth=args.depth, n_rounds=args.rounds)
+    scores = retrain.fit_version(root, _preparation(root, args).dataset(), settings)
+    return ranking_metrics(scores, [schemas.FLAG])
+
+
+@_job("continue", *_DATASET, "max-rounds", "patience")
+def _continue(root: DataRoot, args: Namespace) -> Outcome:
+    """Add boosting rounds to the current model while its validation AUC improves."""
+    dataset = _preparation(root, args).dataset()
+    return retrain.continue_training(root, dataset, args.max_rounds, args.patience)
+
+
+@_job("retrain", *_RAW_FILES, *_TABLES)
+def _retrain(root: DataRoot, args: Namespace) -> Outcome:
+    """Refit with later raw files added, and make the new model current if it ranks better."""
+    book = _files(root, args.origination, args.performance, text=False)
+    later = _files(root, args.origination_file, args.performance_file, text=True)
+    contest = retrain.retrain_and_promote(root, book, later, _split(args))
+    return contest.groupBy(schemas.FLAG, "promoted").count()
+
+
+@_job("explain", *_DATASET)
+def _explain(root: DataRoot, args: Namespace) -> Outcome:
+    """Store what each feature adds to each labelled loan's risk under the current model."""
+    reasons = score.explain_scores(root, _preparation(root, args).dataset())
+    return reasons.where("reason_rank = 1").groupBy("feature_name").count()
+
+
+@_job("expected-loss", *_DATASET)
+def _expected_loss(root: DataRoot, args: Namespace) -> Outcome:
+    """Learn what defaults cost, and store each labelled loan's expected loss."""
+    preparation = _preparation(root, args)
+    reports = preparation.inputs.reports(root.spark)
+    expected = losses.expected_losses(root, preparation.dataset(), reports)
+    return expected.groupBy(schemas.FLAG).sum("amount", "expected_loss")
+
+
 @_job("compare", *_RAW_FILES, *_TABLES, *_SEARCH)
 def _compare(root: DataRoot, args: Namespace) -> Outcome:
     """Train the four model variants and compare them on the test split."""
@@ -214,6 +281,13 @@ def _cutoffs(root: DataRoot, args: Namespace) -> Outcome:
     return score.choose_cutoffs(root, args.input)
 
 
+@_job("histories", "performance", "loans")
+def _histories(root: DataRoot, args: Namespace) -> Outcome:
+    """Store all monthly reports of some loans, reading only their part of the table."""
+    root.protect([args.performance], [lookup.HISTORIES])
+    return root.write(lookup.HISTORIES, lookup.loan_histories(root, args.loans, args.performance))
+
+
 @_job("upsert", "performance", "updates")
 def _upsert(root: DataRoot, args: Namespace) -> Outcome:
     """Store the monthly reports with a batch of corrections merged in."""
@@ -223,7 +297,7 @@ def _upsert(root: DataRoot, args: Namespace) -> Outcome:
 @_job("refresh-labels", "performance", "updates", "horizon")
 def _refresh_labels(root: DataRoot, args: Namespace) -> Outcome:
     """Relabel the loans that a batch of corrections touches."""
-    reports, updates = read_bucketed(root, args.performance), root.read(args.updates)
+    reports, updates = open_bucketed(root, args.performance), root.read(args.updates)
     changes = corrections.refresh_labels(labels.LabelTables(root), reports, updates, args.horizon)
     return changes.groupBy("label_change").count()
 

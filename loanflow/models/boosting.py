@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -15,13 +16,16 @@ from pyspark.sql import functions as F
 from loanflow.features.stage import SavedStage
 from loanflow.frames import small_table
 from loanflow.functions.columns import column, name_at
-from loanflow.models.training_set import VECTOR, TrainingSet, assemble
+from loanflow.models.binning import N_BINS, VECTOR, FeatureBins
+from loanflow.models.saved_trees import LOG_ODDS_PER_MARGIN, Nodes, node_table
+from loanflow.models.training_set import WEIGHT, TrainingSet
 from loanflow.operators.splits import SEED
 from loanflow.schemas import SCORE
 
-BOOSTING_ROUND, RAW_SCORE, N_ALIKE = "boosting_round", "raw_score", "n_alike"
+BOOSTING_ROUND, RAW_SCORE, LOG_ODDS, LEAVES = "boosting_round", "raw_score", "log_odds", "_leaves"
 
-_SPLIT_CANDIDATES = 64
+# MLlib refuses to ask half of all weight, or more, of every leaf.
+_MAX_LEAF_SHARE = math.nextafter(0.5, 0)
 
 # Raw scores are counted in this many equal cells, which bounds what a calibration is fitted on.
 _CALIBRATION_CELLS = 8192
@@ -41,23 +45,28 @@ class BoostingSettings:
     min_child_weight: int = 7
     subsample: float = 1.0
     colsample_bytree: float = 0.6
-    n_rounds: int = 50
+    n_rounds: int = 100
 
-    def learner_params(self, train: TrainingSet) -> dict:
-        """The same settings in MLlib's terms.
+    def min_leaf_loans(self, train: TrainingSet) -> int:
+        """``min_child_weight``, a sum of loss curvatures, in loans of about ``p * (1 - p)``."""
+        curvature = max(train.mean_label * (1 - train.mean_label), 1 / train.n_rows)
+        return math.ceil(self.min_child_weight / curvature)
+
+    def tree_params(self, train: TrainingSet, n_loans: float, n_models: int = 1) -> dict:
+        """The settings of one tree in MLlib's terms, for ``n_models`` sets of ``n_loans`` each.
 
-        ``gamma`` is a gain in total loss, where MLlib wants one per row. ``min_child_weight`` is
-        a sum of loss curvatures, of which a row has about ``p * (1 - p)`` at default rate ``p``.
+        ``gamma`` is a gain in total loss, where MLlib wants one per loan.
         """
-        curvature = max(train.mean_label * (1 - train.mean_label), 1 / train.n_rows)
+        leaf_share = (self.min_leaf_loans(train) - 0.5) / (n_loans * n_models)
         return {
-            "stepSize": self.eta,
-            "minInfoGain": self.gamma / train.n_rows,
+            "featuresCol": VECTOR,
+            "weightCol": WEIGHT,
+            "maxBins": N_BINS,
             "maxDepth": self.max_depth,
-            "minInstancesPerNode": math.ceil(self.min_child_weight / curvature),
+            "minInfoGain": self.gamma / n_loans,
+            "minWeightFractionPerNode": min(max(leaf_share, 0), _MAX_LEAF_SHARE),
             "subsamplingRate": self.subsample,
             "featureSubsetStrategy": str(float(self.colsample_bytree)),
-            "maxIter": self.n_rounds,
         }
 
 
@@ -67,22 +76,29 @@ class DefaultModel(Model, SavedStage):
 
     With a ``calibration`` that is the probability of default. Without, it ranks loans alike but
     overstates small risks, as MLlib starts from no prior and its first tree is not shrunk.
-    ``n_partitions`` is the layout of the training set, on which MLlib's sampling depends.
     """
 
-    features: list[str]
+    bins: FeatureBins
     settings: dict
+    seed: int
     trees: GBTClassificationModel
-    n_partitions: int | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    @property
+    def features(self) -> list[str]:
+        """The columns that the model reads."""
+        return self.bins.features
+
     def calibrated(self, train: TrainingSet) -> "DefaultModel":
         """This model with the rising map from raw scores to default rates that fits ``train``."""
-        cell = F.round(F.col(RAW_SCORE) * _CALIBRATION_CELLS) / _CALIBRATION_CELLS
         cells = (
-            self._with_raw_score(train.rows)
-            .groupBy(cell.alias(RAW_SCORE))
-            .agg(F.avg(train.label).alias("label"), F.count("*").alias("n_rows"))
+            self.with_outputs(train.rows, RAW_SCORE)
+            .groupBy(F.round(F.col(RAW_SCORE) * _CALIBRATION_CELLS).alias("cell"))
+            .agg(
+                F.expr(f"(min({RAW_SCORE}) + max({RAW_SCORE})) / 2 AS {RAW_SCORE}"),
+                F.expr(f"sum({WEIGHT} * {train.label}) / sum({WEIGHT}) AS label"),
+                F.sum(WEIGHT).alias("n_rows"),
+            )
         )
         rows = (row.asDict() for row in sorted(cells.collect()))
         isotonic = IsotonicRegression(
@@ -93,32 +109,41 @@ class DefaultModel(Model, SavedStage):
 
     def with_both_scores(self, loans: DataFrame) -> DataFrame:
         """Add the trees' own ``raw_score`` as well as ``score``."""
-        raw = self._with_raw_score(assemble(loans, self.features)).drop(VECTOR)
+        raw = self.with_outputs(self.bins.transform(loans), RAW_SCORE).drop(VECTOR)
         if self.calibration is None:
             return raw.withColumn(SCORE, F.col(RAW_SCORE))
         blend = (1 - _RAW_SHARE) * F.col(SCORE) + _RAW_SHARE * F.col(RAW_SCORE)
         return self.calibration.transform(raw.drop(SCORE)).withColumn(SCORE, blend)
 
-    def staged_scores(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Raw scores of assembled rows under the model cut after each ``boosting_round``.
+    def with_outputs(self, vectors: DataFrame, *names: str) -> DataFrame:
+        """Add to binned rows any of ``raw_score``, ``log_odds``, and `LEAVES`, one per tree."""
+        outputs = {
+            RAW_SCORE: vector_to_array("probability")[1],
+            LOG_ODDS: LOG_ODDS_PER_MARGIN * vector_to_array("rawPrediction")[1],
+            LEAVES: vector_to_array(LEAVES).cast("array<int>"),
+        }
+        chosen = (outputs[name].alias(name) for name in names)
+        return self.trees.transform(vectors).select(*map(column, vectors.columns), *chosen)
+
+    def staged_scores(self, loans: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep`` and the raw ``score`` under the model cut after each ``boosting_round``.
 
-        Rows that agree in ``keep`` and in every tree's output are scored once and counted in
-        ``n_alike``. Their margins are one running sum over those outputs.
+        One pass finds each loan's leaves; its log-odds are a running sum of their terms.
         """
-        weights = self.trees.treeWeights
-
-        def running_sums(outputs: pa.Array) -> pa.Array:
-            steps = outputs.flatten().to_numpy().reshape(-1, len(weights)) * weights
-            sums = pa.FixedSizeListArray.from_arrays(steps.cumsum(axis=1).ravel(), len(weights))
-            return sums.cast(outputs.type)
-
-        alike = self._tree_outputs(vectors, keep).groupBy(*keep, "outputs").count()
-        margins = F.posexplode(F.arrow_udf(running_sums, "array<double>")("outputs"))
-        return alike.select(*keep, "count", margins.alias("tree", "margin")).selectExpr(
-            *keep,
-            f"tree + 1 AS {BOOSTING_ROUND}",
-            f"1 / (1 + exp(-2 * margin)) AS {SCORE}",
-            f"count AS {N_ALIKE}",
+        nodes = Nodes.of(loans.sparkSession, self.trees)
+        terms, first_leaf = nodes.term[nodes.leaves], nodes.first_leaf
+
+        def running_scores(leaves: pa.Array) -> pa.Array:
+            reached = leaves.flatten().to_numpy().reshape(-1, len(first_leaf)) + first_leaf
+            scores = 1 / (1 + np.exp(-terms[reached].cumsum(axis=1)))
+            by_loan = pa.FixedSizeListArray.from_arrays(scores.ravel(), len(first_leaf))
+            return by_loan.cast(pa.list_(pa.float64()))
+
+        scores = F.posexplode(F.arrow_udf(running_scores, "array<double>")(LEAVES))
+        return (
+            self.with_outputs(self.bins.transform(loans), LEAVES)
+            .select(*keep, scores.alias("tree", SCORE))
+            .selectExpr(*keep, f"tree + 1 AS {BOOSTING_ROUND}", SCORE)
         )
 
     def gain_shares(self) -> dict[str, float]:
@@ -128,37 +153,28 @@ class DefaultModel(Model, SavedStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.with_both_scores(dataset).drop(RAW_SCORE)
 
-    def _with_raw_score(self, vectors: DataFrame) -> DataFrame:
-        raw_score = vector_to_array("probability")[1].alias(RAW_SCORE)
-        return self.trees.transform(vectors).select(*map(column, vectors.columns), raw_score)
-
-    def _tree_outputs(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep``, and as ``outputs`` what each tree predicts.
-
-        The trees are applied on the JVM's side. A Python wrapper for each would take longer to
-        make than the tree takes to run.
-        """
-        names, rows = [], vectors.select(*keep, VECTOR)._jdf
-        for number, tree in enumerate(self.trees._java_obj.trees()):
-            names.append(f"_tree_{number}")
-            rows = tree.setFeaturesCol(VECTOR).setPredictionCol(names[-1]).transform(rows)
-        outputs = f"array({', '.join(names)}) AS outputs"
-        return DataFrame(rows, vectors.sparkSession).selectExpr(*keep, outputs)
-
 
 def fit_default_model(
     train: TrainingSet, settings: BoostingSettings = BoostingSettings(), seed: int = SEED
 ) -> DefaultModel:
-    """Fit all of ``settings.n_rounds`` trees, without an early stop or a calibration."""
+    """Fit all of ``settings.n_rounds`` trees at once, without an early stop or a calibration."""
     learner = GBTClassifier(
-        featuresCol=VECTOR,
         labelCol=train.label,
-        maxBins=_SPLIT_CANDIDATES,
+        leafCol=LEAVES,
+        stepSize=settings.eta,
+        maxIter=settings.n_rounds,
         seed=seed,
-        **settings.learner_params(train),
+        **settings.tree_params(train, train.n_rows),
     )
-    trees = learner.fit(train.rows)
-    return DefaultModel(train.features, asdict(settings), trees, train.n_partitions)
+    return DefaultModel(train.bins, asdict(settings), seed, learner.fit(train.rows))
+
+
+def fit_calibrated_model(
+    loans: DataFrame, features: Sequence[str], settings: BoostingSettings, seed: int = SEED
+) -> DefaultModel:
+    """`fit_default_model` and its calibration, both on these labelled loans."""
+    train = TrainingSet.of(loans, features)
+    return fit_default_model(train, settings, seed).calibrated(train)
 
 
 def feature_importance(spark: SparkSession, model_path: str, features: Sequence[str]) -> DataFrame:
@@ -167,11 +183,11 @@ def feature_importance(spark: SparkSession, model_path: str, features: Sequence[
     A split's gain is the squared error that it removes from its tree's targets. Only the saved
     node table has it per split.
     """
-    nodes = spark.read.parquet(f"{model_path}/trees/data").select("nodeData.*")
     gains = (
-        nodes.where("leftChild >= 0")
+        node_table(spark, f"{model_path}/trees")
+        .where("leftChild >= 0")
         .groupBy(name_at(features, "split.featureIndex").alias("feature_name"))
-        .agg(F.expr("count(*) AS n_splits"), F.expr("avg(gain * rawCount) AS mean_gain"))
+        .agg(F.expr("count(*) AS n_splits"), F.expr("avg(gain * impurityStats[0]) AS mean_gain"))
     )
     in_order = gains.selectExpr("sort_array(collect_list(struct(-mean_gain, *))) AS features")
     return in_order.select(F.posexplode("features").alias("place", "feature")).selectExpr(

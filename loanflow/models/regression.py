@@ -1,4 +1,4 @@
-"""The progress model: how far a loan will run without default."""
+"""Models of a share: how far a loan will run without default, or how much a default will cost."""
 
 from dataclasses import dataclass
 
@@ -7,30 +7,32 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 
 from loanflow.features.stage import SavedStage
-from loanflow.models.training_set import VECTOR, TrainingSet, assemble
+from loanflow.models.binning import N_BINS, VECTOR, FeatureBins
+from loanflow.models.training_set import WEIGHT, TrainingSet
 from loanflow.operators.splits import SEED
 
-PREDICTED_PROGRESS = "predicted_progress"
+PREDICTED_PROGRESS, LOSS_SHARE = "predicted_progress", "loss_share"
 
 
 @dataclass(eq=False)
-class ProgressModel(Model, SavedStage):
-    """Adds ``predicted_progress`` to loans that have the ``features``."""
+class ShareModel(Model, SavedStage):
+    """Adds its prediction to loans that have the features of ``bins``."""
 
-    features: list[str]
+    bins: FeatureBins
     trees: RandomForestRegressionModel
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.trees.transform(assemble(dataset, self.features)).drop(VECTOR)
+        return self.trees.transform(self.bins.transform(dataset)).drop(VECTOR)
 
 
-def fit_progress_model(
+def fit_share_model(
     train: TrainingSet,
+    output: str,
     n_trees: int = 30,
     max_depth: int = 5,
     leaf_share: float = 0.03,
     seed: int = SEED,
-) -> ProgressModel:
+) -> ShareModel:
     """Fit a random forest in which every leaf holds at least ``leaf_share`` of the loans.
 
     The label is noisy and later loans lie outside the train range in time, so an average of
@@ -39,11 +41,13 @@ def fit_progress_model(
     learner = RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol=train.label,
-        predictionCol=PREDICTED_PROGRESS,
+        weightCol=WEIGHT,
+        predictionCol=output,
         numTrees=n_trees,
         maxDepth=max_depth,
+        maxBins=N_BINS,
         minWeightFractionPerNode=leaf_share,
         bootstrap=False,
         seed=seed,
     )
-    return ProgressModel(train.features, learner.fit(train.rows))
+    return ShareModel(train.bins, learner.fit(train.rows))

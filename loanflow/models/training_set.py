@@ -1,40 +1,44 @@
-"""Labelled rows in the form that MLlib's tree learners read."""
+"""Labelled loans in the form that MLlib's tree learners read."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.frames import materialize
+from loanflow.models.binning import VECTOR, FeatureBins
 from loanflow.operators.splits import FOLD, SEED, stratified_folds
 from loanflow.schemas import DEFAULTED, LOAN, NON_FEATURES
 
-VECTOR = "_features"
+# How many loans a row stands for, in all and in each fold.
+WEIGHT, FOLD_WEIGHTS = "_weight", "_fold_weights"
+
+# Equal loans are merged into up to this many rows, not one. A subsample takes or leaves whole
+# rows, so it then still takes its share of a large group, and no group is a hot key.
+_LOTS = 256
 
 # Partitions grow with the root of the row count, from the first size up to the second.
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 20_000, 1_000_000
 
 
-def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the features as one vector column."""
-    return VectorAssembler(inputCols=list(features), outputCol=VECTOR).transform(df)
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """Feature vectors with their label, built once and shared by all fits on them."""
+    """Binned, weighted feature vectors with their label, shared by all folds, trials and fits.
+
+    ``n_rows`` counts the loans. ``digest`` changes with any loan, label, feature value or fold.
+    """
 
     rows: DataFrame
-    features: list[str]
+    bins: FeatureBins
     label: str
     n_rows: int
     mean_label: float
     n_partitions: int
-    n_folds: int = 0
+    n_folds: int
+    digest: int
 
     @classmethod
     def of(
@@ -44,9 +48,13 @@ class TrainingSet:
         label: str = DEFAULTED,
         n_folds: int = 0,
         seed: int = SEED,
+        bins: FeatureBins | None = None,
     ) -> "TrainingSet":
         """The loans that have a label, dealt into stratified folds if ``n_folds`` is given.
 
+        Loans that agree in label and bins are merged into weighted rows. To add to a model, pass
+        its ``bins``.
+
         MLlib samples and pairs up rows by position, so they are sorted and checkpointed in a
         layout that follows from the loans alone. A fit then repeats on any cluster and under any
         session settings, also when a lost executor's partitions have to be read again.
@@ -54,36 +62,38 @@ class TrainingSet:
         leaked = sorted({*features} & {label, *NON_FEATURES})
         if leaked:
             raise ValueError(f"identifiers and labels cannot be features: {leaked}")
-        labelled = loans.where(F.col(label).isNotNull())
-        n_rows, mean_label = labelled.agg(F.count("*"), F.avg(label)).first()
+        rows = loans.where(F.col(label).isNotNull()).select(LOAN, label, *features)
+        n_rows, mean_label, digest = rows.selectExpr(
+            "count(*)", f"avg({label})", f"bit_xor(xxhash64({n_folds}, {seed}, *))"
+        ).first()
         if not n_rows or not features:
             raise ValueError(f"cannot fit on {n_rows} labelled loans and {len(features)} features")
 
-        rows = labelled.select(LOAN, label, *features)
+        bins = bins or FeatureBins.of(rows, features, n_rows)
         if n_folds:
             rows = stratified_folds(rows, n_folds, seed, label)
         n_partitions = _n_partitions(n_rows)
-        in_order = rows.repartition(n_partitions, LOAN).sortWithinPartitions(LOAN)
-        vectors = materialize(assemble(in_order, features).drop(LOAN, *features))
-        return cls(vectors, list(features), label, n_rows, mean_label, n_partitions, n_folds)
-
-    @contextmanager
-    def cached(self) -> Iterator[None]:
-        """Keep the rows in the executors' memory while several fits read them."""
-        self.rows.persist()
-        try:
-            yield
-        finally:
-            self.rows.unpersist()
-
-    def fold(self, fold_no: int) -> DataFrame:
-        """The rows of one fold."""
-        return self.rows.where(F.col(FOLD) == fold_no)
-
-    def without_fold(self, fold_no: int) -> "TrainingSet":
-        """The other folds, to fit the model that scores this one."""
-        n_rows = self.n_rows - self.n_rows // self.n_folds
-        return replace(self, rows=self.rows.where(F.col(FOLD) != fold_no), n_rows=n_rows, n_folds=0)
+        merged = materialize(_merged(bins.transform(rows), label, n_folds, n_partitions))
+        return cls(merged, bins, label, n_rows, mean_label, n_partitions, n_folds, digest)
+
+    @property
+    def features(self) -> list[str]:
+        """The names of the vectors' entries."""
+        return self.bins.features
+
+
+def _merged(binned: DataFrame, label: str, n_folds: int, n_partitions: int) -> DataFrame:
+    keys = ["_lot", VECTOR, label]
+    lot = F.pmod(F.xxhash64(LOAN), F.lit(_LOTS))
+    by_fold = F.array(*(F.count_if(F.col(FOLD) == fold_no) for fold_no in range(n_folds)))
+    return (
+        binned.withColumns({"_lot": lot, VECTOR: vector_to_array(F.col(VECTOR))})
+        .groupBy(*keys)
+        .agg(F.count("*").alias(WEIGHT), by_fold.cast("array<bigint>").alias(FOLD_WEIGHTS))
+        .repartition(n_partitions, *keys)
+        .sortWithinPartitions(*keys)
+        .select(array_to_vector(F.col(VECTOR)).alias(VECTOR), label, WEIGHT, FOLD_WEIGHTS)
+    )
 
 
 def _n_partitions(n_rows: int) -> int:

@@ -1,20 +1,23 @@
-"""Using what a training run saved: scoring new loans, backtesting, and choosing cut-offs."""
+"""Using a saved model: scoring and explaining loans, backtesting, and choosing cut-offs."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.features.preparation import FeatureModel
-from loanflow.models.boosting import DefaultModel
+from loanflow.features.preparation import FeatureModel, FeaturePreparation
+from loanflow.frames import materialize
+from loanflow.models.boosting import BoostingSettings, DefaultModel, fit_calibrated_model
+from loanflow.models.explanation import explain
 from loanflow.operators.combine import lookup_join
 from loanflow.operators.diagnostics import MODEL_NAME, best_cutoffs, confusion, with_verdicts
 from loanflow.operators.labels import attach_labels, label_loans
 from loanflow.operators.metrics import ranking_metrics
-from loanflow.operators.splits import split_rows
+from loanflow.operators.splits import SEED, split_rows
 from loanflow.plans.labels import LabelTables
 from loanflow.plans.prepare import FEATURE_STATE
 from loanflow.plans.train import METRICS, MODEL, SCORES
+from loanflow.plans.versions import current_version
 from loanflow.schemas import (
     CREDIT_SCORE,
     DEFAULTED,
@@ -24,12 +27,13 @@ from loanflow.schemas import (
     MODEL_INPUT,
     SCORE,
     SCORED_LOANS,
+    TRAIN,
     VAL,
 )
 from loanflow.sources.loan_files import LoanFiles, read_loans
 from loanflow.sources.storage import DataRoot
 
-NEW_SCORES, BACKTEST = "new_loan_scores", "backtest"
+NEW_SCORES, CONTRIBUTIONS, BACKTEST = "new_loan_scores", "contributions", "backtest"
 CUTOFFS, VERDICTS = "cutoffs", "verdicts"
 
 
@@ -45,13 +49,26 @@ class Scorer:
     preparation: FeatureModel
     model: DefaultModel
 
+    @classmethod
+    def fit(cls, train: DataFrame, settings: BoostingSettings, seed: int = SEED) -> "Scorer":
+        """Fit the features and a calibrated model on raw labelled loans."""
+        preparation = FeaturePreparation().fit(train)
+        prepared = materialize(preparation.transform(train))
+        model = fit_calibrated_model(prepared, preparation.features, settings, seed)
+        return cls(preparation, model)
+
     @classmethod
     def load(cls, root: DataRoot) -> "Scorer":
-        """Read both from the root of a training run. No training table is needed."""
+        """The current version under ``root``. No training table is needed."""
+        return cls.saved_in(current_version(root))
+
+    @classmethod
+    def saved_in(cls, root: DataRoot) -> "Scorer":
+        """What `save` or a training run stored in this very folder."""
         return cls(FeatureModel.load(root.path(FEATURE_STATE)), DefaultModel.load(root.path(MODEL)))
 
     def save(self, root: DataRoot) -> None:
-        """Store both where `load` finds them."""
+        """Store both side by side."""
         root.save(FEATURE_STATE, self.preparation)
         root.save(MODEL, self.model)
 
@@ -73,6 +90,15 @@ def score_new_loans(root: DataRoot, new_loans: str, output: str = NEW_SCORES) ->
     return root.write(output, Scorer.load(root).score(loans))
 
 
+def explain_scores(root: DataRoot, dataset: DataFrame) -> DataFrame:
+    """Store and return what each feature adds to each labelled loan's log-odds; see `explain`."""
+    scorer = Scorer.load(root)
+    loans = materialize(scorer.preparation.transform(dataset))
+    reasons = explain(scorer.model, loans, split_rows(loans, TRAIN), [LOAN, FLAG, DEFAULTED])
+    key = [LOAN, "feature_name"]
+    return root.write(CONTRIBUTIONS, reasons.select(*key, *reasons.drop(*key).columns))
+
+
 def backtest(root: DataRoot, later: LoanFiles) -> DataFrame:
     """Label the loans of later raw or converted files, and score them without refitting.
 

@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +10,20 @@ from pyspark.sql import functions as F
 from loanflow.features.synthesis import derived_features
 from loanflow.models.boosting import BoostingSettings, feature_importance, fit_default_model
 from loanflow.models.training_set import TrainingSet
-from loanflow.models.tuning import Search, best_trial, trial_curves, trial_table, tune
+from loanflow.models.tuning import Search, TrialLog, best_trial, trial_curves, trial_table, tune
 from loanflow.models.validation import validation_curve
 from loanflow.operators.combine import tagged, union_all
 from loanflow.operators.metrics import precision_recall_curve, ranking_metrics
 from loanflow.operators.splits import DatasetSplit, split_rows
 from loanflow.plans.prepare import Preparation, Prepared
+from loanflow.plans.versions import make_current
 from loanflow.schemas import CREDIT_SCORE, DEFAULTED, FLAG, LOAN, SCORE, TEST, TRAIN, VAL
 from loanflow.session import run_concurrently
 from loanflow.sources.loan_files import LoanFiles
 from loanflow.sources.storage import DataRoot
 
 MODEL, SCORES, METRICS = "model", "scores", "metrics"
-TRIALS, BEST_SETTINGS = "trials", "best_settings.json"
+TRIAL_LOG, TRIALS, BEST_SETTINGS = "trial_log", "trials", "best_settings.json"
 TRIAL_CURVES, VALIDATION_CURVE = "trial_curves", "validation_curve"
 RECALL_CURVES, IMPORTANCE, COMPARISON = "recall_curves", "feature_importance", "comparison"
 
@@ -33,6 +35,14 @@ class Variant:
     baseline: bool = False
     synthesize: bool = False
 
+    def of(self, prepared: Prepared) -> tuple[DataFrame, list[str]]:
+        """The loans of all splits with this variant's features, and the names of those."""
+        loans, features = prepared.scaled, prepared.model.features
+        if self.synthesize:
+            derived = derived_features(loans)
+            loans, features = loans.withColumns(derived), [*features, *derived]
+        return loans, [CREDIT_SCORE] if self.baseline else features
+
 
 def train_and_evaluate(
     root: DataRoot,
@@ -42,30 +52,44 @@ def train_and_evaluate(
     split: DatasetSplit = DatasetSplit(),
     resume: bool = False,
 ) -> DataFrame:
-    """Run everything from the inputs on; see `Preparation` and `train_prepared`."""
-    return train_prepared(root, Preparation(root, inputs, split, resume).run(), variant, search)
+    """Run everything from the inputs on; see `Preparation` and `train_prepared`.
+
+    With ``resume``, no stage and no trial that an earlier start finished is run again.
+    """
+    prepared = Preparation(root, inputs, split, resume).run()
+    return train_prepared(root, prepared, variant, search, resume)
+
+
+def start_search(
+    root: DataRoot,
+    prepared: Prepared,
+    n_trials: int,
+    variant: Variant = Variant(),
+    search: Search = Search(),
+    resume: bool = False,
+) -> DataFrame:
+    """Log and return the search's trials up to ``n_trials``, for a later start to resume from."""
+    train = _folds(*variant.of(prepared), search)
+    trial_log = TrialLog(root.child(TRIAL_LOG), resume)
+    return trial_table(root.spark, tune(train, search, trial_log, stop_after=n_trials))
 
 
 def train_prepared(
-    root: DataRoot, prepared: Prepared, variant: Variant = Variant(), search: Search = Search()
+    root: DataRoot,
+    prepared: Prepared,
+    variant: Variant = Variant(),
+    search: Search = Search(),
+    resume: bool = False,
 ) -> DataFrame:
     """Tune and fit on train, and return each split's metrics with the ``train_minutes`` it took.
 
     Stores the trials, the calibrated model with its validation curve and feature importances,
-    every loan's score, and the recall curves.
+    every loan's score, and the recall curves. The model then is the root's current one.
     """
-    loans, features = prepared.scaled, prepared.model.features
-    if variant.synthesize:
-        derived = derived_features(loans)
-        loans, features = loans.withColumns(derived), [*features, *derived]
-    if variant.baseline:
-        features = [CREDIT_SCORE]
-
+    loans, features = variant.of(prepared)
     started = time.monotonic()
-    train = TrainingSet.of(
-        split_rows(loans, TRAIN), features, n_folds=search.n_folds, seed=search.seed
-    )
-    settings = tune_settings(root, train, search)
+    train = _folds(loans, features, search)
+    settings = tune_settings(root, train, search, resume)
     model = fit_default_model(train, settings, search.seed).calibrated(train)
     minutes = (time.monotonic() - started) / 60
 
@@ -80,9 +104,19 @@ def train_prepared(
         return evaluate(root, root.write(SCORES, scores), train_minutes=minutes)
 
     *_, metrics = run_concurrently(root.spark, [store_model, store_curve, store_results])
+    make_current(root, root)
     return metrics
 
 
+def search_report(root: DataRoot) -> DataFrame:
+    """A finished run's trials. The best one has the final ``val_auc`` and ``test_auc``."""
+    aucs = dict(root.read(METRICS).select(FLAG, "auc").collect())
+    measured = {flag: F.lit(aucs.get(flag)).cast("double") for flag in (VAL, TEST)}
+    return root.read(TRIALS).withColumns(
+        {f"{flag}_auc": F.when(F.col("is_best"), auc) for flag, auc in measured.items()}
+    )
+
+
 def training_history(root: DataRoot) -> DataFrame:
     """A finished run's learning curves: each trial's over its folds, and as 0 the final fit's."""
     n_rounds = root.read_json(BEST_SETTINGS)["n_rounds"]
@@ -92,9 +126,11 @@ def training_history(root: DataRoot) -> DataFrame:
     return root.read(TRIAL_CURVES).unionByName(final, allowMissingColumns=True)
 
 
-def tune_settings(root: DataRoot, train: TrainingSet, search: Search) -> BoostingSettings:
+def tune_settings(
+    root: DataRoot, train: TrainingSet, search: Search, resume: bool = False
+) -> BoostingSettings:
     """Run the search, store its trials and the best settings, and return those."""
-    trials = tune(train, search)
+    trials = tune(train, search, TrialLog(root.child(TRIAL_LOG), resume))
     best = best_trial(trials).settings
     curves = trial_curves(train, trials, search.objective)
     root.write_all({TRIALS: trial_table(root.spark, trials), TRIAL_CURVES: curves})
@@ -127,7 +163,7 @@ def compare_models(
     """Train the four variants with one search budget, and store and return their test metrics.
 
     ``text`` and ``tables`` hold the same loans as raw files and as Parquet, and each is prepared
-    once. The variants run one after another, so that their training times are comparable.
+    once. The variants train side by side, so their times are those on a cluster shared by four.
     """
     from_text, from_tables = run_concurrently(
         root.spark,
@@ -142,9 +178,15 @@ def compare_models(
         "original with parquet": (from_tables, Variant()),
         "feature eng with parquet": (from_tables, Variant(synthesize=True)),
     }
-    metrics = {
-        name: train_prepared(root.child(name.replace(" ", "_")), prepared, variant, search)
+    runs = [
+        partial(train_prepared, root.child(name.replace(" ", "_")), prepared, variant, search)
         for name, (prepared, variant) in variants.items()
-    }
+    ]
+    metrics = dict(zip(variants, run_concurrently(root.spark, runs)))
     on_test = split_rows(union_all(*tagged(metrics, "model_name")), TEST).drop(FLAG)
     return root.write(COMPARISON, on_test)
+
+
+def _folds(loans: DataFrame, features: list[str], search: Search) -> TrainingSet:
+    train = split_rows(loans, TRAIN)
+    return TrainingSet.of(train, features, n_folds=search.n_folds, seed=search.seed)

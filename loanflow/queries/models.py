@@ -9,28 +9,29 @@ from loanflow.features.preparation import FeatureModel, FeaturePreparation
 from loanflow.frames import materialize
 from loanflow.functions.columns import constant
 from loanflow.models import boosting, validation
-from loanflow.models.boosting import RAW_SCORE, BoostingSettings, DefaultModel, fit_default_model
+from loanflow.models.boosting import RAW_SCORE, BoostingSettings, DefaultModel, fit_calibrated_model
 from loanflow.models.elimination import eliminate_features
-from loanflow.models.regression import PREDICTED_PROGRESS, fit_progress_model
+from loanflow.models.regression import PREDICTED_PROGRESS, fit_share_model
 from loanflow.models.training_set import TrainingSet
-from loanflow.models.tuning import Search, SearchSpace
+from loanflow.models.tuning import Search
 from loanflow.operators.cleaning import clean_loans
 from loanflow.operators.metrics import ranking_metrics
 from loanflow.operators.splits import FOLD, split_rows
-from loanflow.plans import score, train
+from loanflow.plans import losses, retrain, score, train
+from loanflow.plans.prepare import Preparation
 from loanflow.queries.splits import dataset
-from loanflow.queries.tables import path_of, raw_book, stored_book
+from loanflow.queries.tables import path_of, raw_book, stored_book, table
 from loanflow.schemas import CREDIT_SCORE, DEFAULTED, FLAG, LOAN, PROGRESS, SCORE, TRAIN, VAL
 from loanflow.sources.storage import DataRoot
 
-# Exploratory budgets. The search covers the whole range of every setting but the rounds, in 16
-# short fits where a default one takes 276 long ones.
-QUICK_SETTINGS = BoostingSettings(n_rounds=30)
-QUICK_SEARCH = Search(n_random=2, n_guided=1, space=SearchSpace(n_rounds=(3, 8)))
+# Single fits run all 100 rounds, except the one that `continue_training` goes on to extend.
+SETTINGS = BoostingSettings()
+OPENING_ROUNDS = 10
 
-# Cross-validation gets room for its early stop to fire.
-VALIDATED_SETTINGS = replace(QUICK_SETTINGS, n_rounds=60)
-RECORDED_SEARCH = replace(QUICK_SEARCH, first_rounds=SearchSpace.n_rounds[1], in_steps=True)
+# Every search draws from the whole range of each setting. They differ in the number of trials.
+FULL_SEARCH = Search(concurrent_trials=8)
+QUICK_SEARCH = Search(n_random=2, n_guided=1)
+RECORDED_SEARCH = replace(QUICK_SEARCH, long_first_trial=True)
 
 
 def prepared_loans(spark: SparkSession, folder: str) -> tuple[FeatureModel, DataFrame]:
@@ -41,14 +42,12 @@ def prepared_loans(spark: SparkSession, folder: str) -> tuple[FeatureModel, Data
 
 
 def fitted_scorer(spark: SparkSession, folder: str) -> score.Scorer:
-    """Features and a calibrated default model with `QUICK_SETTINGS`, both fitted on train."""
-    preparation, loans = prepared_loans(spark, folder)
-    return score.Scorer(preparation, _fit(loans, preparation.features))
+    """Features and a calibrated default model with `SETTINGS`, both fitted on train."""
+    return score.Scorer.fit(split_rows(dataset(spark, folder), TRAIN), SETTINGS)
 
 
 def _fit(loans: DataFrame, features: list[str]) -> DefaultModel:
-    labelled = TrainingSet.of(split_rows(loans, TRAIN), features)
-    return fit_default_model(labelled, QUICK_SETTINGS).calibrated(labelled)
+    return fit_calibrated_model(split_rows(loans, TRAIN), features, SETTINGS)
 
 
 def train_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +61,7 @@ def train_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
 def calibrate_default_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled loan's score before and after calibration, from saved and reloaded state."""
     root, loans = DataRoot.scratch(spark, "calibration"), dataset(spark, folder)
-    preparation = FeaturePreparation().fit(split_rows(loans, TRAIN))
-    score.Scorer(preparation, _fit(preparation.transform(loans), preparation.features)).save(root)
+    score.Scorer.fit(split_rows(loans, TRAIN), SETTINGS).save(root)
     scored = score.Scorer.load(root).with_scores(loans)
     return root.write(train.SCORES, scored.select(LOAN, FLAG, DEFAULTED, RAW_SCORE, SCORE))
 
@@ -96,17 +94,17 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_cv(spark: SparkSession, folder: str) -> DataFrame:
-    """`VALIDATED_SETTINGS`, scored by five-fold stratified cross-validation on train."""
+    """`SETTINGS`, scored by five-fold stratified cross-validation on train."""
     preparation, loans = prepared_loans(spark, folder)
     folds = TrainingSet.of(split_rows(loans, TRAIN), preparation.features, n_folds=5)
-    return validation.cross_validate(folds, VALIDATED_SETTINGS).table(spark)
+    return validation.cross_validate(folds, SETTINGS).table(spark)
 
 
 def time_series_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Train loans scored by models fitted on earlier loans only; stores each fold's AUC."""
     root = DataRoot.scratch(spark, "forward-validation")
     loans = split_rows(dataset(spark, folder), TRAIN)
-    scores = root.write(train.SCORES, validation.forward_scores(loans, QUICK_SETTINGS))
+    scores = root.write(train.SCORES, validation.forward_scores(loans, SETTINGS))
     root.write(train.METRICS, ranking_metrics(scores, [FOLD]))
     return scores
 
@@ -119,21 +117,21 @@ def tune_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
         split_rows(loans, TRAIN), preparation.features, n_folds=QUICK_SEARCH.n_folds
     )
     train.tune_settings(root, folds, QUICK_SEARCH)
-    return root.read(train.TRIALS)
+    return root.read(train.TRIALS).drop("reused", "best_round", "rounds_run")
 
 
 def recursive_feature_elimination(spark: SparkSession, folder: str) -> DataFrame:
     """The feature set halved step by step down to five, with each step's validation AUC."""
     preparation, loans = prepared_loans(spark, folder)
     fitted_on, measured_on = split_rows(loans, TRAIN), split_rows(loans, VAL)
-    return eliminate_features(fitted_on, measured_on, preparation.features, settings=QUICK_SETTINGS)
+    return eliminate_features(fitted_on, measured_on, preparation.features, settings=SETTINGS)
 
 
 def progress_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled loan's progress without default, beside that predicted at origination."""
     preparation, loans = prepared_loans(spark, folder)
     labelled = TrainingSet.of(split_rows(loans, TRAIN), preparation.features, label=PROGRESS)
-    model = fit_progress_model(labelled)
+    model = fit_share_model(labelled, PREDICTED_PROGRESS)
     DataRoot.scratch(spark, "progress").save("progress_model", model)
     return model.transform(loans).select(LOAN, FLAG, PROGRESS, PREDICTED_PROGRESS)
 
@@ -157,6 +155,43 @@ def training_history(spark: SparkSession, folder: str) -> DataFrame:
     return train.training_history(root)
 
 
+def resume_full_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The trials of the main job's `FULL_SEARCH`, stopped halfway through its random ones."""
+    root, book = DataRoot.scratch(spark, "training"), stored_book(folder)
+    halfway = FULL_SEARCH.n_random // 2
+    train.start_search(root, Preparation(root, book).run(), halfway, search=FULL_SEARCH)
+    train.train_and_evaluate(root, book, search=FULL_SEARCH, resume=True)
+    return train.search_report(root)
+
+
+def continue_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Save a model of `OPENING_ROUNDS`, then extend it while its validation AUC improves."""
+    root, loans = DataRoot.scratch(spark, "continuation"), dataset(spark, folder)
+    retrain.fit_version(root, loans, replace(SETTINGS, n_rounds=OPENING_ROUNDS))
+    return retrain.continue_training(root, loans, SETTINGS.n_rounds)
+
+
+def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent loans' scores under a model of the typed tables and one that adds the raw files."""
+    root = DataRoot.scratch(spark, "promotion")
+    retrain.fit_version(root, dataset(spark, folder), SETTINGS)
+    return retrain.retrain_and_promote(root, stored_book(folder), raw_book(folder))
+
+
+def expected_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Every labelled loan's default probability, loss share on default, and loss to expect."""
+    root, loans = DataRoot.scratch(spark, "expected-loss"), dataset(spark, folder)
+    score.Scorer.fit(split_rows(loans, TRAIN), SETTINGS).save(root)
+    return losses.expected_losses(root, loans, table(spark, folder, "performance"))
+
+
+def explain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each feature raises or lowers each labelled loan's risk, strongest reason first."""
+    root, loans = DataRoot.scratch(spark, "explanation"), dataset(spark, folder)
+    score.Scorer.fit(split_rows(loans, TRAIN), SETTINGS).save(root)
+    return score.explain_scores(root, loans)
+
+
 def backtest_later_vintage(spark: SparkSession, folder: str) -> DataFrame:
     """The loans of the raw files, scored by a model of the typed tables and measured per file."""
     root = DataRoot.scratch(spark, "backtest")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanflow.frames import materialize
+from loanflow.models.binning import N_BINS, VECTOR, FeatureBins
 from loanflow.models.boosting import (
     BoostingSettings,
     DefaultModel,
@@ -12,35 +12,22 @@ from loanflow.models.boosting import (
     fit_default_model,
 )
 from loanflow.models.elimination import eliminate_features
-from loanflow.models.training_set import TrainingSet, assemble
+from loanflow.models.stopping import rounds_due, rounds_to_keep
+from loanflow.models.training_set import FOLD_WEIGHTS, WEIGHT, TrainingSet
 from loanflow.models.tuning import Search, SearchSpace, Trial, best_trial, most_promising, tune
-from loanflow.models.validation import cross_validate, rounds_to_keep, validation_curve
+from loanflow.models.validation import cross_validate, validation_curve
 from loanflow.schemas import LOAN
 from loanflow.session import ROWS_PER_TASK
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
+from tests.planted import FEATURES, planted_loans
 
-FEATURES = ["noise", "risk", "flat"]
 SMALL = BoostingSettings(max_depth=3, n_rounds=3, colsample_bytree=1.0, subsample=0.8)
 
 
 @pytest.fixture(scope="module")
 def loans(spark):
-    """Loans whose defaults follow ``risk`` alone."""
-
-    def uniform(salt):
-        return f"pmod(xxhash64(id, {salt}), 1000) / 1000"
-
-    return materialize(
-        spark.range(1200).selectExpr(
-            f"string(id) AS {LOAN}",
-            f"{uniform(1)} AS noise",
-            f"{uniform(2)} AS risk",
-            "1D AS flat",
-            f"int({uniform(3)} < pow({uniform(2)}, 3)) AS defaulted",
-            "id < 800 AS is_train",
-        )
-    )
+    return planted_loans(spark)
 
 
 @pytest.fixture(scope="module")
@@ -81,8 +68,36 @@ def test_a_large_training_set_is_spread_over_tasks(spark):
 
 def test_leaf_sizes_follow_the_settings_however_few_the_loans(train):
     few = replace(train, n_rows=270, mean_label=0.5)
-    params = (replace(SMALL, min_child_weight=weight).learner_params(few) for weight in (3, 5, 7))
-    assert [own["minInstancesPerNode"] for own in params] == [12, 20, 28]
+    settings = [replace(SMALL, min_child_weight=weight) for weight in (3, 5, 7)]
+    assert [own.min_leaf_loans(few) for own in settings] == [12, 20, 28]
+    shares = [own.tree_params(few, 270)["minWeightFractionPerNode"] for own in settings]
+    assert np.ceil(270 * np.array(shares)).tolist() == [12, 20, 28]
+
+
+def test_bins_are_even_and_a_frequent_value_has_its_own(spark):
+    loans = spark.range(6400).selectExpr(
+        f"string(id) AS {LOAN}", "id AS even", "if(id % 3 = 0, 0, id) AS lumpy", "id % 7 AS few"
+    )
+    bins = FeatureBins.of(loans, ["even", "lumpy", "few"], 6400)
+    assert list(bins.edges) == ["even", "lumpy"]
+    rows = bins.transform(loans).orderBy("even").collect()
+    even, lumpy, few = np.array([row[VECTOR].toArray() for row in rows], int).T
+    assert len(set(even)) == N_BINS and np.ptp(np.bincount(even)) <= 2
+    assert (lumpy == lumpy[0]).tolist() == [row.lumpy == 0 for row in rows]
+    assert few.tolist() == [row.few for row in rows]
+
+
+def test_equal_loans_are_merged_into_weights_that_keep_their_folds(spark):
+    loans = spark.range(30_000).selectExpr(
+        f"string(id) AS {LOAN}", "id % 2 AS kind", "int(id % 10 IN (0, 1, 3, 5)) AS defaulted"
+    )
+    train = TrainingSet.of(loans, ["kind"], n_folds=3)
+    rows = train.rows.select(WEIGHT, FOLD_WEIGHTS).toPandas()
+    assert len(rows) <= 1024 and rows[WEIGHT].sum() == 30_000
+    assert np.stack(rows[FOLD_WEIGHTS]).sum(axis=0).tolist() == [10_000] * 3
+    scored = fit_default_model(train, SMALL).calibrated(train).transform(loans)
+    rates = dict(scored.select("kind", "score").distinct().collect())
+    assert rates == pytest.approx({0: 0.2, 1: 0.6}, abs=0.002)
 
 
 def test_calibration_meets_the_default_rate_keeps_the_order_and_is_saved(model, train, loans, root):
@@ -101,7 +116,8 @@ def test_labels_and_identifiers_are_refused_as_features(loans, name):
 
 
 def test_staged_scores_equal_those_of_shorter_fits(model, train, held_out):
-    staged = model.staged_scores(assemble(held_out, FEATURES), [LOAN])
+    staged = model.staged_scores(held_out, [LOAN])
+    assert "Exchange" not in plan_of(staged)
     curve = dict(validation_curve(model, held_out).select("boosting_round", "auc").collect())
     assert sorted(curve) == [1, 2, 3]
     for n_rounds, auc in curve.items():
@@ -143,19 +159,6 @@ def test_cross_validation_stops_when_the_mean_no_longer_improves(loans):
     assert (len(result.means), len(result.points), result.best_round) == (1, 2, 1)
 
 
-def test_fitting_in_steps_gives_the_same_curve_and_no_round_beyond_the_stop(train, monkeypatch):
-    settings, fitted = replace(SMALL, n_rounds=9), []
-    at_once = cross_validate(train, settings, patience=2)
-
-    def fit_and_note(rows, own_settings, seed):
-        fitted.append(own_settings.n_rounds)
-        return fit_default_model(rows, own_settings, seed)
-
-    monkeypatch.setattr("loanflow.models.validation.fit_default_model", fit_and_note)
-    assert cross_validate(train, settings, patience=2, in_steps=True) == at_once
-    assert max(fitted) == len(at_once.means) + len(at_once.discarded) < settings.n_rounds
-
-
 @pytest.mark.parametrize(
     ("merits", "n_kept"),
     [([1, 2, 3], 3), ([1, 3, 2], 3), ([1, 3, 3, 2, 9], 2), ([None, 1, 0, 0], 2), ([None] * 4, 4)],
@@ -164,6 +167,14 @@ def test_the_early_stop_rule(merits, n_kept):
     assert rounds_to_keep(merits, patience=2) == n_kept
 
 
+@pytest.mark.parametrize(
+    ("merits", "n_due"),
+    [([], 3), ([1, 2, 3], 2), ([1, 3, 2], 1), ([3, 3, 2], 0), ([None] * 3, 3), (range(5), 1)],
+)
+def test_only_rounds_that_no_stop_can_prevent_are_due(merits, n_due):
+    assert rounds_due(merits, planned=6, patience=2) == n_due
+
+
 def test_a_search_repeats_with_its_seed_and_can_minimise(train):
     space = SearchSpace(max_depth=(1, 2), n_rounds=(1, 2))
     search = Search(n_random=2, n_guided=1, space=space, objective="log_loss")
