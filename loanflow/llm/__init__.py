@@ -1,8 +1,8 @@
 """Preparing text corpora for language-model training.
 
 Filtering (`quality`, `toxicity`, `language`), removal of duplicates and leaks (`simhash`,
-`repeats`, `decontamination`, `secrets`) and output (`chat`, `token_files`, `packing`). The rest of
-the library does not depend on this package.
+`repeats`, `decontamination`, `secrets`), audits (`divergence`, `manifest`) and output (`chat`,
+`token_files`, `packing`, `sharding`). The rest of the library does not depend on this package.
 
 Unless an operator says otherwise, it reads a bigint ``doc_id`` and a string ``text``, takes a null
 text as an empty one, and reads every text to its end. Operators that add columns replace input

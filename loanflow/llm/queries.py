@@ -18,12 +18,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from loanflow.llm.chat import ChatTemplate, format_chats, parse_turns, trained_texts
 from loanflow.llm.decontamination import find_leaks
+from loanflow.llm.divergence import SourceProfiles
 from loanflow.llm.documents import text_table
 from loanflow.llm.language import LanguageProfiles
+from loanflow.llm.manifest import FANOUT, proof_digest, verify_texts
 from loanflow.llm.packing import pack_near_copies_apart
 from loanflow.llm.quality import assess_quality
 from loanflow.llm.repeats import remove_repeats
 from loanflow.llm.secrets import PATTERN_KINDS, find_secrets
+from loanflow.llm.sharding import SHARD, SLOT, document_size, write_shards
 from loanflow.llm.simhash import near_duplicate_groups
 from loanflow.llm.token_files import TokenFiles
 from loanflow.llm.tokenizing import TextEncoder
@@ -187,6 +190,47 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_near_copies_apart(text_table(spark, folder, "documents"), TextEncoder(spark))
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source lies from the others of its language, and its 50 most typical terms."""
+    return divergence_report(SourceProfiles.of(text_table(spark, folder, "documents")))
+
+
+def divergence_report(profiles: SourceProfiles) -> DataFrame:
+    """Each source's distances as the ``part`` 'pair', and its distinctive terms as 'term'."""
+    pairs = profiles.distances().selectExpr(
+        "lang", "source", "'pair' AS part", "other AS item", "distance AS value", "rank"
+    )
+    terms = profiles.distinctive_terms()
+    return pairs.union(terms.selectExpr("lang", "source", "'term'", "term", "excess", "rank"))
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write eight shards of equal bytes, and read back each document's place, size and CRC-32.
+
+    ``law`` names what is balanced. A ninth shard would move every splitter, so there is no
+    ``grown_shard`` that a document could be promised.
+    """
+    stored = write_shards(text_table(spark, folder, "documents"), DataRoot.scratch(spark, "shards"))
+    return stored.select(
+        "doc_id",
+        document_size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        SHARD,
+        SLOT,
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def manifest_report(docs: DataFrame, received: str, fanout: int = FANOUT) -> DataFrame:
+    """Each document's place in the manifest, and whether its ``received`` text is the original."""
+    return verify_texts(docs, received, fanout).select(
+        *("doc_id", "leaf", "subroot", "root"),
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        *("folded_root", "verified"),
+    )
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return text_table(spark, folder, "documents").select("doc_id", "text")
 

@@ -2,7 +2,8 @@
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable
 
 from xxhash import xxh64_intdigest
 
@@ -111,3 +112,73 @@ def leaks(text: str | None, items: list[tuple], window: int = 10) -> tuple[int,
                 hit.update(range(at, at + width))
                 names.add(name)
     return len(words), len(hit), sorted(str(name) for name in names - {None})
+
+
+def divergence_report(rows: list[tuple], min_docs: int = 30) -> list[tuple]:
+    """Distances and distinctive terms from dense shares, for rows of language, source and text."""
+    counts, n_docs = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter)
+    for lang, source, text in rows:
+        lowered = (text or "").encode().lower().decode()
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lowered)
+        counts[lang or ""][source or ""].update(terms)
+        n_docs[lang or ""].update(set(terms))
+
+    def shares(own: Counter, kept: list[str]) -> dict[str, int]:
+        total = sum(own[term] + 5 for term in kept)
+        return {term: 1 + 10**9 * (own[term] + 5) // total for term in kept}
+
+    def ranked(values: dict[str, int]) -> list[tuple]:
+        in_order = sorted(values, key=lambda item: (-values[item], item.encode()))
+        return [(item, values[item], rank) for rank, item in enumerate(in_order, 1)]
+
+    report = []
+    for lang, by_source in counts.items():
+        kept = [term for term, count in n_docs[lang].items() if count >= min_docs]
+        overall = shares(sum(by_source.values(), Counter()), kept)
+        profiles = {source: shares(own, kept) for source, own in by_source.items()}
+        for source, own in profiles.items():
+            others = profiles.keys() - {source}
+            gaps = {other: sum(abs(own[t] - profiles[other][t]) for t in kept) for other in others}
+            used = (term for term in kept if by_source[source][term])
+            excess = {term: own[term] - overall[term] for term in used if own[term] > overall[term]}
+            report += [(lang, source, "pair", *row) for row in ranked(gaps)]
+            report += [(lang, source, "term", *row) for row in ranked(excess)[:50]]
+    return report
+
+
+def merkle_tree(nodes: list[str], fanout: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, and for each node the siblings to its left and right at every level."""
+    if len(nodes) == 1:
+        return nodes[0], [[]]
+    runs = [nodes[start : start + fanout] for start in range(0, len(nodes), fanout)]
+    root, above = merkle_tree([sha256("".join(run)) for run in runs], fanout)
+    return root, [
+        [("".join(run[:slot]), "".join(run[slot + 1 :])), *path]
+        for run, path in zip(runs, above)
+        for slot in range(len(run))
+    ]
+
+
+def manifest_report(rows: list[dict], received: Callable, fanout: int = 16) -> list[tuple]:
+    """Each row's digests from sorted lists, and the verdict on the text that is ``received``."""
+
+    def leaf(row: dict) -> str:
+        values = (row[name] for name in ("doc_id", "source", "lang", "n_chars", "text"))
+        return sha256("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
+
+    by_source = defaultdict(list)
+    for row in sorted(rows, key=lambda r: (r["doc_id"] is not None, r["doc_id"] or 0, leaf(r))):
+        by_source[row["source"] is not None, (row["source"] or "").encode()].append(row)
+    sources = [by_source[key] for key in sorted(by_source)]
+    trees = [merkle_tree(list(map(leaf, own)), fanout) for own in sources]
+    root, upper_paths = merkle_tree([subroot for subroot, _ in trees], fanout)
+
+    report = []
+    for own, (subroot, paths), upper in zip(sources, trees, upper_paths):
+        for row, lower in zip(own, paths):
+            folded = leaf(row | {"text": received(row)})
+            for left, right in lower + upper:
+                folded = sha256(left + folded + right)
+            proof = sha256("".join(left + right for left, right in lower + upper))
+            report.append((row["doc_id"], leaf(row), subroot, root, proof, folded, folded == root))
+    return report
