@@ -5,7 +5,7 @@ below it; encoded blobs and noise lie above it. Fixed chunks are judged as well
 because a repetitive half and a random half average out to an innocent ratio.
 
 Where the band lies depends on the corpus, so it is learned from the ratios of all its documents:
-their median and spread at each length, apart for scripts of one, two and more bytes a letter.
+curves of median and spread over length, apart for scripts of one, two and more bytes a letter.
 """
 
 from collections import defaultdict
@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.llm.batches import bounds_of, flat_bytes, per_slice, ranges, with_fields
+from loanflow.llm.ratio_curves import Observed, usual_ratios
+from loanflow.sources.storage import DataRoot
 
 # Length in bytes, and the lowest and highest compressed share accepted at that length. Short texts
 # compress less. These limits leave room for any script; `CorpusBands` narrows them to a corpus.
@@ -40,7 +42,6 @@ _BUCKET_LENGTHS = 2 ** (np.arange(32 * _BUCKETS_PER_DOUBLING) / _BUCKETS_PER_DOU
 _CHUNK_BUCKET = -2
 # The chunks of a text share its weight. Whole numbers add up alike in any order.
 _TEXT_WEIGHT = 1 << 24
-_QUARTILE_IN_DEVIATIONS = 0.6745
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -59,10 +60,10 @@ class QualityRules:
     Between the lengths of ``bands`` the limits are interpolated on a log scale, and beyond them
     they stay level. Up to ``max_odd_chunk_percent`` of the chunks may lie outside their band.
 
-    Where a corpus has ``min_band_texts`` texts of a length and script, the limits close in to
-    ``spreads_below`` and ``spreads_above`` robust standard deviations around their median. There is
-    more room above, where names, numbers and quotations take good prose. A deviation is at least
-    ``min_spread`` of the median, so that a uniform corpus does not reject slight differences.
+    Within them, the limits close in to ``spreads_below`` and ``spreads_above`` robust standard
+    deviations around the corpus's median, on a log scale. There is more room above, where names,
+    numbers and quotations take good prose. A deviation is at least ``min_spread``, so that a
+    uniform corpus does not reject slight differences.
     """
 
     min_words: int = 50
@@ -74,7 +75,6 @@ class QualityRules:
     spreads_below: float = 3.5
     spreads_above: float = 7.0
     min_spread: float = 0.02
-    min_band_texts: int = 30
 
     def band(self, n_bytes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and highest ratio accepted for texts of these lengths."""
@@ -85,13 +85,15 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class CorpusBands:
-    """The lowest and highest usual ratio in a corpus, by bytes a letter and bucket of length.
+    """The lowest and highest usual ratio in a corpus, by bytes a letter.
 
-    Where the corpus has too few texts, the outer limits of the rules hold. A text of a rare length
-    is then still judged by its chunks, which compare with those of all other texts.
+    ``texts`` has a pair for every bucket of length, and ``chunks`` one pair. The limits widen
+    gradually towards the outer ones as a length has fewer texts near it. A text of a rare length is
+    still judged by its chunks, which compare with those of all other texts.
     """
 
-    limits: dict[tuple[int, int], tuple[float, float]] = field(default_factory=dict)
+    texts: dict[int, list[list[float]]] = field(default_factory=dict)
+    chunks: dict[int, list[float]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, docs: DataFrame, rules: QualityRules = QualityRules()) -> "CorpusBands":
@@ -100,27 +102,35 @@ class CorpusBands:
         A text counts once, however long it is and however often it occurs. Only a histogram is
         collected, whose size does not depend on the number of texts.
         """
-        histograms = defaultdict(list)
-        for width, bucket, step, weight in _ratio_histogram(docs, rules).collect():
-            histograms[width, bucket].append((step, weight))
-        found = {
-            key: _usual_ratios(cells, rules)
-            for key, cells in histograms.items()
-            if sum(weight for _, weight in cells) >= rules.min_band_texts * _TEXT_WEIGHT
-        }
-        # Near copies can outnumber the prose of their length, so both neighbours have a vote.
-        limits = {}
-        for (width, bucket), own in found.items():
-            votes = [found.get((width, bucket + shift), own) for shift in (-1, 0, 1)]
-            limits[width, bucket] = tuple(np.median(votes, axis=0).tolist())
-        return cls(limits)
+        histograms = defaultdict(lambda: defaultdict(list))
+        for width, bucket, step, weight in sorted(_ratio_histogram(docs, rules).collect()):
+            is_chunk = bucket == _CHUNK_BUCKET
+            length = rules.chunk_bytes if is_chunk else _BUCKET_LENGTHS[bucket]
+            histograms[is_chunk, width][length].append((step / _RATIO_STEPS, weight / _TEXT_WEIGHT))
+        texts, chunks = {}, {}
+        for (is_chunk, width), by_length in histograms.items():
+            if is_chunk:
+                (chunks[width],) = _limits(by_length, np.array([rules.chunk_bytes]), rules)
+            else:
+                texts[width] = _limits(by_length, _BUCKET_LENGTHS, rules)
+        return cls(texts, chunks)
+
+    def save(self, root: DataRoot, name: str) -> None:
+        """Store the bands, so that later batches of any size are judged by the same limits."""
+        root.write_json(name, [list(self.texts.items()), list(self.chunks.items())])
+
+    @classmethod
+    def load(cls, root: DataRoot, name: str) -> "CorpusBands":
+        """What `save` stored."""
+        if (stored := root.read_json(name)) is None:
+            raise FileNotFoundError(f"no finished bands at {root.path(name)}")
+        return cls(*map(dict, stored))
 
     def of_texts(self, rules: QualityRules, widths: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
         """The lowest and highest ratio of each text, interpolated between the buckets."""
         outer, at = rules.band(n_bytes), np.log(np.maximum(n_bytes, 1))
-        unfitted, band = list(zip(*rules.band(_BUCKET_LENGTHS))), np.array(outer)
-        for width in {width for width, _ in self.limits}:
-            knots = [self.limits.get((width, bucket), wide) for bucket, wide in enumerate(unfitted)]
+        band = np.array(outer)
+        for width, knots in self.texts.items():
             rows = widths == width
             band[:, rows] = [np.interp(at[rows], np.log(_BUCKET_LENGTHS), y) for y in zip(*knots)]
         return np.clip(band, *outer)
@@ -128,7 +138,7 @@ class CorpusBands:
     def of_chunks(self, rules: QualityRules, widths: np.ndarray) -> np.ndarray:
         """The lowest and highest ratio of the chunks of each text."""
         outer = rules.band(rules.chunk_bytes)
-        band = [self.limits.get((width, _CHUNK_BUCKET), outer) for width in widths.tolist()]
+        band = [self.chunks.get(width, outer) for width in widths.tolist()]
         return np.clip(np.reshape(band, (-1, 2)).T, *outer)
 
 
@@ -192,14 +202,22 @@ def _measure(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(measures.values()), list(measures))
 
 
-def _usual_ratios(cells: list[tuple[int, int]], rules: QualityRules) -> tuple[float, float]:
-    """The limits around a histogram's median. The quartile on each side gives its spread."""
-    steps, weights = np.array(sorted(cells)).T
-    quartiles = np.searchsorted(np.cumsum(weights), weights.sum() * np.array([0.25, 0.5, 0.75]))
-    lower, median, upper = steps[quartiles] / _RATIO_STEPS
-    spreads = np.array([median - lower, upper - median]) / _QUARTILE_IN_DEVIATIONS
-    below, above = np.maximum(spreads, rules.min_spread * median)
-    return median - rules.spreads_below * below, median + rules.spreads_above * above
+def _limits(
+    histograms: dict[float, list[tuple[float, float]]], lengths: np.ndarray, rules: QualityRules
+) -> list[list[float]]:
+    """The lowest and highest ratio at ``lengths``, from each observed length's weighted ratios."""
+
+    def expected(n_bytes: np.ndarray | float) -> np.ndarray:
+        return np.mean(rules.band(n_bytes), axis=0)
+
+    observed = []
+    for length, cells in histograms.items():
+        ratios, weights = np.array(cells).T
+        relative = np.log(np.maximum(ratios, 1 / _RATIO_STEPS) / expected(length))
+        observed.append(Observed.of(np.log2(length), relative, weights))
+    median, below, above = usual_ratios(observed, np.log2(lengths), rules.min_spread)
+    limits = np.exp([median - rules.spreads_below * below, median + rules.spreads_above * above])
+    return (limits * expected(lengths)).T.tolist()
 
 
 def _letter_widths(texts: pa.Array) -> np.ndarray:

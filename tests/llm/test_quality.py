@@ -1,10 +1,13 @@
 import base64
 import random
 
+import numpy as np
+import pytest
 import zstandard
 
 from loanflow.llm.quality import CorpusBands, QualityRules, assess_quality, keep_quality
 from loanflow.llm.queries import quality_report
+from loanflow.llm.ratio_curves import Observed, usual_ratios
 from tests.comparing import assert_same_rows, plan_of
 from tests.llm.brute_force import word_measures
 from tests.llm.corpus import ODD_ROWS, TEXTS, prose
@@ -104,11 +107,52 @@ def test_learned_bands_reject_spam_and_keep_very_long_prose_and_rare_scripts(tab
 def test_copies_and_partitioning_do_not_move_the_bands(table):
     rows = list(enumerate([symbol_spam(0, 500), *prose_corpus()]))
     bands = CorpusBands.fit(table(rows, TEXTS))
-    assert bands.limits
+    assert bands.texts and bands.chunks
     assert CorpusBands.fit(table(rows + rows[:1] * 500, TEXTS).repartition(3)) == bands
     assert keep_quality(table(rows[:2], TEXTS), bands=bands).collect() == rows[1:2]
 
 
+def test_saved_bands_judge_a_lone_document_as_its_corpus_would(table, root):
+    rows = list(enumerate([symbol_spam(0, 500), *prose_corpus()]))
+    CorpusBands.fit(table(rows, TEXTS)).save(root, "bands.json")
+    loaded = CorpusBands.load(root, "bands.json")
+    assert keep_quality(table(rows[:1], TEXTS), bands=loaded).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        CorpusBands.load(root, "absent.json")
+
+
+def test_a_few_texts_of_each_length_are_enough_to_reject_spam(table):
+    rows = [(False, symbol_spam(0, 500)), *((True, text) for text in prose_corpus()[::8])]
+    report = assess_quality(table(rows, "good boolean, text string"))
+    assert report.where("base_failed OR kept != good").drop("text").collect() == []
+
+
+def test_deviations_narrow_steadily_with_the_number_of_texts():
+    def deviation(n_texts):
+        return usual_ratios([Observed(10, n_texts, -0.1, 0.03, 0.03)], np.array([10.0]), 0.02)[1, 0]
+
+    narrowing = -np.diff([deviation(n_texts) for n_texts in range(1, 200)])
+    assert (narrowing > 0).all() and (np.diff(narrowing) < 0).all()
+    assert deviation(10**9) == pytest.approx(0.03, abs=0.0001)
+
+
+def test_a_flood_of_near_copies_at_one_length_does_not_bend_the_curve():
+    observed = [Observed(at / 2, 100, -0.1, 0.03, 0.03) for at in range(18, 25)]
+    observed[3] = Observed(10.5, 10**6, -0.4, 0, 0)
+    curve = usual_ratios(observed, np.array([10.5]), 0.02)
+    assert curve[:, 0] == pytest.approx([-0.1, 0.03, 0.03], rel=0.01)
+
+
+def test_learned_limits_lie_where_the_ratios_of_a_length_put_them(table):
+    texts, rules = [prose(seed, 400)[:1024] for seed in range(400)], QualityRules(min_spread=0)
+    ratios = np.log([len(zstandard.compress(text.encode(), 3)) / 1024 for text in texts])
+    lower, median, upper = np.quantile(ratios, [0.25, 0.5, 0.75])
+    expected = np.exp(median + np.array([3.5 * (lower - median), 7 * (upper - median)]) / 0.6745)
+    bands = CorpusBands.fit(table(list(enumerate(texts)), TEXTS), rules)
+    limits = bands.of_texts(rules, np.ones(1), np.array([1024]))
+    assert limits[:, 0] == pytest.approx(expected, rel=0.01)
+
+
 def test_long_junk_of_the_sample_corpus_is_rejected(spark, sample_book, sample_rows):
     junk = {row["doc_id"] for row in sample_rows("labels") if not row["quality"]}
     long = quality_report(spark, sample_book).where("NOT base_failed AND n_chunks > 2").collect()
