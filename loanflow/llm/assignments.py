@@ -10,19 +10,23 @@ from typing import NamedTuple
 
 _PLAIN = r"""[^\s"'`=:+()\[\]{},;<>&?]"""
 
-# Token kinds: string, reference, opening tag, closing tag, defining keyword, word, binder, new
-# line. Any other character stands for itself.
+# Token kinds: string, YAML block, reference, opening tag, closing tag, defining keyword, keyword of
+# a typed variable, word, binder, new line. Any other character stands for itself.
 _TOKEN = re.compile(
     rf"""
       (?<!\w)[rbfuRBFU]{{0,2}}(?P<s>
           \"\"\"[\s\S]*?\"\"\" | '''[\s\S]*?'''
         | "(?:[^"\\\n]|\\.)*+" | '(?:[^'\\\n]|\\.)*+' | `[^`\n]*+` )
+    | (?<=:[ ])[|>][+-]?[ ]*+\r?\n(?P<indent>[ ]++)
+      (?P<y>[^\r\n]++(?:[\r\n]++(?P=indent)[^\r\n]++)*+)
     | (?P<r>\$\{{[\w.]++\}})
     | (?P<t><[\w.-]++>)
     | (?P<c></[\w.-]++>)
     | (?P<d>\#define\b|ENV(?=[ ]\w++[ ]))
+    | (?P<v>(?:var|const)(?=[ ]++\w++[ ]++string[ ]*+=))
     | \\["']
     | (?P<w>{_PLAIN}++(?:\+{_PLAIN}++)*+(?:={{1,2}}(?=[;\r\n]|\Z))?)(?:(?<=\\)["'])?
+      (?:\[\d*+\](?=[ ]*+=))?
     | (?P<b>:=|=>|(?<![=!<>])=(?!=))
     | (?P<n>\n\s*+)
     | \S
@@ -30,8 +34,11 @@ _TOKEN = re.compile(
     re.VERBOSE,
 )
 
-_VALUE = r"[wsr](?:n?\+n?[wsr]|(?<=s)s)*+"
+_VALUE = r"[wsry](?:n?\+n?[wsr]|(?<=s)s)*+"
 _FORMS = (
+    r"(?<![^n;])(w(?:,w)++)b([wsr](?:,[wsr])++)(?![^n;w])",  # a, b = v, w
+    r"([ws])[b:]n(s++)(?![b:(\[])",  # "a": and "v" on the next line
+    rf"v(w)wb({_VALUE})(?![(\[])",  # var a string = v
     rf"([ws])\]?(?::w(?:\[w\])?b|b|:)(?:\(n?)?({_VALUE})(?![b(\[])",  # a = v, "a": v, a: type = v
     rf"d(w)({_VALUE})",  # #define a v
     rf"(t)n?({_VALUE})n?c",  # <a>v</a>
@@ -42,6 +49,14 @@ _FORMS = (
 _ASSIGNMENT = re.compile("|".join(_FORMS))
 _INTERPOLATION = re.compile(r"\$?\{[A-Za-z_][\w.]*\}")
 
+# The rest of an unquoted setting: up to white space, a closing separator or the next setting.
+_REST_OF_SETTING = re.compile(r"(?:[^\s;,]|[;,](?!\s|\Z|\w++=))*+")
+
+URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")
+
+# How deep strings and blocks are searched for assignments of their own.
+_MAX_NESTING = 6
+
 
 class Term(NamedTuple):
     """A ``quoted`` literal, a ``reference`` to a name, or a ``bare`` word that may be either."""
@@ -62,20 +77,18 @@ class Assignment(NamedTuple):
     terms: list[Term]
 
 
-def assignments(text: str, offset: int = 0) -> Iterator[Assignment]:
-    """The assignments of a text in order, then those inside its strings, as in a connection URL."""
-    tokens = list(_TOKEN.finditer(text))
-    kinds = "".join(token.lastgroup or token[0][0] for token in tokens)
-    for form in _ASSIGNMENT.finditer(kinds):
-        target = form.start(form.lastindex - 1)
-        name = plain_name(tokens[target][kinds[target]])
-        if kinds[target + 1] == "(" and not name.rpartition(".")[2].startswith(("set", "with")):
-            continue
-        value = tokens[slice(*form.span(form.lastindex))]
-        yield Assignment(name, [term for token in value for term in _terms(token, offset)])
-    for token in tokens:
-        if token.lastgroup == "s" and ("=" in token[0] or ":" in token[0]):
-            yield from assignments(*_unquoted(token, offset))
+def assignments(text: str) -> Iterator[Assignment]:
+    """The assignments of a text in order, then those inside its strings and its URLs.
+
+    A ``value`` that follows a ``name`` or ``key`` is assigned to what that names, as in lists of
+    environment variables and in XML settings.
+    """
+    named = None
+    for name, terms in _parsed(text, 0, _MAX_NESTING):
+        yield Assignment(named if named and name.lower() == "value" else name, terms)
+        named = terms[0].text if name.lower() in ("name", "key") and len(terms) == 1 else None
+    for url in URL_PASSWORD.finditer(text):
+        yield Assignment("url_password", list(_interpolated(url[1], url.start(1))))
 
 
 def plain_name(spelling: str) -> str:
@@ -83,8 +96,31 @@ def plain_name(spelling: str) -> str:
     return spelling.strip("\"'`<>${}-")
 
 
+def _parsed(text: str, offset: int, nesting: int) -> Iterator[Assignment]:
+    tokens = list(_TOKEN.finditer(text))
+    kinds = "".join(token.lastgroup or token[0][0] for token in tokens)
+    for form in _ASSIGNMENT.finditer(kinds):
+        target, targets_end = form.span(form.lastindex - 1)
+        names = [plain_name(tokens[at][kinds[at]]) for at in range(target, targets_end, 2)]
+        value = tokens[slice(*form.span(form.lastindex))]
+        opens_line = f"n{kinds[max(target - 2, 0) : target]}".endswith(("n", "nw"))
+        if len(names) > 1:
+            for name, token in zip(names, value[::2]):
+                yield Assignment(name, list(_terms(token, offset)))
+        elif kinds[target : form.end()] in ("w:w", "wbw") and opens_line and not offset:
+            whole = value[0]["w"] + _REST_OF_SETTING.match(text, value[0].end("w"))[0]
+            yield Assignment(names[0], [Term("bare", whole, value[0].start())])
+        elif kinds[target + 1] != "(" or names[0].rpartition(".")[2].startswith(("set", "with")):
+            yield Assignment(names[0], [term for token in value for term in _terms(token, offset)])
+    for token in tokens if nesting else ():
+        if token.lastgroup in ("s", "y") and ("=" in token[0] or ":" in token[0]):
+            yield from _parsed(*_unquoted(token, offset), nesting - 1)
+
+
 def _unquoted(token: re.Match, offset: int) -> tuple[str, int]:
-    """What a string token holds, and where that starts."""
+    """What a string or block holds, and where that starts."""
+    if token.lastgroup == "y":
+        return token["y"], offset + token.start("y")
     string = token["s"]
     n_quotes = 3 if string.startswith(('"""', "'''")) else 1
     return string[n_quotes:-n_quotes], offset + token.start("s") + n_quotes
@@ -94,11 +130,14 @@ def _terms(token: re.Match, offset: int) -> Iterator[Term]:
     if token.lastgroup in ("w", "r"):
         kind = "bare" if token.lastgroup == "w" else "reference"
         yield Term(kind, token[token.lastgroup], offset + token.start())
-    elif token.lastgroup == "s":
-        content, start = _unquoted(token, offset)
-        done = 0
-        for slot in _INTERPOLATION.finditer(content):
-            yield Term("quoted", content[done : slot.start()], start + done)
-            yield Term("reference", slot[0], start + slot.start())
-            done = slot.end()
-        yield Term("quoted", content[done:], start + done)
+    elif token.lastgroup in ("s", "y"):
+        yield from _interpolated(*_unquoted(token, offset))
+
+
+def _interpolated(content: str, start: int) -> Iterator[Term]:
+    done = 0
+    for slot in _INTERPOLATION.finditer(content):
+        yield Term("quoted", content[done : slot.start()], start + done)
+        yield Term("reference", slot[0], start + slot.start())
+        done = slot.end()
+    yield Term("quoted", content[done:], start + done)

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.llm.assignments import Term, assignments, plain_name
+from loanflow.llm.assignments import URL_PASSWORD, Term, assignments, plain_name
 from loanflow.llm.batches import per_text, with_computed
 from loanflow.llm.documents import with_edited_text
 from loanflow.llm.spans import replaced
@@ -105,7 +105,7 @@ def secrets_in(text: str, min_score: float = 0.5) -> list[Secret]:
         if len(match[match.lastindex]) >= min_chars
     ]
     lowered = text.lower()
-    if any(word in lowered for word in _SENSITIVE_CORES):
+    if any(word in lowered for word in _SENSITIVE_CORES) or URL_PASSWORD.search(text):
         known = {(secret.start, secret.end) for secret in found}
         found += [
             secret

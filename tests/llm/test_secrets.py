@@ -16,7 +16,7 @@ FRAGMENTS = [
     *"token PassWord api_key apiKey ſecret to\N{KELVIN SIGN}en".split(),
     *"AKIA ABCD1234WXYZ deadbeef01234567 short é 😀".split(),
     *"= : \" ' ` + ( ) [ ] , ${x} <a> </a> \\ #define x s w n b".split(),
-    *[" ", "\n", '"""'],
+    *[" ", "\n", '"""', ": |\n ", "://", "@", "var ", " string", "name", "value"],
 ]
 
 
@@ -52,12 +52,33 @@ def test_pattern_matches_are_all_kept_whatever_the_parser_makes_of_a_text(text):
         'url = "Server=db;Uid=ann;Pwd=t0p!Sec;Port=1"',
         "run --auth-pwd=t0p!Sec --verbose",
         'PRIVATE_KEY = (\n    """t0p!Sec"""\n)',
+        '{"password":\n    "t0p!Sec"}',
+        '- name: DB_PASSWORD\n  value: "t0p!Sec"',
+        '<add key="pwd" value="t0p!Sec"/>',
+        'char pwd[] = "t0p!Sec";',
+        'char pwd[32] = "t0p!Sec";',
+        'var pwd string = "t0p!Sec"',
+        'user, pwd = "ann!1234", "t0p!Sec"',
+        "see postgres://ann:t0p!Sec@db/x",
+        "connect(pwd=t0p!Sec)",
     ],
 )
 def test_assignments_are_read_in_many_syntaxes(text):
     assert parsed(f"😀 é\n{text}\nIt's the end.") == [("literal", "t0p!Sec")]
 
 
+@pytest.mark.parametrize(
+    "template, secret",
+    [
+        ("password: {}\nport: 1", "t0p!Sec&more9"),
+        ("export DB_PASS={}; run", "t0p!Sec?a,b<9>"),
+        ("tls:\n  private_key: |\n    {}\n  port: 1", "-----BEGIN-----\n    bWFkZSB1cA==\n    ---"),
+    ],
+)
+def test_settings_and_blocks_are_found_whole(template, secret):
+    assert parsed(template.format(secret)) == [("literal", secret)]
+
+
 @pytest.mark.parametrize(
     "text, literals",
     [
@@ -86,6 +107,9 @@ def test_constants_are_followed_to_their_targets(text, literals):
         "pwd = user_input",
         'if pwd == "t0p!Sec": pass',
         'monkey = "t0p!Sec"',
+        '- name: GREETING\n  value: "t0p!Sec"',
+        '"auth":\n  "User-1!": 3',
+        "https://example.org:8080/a@b and db://ann:${PWD}@host",
         'check_pwd("Enter it: 3 tries!")',
         "The key: patience. My secret: nobody knows, and it's fine.",
     ],
@@ -98,6 +122,8 @@ def test_hostile_texts_take_linear_time():
     started = time.process_time()
     for piece in [*"""a=" a= x+ ' <a> ${ \\ a- A""".split(), "a = a + a\n", '"a" ', "\n"]:
         secrets_in(f"a = 'Zz1!'\npwd = {piece * 20_000}1\npwd = a")
+    for piece in ["a,", "a;", " a: |\n", "://a:", "a=a&"]:
+        secrets_in(f"pwd: a\n{piece * 20_000}")
     assert time.process_time() - started < 20
 
 
