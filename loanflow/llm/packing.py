@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.frames import materialize
-from loanflow.llm.batches import with_computed
+from loanflow.llm.batches import bounds_of, ranges, text_bytes, text_chunks, with_computed
 from loanflow.llm.components import connected_components, spread_lookup
 from loanflow.llm.simhash import SimHash, fingerprint, spanning_links
 from loanflow.llm.tokenizing import TextEncoder
@@ -30,6 +30,9 @@ from loanflow.operators.reshape import numbered_copies
 _ITEM = ["doc_id", "source", "cluster", "doc_tokens"]
 _PIECE = [*_ITEM, "piece", "token_start", "n_tokens"]
 
+# When sequences are filled, a task gets about this much text and holds about this many tokens.
+_TASK_BYTES, _GROUP_TOKENS = 24 << 20, 3 << 20
+
 
 @dataclass(frozen=True)
 class PackingRules:
@@ -130,6 +133,38 @@ def pack(items: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
     return pieces.groupBy("group").applyInArrow(pack_group, schema.toNullable())
 
 
+def pack_tokens(
+    docs: DataFrame, encoder: TextEncoder, rules: PackingRules = PackingRules()
+) -> DataFrame:
+    """`pack_documents` with each piece's token ``ids``, bin after bin and in order within each.
+
+    The texts are dealt out by hash, and a task encodes, packs and fills a bounded group of them at
+    a time. So the corpus is encoded once and no token is shuffled. `sequences_of` gives whole bins.
+
+    Null and empty texts take one token. Repeated rows and rows without an id are all placed.
+    """
+    text = text_bytes(F.col("text"))
+    source, cluster = F.col("source").cast("string"), F.xxhash64(text).alias("cluster")
+    rows = docs.select("doc_id", source, cluster, text.alias("text"))
+    (n_bytes,) = rows.agg(F.zeroifnull(F.sum(F.length("text") + 1))).first()
+    n_tasks = max(1, math.ceil(n_bytes / _TASK_BYTES))
+    draw = F.xxhash64("doc_id", "source", "cluster")
+    dealt = rows.withColumn("task", F.pmod(draw, F.lit(n_tasks)).cast("int"))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_bins = 0
+        for group in _encoded_groups(batches, encoder, rules.group_size):
+            pieces, bins = _filled_pieces(group, rules)
+            bin_ids = (n_bins + bins) * n_tasks + group["task"][0].as_py()
+            n_bins += bins[-1] + 1
+            yield pieces.add_column(len(_PIECE), "bin_id", pa.array(bin_ids))
+
+    numbers = (f"0L AS {name}" for name in [*_PIECE[3:], "bin_id", "bin_offset"])
+    schema = rows.selectExpr(*_PIECE[:3], *numbers, "array(0) AS ids").schema.toNullable()
+    in_order = dealt.repartitionById(n_tasks, "task").sortWithinPartitions(draw)
+    return in_order.mapInArrow(fill, schema)
+
+
 def best_fit(
     sizes: Sequence[int], sources: Sequence[int], clusters: Sequence[int], rules: PackingRules
 ) -> Iterator[tuple[int, int]]:
@@ -160,15 +195,18 @@ def best_fit(
 
 
 def fill_sequences(placements: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Each bin's ``ids``, with the ``doc_ids`` and ``offsets`` of its pieces, without padding.
+    """`sequences_of` placements whose ids are stored apart.
 
     ``tokens`` has one row of ``ids`` for each ``doc_id``, as `TokenFiles.documents` gives them.
     Pieces whose id is null or not in it are left out.
     """
-    pieces = placements.join(tokens.select("doc_id", "ids"), "doc_id").selectExpr(
-        "bin_id",
-        "struct(bin_offset, doc_id, slice(ids, token_start + 1, n_tokens) AS ids) AS piece",
-    )
+    whole = placements.join(tokens.select("doc_id", "ids"), "doc_id")
+    return sequences_of(whole.withColumn("ids", F.expr("slice(ids, token_start + 1, n_tokens)")))
+
+
+def sequences_of(filled: DataFrame) -> DataFrame:
+    """Each bin's ``ids``, with the ``doc_ids`` and ``offsets`` of its pieces, without padding."""
+    pieces = filled.selectExpr("bin_id", "struct(bin_offset, doc_id, ids) AS piece")
     bins = pieces.groupBy("bin_id").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
     return bins.selectExpr(
         "bin_id",
@@ -178,7 +216,47 @@ def fill_sequences(placements: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
-def _bits(values: pa.ChunkedArray) -> list[int]:
+def _encoded_groups(
+    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, n_docs: int
+) -> Iterator[pa.RecordBatch]:
+    """The rows with ``ids`` for their texts, in groups of about ``n_docs`` or `_GROUP_TOKENS`."""
+    parts = []
+    for docs in (batch[rows] for batch in batches for rows in text_chunks(batch["text"])):
+        parts.append(docs.drop_columns("text").append_column("ids", encoder.encode(docs["text"])))
+        n_tokens = sum(len(part["ids"].values) for part in parts)
+        if sum(map(len, parts)) >= n_docs or n_tokens >= _GROUP_TOKENS:
+            group, parts = pa.concat_batches(parts), []
+            yield group
+    if parts:
+        yield pa.concat_batches(parts)
+
+
+def _filled_pieces(docs: pa.RecordBatch, rules: PackingRules) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The packed pieces of encoded documents, by bin and offset, and the number of each's bin."""
+    bounds = docs["ids"].offsets.to_numpy().astype(np.int64)
+    lengths = np.diff(bounds)
+    n_pieces = -(-lengths // rules.capacity)
+    doc = np.repeat(np.arange(len(docs)), n_pieces)
+    start = rules.capacity * ranges(np.zeros_like(n_pieces), n_pieces)
+    size = np.minimum(lengths[doc] - start, rules.capacity)
+
+    longest_first = np.argsort(-size, kind="stable")
+    sources, clusters = (_bits(docs[key].take(doc[longest_first])) for key in ("source", "cluster"))
+    places = best_fit(size[longest_first].tolist(), sources, clusters, rules)
+    bins, offsets = np.array(list(places)).T
+    by_place = np.lexsort([offsets, bins])
+    doc, start, size = (each[longest_first[by_place]] for each in (doc, start, size))
+
+    tokens = docs["ids"].values
+    ids = pa.concat_arrays([tokens.slice(*span) for span in zip(bounds[doc] + start, size)])
+    columns = {key: docs[key].take(doc) for key in _PIECE[:3]}
+    columns |= dict(zip(_PIECE[3:], [lengths[doc], start // rules.capacity, start, size]))
+    columns["bin_offset"] = offsets[by_place]
+    columns["ids"] = pa.ListArray.from_arrays(bounds_of(size), ids.cast(pa.int32()))
+    return pa.record_batch(columns), bins[by_place]
+
+
+def _bits(values: pa.Array | pa.ChunkedArray) -> list[int]:
     """A bit for each value that occurs more than once. Nulls and the rest can meet no conflict."""
     values = values.to_pylist()
     recurring = (value for value, n in Counter(values).items() if n > 1 and value is not None)

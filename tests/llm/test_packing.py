@@ -1,13 +1,23 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loanflow.llm.packing import PackingRules, best_fit, fill_sequences, pack, pack_documents
+from loanflow.llm import packing
+from loanflow.llm.packing import (
+    PackingRules,
+    best_fit,
+    fill_sequences,
+    pack,
+    pack_documents,
+    pack_near_copies_apart,
+    pack_tokens,
+)
 from loanflow.llm.queries import packed_sequences
 from loanflow.llm.simhash import near_duplicate_groups
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, as_documents, prose
 
 ITEMS = "doc_id bigint, source string, cluster bigint, doc_tokens bigint"
@@ -94,8 +104,28 @@ def test_near_copies_never_share_a_sequence_whatever_their_ids(spark, table, roo
     assert len({piece.bin_id for piece in pieces}) == 6
 
 
-def test_no_documents_give_no_rows(table, encoder):
-    assert pack_documents(table([], DOCUMENTS), encoder).collect() == []
+def test_filled_pieces_come_bin_by_bin_from_one_shuffle(table, encoder, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "_TASK_BYTES", 1_500_000)
+    texts, rules = {n: prose(n, 7 * n) for n in range(1, 380)}, PackingRules(512, group_size=20)
+    filled = pack_tokens(table(as_documents(list(texts.items())), DOCUMENTS), encoder, rules)
+    assert plan_of(filled).count("Exchange") == 1
+    pieces, ids = filled.collect(), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.piece):
+        ids[piece.doc_id] += piece.ids
+    assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == texts
+    assert checked_fill(pieces, [(doc_id, len(own)) for doc_id, own in ids.items()], rules) > 0.98
+    for before, piece in zip(pieces, pieces[1:]):
+        follows_at = before.bin_offset + len(before.ids) if before.bin_id == piece.bin_id else 0
+        assert piece.bin_offset == follows_at
+
+
+@pytest.mark.parametrize("packer", [pack_documents, pack_near_copies_apart, pack_tokens])
+def test_odd_and_repeated_rows_are_all_placed(table, with_clashes, encoder, tokenizer, packer):
+    rows = [*ODD_ROWS, *ODD_ROWS[:6], (None, None)]
+    docs = with_clashes(table([*as_documents(rows), (None,) * 5], DOCUMENTS))
+    lengths = [(doc_id, len(tokenizer.encode(text or "")) + 1) for doc_id, text in rows]
+    checked_fill(packer(docs, encoder).collect(), [*lengths, (None, 1)], PackingRules())
+    assert packer(table([], DOCUMENTS), encoder).collect() == []
 
 
 def test_the_sample_corpus_fills_its_sequences(spark, sample_book, sample_rows, tokenizer):
