@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.llm.decontamination import remove_leaks
 from loanflow.llm.documents import text_table
-from loanflow.llm.packing import pack_documents
+from loanflow.llm.packing import pack_tokens
 from loanflow.llm.quality import keep_quality
 from loanflow.llm.secrets import redact_secrets
 from loanflow.llm.simhash import SimHash, drop_near_duplicates
@@ -23,17 +23,26 @@ from loanflow.sources.storage import DataRoot
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and incompressible documents, and with them null and empty texts."""
+    """Drop short, repetitive and incompressible documents, and with them null and empty texts.
+
+    A verdict depends on the text alone, so repeated rows all stay or all go.
+    """
     return keep_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Rows without an id all stay."""
+    """Keep the smallest id of each group of near copies, once. Rows without an id all stay.
+
+    Null, empty and blank texts are copies of each other.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=3, max_distance=3))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out benchmark passages, and drop documents that are mostly such. Null texts stay."""
+    """Cut out benchmark passages, and drop documents that are mostly such. Null texts stay.
+
+    Rows are judged one by one, so repeated ones fare alike. One that is exactly half passage stays.
+    """
     return remove_leaks(docs, text_table(spark, sf_dir, "benchmark"))
 
 
@@ -43,8 +52,12 @@ def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence: one row per piece of a document."""
-    return pack_documents(docs, TextEncoder(spark))
+    """Fill sequences with every token of every row: a row per piece, with its place and ``ids``.
+
+    A sequence's pieces follow each other. Null and empty texts are one end token, repeated rows go
+    to different sequences, and pieces of equal length are placed in the order of a hash.
+    """
+    return pack_tokens(docs, TextEncoder(spark))
 
 
 STAGES = [
