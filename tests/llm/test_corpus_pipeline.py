@@ -1,9 +1,13 @@
+from collections import defaultdict
+
 import pytest
 from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from loanflow.llm.documents import SCHEMAS
+from loanflow.llm.packing import sequences_of
 from tests.comparing import plan_of
+from tests.llm.conftest import CLASHING
 from tests.llm.corpus import DOCUMENTS, as_documents, prose
 
 # A made-up test item and a made-up credential.
@@ -31,7 +35,9 @@ def folder(table, with_clashes, tmp_path):
     return str(tmp_path)
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, root, tokenizer):
+def test_each_stage_takes_effect_on_what_the_one_before_kept(
+    spark, either_size, folder, root, tokenizer
+):
     docs, texts = spark.read.parquet(f"{folder}/documents.parquet"), {}
     layout = docs.dtypes
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -39,6 +45,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, root
         assert plan_of(result).count("ArrowEvalPython") <= 1
         docs = root.write(name, result)
         assert docs.dtypes == layout
+        assert set(docs.select(CLASHING).collect()) == {("extra",) * len(CLASHING)}
         texts[name] = sorted(docs.select("doc_id", "text").collect(), key=lambda row: row[0] or 0)
 
     assert [row.doc_id for row in texts["quality_rules"]] == [None, 1, 1, 2, 5, 6, 7]
@@ -48,8 +55,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, root
         6: f"{prose(6, 90)} \n. {prose(7, 90)}",
         7: f'{prose(8, 90)} token = "[REDACTED]"',
     }
-    packed = corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("n_tokens")
-    assert dict(packed.collect()) == {i: len(tokenizer.encode(t)) + 1 for i, t in final.items()}
+    packed, ids = corpus_pipeline.run(spark, folder), defaultdict(list)
+    sequences = {row.bin_id: row.ids for row in sequences_of(packed).collect()}
+    for piece in packed.orderBy("piece").collect():
+        ids[piece.doc_id] += sequences[piece.bin_id][piece.bin_offset :][: piece.n_tokens]
+    assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == final
+    assert {own[-1] for own in ids.values()} == {0}
 
 
 def test_every_stage_takes_an_empty_table(spark, folder, table):
