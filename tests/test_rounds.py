@@ -44,8 +44,10 @@ def fitted_trees(monkeypatch):
     return seeds
 
 
-def test_each_fold_of_the_shared_tree_equals_a_whole_fit_on_the_other_folds(folds):
+def test_each_fold_of_the_shared_tree_equals_a_whole_fit_on_the_other_folds(folds, monkeypatch):
+    monkeypatch.setattr("loanflow.models.rounds._SHARED_TASK_ROWS", 2000)
     booster = Booster.on_folds(folds, UNSAMPLED, seed=1)
+    assert booster.fitted.rdd.getNumPartitions() == 3
     booster.add_rounds(2)
     last = booster.add_rounds(3).scores.where("boosting_round = 5")
     expected = []
