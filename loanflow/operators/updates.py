@@ -26,7 +26,7 @@ def apply_updates(reports: DataFrame, updates: DataFrame) -> DataFrame:
     """
     if UPDATE_ID in reports.columns:
         corrected = F.col(UPDATE_ID).isNotNull()
-        updates = updates.unionByName(reports.where(corrected))
+        updates = updates.unionByName(reports.where(corrected).select(*updates.columns))
         reports = reports.where(~corrected)
     winners = materialize(latest_updates(updates))
     untouched = lookup_join(reports, winners.select(*REPORT_KEY), REPORT_KEY, "left_anti")

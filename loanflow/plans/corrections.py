@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanflow.frames import materialize
-from loanflow.operators.combine import lookup_join, measure, shared_columns
+from loanflow.operators.combine import shared_columns
 from loanflow.operators.labels import HORIZON, label_loans
 from loanflow.operators.updates import (
     RECEIVED_AT,
@@ -14,7 +14,7 @@ from loanflow.operators.updates import (
     apply_updates,
     latest_updates,
 )
-from loanflow.plans.labels import LabelTables, label_bucket
+from loanflow.plans.labels import REVISED_LABELS, LabelTables, label_bucket
 from loanflow.schemas import (
     DEFAULTED,
     HAS_PROGRESS,
@@ -23,12 +23,22 @@ from loanflow.schemas import (
     PROGRESS,
     REPORT_ORDER,
 )
-from loanflow.sources.buckets import BUCKET, read_bucketed, rows_of_loans, write_bucketed
+from loanflow.sources.buckets import (
+    BUCKET,
+    N_BUCKETS,
+    known_buckets,
+    open_bucketed,
+    rows_of_loans,
+    write_bucketed,
+)
 from loanflow.sources.keyed_table import KeyedTable
 from loanflow.sources.storage import DataRoot
 
 MERGED = "performance_merged"
 
+# Revised labels are folded into the two tables once they pass this share or number of batches.
+_MAX_PENDING_SHARE, _MAX_PENDING_BATCHES = 0.05, 24
+
 # All that labels need to know of a correction.
 _CORRECTION = StructType(
     [PERFORMANCE_UPDATES[name] for name in (LOAN, *REPORT_ORDER, UPDATE_ID, RECEIVED_AT)]
@@ -38,11 +48,13 @@ _CORRECTION = StructType(
 def upsert_reports(root: DataRoot, reports: str, updates: str, output: str = MERGED) -> DataFrame:
     """Store the corrected reports as a new table, in buckets by loan, and return it.
 
-    The inputs stay as they are, so a stopped run can simply be started again.
+    The inputs stay as they are, so a stopped run can simply be started again. Of reports that are
+    in buckets already, only the corrected ones are shuffled.
     """
     root.protect([reports, updates], [output])
-    stored, feed = read_bucketed(root, reports), root.read(updates, PERFORMANCE_UPDATES)
-    merged = apply_updates(stored.selectExpr(*shared_columns(stored, feed)), feed)
+    stored, feed = open_bucketed(root, reports), root.read(updates, PERFORMANCE_UPDATES)
+    placed = [BUCKET] if known_buckets(stored) == N_BUCKETS else []
+    merged = apply_updates(stored.select(*shared_columns(stored, feed), *placed), feed)
     return write_bucketed(root, output, merged).drop(BUCKET)
 
 
@@ -52,9 +64,11 @@ def refresh_labels(
     """Relabel only the loans that ``updates`` touch, and return their old and new labels.
 
     ``reports`` are those the labels were first built from. The winning corrections of earlier
-    batches are remembered and compete with the new ones, so after any batches, in any order, both
-    tables equal a full rebuild. Only the label buckets of touched loans are read and rewritten.
-    Pass the reports from `open_bucketed`, and only their folders and row groups are read too.
+    batches are remembered and compete with the new ones, so after any batches, in any order,
+    ``tables.read()`` equals a full rebuild.
+
+    A batch costs what it touches. Of reports from `open_bucketed`, it reads only its loans' folders
+    and row groups. It writes only their labels, until enough are pending to rewrite their buckets.
 
     A revision is stored in full before the tables are changed. Running the latest batch again,
     also after a stop, finishes that revision and returns the same report.
@@ -64,59 +78,66 @@ def refresh_labels(
     (digest,) = batch.selectExpr(f"array(count(*), bit_xor(xxhash64(*)), {horizon})").first()
     if digest != tables.status["batch"]:
         number = tables.status["revision"] + 1
-        buckets = _stage_revision(tables, number, reports, batch, horizon)
-        tables.note({"revision": number, "batch": digest, "unfinished": buckets})
+        _stage_revision(tables, number, reports, batch, horizon)
+        tables.note({"revision": number, "batch": digest} | _stage_buckets(tables, number))
         _finish_revision(tables)
-    return tables.revisions().read(f"{tables.status['revision']}/report")
+    return tables.revisions().read(f"{tables.status['revision']}/{REVISED_LABELS}")
 
 
 def _stage_revision(
     tables: LabelTables, number: int, reports: DataFrame, batch: DataFrame, horizon: int
-) -> list[int]:
-    """Store a revision's winners, its report and its buckets' labels. Returns those buckets."""
+) -> None:
+    """Store a revision's winners, and the old and new labels of its loans."""
     staged = tables.revisions().child(str(number))
     touched = materialize(batch.select(LOAN).distinct())
-    touched_bytes = measure(touched).n_bytes
-    buckets = sorted(touched.agg(F.collect_set(label_bucket())).first()[0])
-
-    def of_touched(df: DataFrame, how: str = "left_semi") -> DataFrame:
-        return lookup_join(df, touched, [LOAN], how, touched_bytes)
-
     earlier = _applied(tables).lookup(touched, on=[LOAN])
     winners = staged.write("winners", latest_updates(batch.unionByName(earlier)))
     reported = rows_of_loans(reports.drop(*{*reports.columns} - {*batch.columns, BUCKET}), touched)
     history = apply_updates(reported, winners)
 
-    stored = tables.read(buckets)
-    old = of_touched(stored).select(LOAN, F.col(DEFAULTED).alias("old_defaulted"))
+    stored = rows_of_loans(tables.read(_buckets_of(touched)), touched)
+    old = stored.select(LOAN, F.col(DEFAULTED).alias("old_defaulted"))
     change = (
         F.when(F.col("old_defaulted").isNull(), "new")
         .when(F.col("old_defaulted") != F.col(DEFAULTED), "flipped")
         .otherwise("same")
     )
     relabelled = label_loans(history, horizon).join(old, LOAN, "left")
-    report = staged.write(
-        "report",
+    staged.store(
+        REVISED_LABELS,
         relabelled.select(
             LOAN, "old_defaulted", DEFAULTED, HAS_PROGRESS, PROGRESS, change.alias("label_change")
         ),
     )
-    untouched = of_touched(stored, "left_anti")
-    staged.store("labels", untouched.unionByName(report.select(*stored.columns)))
-    return buckets
+
+
+def _stage_buckets(tables: LabelTables, number: int) -> dict:
+    """Leave a revision pending, or stage the buckets of all pending ones; gives the new status."""
+    pending = [*tables.status.get("pending", []), number]
+    revised = tables.revised(pending)
+    is_slight = revised.count() <= _MAX_PENDING_SHARE * tables.n_settled_loans()
+    if is_slight and len(pending) <= _MAX_PENDING_BATCHES:
+        return {"pending": pending, "unfinished": []}
+    buckets = _buckets_of(revised)
+    tables.revisions().store(f"{number}/labels", tables.read(buckets, pending))
+    return {"pending": [], "unfinished": buckets}
 
 
 def _finish_revision(tables: LabelTables) -> None:
     """Carry the latest staged revision into the tables, unless that is done. Safe to repeat."""
-    status, revisions = tables.status, tables.revisions()
+    status, revisions, applied = tables.status, tables.revisions(), _applied(tables)
+    number = status["revision"]
+    if number and applied.version != number:
+        applied.upsert(revisions.read(f"{number}/winners", _CORRECTION), number)
     if status["unfinished"]:
-        number, applied = status["revision"], _applied(tables)
-        if applied.version != number:
-            applied.upsert(revisions.read(f"{number}/winners", _CORRECTION), number)
         tables.replace_buckets(revisions.read(f"{number}/labels"), status["unfinished"])
         tables.note({"unfinished": []})
 
 
+def _buckets_of(loans: DataFrame) -> list[int]:
+    return sorted(loans.agg(F.collect_set(label_bucket())).first()[0])
+
+
 def _applied(tables: LabelTables) -> KeyedTable:
     """The correction in force for each loan and month."""
     return KeyedTable(tables.revisions().child("applied"), _CORRECTION, REPORT_KEY, label_bucket())

@@ -46,7 +46,13 @@ def into_buckets(df: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
 
     Repartitioning by bucket would give a pool account to one task. A salt shares every bucket
     among enough tasks even without adaptive execution, which then evens out the files.
+
+    Rows that have a ``row_hash`` already come from such a table, and stay where they are.
     """
+    if BUCKET in df.columns:
+        settled, new = df.where(F.col(BUCKET).isNotNull()), df.where(F.col(BUCKET).isNull())
+        rows = settled.unionByName(into_buckets(new.drop(BUCKET), n_buckets))
+        return rows.sortWithinPartitions(BUCKET, LOAN)
     bucket = bucket_of(F.col(LOAN), n_buckets)
     if SET_ASIDE in df.columns:
         bucket = F.when(F.col(SET_ASIDE).isNull(), bucket).otherwise(_NO_BUCKET)
@@ -98,6 +104,11 @@ def open_bucketed(root: DataRoot, name: str, schema: StructType | None = None) -
     return table.withMetadata(BUCKET, files.read_json(root.spark, note))
 
 
+def known_buckets(table: DataFrame) -> int | None:
+    """The number of buckets of a table from `open_bucketed`; None for any other."""
+    return table.schema[BUCKET].metadata.get("n_buckets") if BUCKET in table.columns else None
+
+
 def read_bucketed(root: DataRoot, name: str) -> DataFrame:
     """A stored table without its bucket column. Tables that have none are read as they are."""
     return open_bucketed(root, name).drop(BUCKET)
@@ -110,7 +121,7 @@ def rows_of_loans(table: DataFrame, loans: DataFrame) -> DataFrame:
     in the Parquet reader; a long one is joined.
     """
     wanted = loans.select(LOAN).where(F.col(LOAN).isNotNull()).distinct()
-    n_buckets = BUCKET in table.columns and table.schema[BUCKET].metadata.get("n_buckets")
+    n_buckets = known_buckets(table)
     placed = wanted.withColumn(BUCKET, bucket_of(F.col(LOAN), n_buckets or 1))
 
     max_pushed = min(_MAX_PUSHED_LOANS, rows_per_task(table.sparkSession))

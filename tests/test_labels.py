@@ -9,6 +9,7 @@ from loanflow.plans.labels import LABEL_BUCKET, LabelSet, LabelTables, build_lab
 from loanflow.queries.tables import path_of
 from loanflow.queries.tables import table as stored_table
 from loanflow.schemas import AGE, LOAN, MONTH, REMAINING, STATUS
+from loanflow.sources.buckets import BUCKET, into_buckets, open_bucketed, write_bucketed
 from loanflow.sources.storage import DataRoot
 from tests.comparing import assert_same_rows, plan_of
 
@@ -176,3 +177,31 @@ def test_a_later_batch_undoes_nothing_and_rewrites_only_its_bucket(table, root,
 
     assert refresh_labels(tables, reports, older.limit(0)).isEmpty()
     assert_same_rows(tables.read(), label_loans(apply_updates(reports, first.union(older))))
+
+
+def test_small_batches_write_only_their_own_labels_until_enough_are_pending(table, root, tmp_path):
+    reports = table([row for loan in range(1500) for row in history(str(loan), ["0"])], REPORT)
+    feeds = [
+        [update(str(loan), 1000, "3", loan, day=5) for loan in range(50)],
+        [update("0", 1000, "0", 50, day=9), update("1", 1000, "0", 51), update("new", 1, "0", 52)],
+        [update(str(loan), 1001, "3", loan) for loan in range(100, 130)],
+    ]
+    tables, so_far = LabelTables(root), []
+    tables.write(label_loans(reports))
+    built = set(tmp_path.glob("*_labels/*/*.parquet"))
+    for feed, pending in zip(feeds, ([1], [1, 2], [])):
+        assert refresh_labels(tables, reports, table(feed, UPDATE)).count() == len(feed)
+        assert tables.status["pending"] == pending
+        assert (set(tmp_path.glob("*_labels/*/*.parquet")) == built) == bool(pending)
+        assert any(tmp_path.glob("*_revisions/*/*/labels")) != bool(pending)
+        so_far += feed
+        assert_same_rows(tables.read(), label_loans(apply_updates(reports, table(so_far, UPDATE))))
+
+
+def test_bucketed_reports_are_merged_without_shuffling_the_untouched_ones(table, root):
+    write_bucketed(root, "reports", table(history("A", ["0", "0"]) + history("B", ["0"]), REPORT))
+    feed = table([update("A", 1000, "3", 1), update("C", 1000, "0", 2)], UPDATE)
+    placed = into_buckets(apply_updates(open_bucketed(root, "reports"), feed))
+    settled, _, _ = plan_of(placed).partition("PartitionFilters: [isnotnull(row_hash")
+    assert "Union" in settled and "Exchange" not in settled
+    assert_same_rows(placed.select(LOAN, BUCKET), into_buckets(placed.select(LOAN)))
