@@ -7,6 +7,7 @@ anything beyond ASCII; case, punctuation and layout therefore hide no leak.
 
 import pickle
 import re
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -15,14 +16,15 @@ from itertools import accumulate, pairwise
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.frames import materialize
 from loanflow.llm.automaton import Automaton
-from loanflow.llm.batches import per_text, with_computed, with_fields
+from loanflow.llm.batches import per_text, text_bytes, with_computed, with_fields
 from loanflow.llm.documents import with_edited_text
 from loanflow.llm.spans import Span, merged, replaced
+from loanflow.operators.combine import lookup_join, union_all
 from loanflow.operators.ranking import with_running_totals
 from loanflow.sources.storage import DataRoot
 
@@ -31,6 +33,7 @@ _WORD = re.compile(rb"[^ ]+")
 
 _BLOCKS, _BLOCK_BYTES = "start bigint, block binary", 1 << 18
 
+_MATCHES = "struct<hits: array<array<bigint>>, names: array<string>>"
 _REPORT = (
     "struct<n_words: bigint, n_hit: bigint, item_ids: array<string>,"
     " spans: array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>,"
@@ -46,8 +49,8 @@ class LeakLimits:
     if more than ``max_coverage`` of its words are in such matches.
 
     One automaton takes ``automaton_bytes`` of item text, up to the end of its last item, and about
-    80 times that in each Python worker. A larger benchmark gives the same result in several passes
-    over the corpus.
+    80 times that in each Python worker. A larger benchmark gives the same result from one more scan
+    of the corpus per automaton, each of which stores only where it found matches.
     """
 
     window_words: int = 10
@@ -80,7 +83,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, limits: LeakLimits = LeakLimit
     Rows are judged one by one. A null text has no words, in either table. Items that share an id
     are named once, and an item without one is matched but not named.
     """
-    scanned, report = _scan(docs, [partial(_match, shared) for shared in _automata(items, limits)])
+    scanned, report = _scan(docs, items, limits, check_cuts=False)
     return with_fields(scanned, F.col(report).dropFields("leaks_again")).drop(report)
 
 
@@ -90,13 +93,7 @@ def remove_leaks(docs: DataFrame, items: DataFrame, limits: LeakLimits = LeakLim
     A document is dropped if it is beyond ``max_coverage``, or if the words on both sides of a cut
     close up to a new match. So no window of any item is left.
     """
-    *others, last = _automata(items, limits)
-    passes = [
-        *(partial(_match, shared) for shared in others),
-        lambda text, *earlier: _match_remainder(last, text, _match(last, text, *earlier)),
-        *(partial(_match_remainder, shared) for shared in others),
-    ]
-    docs, name = _scan(docs, passes)
+    docs, name = _scan(docs, items, limits, check_cuts=True)
     report = F.col(name)
     kept = docs.where((report.n_hit <= limits.max_coverage * report.n_words) & ~report.leaks_again)
     return with_edited_text(kept, report.remainder).drop(name)
@@ -159,43 +156,78 @@ def _joined(blocks: pa.Table) -> bytes:
     return b"".join(blocks.sort_by("start")["block"].to_pylist())
 
 
-def _scan(docs: DataFrame, passes: list[Callable[..., dict]]) -> tuple[DataFrame, str]:
-    """Add the report that ``passes`` build up, and name it. Tasks hold one automaton at a time."""
-    docs, report = with_computed(docs, per_text(passes[0], _REPORT, F.col("text")))
-    for extend in passes[1:]:
-        extended = per_text(extend, _REPORT, F.col("text"), F.col(report))
-        docs, name = with_computed(materialize(docs), extended)
-        docs, report = docs.drop(report), name
-    return docs, report
+def _scan(
+    docs: DataFrame, items: DataFrame, limits: LeakLimits, check_cuts: bool
+) -> tuple[DataFrame, str]:
+    """Add each row's report, and name it. Tasks hold one automaton at a time."""
+    automata, text = _automata(items, limits), F.col("text")
+    if len(automata) == 1:
+        report = partial(_scan_text, automata[0], limits.window_words)
+        return with_computed(docs, per_text(report, _REPORT, text))
+
+    key, found = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "found"))
+    keyed = docs.withColumn(key, F.unhex(F.sha2(text_bytes(text), 256)))
+    matches = _stored_matches(keyed.select(key, "text"), automata).toDF(key, found)
+    if check_cuts:
+        seams = per_text(partial(_seams, limits.window_words), "array<binary>", text, F.col(found))
+        closed_up = lookup_join(keyed, matches, [key], "inner").select(key, F.explode(seams))
+        again = _stored_matches(closed_up, automata).toDF(key, "again")
+        flagged = F.col(found).withField("leaks_again", F.col("again").isNotNull())
+        matches = materialize(matches.join(again, key, "left").select(key, flagged.alias(found)))
+    report = per_text(_report, _REPORT, text, F.col(found))
+    reported, name = with_computed(lookup_join(keyed, matches, [key]), report)
+    return reported.drop(key, found), name
+
+
+def _stored_matches(keyed_texts: DataFrame, automata: list[_SharedAutomaton]) -> DataFrame:
+    """The keys whose texts have a match, each once, with their `_matches` in all the automata."""
+
+    def scan(shared: _SharedAutomaton) -> DataFrame:
+        found = per_text(partial(_matches, shared), _MATCHES, F.col("text"))
+        matched = with_fields(keyed_texts.toDF("key", "text"), found).where("size(hits) > 0")
+        return materialize(matched.drop("text").dropDuplicates(["key"]))
+
+    joined = "struct(flatten(collect_list(hits)) AS hits, flatten(collect_list(names)) AS names)"
+    return materialize(union_all(*map(scan, automata)).groupBy("key").agg(F.expr(joined)))
+
+
+def _scan_text(shared: _SharedAutomaton, window: int, text: bytes) -> dict:
+    found = _matches(shared, text)
+    seams = _seams(window, text, found) if found["hits"] else []
+    leaks_again = any(_matches(shared, seam)["hits"] for seam in seams)
+    return _report(text, found | {"leaks_again": leaks_again})
+
+
+def _matches(shared: _SharedAutomaton, text: bytes) -> dict:
+    """The stretches of words that are ``hits`` in an automaton, and their items' ``names``."""
+    automaton = shared.automaton
+    found = list(automaton.occurrences(text.translate(_NORMALISED).split()))
+    names = set().union(*(automaton.windows[state][1] for state in {hit[2] for hit in found}))
+    return {"hits": merged(hit[:2] for hit in found), "names": list(names - {None})}
 
 
-def _match_remainder(shared: _SharedAutomaton, text: bytes, report: dict) -> dict:
-    """Note in a finished report whether what is left of the text has a match in an automaton."""
-    words = (report["remainder"] or "").encode().translate(_NORMALISED).split()
-    return report | {
-        "leaks_again": report["leaks_again"] or any(shared.automaton.occurrences(words))
-    }
+def _seams(window: int, text: bytes, found: dict) -> list[bytes]:
+    """The words that close up around each cut. Only among those can a new match arise."""
+    words, left, cuts, done = text.translate(_NORMALISED).split(), [], [], 0
+    for first, end in merged(found["hits"]):
+        left += words[done:first]
+        cuts.append(len(left))
+        done = end
+    left += words[done:]
+    return [b" ".join(left[max(cut - window + 1, 0) : cut + window - 1]) for cut in cuts]
 
 
-def _match(shared: _SharedAutomaton, text: bytes, earlier: dict | None = None) -> dict:
-    """One text's matches in an automaton, added to those of an ``earlier`` report."""
-    automaton, normalised = shared.automaton, text.translate(_NORMALISED)
-    words = normalised.split()
-    found = list(automaton.occurrences(words))
-    hits = [(first, end) for first, end, _ in found]
-    names = set().union(*(automaton.windows[state][1] for state in {hit[2] for hit in found}))
-    if earlier:
-        hits += [(span["first_word"], span["end_word"]) for span in earlier["spans"]]
-        names.update(earlier["item_ids"])
-    hits = merged(hits)
+def _report(text: bytes, found: dict | None) -> dict:
+    found, normalised = found or {"hits": [], "names": []}, text.translate(_NORMALISED)
+    hits = merged(found["hits"])
     spans, remainder = _cut(text, normalised, hits) if hits else ([], None)
     return {
-        "n_words": len(words),
+        "n_words": len(normalised.split()),
         "n_hit": sum(end - first for first, end in hits),
-        "item_ids": sorted(names - {None}),
+        "item_ids": sorted({*found["names"]}),
         "spans": spans,
         "remainder": remainder,
-        "leaks_again": False,
+        "leaks_again": found.get("leaks_again", False),
     }
 
 

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loanflow.frames import materialize
 from loanflow.llm.automaton import Automaton
 from loanflow.llm.decontamination import LeakLimits, find_leaks, remove_leaks
 from loanflow.llm.queries import BENCHMARK_LEAKS_SQL, benchmark_leaks
@@ -59,7 +60,10 @@ def test_spans_point_at_the_passage_in_the_original_text(table):
     assert row.remainder == text.replace(passage, "\n")
 
 
-def test_passages_are_cut_and_documents_go_when_little_or_a_new_match_is_left(table, with_clashes):
+@pytest.mark.parametrize("limits", [LeakLimits(), LeakLimits(automaton_bytes=40)])
+def test_passages_are_cut_and_documents_go_when_little_or_a_new_match_is_left(
+    as_if_large, table, with_clashes, limits
+):
     before, after = prose(1, 40), prose(2, 40)
     clean = [(1, before), (1, before), (None, None), (2, "")]
     nested = f"{before} {QUESTION[:21]} {OTHER} {QUESTION[22:]} {after}"
@@ -67,7 +71,26 @@ def test_passages_are_cut_and_documents_go_when_little_or_a_new_match_is_left(ta
     docs = with_clashes(table(as_documents(rows), DOCUMENTS))
     expected = table(as_documents([*clean, (3, f"{before} \n {after}")]), DOCUMENTS)
     items = table([(1, QUESTION), (2, OTHER)], ITEMS)
-    assert_same_rows(remove_leaks(docs, items), with_clashes(expected))
+    assert_same_rows(remove_leaks(docs, items, limits), with_clashes(expected))
+
+
+def test_four_automata_store_only_matches_and_cut_what_one_would(table, monkeypatch):
+    items = [(number, prose(number, 60)[:199]) for number in range(4)]
+    rows = [(n, f"{prose(n + 9, 300)} {items[n % 4][1]} {items[n % 3][1]}") for n in range(8)]
+    docs, stored = table([*rows, *[(9, prose(99, 300))] * 3], TEXTS), []
+
+    def note_layout(df):
+        stored.append(df.columns)
+        return materialize(df)
+
+    expected = remove_leaks(docs, table(items, ITEMS))
+    monkeypatch.setattr("loanflow.llm.decontamination.materialize", note_layout)
+    cleaned = remove_leaks(docs, table(items, ITEMS), LeakLimits(automaton_bytes=200))
+    assert_same_rows(cleaned, expected)
+    assert [leaks(row.text, items)[1] for row in cleaned.collect()] == [0] * 11
+    _, *of_documents = stored
+    assert of_documents.count(["key", "hits", "names"]) == 8
+    assert not any("text" in columns for columns in of_documents)
 
 
 def test_automata_are_built_and_loaded_by_tasks(spark, table, monkeypatch):
