@@ -19,7 +19,14 @@ from loanflow.operators.metrics import ranking_metrics
 from loanflow.operators.splits import FOLD, split_rows
 from loanflow.plans import losses, retrain, score, train
 from loanflow.plans.prepare import Preparation
-from loanflow.queries.splits import dataset
+from loanflow.queries.ingest import UNION_PERFORMANCE_SQL
+from loanflow.queries.labels import labels_sql
+from loanflow.queries.splits import (
+    BUILD_DATASET_SQL,
+    LATEST_ORIGINATION_LINES_SQL,
+    dataset,
+    dataset_sql,
+)
 from loanflow.queries.tables import path_of, raw_book, stored_book, table
 from loanflow.schemas import CREDIT_SCORE, DEFAULTED, FLAG, LOAN, PROGRESS, SCORE, TRAIN, VAL
 from loanflow.sources.storage import DataRoot
@@ -178,6 +185,18 @@ def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
     return retrain.retrain_and_promote(root, stored_book(folder), raw_book(folder))
 
 
+_COMBINED_LOANS_SQL = f"""(
+    SELECT * FROM origination ANTI JOIN ({LATEST_ORIGINATION_LINES_SQL}) USING ({LOAN})
+    UNION ALL BY NAME ({LATEST_ORIGINATION_LINES_SQL}))"""
+
+# The loans that `retrain_and_promote` scores with both models.
+UNSEEN_RECENT_LOANS_SQL = f"""
+WITH combined AS ({dataset_sql(_COMBINED_LOANS_SQL, labels_sql(f"({UNION_PERFORMANCE_SQL})"))})
+SELECT {LOAN}, flag, defaulted, (SELECT count(*) FROM combined WHERE flag = 'train') AS n_train
+FROM combined ANTI JOIN (FROM ({BUILD_DATASET_SQL}) WHERE flag = 'train') USING ({LOAN})
+WHERE flag <> 'train'"""
+
+
 def expected_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled loan's default probability, loss share on default, and loss to expect."""
     root, loans = DataRoot.scratch(spark, "expected-loss"), dataset(spark, folder)
@@ -185,6 +204,18 @@ def expected_loss(spark: SparkSession, folder: str) -> DataFrame:
     return losses.expected_losses(root, loans, table(spark, folder, "performance"))
 
 
+# The columns of `expected_loss` that no model decides.
+REALIZED_SHARES_SQL = f"""
+SELECT {LOAN}, flag, defaulted, original_unpaid_principal_balance AS amount,
+    defaulted * least(1, greatest(0, coalesce(-actual_loss, 0) / amount)) AS realized_share
+FROM ({BUILD_DATASET_SQL}) LEFT JOIN (
+    SELECT {LOAN}, actual_loss FROM performance WHERE isfinite(actual_loss)
+    QUALIFY row_number() OVER (
+        PARTITION BY {LOAN} ORDER BY monthly_reporting_period DESC, actual_loss) = 1
+) USING ({LOAN})
+WHERE amount > 0"""
+
+
 def explain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each feature raises or lowers each labelled loan's risk, strongest reason first."""
     root, loans = DataRoot.scratch(spark, "explanation"), dataset(spark, folder)

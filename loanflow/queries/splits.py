@@ -18,7 +18,8 @@ from loanflow.sources.storage import DataRoot
 AS_OF = date(2014, 1, 1)
 
 
-def _dataset_sql(loans: str, labels: str) -> str:
+def dataset_sql(loans: str, labels: str) -> str:
+    """SQL for the modelling table of a table or subquery of loans, and a query of their labels."""
     return f"""
     WITH marked AS (
         SELECT {each("{c}", MODEL_COLUMNS)},
@@ -45,7 +46,7 @@ def build_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return Preparation(DataRoot.scratch(spark, "dataset"), stored_book(folder)).dataset()
 
 
-BUILD_DATASET_SQL = _dataset_sql("origination", BUILD_LABELS_SQL)
+BUILD_DATASET_SQL = dataset_sql("origination", BUILD_LABELS_SQL)
 
 
 def build_dataset_from_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,10 +54,12 @@ def build_dataset_from_text(spark: SparkSession, folder: str) -> DataFrame:
     return Preparation(DataRoot.scratch(spark, "dataset"), raw_book(folder)).dataset()
 
 
-BUILD_DATASET_FROM_TEXT_SQL = _dataset_sql(
-    f"""(SELECT * FROM ({TYPED_ORIGINATION_LINES_SQL})
-        QUALIFY line_id = max(line_id) OVER (PARTITION BY {LOAN}))""",
-    labels_sql(f"({TYPED_PERFORMANCE_LINES_SQL})"),
+LATEST_ORIGINATION_LINES_SQL = f"""
+SELECT * FROM ({TYPED_ORIGINATION_LINES_SQL})
+QUALIFY line_id = max(line_id) OVER (PARTITION BY {LOAN})"""
+
+BUILD_DATASET_FROM_TEXT_SQL = dataset_sql(
+    f"({LATEST_ORIGINATION_LINES_SQL})", labels_sql(f"({TYPED_PERFORMANCE_LINES_SQL})")
 )
 
 

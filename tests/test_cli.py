@@ -7,6 +7,7 @@ import pytest
 
 from loanflow.cli import main
 from loanflow.plans.labels import LabelTables
+from loanflow.plans.score import Scorer
 from loanflow.queries.ingest import READ_PERFORMANCE_SQL
 from loanflow.queries.labels import labels_sql
 from loanflow.queries.splits import BUILD_DATASET_FROM_TEXT_SQL
@@ -80,7 +81,9 @@ def test_converted_tables_give_the_dataset_of_the_raw_files(run, converted, odd_
 
 def test_training_stores_all_that_scoring_needs(run, converted, folder, odd_book):
     run("prepare")
+    run("search", "--resume", "--synthesize", "--approximate", "--stop-after=1", *TINY_SEARCH)
     run("train", "--resume", "--synthesize", "--approximate", *TINY_SEARCH)
+    assert converted.read("trials").first().reused
     stored = {"model", "trials", "scores", "metrics", "recall_curves", "feature_importance"}
     assert stored | {"trial_curves", "validation_curve"} <= names_in(folder)
     assert json.loads((folder / "best_settings.json").read_text())["n_rounds"] == 3
@@ -95,6 +98,24 @@ def test_training_stores_all_that_scoring_needs(run, converted, folder, odd_book
     assert_same_rows(backtested, converted.read("scores").drop("flag"))
 
 
+def test_a_fitted_model_can_be_extended_explained_priced_and_challenged(run, converted, folder):
+    run("fit", "--resume", "--rounds=1", "--depth=2")
+    run("continue", "--resume", "--max-rounds=2")
+    assert len(Scorer.load(converted).model.trees.treeWeights) == 2
+    run("explain", "--resume")
+    run("expected-loss", "--resume")
+    n_loans = converted.read("contributions").where("reason_rank = 1").count()
+    assert n_loans >= converted.read("expected_losses").count() > 0.9 * n_loans
+    run("retrain", *RAW)
+    assert {"model", "feature_state", "decision.json"} <= names_in(folder / "versions" / "3")
+
+
+def test_histories_are_looked_up_in_the_converted_reports(run, converted, odd_book):
+    run("histories", "--loans", "L00001", "L00002")
+    sql = f"FROM ({TYPED_REPORTS_SQL}) WHERE loan_sequence_number IN ('L00001', 'L00002')"
+    assert_matches_sql(converted.read("loan_histories"), odd_book, sql)
+
+
 def test_variants_on_text_and_on_parquet_do_equally_well(run, converted):
     run("compare", *RAW, *TINY_SEARCH)
     aucs = dict(converted.read("comparison").select("model_name", "auc").collect())

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanflow.models.boosting import BoostingSettings
+from loanflow.models.tuning import SearchSpace
 from loanflow.models.validation import forward_scores
 from loanflow.operators.splits import time_blocks
 from loanflow.queries import models
@@ -22,7 +23,13 @@ from tests.comparing import assert_same_rows, run_sql, stored
 # The credit score is all that drives the odd book's defaults, so no model can beat it by much.
 SLACK = 0.05
 
-IMPATIENT_SEARCH = replace(models.RECORDED_SEARCH, patience=1)
+# Most analyses get fewer rounds here. `training_history` and those on the large book run in full.
+SHORT_SPACE = SearchSpace(n_rounds=(3, 8))
+SHORTER = {
+    "SETTINGS": replace(models.SETTINGS, n_rounds=30),
+    "QUICK_SEARCH": replace(models.QUICK_SEARCH, space=SHORT_SPACE),
+    "FULL_SEARCH": replace(models.FULL_SEARCH, n_random=4, n_guided=1, space=SHORT_SPACE),
+}
 
 
 def frame_of(folder, sql):
@@ -37,15 +44,18 @@ def loans(odd_book):
 
 def run_all(spark, folder, analyses):
     """Every analysis's result, computed side by side because each one leaves most cores idle."""
-    found = run_concurrently(spark, [partial(run, spark, folder) for run in analyses], 4)
+    found = run_concurrently(spark, [partial(run, spark, folder) for run in analyses], 6)
     return {analysis: stored(result).toPandas() for analysis, result in zip(analyses, found)}
 
 
 @pytest.fixture(scope="module")
 def results(spark, odd_book):
     analyses = [
-        models.stratified_cv,
         models.training_history,
+        models.stratified_cv,
+        models.resume_full_search,
+        models.retrain_and_promote,
+        models.continue_training,
         models.train_and_evaluate,
         models.train_and_evaluate_from_text,
         models.tune_hyperparameters,
@@ -58,9 +68,12 @@ def results(spark, odd_book):
         models.feature_importance,
         models.progress_regression,
         models.score_new_loans,
+        models.expected_loss,
+        models.explain_scores,
     ]
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(models, "RECORDED_SEARCH", IMPATIENT_SEARCH)
+        for name, budget in SHORTER.items():
+            patch.setattr(models, name, budget)
         return run_all(spark, odd_book, analyses)
 
 
@@ -72,7 +85,8 @@ def large_book():
 
 @pytest.fixture(scope="module")
 def large_results(spark, large_book):
-    return run_all(spark, large_book, [models.calibrate_default_model, models.validation_curve])
+    analyses = [models.calibrate_default_model, models.validation_curve, models.expected_loss]
+    return run_all(spark, large_book, analyses)
 
 
 def assert_ranks_well(scored, loans, by="flag"):
@@ -98,7 +112,7 @@ def test_the_baseline_sees_nothing_but_the_credit_score(results, loans):
 def test_the_validation_curve_has_every_boosting_round(results, loans):
     curve = sorted(results[models.validation_curve].itertuples(index=False))
     val = loans[loans.flag == "val"]
-    n_rounds = models.QUICK_SETTINGS.n_rounds
+    n_rounds = SHORTER["SETTINGS"].n_rounds
     expected = [(number + 1, len(val), val.defaulted.sum()) for number in range(n_rounds)]
     assert [row[:3] for row in curve] == expected
     assert curve[-1].val_auc > brute_force.credit_score_auc(val) - SLACK
@@ -106,7 +120,9 @@ def test_the_validation_curve_has_every_boosting_round(results, loans):
 
 def test_the_credit_score_is_the_most_important_feature(results):
     ranked = sorted(results[models.feature_importance].itertuples(index=False))
-    assert ranked[0].feature_name == "credit_score"
+    # By mean gain, a feature with one or two lucky splits can come first.
+    totals = {row.feature_name: row.n_splits * row.mean_gain for row in ranked}
+    assert totals.pop("credit_score") > 2 * max(totals.values())
     assert [row.mean_gain for row in ranked] == sorted((row.mean_gain for row in ranked))[::-1]
 
 
@@ -193,17 +209,73 @@ def test_every_new_loan_is_scored_once_even_with_unseen_values(results, odd_book
 def test_the_history_has_each_trial_up_to_its_stop_and_the_whole_final_fit(results, loans):
     history = results[models.training_history].sort_values(["trial_no", "boosting_round"])
     final, *trials = (own for _, own in history.groupby("trial_no"))
-    assert len(trials) == 3 and trials[0].planned_rounds.iloc[0] == 100 > len(trials[0])
+    assert len(trials) == 3 and trials[0].planned_rounds.iloc[0] == 100
     for own in trials:
-        assert list(own.boosting_round) == list(range(1, len(own) + 1))
-        assert list(own.kept) == list(own.auc.diff().fillna(1) > 0)
-        assert not own.kept.iloc[-1] or len(own) == own.planned_rounds.iloc[0]
+        best_round, planned = own.auc.argmax() + 1, own.planned_rounds.iloc[0]
+        assert list(own.boosting_round) == list(range(1, min(planned, best_round + 20) + 1))
+        n_kept = best_round if best_round + 20 <= planned else planned
+        assert list(own.kept) == list(own.boosting_round <= n_kept)
         assert set(own.n_defaults) == {loans[loans.flag == "train"].defaulted.sum()}
     best = max(trials, key=lambda own: own[own.kept].auc.mean())
     assert list(final.boosting_round) == list(range(1, best.planned_rounds.iloc[0] + 1))
     assert set(final.n_loans) == {(loans.flag == "val").sum()} and final.kept.all()
 
 
+def test_a_resumed_search_reuses_its_first_half_and_measures_the_best_trial(results, loans):
+    trials = results[models.resume_full_search].sort_values("trial_no")
+    assert list(trials.reused) == [True, True, False, False, False]
+    assert list(trials.phase) == ["random"] * 4 + ["guided"]
+    assert (trials.rounds_run == trials.n_rounds).all()
+    assert trials.best_round.between(1, trials.rounds_run).all()
+    unbroken = results[models.tune_hyperparameters].sort_values("trial_no")[:2]
+    assert list(trials.cv_score[:2]) == pytest.approx(list(unbroken.cv_score))
+    for flag in ("val", "test"):
+        assert list(trials[f"{flag}_auc"].notna()) == list(trials.is_best)
+        yardstick = brute_force.credit_score_auc(loans[loans.flag == flag])
+        assert trials[f"{flag}_auc"].max() > yardstick - SLACK
+
+
+def test_continued_training_begins_with_the_curve_of_the_saved_rounds(results):
+    curve = results[models.continue_training].sort_values("boosting_round")
+    unbroken = results[models.validation_curve].sort_values("boosting_round")
+    best_round = curve.val_auc.argmax() + 1
+    assert list(curve.boosting_round) == list(range(1, min(30, best_round + 20) + 1))
+    assert list(curve.reused) == list(curve.boosting_round <= 10)
+    assert list(curve.kept) == list((curve.boosting_round <= best_round) | (best_round > 10))
+    assert list(curve.val_auc[:10]) == pytest.approx(list(unbroken.val_auc[:10]))
+    assert list(curve.val_auc) == pytest.approx(list(unbroken.val_auc[: len(curve)]), abs=0.005)
+
+
+def test_retraining_compares_both_models_on_loans_that_neither_saw(results, odd_book):
+    contest = results[models.retrain_and_promote]
+    _, expected = run_sql(odd_book, models.UNSEEN_RECENT_LOANS_SQL)
+    assert_same_rows(list(contest.iloc[:, :4].itertuples(index=False)), expected)
+    val = contest[contest.flag == "val"]
+    old, new = (brute_force.auc(val.defaulted, val[name]) for name in ("old_score", "new_score"))
+    assert set(contest.promoted) == {new > old} and min(old, new) > 0.8
+
+
+def test_expected_losses_multiply_chance_share_and_amount(results, odd_book):
+    losses = results[models.expected_loss]
+    _, expected = run_sql(odd_book, models.REALIZED_SHARES_SQL)
+    assert_same_rows(list(losses.iloc[:, :5].itertuples(index=False)), expected)
+    products = losses.score * losses.loss_share * losses.amount
+    assert list(losses.expected_loss) == pytest.approx(list(products))
+    scored = losses.merge(results[models.train_boosted_trees], on=LOAN)
+    assert list(scored.score_x) == pytest.approx(list(scored.score_y))
+
+
+def test_every_loans_reasons_add_up_to_its_log_odds(results, loans):
+    reasons = results[models.explain_scores]
+    by_loan = reasons.groupby([LOAN, "defaulted", "base_value", "log_odds"], as_index=False)
+    sums = by_loan.contribution.sum()
+    assert len(reasons) == len(loans) * reasons.feature_name.nunique()
+    assert list(sums.base_value + sums.contribution) == pytest.approx(list(sums.log_odds))
+    on_train = reasons[reasons.flag == "train"].groupby("feature_name").contribution
+    assert on_train.mean().abs().max() < 1e-9 and on_train.std().idxmax() == "credit_score"
+    assert_ranks_well(sums.assign(score=sums.log_odds.rank(pct=True)), loans)
+
+
 def test_a_backtest_scores_the_later_loans_and_measures_each_file(results, odd_book):
     scored = results[models.backtest_later_vintage]
     assert_ranks_well(scored, frame_of(odd_book, BUILD_DATASET_FROM_TEXT_SQL), by="file_name")
@@ -223,7 +295,7 @@ def test_on_a_large_book_the_model_ranks_as_well_as_the_credit_score(large_resul
         assert aucs[flag] == pytest.approx(brute_force.auc(own.defaulted, own.raw_score))
         assert aucs[flag] >= brute_force.credit_score_auc(own) - 0.01
     curve = large_results[models.validation_curve].sort_values("boosting_round")
-    assert curve.val_auc.iloc[-1] == pytest.approx(aucs["val"])
+    assert len(curve) == 100 and curve.val_auc.iloc[-1] == pytest.approx(aucs["val"])
 
 
 def test_on_a_large_book_scores_are_probabilities(large_results):
@@ -237,3 +309,17 @@ def test_on_a_large_book_scores_are_probabilities(large_results):
     for _, own in scored.groupby("flag"):
         constant_error = ((train.defaulted.mean() - own.defaulted) ** 2).mean()
         assert ((own.score - own.defaulted) ** 2).mean() < constant_error
+
+
+def test_on_a_large_book_expected_losses_meet_the_realized_ones(large_results):
+    losses = large_results[models.expected_loss]
+    assert losses.loss_share.between(0, 1).all()
+    train = losses[losses.flag == "train"]
+    expected_share = (train.score * train.loss_share).mean()
+    assert expected_share == pytest.approx(train.realized_share.mean(), rel=0.1)
+    lost = losses[losses.defaulted == 1]
+    constant = lost[lost.flag == "train"].realized_share.mean()
+    for flag, own in lost.groupby("flag"):
+        error = ((own.realized_share - own.loss_share) ** 2).mean()
+        allowance = 1 if flag == "train" else 1.05
+        assert error < allowance * ((own.realized_share - constant) ** 2).mean()

@@ -139,6 +139,17 @@ def test_a_saved_model_scores_alike_and_ranks_its_features(spark, model, held_ou
     assert sum(row.n_splits for row in ranked) == model.trees.toDebugString.count("If (")
 
 
+def test_gains_add_up_to_the_squared_error_that_a_tree_removes(spark, loans, root):
+    coarse = loans.withColumn("risk", F.floor(4 * F.col("risk")))
+    one_tree = replace(SMALL, n_rounds=1, subsample=1.0)
+    model = fit_default_model(TrainingSet.of(coarse, ["risk"]), one_tree)
+    (found,) = feature_importance(spark, root.save("model", model), ["risk"]).collect()
+    rows = model.transform(coarse).toPandas()
+    target = 2 * rows.defaulted - 1
+    removed = ((target.groupby(rows.score).transform("mean") - target.mean()) ** 2).sum()
+    assert (found.n_splits, found.mean_gain) == (3, pytest.approx(removed / 3))
+
+
 def test_cross_validation_never_scores_a_loan_with_a_model_that_saw_it(loans):
     memorising = BoostingSettings(max_depth=12, min_child_weight=1, n_rounds=1, colsample_bytree=1)
     only_noise = loans.withColumn("more_noise", F.xxhash64(LOAN) % 1000)
