@@ -197,7 +197,8 @@ WITH months AS (
         PARTITION BY {LOAN} ORDER BY is_exit DESC, if(is_exit, month, -month)) = 1
 ), exits AS (
     SELECT first_payment_date // 100 AS vintage_year,
-        12 * (month // 100 - vintage_year) + month % 100 - first_payment_date % 100 AS age_months,
+        12 * (month // 100 - first_payment_date // 100) + month % 100 - first_payment_date % 100
+            AS age_months,
         count(*) AS n_exits, count(*) FILTER (is_default) AS n_defaults,
         count(*) FILTER (is_exit AND NOT is_default) AS n_ended,
         count(*) FILTER (NOT is_exit) AS n_censored
