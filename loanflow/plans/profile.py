@@ -1,5 +1,6 @@
 """Getting to know a table: summaries and distributions, stored as tables rather than charts."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -44,6 +45,7 @@ FIRST_PAYMENT_EDGES = (200900, 201000, 201100, 201150)
 PREVIEW_ROWS = 5
 
 _QUARTILE_RANK_ERROR = 0.01
+_SAMPLE_ROWS_PER_FILE = 2_000_000
 
 
 def chartable_loans(loans: DataFrame) -> DataFrame:
@@ -97,14 +99,16 @@ def profile_performance(
     reports = read_reports(root.spark, path, text)
     if text:
         reports = materialize_columns(reports)
-    (drawn, n_rows), statistics = run_concurrently(
+    (drawn, n_rows), statistics, _ = run_concurrently(
         root.spark,
         [
             partial(draw_sample, reports, fraction, seed),
             partial(describe, reports, rank_error=_QUARTILE_RANK_ERROR),
+            lambda: output.write("preview", preview_reports(reports)),
         ],
     )
-    sample = output.write("sample", drawn)
+    n_files = max(1, math.ceil(n_rows * fraction / _SAMPLE_ROWS_PER_FILE))
+    sample = output.write("sample", drawn.coalesce(n_files))
     studies = {
         "yearly_histograms": yearly_histograms(sample, MONTH_COLUMNS),
         "missingness": missingness_dependence(sample, MARKER_COLUMNS),
@@ -116,7 +120,6 @@ def profile_performance(
             partial(_store_report_summary, output, statistics, sample, n_rows),
             partial(_store_report_distributions, output, sample),
             partial(output.write_all, studies),
-            lambda: output.write("preview", preview_reports(reports)),
         ],
     )
     return summary
