@@ -14,8 +14,6 @@ from functools import cached_property, partial
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from loanflow.frames import materialize
 from loanflow.llm.automaton import Automaton
 from loanflow.llm.batches import per_text, text_bytes, with_computed, with_fields
 from loanflow.llm.documents import with_edited_text
+from loanflow.llm.side_tables import TaskReader, task_reader
 from loanflow.llm.spans import Span, merged, replaced
 from loanflow.operators.combine import lookup_join, union_all
 from loanflow.operators.ranking import with_running_totals
@@ -113,7 +112,8 @@ def _automata(items: DataFrame, limits: LeakLimits) -> list[_SharedAutomaton]:
     root, layout = DataRoot.scratch(items.sparkSession, "leaks"), f"part bigint, {_BLOCKS}"
     built = _item_parts(items, limits.automaton_bytes).groupBy("part").applyInArrow(build, layout)
     stored = root.write("automata", built, ["part"]).where("start = 0").select("part")
-    readers = [_reader(root, f"automata/part={part}") for (part,) in sorted(stored.collect())]
+    names = [f"automata/part={part}" for (part,) in sorted(stored.collect())]
+    readers = [partial(_joined, task_reader(root, name, _BLOCKS)) for name in names]
     return [*map(_SharedAutomaton, readers or [partial(_pickled, [], limits.window_words)])]
 
 
@@ -135,25 +135,8 @@ def _pickled(items: Iterable[tuple[str | None, list[bytes]]], window: int) -> by
     return pickle.dumps(tuple(Automaton.of(items, window)))
 
 
-def _reader(root: DataRoot, name: str) -> Callable[[], bytes]:
-    """How a task gets a stored automaton. From a store that only Spark opens, it is broadcast."""
-    try:
-        store, path = FileSystem.from_uri(root.path(name))
-        if store.get_file_info(path).type == FileType.Directory:
-            return partial(_read_blocks, root.path(name))
-    except (pa.ArrowException, OSError):
-        pass
-    shared = root.spark.sparkContext.broadcast(_joined(root.read(name, _BLOCKS).toArrow()))
-    return lambda: shared.value
-
-
-def _read_blocks(location: str) -> bytes:
-    store, path = FileSystem.from_uri(location)
-    return _joined(pq.read_table(path, filesystem=store, partitioning=None, use_threads=False))
-
-
-def _joined(blocks: pa.Table) -> bytes:
-    return b"".join(blocks.sort_by("start")["block"].to_pylist())
+def _joined(read_blocks: TaskReader) -> bytes:
+    return b"".join(read_blocks().sort_by("start")["block"].to_pylist())
 
 
 def _scan(

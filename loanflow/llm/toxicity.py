@@ -4,12 +4,14 @@ The lexicon behind the features is learned from the labels, so it covers whateve
 do. A text would look more toxic under a lexicon that had seen its label than new texts do. So the
 labelled texts are dealt into folds, and each gets its features from the lexicon of the others.
 The trees are fitted on all folds but one, and the calibration on that one.
+
+The lexicon grows with the vocabulary, so it is a table in the shared folder, which tasks read.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +24,17 @@ from pyspark.sql import functions as F
 
 from loanflow.frames import materialize, small_table
 from loanflow.llm.batches import per_text, text_bytes, with_computed
+from loanflow.llm.side_tables import TaskReader, task_reader
 from loanflow.llm.toxicity_features import features_of, terms_of
 from loanflow.sources.storage import DataRoot
 
-Lexicon = dict[str, float]
-
 N_FOLDS = 5
 _CALIBRATION_FOLD, _CALIBRATION_DIGITS = 0, 4
 
+# A fitted lexicon also has a column per fold, with each term's evidence from the other folds.
+_LEXICON, _LEXICON_COLUMNS = "toxicity_lexicon", "term string, evidence double"
+_WITHOUT_FOLD = [f"without_{fold}" for fold in range(N_FOLDS)]
+
 # A term's evidence is the lower end of this many standard errors around its share of toxic texts.
 _EVIDENCE_Z = 2.5
 _MIN_TOXIC_TEXTS = 2
@@ -55,14 +60,35 @@ class ToxicitySettings:
     seed: int = 0
 
 
+@dataclass
+class _SharedLexicon:
+    """One column of evidence by term, which each task loads when it first needs it."""
+
+    read: TaskReader
+    column: str = "evidence"
+
+    @cached_property
+    def terms(self) -> dict[str, float]:
+        passing = self.read().select(["term", self.column]).drop_null()
+        return dict(zip(*passing.to_pydict().values()))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, and trees followed by their calibration; none if the labels had only one class."""
+    """A lexicon, stored under ``home``, and trees followed by their calibration.
 
-    lexicon: Lexicon
+    There are no ``stages`` if the labels had only one class.
+    """
+
+    home: DataRoot
     stages: PipelineModel | None
     base_rate: float
 
+    @property
+    def lexicon(self) -> DataFrame:
+        """Each learned ``term`` with its ``evidence``, from 0 to 1."""
+        return self.home.read(_LEXICON, _LEXICON_COLUMNS).where("evidence IS NOT NULL")
+
     @classmethod
     def fit(
         cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
@@ -73,16 +99,19 @@ class ToxicityModel:
         ways is toxic. A text counts once for the trees however often it occurs. Without both
         classes to fit on, every score is the share of toxic labels, or 0 if there are no labels.
         """
-        spark = docs.sparkSession
-        texts = _labelled_texts(docs, labels, settings)
+        home = DataRoot.scratch(docs.sparkSession, "toxicity")
+        texts = home.write("labelled", _labelled_texts(docs, labels, settings))
         n_texts = np.zeros((N_FOLDS, 2))
         for fold, label, count in texts.groupBy("fold", "label").count().collect():
             n_texts[fold, label] = count
         base_rate = float(n_texts[:, 1].sum() / max(n_texts.sum(), 1))
         if not np.delete(n_texts, _CALIBRATION_FOLD, axis=0).sum(axis=0).all():
-            return cls({}, None, base_rate)
+            home.store(_LEXICON, small_table(home.spark, [], _LEXICON_COLUMNS))
+            return cls(home, None, base_rate)
 
-        lexicon, without_fold = _lexicons(texts, base_rate)
+        lexicons = home.write(_LEXICON, _lexicons(texts, base_rate).hint("rebalance"))
+        read = task_reader(home, _LEXICON, lexicons.schema.toDDL())
+        without_fold = [_SharedLexicon(read, name) for name in _WITHOUT_FOLD]
         features = per_text(
             partial(_fold_features, without_fold), "array<double>", F.col("text"), F.col("fold")
         )
@@ -103,7 +132,7 @@ class ToxicityModel:
         ).fit(examples.where(F.col("fold") != _CALIBRATION_FOLD))
 
         unseen = _raw_scores(trees, examples.where(F.col("fold") == _CALIBRATION_FOLD))
-        return cls(lexicon, PipelineModel([trees, _calibration(unseen)]), base_rate)
+        return cls(home, PipelineModel([trees, _calibration(unseen)]), base_rate)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the chance from 0 to 1 that the text would be labelled toxic.
@@ -113,7 +142,8 @@ class ToxicityModel:
         if self.stages is None:
             return docs.withColumn("score", F.lit(self.base_rate))
         trees, calibration = self.stages.stages
-        features = per_text(partial(_features, self.lexicon), "array<double>", F.col("text"))
+        lexicon = _SharedLexicon(task_reader(self.home, _LEXICON, _LEXICON_COLUMNS))
+        features = per_text(partial(_features, lexicon), "array<double>", F.col("text"))
         rows, name = with_computed(docs.select(F.struct("*").alias("row"), "text"), features)
         rows = rows.select("row", array_to_vector(name).alias("features"))
         scored = calibration.transform(_raw_scores(trees, rows))
@@ -125,23 +155,23 @@ class ToxicityModel:
         """Store the model under ``root``."""
         if self.stages is not None:
             root.save("toxicity_stages", self.stages)
-        summary = {"lexicon": self.lexicon, "base_rate": self.base_rate}
-        root.write_json("toxicity.json", summary | {"fitted": self.stages is not None})
+        root.store(_LEXICON, self.lexicon)
+        summary = {"base_rate": self.base_rate, "fitted": self.stages is not None}
+        root.write_json("toxicity.json", summary)
 
     @classmethod
     def load(cls, root: DataRoot) -> "ToxicityModel":
-        """Read what `save` stored."""
+        """Read what `save` stored. The lexicon is copied, so a later `save` cannot change it."""
         if (summary := root.read_json("toxicity.json")) is None:
             raise FileNotFoundError(f"no toxicity model is stored under {root.location}")
         stages = PipelineModel.load(root.path("toxicity_stages")) if summary["fitted"] else None
-        return cls(summary["lexicon"], stages, summary["base_rate"])
+        home = DataRoot.scratch(root.spark, "toxicity")
+        home.store(_LEXICON, root.read(_LEXICON, _LEXICON_COLUMNS))
+        return cls(home, stages, summary["base_rate"])
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The sample's texts and labels, stored so that the corpus is scanned for them only once.
-
-    Folds go by text, so that copies share one.
-    """
+    """The sample's texts and labels. Folds go by text, so that copies share one."""
     known = materialize(
         labels.select("doc_id", F.col("toxic").try_cast("int").alias("label"))
         .where("label IN (0, 1)")
@@ -153,34 +183,23 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, settings: ToxicitySettin
     draw = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.lit(max(known.count(), 1)))
     thinned = known.where(draw < 2 * settings.max_labelled)
     sample = thinned.orderBy(draw, "doc_id").limit(settings.max_labelled)
-    texts = (
+    return (
         docs.select("doc_id", text_bytes(F.col("text")).alias("text"))
         .join(F.broadcast(sample), "doc_id")
         .select("text", "label", F.xxhash64("text", F.lit(settings.seed)).alias("digest"))
         .withColumn("fold", F.pmod("digest", F.lit(N_FOLDS)))
     )
-    return DataRoot.scratch(docs.sparkSession, "toxicity").write("labelled", texts)
 
 
-def _lexicons(texts: DataFrame, base_rate: float) -> tuple[Lexicon, list[Lexicon]]:
-    """The lexicon of all folds, and for each fold the lexicon of the others."""
+def _lexicons(texts: DataFrame, base_rate: float) -> DataFrame:
+    """Terms with their ``evidence`` from all folds and without each; null where it is too weak."""
     counts = texts.select("text", "fold", "label").mapInArrow(
         _count_terms, "term string, fold bigint, label bigint, n bigint"
     )
-    least = base_rate + (1 - base_rate) / 8
-    evidence = [_evidence(F.col("fold") != fold) for fold in range(N_FOLDS + 1)]
-    terms = (
-        counts.groupBy("term")
-        .agg(F.array(*evidence).alias("evidence"))
-        .where(F.array_max("evidence") > least)
-        .collect()
-    )
-    terms.sort()
-    *without_fold, whole = (
-        {term: values[fold] for term, values in terms if values[fold] > least}
-        for fold in range(N_FOLDS + 1)
-    )
-    return whole, without_fold
+    least, names = base_rate + (1 - base_rate) / 8, [*_WITHOUT_FOLD, "evidence"]
+    evidence = (_evidence(F.col("fold") != fold).alias(name) for fold, name in enumerate(names))
+    passing = {name: F.when(F.col(name) > least, F.col(name)) for name in names}
+    return counts.groupBy("term").agg(*evidence).withColumns(passing).dropna("all", subset=names)
 
 
 def _evidence(counted: Column) -> Column:
@@ -213,11 +232,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def _features(lexicon: Lexicon, text: bytes) -> list[float]:
-    return features_of(text.decode(errors="replace"), lexicon)
+def _features(lexicon: _SharedLexicon, text: bytes) -> list[float]:
+    return features_of(text.decode(errors="replace"), lexicon.terms)
 
 
-def _fold_features(without_fold: list[Lexicon], text: bytes, fold: int) -> list[float]:
+def _fold_features(without_fold: list[_SharedLexicon], text: bytes, fold: int) -> list[float]:
     return _features(without_fold[fold], text)
 
 

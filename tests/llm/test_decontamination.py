@@ -10,7 +10,7 @@ from loanflow.llm.automaton import Automaton
 from loanflow.llm.decontamination import LeakLimits, find_leaks, remove_leaks
 from loanflow.llm.queries import BENCHMARK_LEAKS_SQL, benchmark_leaks
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
-from tests.llm.brute_force import leaks
+from tests.llm.brute_force import leaks, sha256
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, TEXTS, as_documents, prose
 
 ITEMS = "item_id bigint, text string"
@@ -52,6 +52,19 @@ def test_odd_texts_and_items_match_brute_force_in_one_pass_or_several(odd_docs,
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
+def test_the_report_digests_the_items_that_brute_force_finds(spark, root, table):
+    items = [(2, prose(5, 30)), (10, prose(5, 40)[60:]), (9, "two words"), (3, None), (4, OTHER)]
+    root.store("documents.parquet", table(as_documents(ODD_ROWS), DOCUMENTS))
+    root.store("benchmark.parquet", table(items, ITEMS))
+    found = {doc_id: leaks(text, items) for doc_id, text in ODD_ROWS}
+    assert ["10", "2"] in [names for _, _, names in found.values()]
+    expected = [
+        (doc_id, n_words, n_hit, len(names), sha256(",".join(names)), n_hit > 0)
+        for doc_id, (n_words, n_hit, names) in found.items()
+    ]
+    assert_same_rows(benchmark_leaks(spark, root.location), expected)
+
+
 def test_spans_point_at_the_passage_in_the_original_text(table):
     passage = "WHICH of these\nrivers, flows north through the old town of Åby"
     text = f"Überall 😀: {passage}? Nine words: {QUESTION[:46]}"
@@ -110,7 +123,7 @@ def test_automata_are_built_and_loaded_by_tasks(spark, table, monkeypatch):
 
 def test_automata_reach_tasks_from_a_store_that_only_spark_opens(table, monkeypatch):
     unknown = Mock(from_uri=Mock(side_effect=OSError))
-    monkeypatch.setattr("loanflow.llm.decontamination.FileSystem", unknown)
+    monkeypatch.setattr("loanflow.llm.side_tables.FileSystem", unknown)
     items = table([(1, QUESTION), (2, prose(1, 20_000))], ITEMS)
     assert find_leaks(table([(1, QUESTION)], TEXTS), items).first().item_ids == ["1"]
 

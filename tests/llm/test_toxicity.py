@@ -2,16 +2,22 @@
 
 import random
 import zlib
+from collections import Counter
 from itertools import islice, permutations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.ml.linalg import Vectors
 
 from loanflow.llm.queries import toxicity_scores
-from loanflow.llm.toxicity import ToxicityModel, ToxicitySettings
+from loanflow.llm.toxicity import N_FOLDS, ToxicityModel, ToxicitySettings
 from loanflow.llm.toxicity_features import FEATURES, features_of, terms_of
+from loanflow.session import BROADCAST_BYTES
 from tests.comparing import assert_same_rows, plan_of
-from tests.llm.corpus import ODD_ROWS, TEXTS, prose
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, TEXTS, as_documents, prose
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ["zorkface", "zorkbrain", "plubber", "vixmuck"]
@@ -32,8 +38,32 @@ def model(spark):
     docs = spark.createDataFrame([*map(example, range(300)), example(4), (301, None)], TEXTS)
     labels = [(number, int(number % 4 == 0)) for number in range(320)]
     labels += [(None, 1), (1, None), (2, 7), (4, 0)]
-    settings = ToxicitySettings(n_trees=4)
-    return ToxicityModel.fit(docs, spark.createDataFrame(labels, LABELS), settings)
+    few_trees = ToxicitySettings(n_trees=4)
+    return ToxicityModel.fit(docs, spark.createDataFrame(labels, LABELS), few_trees)
+
+
+@pytest.fixture(scope="module")
+def noisy_model(spark):
+    """Fitted on labels of which every seventh is wrong, so that no score is certain."""
+    docs = spark.createDataFrame(list(map(example, range(500))), TEXTS)
+    labels = [(number, int((number % 4 == 0) != (number % 7 == 0))) for number in range(500)]
+    few_trees = ToxicitySettings(n_trees=3)
+    return ToxicityModel.fit(docs, spark.createDataFrame(labels, LABELS), few_trees)
+
+
+def plain_lexicon(labelled: list, base_rate: float) -> dict:
+    """Each term's lowest toxic share that lies within 2.5 standard errors of the observed one."""
+    n_texts, n_toxic, lexicon = Counter(), Counter(), {}
+    for row in labelled:
+        terms = terms_of(row.text.decode())
+        n_texts.update(terms)
+        n_toxic.update(terms if row.label else ())
+    for term, count in n_toxic.items():
+        share, spread = count / n_texts[term], 2.5**2 / n_texts[term]
+        lowest = np.roots([1 + spread, -2 * share - spread, share**2]).min()
+        if count >= 2 and lowest > base_rate + (1 - base_rate) / 8:
+            lexicon[term] = lowest
+    return lexicon
 
 
 def test_features_of_a_hand_worked_text():
@@ -61,13 +91,116 @@ def test_features_of_a_hand_worked_text():
     assert not any(named_features("", {}).values())
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from("YOU du Idiot zorkface zorky plub meh so".split()), min_size=1))
+def test_features_equal_a_word_by_word_count(written):
+    lexicon = {"zorkface": 0.9, "zork-": 0.6, "plub": 0.5, "meh": 0.2, "plub-": 1.0}
+    words, text = [word.lower() for word in written], "! ".join(written)
+    whole = [lexicon.get(word, 0) for word in words]
+    stems = [lexicon.get(f"{word[:4]}-", 0) if len(word) > 4 else 0 for word in words]
+    evidence = np.maximum(whole, stems)
+    pronouns = [at for at, word in enumerate(words) if word in ("you", "du")]
+    hits = [at for at, word in enumerate(words) if evidence[at] or word == "idiot"]
+    gaps = [min((abs(at - other) for other in pronouns), default=np.inf) for at in hits]
+    assert named_features(text, lexicon) == pytest.approx(
+        {
+            "log_words": np.log(len(words) + 1),
+            "top_word_evidence": max(whole),
+            "top_stem_evidence": max(stems),
+            "total_evidence": sum(dict(zip(words, evidence)).values()),
+            "weak_density": np.mean(evidence > 0),
+            "likely_density": np.mean(evidence > 0.5),
+            "strong_density": np.mean(evidence > 0.75),
+            "abuse_density": words.count("idiot") / len(words),
+            "second_person_density": len(pronouns) / len(words),
+            "second_person_closeness": 1 / min(gaps, default=np.inf),
+            "addressed_density": sum(gap <= 5 for gap in gaps) / len(words),
+            "capital_rate": sum(map(str.isupper, text)) / sum(map(str.isalpha, text)),
+            "exclamation_rate": text.count("!") / len(words),
+            "punctuation_rate": text.count("!") / len(text),
+            "obfuscated_rate": 0,
+            "stretched_rate": 0,
+        }
+    )
+
+
+def test_the_lexicon_and_those_without_each_fold_equal_a_plain_count(noisy_model):
+    labelled, base_rate = noisy_model.home.read("labelled").collect(), noisy_model.base_rate
+    assert base_rate == pytest.approx(np.mean([row.label for row in labelled]))
+    assert dict(noisy_model.lexicon.collect()) == pytest.approx(plain_lexicon(labelled, base_rate))
+    for fold in range(N_FOLDS):
+        stored = noisy_model.home.read("toxicity_lexicon").select("term", f"without_{fold}")
+        expected = plain_lexicon([row for row in labelled if row.fold != fold], base_rate)
+        assert expected and dict(stored.dropna().collect()) == pytest.approx(expected)
+
+
+def test_the_calibration_is_the_isotonic_fit_on_the_fold_that_the_trees_never_saw(noisy_model):
+    trees, calibration = noisy_model.stages.stages
+    stored = noisy_model.home.read("toxicity_lexicon").select("term", "without_0")
+    lexicon, points = dict(stored.dropna().collect()), [(0.0, 0), (1.0, 1)]
+    for row in noisy_model.home.read("labelled").where("fold = 0").collect():
+        vector = Vectors.dense(features_of(row.text.decode(), lexicon))
+        points.append((round(float(trees.predictProbability(vector)[1]), 4), row.label))
+    raws = sorted({raw for raw, _ in points})
+    assert len(raws) > 5
+
+    def rate(low: float, high: float) -> float:
+        return np.mean([label for raw, label in points if low <= raw <= high])
+
+    for at, raw in enumerate(raws):
+        expected = max(min(rate(low, high) for high in raws[at:]) for low in raws[: at + 1])
+        assert calibration.predict(raw) == pytest.approx(expected)
+
+
+def test_the_labelled_sample_is_bounded_and_the_same_in_any_order(table):
+    docs, bounded = list(map(example, range(300))), ToxicitySettings(max_labelled=80, n_trees=1)
+    labels = [(number, int(number % 4 == 0)) for number in range(900)]
+    first, second = (
+        ToxicityModel.fit(table(docs[::step], TEXTS), table(labels[::step], LABELS), bounded)
+        for step in (1, -1)
+    )
+    assert first.home.read("labelled").count() == 80
+    assert_same_rows(first.home.read("labelled"), second.home.read("labelled"))
+    assert first.score(table(docs, TEXTS)).where("score BETWEEN 0 AND 1").count() == 300
+
+
+def test_flipping_held_out_labels_changes_no_score(spark, root, table):
+    def scores(flipped: bool) -> list:
+        folder, numbers = root.child(str(flipped)), range(200)
+        is_wrong = [flipped and zlib.crc32(b"%d" % number) % 5 == 0 for number in numbers]
+        labels = [(number, int((number % 4 == 0) != is_wrong[number])) for number in numbers]
+        folder.store("labels.parquet", table(labels, LABELS))
+        folder.store("documents.parquet", table(as_documents(map(example, numbers)), DOCUMENTS))
+        return sorted(toxicity_scores(spark, folder.location).collect())
+
+    honest = scores(flipped=False)
+    assert {row.predicted for row in honest if row.held_out} == {0, 1}
+    assert scores(flipped=True) == honest
+
+
+def test_only_a_small_lexicon_is_broadcast_and_only_if_tasks_cannot_open_it(
+    spark, model, table, configure, monkeypatch
+):
+    docs = table(map(example, range(1000, 1020)), TEXTS)
+    with monkeypatch.context() as patch:
+        patch.delattr(type(spark.sparkContext), "broadcast")
+        expected = model.score(docs).collect()
+    unknown = Mock(from_uri=Mock(side_effect=OSError))
+    monkeypatch.setattr("loanflow.llm.side_tables.FileSystem", unknown)
+    assert_same_rows(model.score(docs), expected)
+    configure({BROADCAST_BYTES: "10"})
+    with pytest.raises(ValueError, match=BROADCAST_BYTES):
+        model.score(docs)
+
+
 @pytest.mark.parametrize("spelling", ["id1ot", "i.d.i.o.t", "idiooooot", "“IDIOT”", "id!0t"])
 def test_obfuscation_is_undone(spelling):
     assert "idiot" in terms_of(f"what an {spelling} here")
 
 
 def test_the_lexicon_is_learned_and_new_texts_get_calibrated_scores(model, table):
-    assert all(model.lexicon[term] > 0.5 for term in [*INSULTS, "zork-"])
+    lexicon = dict(model.lexicon.collect())
+    assert all(lexicon[term] > 0.5 for term in [*INSULTS, "zork-"])
     scored = model.score(table(map(example, range(1000, 1200)), TEXTS))
     assert "Exchange" not in plan_of(scored)
     errors = [row.score - (row.doc_id % 4 == 0) for row in scored.collect()]
@@ -80,7 +213,7 @@ def test_the_lexicon_keeps_every_term_with_enough_evidence(table):
     docs = table([*toxic, *((number, prose(number, 30)) for number in range(12, 60))], TEXTS)
     labels = table([(number, int(number < 12)) for number in range(60)], LABELS)
     lexicon = ToxicityModel.fit(docs, labels, ToxicitySettings(n_trees=1)).lexicon
-    assert len(lexicon.keys() & insults) == len(insults)
+    assert len(dict(lexicon.collect()).keys() & insults) == len(insults)
 
 
 def test_odd_texts_are_scored_alike_by_a_reloaded_model(model, odd_docs, no_docs, root):
@@ -88,6 +221,7 @@ def test_odd_texts_are_scored_alike_by_a_reloaded_model(model, odd_docs, no_docs
     assert scored.where("score BETWEEN 0 AND 0.5").count() == len(ODD_ROWS)
     assert_same_rows(scored.drop("score"), odd_docs.drop("score"))
     model.save(root)
+    ToxicityModel.load(root).save(root)
     assert_same_rows(ToxicityModel.load(root).score(odd_docs), scored)
     assert model.score(no_docs).collect() == []
 
