@@ -38,8 +38,9 @@ _TASK_BYTES, _GROUP_TOKENS = 24 << 20, 3 << 20
 class PackingRules:
     """A bin holds ``capacity`` tokens, one piece of a cluster and ``max_per_source`` of a source.
 
-    None lifts the limit on sources, as a corpus with only one needs. ``group_size`` documents are
-    packed together, on average.
+    A source with k times as many documents as all others together may have k times as many pieces
+    in a bin, since there is too little to mix it with, and a lone source has no limit. None lifts
+    the limit for all. ``group_size`` documents are packed together, on average.
     """
 
     capacity: int = 2048
@@ -51,6 +52,12 @@ class PackingRules:
         if any(limit is not None and limit < 1 for limit in limits):
             raise ValueError("capacity, max_per_source and group_size must be positive")
 
+    def source_limit(self, n_own: int, n_others: int) -> int | None:
+        """The most pieces in a bin for a source that has ``n_own`` beside ``n_others`` to place."""
+        if self.max_per_source is None or not n_others:
+            return None
+        return max(self.max_per_source, self.max_per_source * n_own // n_others)
+
 
 @dataclass
 class _Bin:
@@ -173,6 +180,9 @@ def best_fit(
     Bins are kept in order of their room. The search starts at the first with enough and goes on
     to its successors until one has no conflict; equally tight bins are tried oldest first.
     """
+    remainders = Counter(source for size, source in zip(sizes, sources) if size < rules.capacity)
+    n_remainders = remainders.total()
+    limits = {source: rules.source_limit(n, n_remainders - n) for source, n in remainders.items()}
     bins: list[_Bin] = []
     by_room: list[tuple[int, int]] = []
     for size, source, cluster in zip(sizes, sources, clusters):
@@ -187,7 +197,7 @@ def best_fit(
         chosen = bins[number]
         chosen.clusters |= cluster
         chosen.per_source[source] += 1
-        if chosen.per_source[source] == rules.max_per_source:
+        if chosen.per_source[source] == limits.get(source):
             chosen.closed_sources |= source
         if room > size:
             insort(by_room, (room - size, number))

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
@@ -54,12 +55,15 @@ def test_each_piece_goes_to_the_tightest_bin_without_a_conflict(pieces, max_per_
     bins = []
     placements = best_fit(*zip(*pieces), PackingRules(10, max_per_source))
     for (size, source, cluster), placement in zip(pieces, placements, strict=True):
+        is_own = [other == source for length, other, _ in pieces if length < 10]
+        odds = None if all(is_own) else Fraction(is_own.count(True), is_own.count(False))
+        limit = None if None in (max_per_source, odds) else int(max_per_source * max(odds, 1))
         options = [
             (-used, number)
             for number, members in enumerate([*bins, []])
             if (used := sum(member[0] for member in members)) + size <= 10
             and not (cluster and any(member[2] == cluster for member in members))
-            and not (source and sum(member[1] == source for member in members) == max_per_source)
+            and not (source and sum(member[1] == source for member in members) == limit)
         ]
         used, number = min(options)
         assert placement == (number, -used)
@@ -79,6 +83,17 @@ def test_hot_sources_clusters_and_repeated_rows_pack_alike_in_any_order(table):
     assert_same_rows(pack(table(items[::-1], ITEMS).repartition(3), rules), pieces)
 
 
+@pytest.mark.parametrize("n_rare, limit", [(0, None), (100, 27)])
+def test_a_dominant_source_still_fills_its_bins(table, n_rare, limit):
+    rng, rules = random.Random(0), PackingRules(200)
+    items = [(n, "rare" if n < n_rare else "hot", n, rng.randint(5, 40)) for n in range(1000)]
+    pieces = pack(table(items, ITEMS), rules).collect()
+    lengths = [(item[0], item[3]) for item in items]
+    assert checked_fill(pieces, lengths, PackingRules(200, limit)) > 0.98
+    rare = Counter(piece.bin_id for piece in pieces if piece.source == "rare")
+    assert max(rare.values(), default=0) <= rules.max_per_source
+
+
 def test_sequences_hold_every_token_of_odd_documents(table, with_clashes, encoder, tokenizer):
     docs, rules = with_clashes(table(as_documents(ODD_ROWS), DOCUMENTS)), PackingRules(512)
     placements = pack_documents(docs, encoder, rules)
