@@ -22,13 +22,18 @@ def profiles(spark):
     return LanguageProfiles.fit(spark.createDataFrame(rows, LABELLED))
 
 
-def profile_of(text: str) -> np.ndarray:
-    """Bind and bundle one trigram at a time."""
+def profile_of(text: str, length: int | None = None) -> np.ndarray:
+    """Bind and bundle one trigram at a time, with the weights scaled to a ``length`` if given."""
     letters = "".join(letter if letter.isalpha() else " " for letter in text.lower())
     spaced, total = re.sub(" +", " ", f" {letters} "), np.zeros(2048)
-    for trigram, count in Counter(zip(spaced, spaced[1:], spaced[2:])).items():
+    counts = Counter(zip(spaced, spaced[1:], spaced[2:]))
+    weights = [round(math.sqrt(count)) for count in counts.values()]
+    if length:
+        norm = math.sqrt(sum(weight**2 for weight in weights))
+        weights = [math.ceil(length * weight / norm) for weight in weights]
+    for trigram, weight in zip(counts, weights):
         a, b, c = letter_vectors([ord(letter) for letter in trigram], 2048, seed=0).astype(int)
-        total += round(math.sqrt(count)) * np.roll(a, 2) * np.roll(b, 1) * c
+        total += weight * np.roll(a, 2) * np.roll(b, 1) * c
     return total
 
 
@@ -44,6 +49,16 @@ def test_odd_texts_get_the_cosine_of_a_plainly_built_profile(profiles, odd_docs)
     assert_same_rows(profiles.identify(odd_docs).select("doc_id", "lang_pred", "score"), expected)
 
 
+def test_a_prototype_is_the_sum_of_its_texts_equally_weighted_profiles(table):
+    rows = [(prose(seed, 1 + 20 * seed, lang), lang) for lang in SYLLABLES for seed in range(4)]
+    rows += [rows[0], ("", "en"), (None, "de"), ("12 34", "xx"), (prose(9, 9), None)]
+    fitted = LanguageProfiles.fit(table(rows, LABELLED).repartition(3))
+    assert fitted.languages == sorted(SYLLABLES)
+    for language, prototype in zip(fitted.languages, fitted.prototypes):
+        expected = sum(profile_of(text or "", 1024) for text, lang in rows if lang == language)
+        assert prototype == pytest.approx(expected, abs=1e-6)
+
+
 def test_short_unseen_texts_are_identified_also_by_a_reloaded_model(profiles, table, root):
     rows = [(prose(100 + seed, 8, lang).upper(), lang) for lang in SYLLABLES for seed in range(30)]
     rows += [("3.14 ... 😀", "und"), ("? " * 300_000 + prose(1, 9, "ru"), "ru")]
