@@ -19,11 +19,18 @@ def flag_defaults(reports: DataFrame) -> DataFrame:
 
 
 def observed_reports(
-    reports: DataFrame, horizon: int = HORIZON, keys: Sequence[str] = (LOAN,)
+    reports: DataFrame,
+    horizon: int = HORIZON,
+    keys: Sequence[str] = (LOAN,),
+    tie_breaks: Sequence[str] = (),
 ) -> DataFrame:
-    """Each loan's first ``horizon`` reports, numbered as ``row_no``, cut to the label inputs."""
-    order = [F.asc_nulls_last(name) for name in REPORT_ORDER]
-    return first_rows(reports.select(*keys, *REPORT_ORDER), keys, order, horizon, "row_no")
+    """Each loan's first ``horizon`` reports, numbered as ``row_no``, cut to the label inputs.
+
+    Any ``tie_breaks`` are kept too, and decide among reports that are otherwise equal.
+    """
+    names = [*REPORT_ORDER, *tie_breaks]
+    order = [F.asc_nulls_last(name) for name in names]
+    return first_rows(reports.select(*keys, *names), keys, order, horizon, "row_no")
 
 
 def label_aggregates() -> list[Column]:

@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanflow.frames import materialize, small_table
-from loanflow.operators.combine import lookup_join
+from loanflow.operators.combine import lookup_join, row_bytes
 from loanflow.operators.ranking import first_rows
+from loanflow.session import rows_per_task
 from loanflow.sources import files
 from loanflow.sources.storage import DataRoot
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 _PART, _VERSION, _STATE = "part", "_version", "_state"
 
+# Up to this many keys are written into a scan. Bloom filters are made so sharp that even then
+# about nine in ten row groups without any of them go unread.
+_MAX_PUSHED_KEYS = 1000
+_FALSE_POSITIVE_RATE = 0.1 / _MAX_PUSHED_KEYS
+
 # The folders that make up each partition, by its number as text.
 Folders = dict[str, list[str]]
 
@@ -35,6 +41,7 @@ class KeyedTable:
     keys: Sequence[str]
     partition: Column | int = 0
     max_changes: int = 24
+    row_group_rows: int = 100_000
 
     @property
     def version(self) -> int | None:
@@ -54,15 +61,24 @@ class KeyedTable:
     ) -> DataFrame:
         """The newest row of each key in ``wanted``, among the rows that satisfy ``where``.
 
-        ``on`` may be just the leading keys, if they settle the partition. Files are sorted by key,
-        so the range of the first key also skips row groups within the partitions that are read.
+        ``on`` may be just the leading keys, if they settle the partition. Within the partitions
+        that are opened, files are sorted and have Bloom filters of the first key. A short list
+        thus reads only the row groups that hold its keys, and a long one those in its range.
         """
-        lead = F.col(self.keys[0])
-        parts, low, high = wanted.agg(F.collect_set(self._part()), F.min(lead), F.max(lead)).first()
-        rows = self._stacked(_only(self._state()["folders"], parts))
-        rows = rows.where(lead.between(low, high)).where(where)
-        on = on or self.keys
-        return self._newest(lookup_join(rows, wanted.select(*on), on, "left_semi"))
+        folders, lead = self._state()["folders"], F.col(self.keys[0])
+        if not folders:
+            return self._stacked(folders).drop(_VERSION)
+        keys = wanted.select(*(on or self.keys))
+        extent = F.collect_set(self._part()), F.min(lead), F.max(lead)
+        size = F.count("*"), F.zeroifnull(F.sum(row_bytes(keys)))
+        parts, low, high, n_keys, n_bytes = keys.agg(*extent, *size).first()
+        if n_keys <= min(_MAX_PUSHED_KEYS, rows_per_task(self.root.spark)):
+            # A null matches no row, and in the list it would switch the Bloom filters off.
+            is_candidate = lead.isin({key for (key,) in keys.select(lead).collect()} - {None})
+        else:
+            is_candidate = lead.between(low, high)
+        rows = self._stacked(_only(folders, parts)).where(is_candidate).where(where)
+        return self._newest(lookup_join(rows, keys, keys.columns, "left_semi", n_bytes))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
@@ -106,7 +122,15 @@ class KeyedTable:
         name = f"{version:010d}-{kind}"
         placed = rows.withColumns({_VERSION: F.lit(version), _PART: self._part()})
         in_order = placed.hint("rebalance", _PART).sortWithinPartitions(_PART, *self.keys)
-        self.root.store(name, in_order, [_PART])
+        options = {
+            "parquet.block.row.count.limit": self.row_group_rows,
+            f"parquet.bloom.filter.enabled#{self.keys[0]}": True,
+            f"parquet.bloom.filter.fpp#{self.keys[0]}": _FALSE_POSITIVE_RATE,
+            # Each row group gets the smallest filter that suffices, halving from 1 MB.
+            "parquet.bloom.filter.adaptive.enabled": True,
+            f"parquet.bloom.filter.candidates.number#{self.keys[0]}": 11,
+        }
+        self.root.store(name, in_order, [_PART], options)
         written = files.list_names(self.root.spark, self.root.path(name), f"{_PART}=*")
         return {folder.partition("=")[2]: [name] for folder in written}
 

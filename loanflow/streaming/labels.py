@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loanflow.frames import materialize
+from loanflow.operators.combine import tagged, union_all
 from loanflow.operators.labels import HORIZON, label_aggregates, observed_reports
 from loanflow.schemas import DEFAULTED, HAS_PROGRESS, LOAN, PERFORMANCE, PROGRESS, REPORT_ORDER
 from loanflow.sources.buckets import bucket_of
@@ -25,20 +26,26 @@ _SCHEMA = (
 def start_labelling(
     reports: DataFrame, root: DataRoot, horizon: int = HORIZON, interval: str | None = None
 ) -> StreamingQuery:
-    """After each batch, store new labels for the loans that it mentions.
+    """After each batch, store new labels for the loans whose observed reports it changes.
 
     A report beyond a loan's first ``horizon`` can never get back among them, so those are all the
     state a loan needs, and they are stored beside its labels. A batch is cut to them before it is
     shuffled, which a keyed state operator would not do for a hot loan.
+
+    A loan that gets only reports beyond its horizon is not written again. In a seasoned book,
+    that is most loans of every month.
     """
     table = _table(root)
 
     def relabel(batch: DataFrame) -> DataFrame:
         arrived = materialize(observed_reports(batch, horizon))
         known = table.lookup(arrived.where("row_no = 1")).select(LOAN, F.inline("observed"))
-        observed = observed_reports(arrived.drop("row_no").unionByName(known), horizon)
+        both = union_all(*tagged({False: known, True: arrived.drop("row_no")}, "is_new"))
+        observed = observed_reports(both, horizon, tie_breaks=["is_new"])
         state = F.collect_list(F.struct(*REPORT_ORDER)).alias("observed")
-        return observed.groupBy(LOAN).agg(*label_aggregates(), state)
+        has_changed = F.bool_or("is_new").alias("has_changed")
+        loans = observed.groupBy(LOAN).agg(*label_aggregates(), state, has_changed)
+        return loans.where("has_changed").drop("has_changed")
 
     writer = reports.select(LOAN, *REPORT_ORDER).writeStream.foreachBatch(table.sink(relabel))
     return start(writer, root, LIVE_LABELS, interval)
