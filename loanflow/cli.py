@@ -238,6 +238,12 @@ def _retrain(root: DataRoot, args: Namespace) -> Outcome:
     return contest.groupBy(schemas.FLAG, "promoted").count()
 
 
+@_job("rollback", "input")
+def _rollback(root: DataRoot, args: Namespace) -> Outcome:
+    """Go back to the model before the current one, and store how new loans' scores change."""
+    return retrain.roll_back(root, args.input).describe("score_change")
+
+
 @_job("explain", *_DATASET)
 def _explain(root: DataRoot, args: Namespace) -> Outcome:
     """Store what each feature adds to each labelled loan's risk under the current model."""

@@ -1,4 +1,4 @@
-"""Keeping the saved model good: more boosting rounds, or a refit on a grown loan book."""
+"""Keeping the saved model good: more boosting rounds, a refit on a grown book, or a step back."""
 
 from dataclasses import asdict
 
@@ -14,14 +14,14 @@ from loanflow.operators.labels import label_loans
 from loanflow.operators.metrics import ranking_metrics
 from loanflow.operators.splits import DatasetSplit, modelling_table, split_rows
 from loanflow.plans.labels import LabelTables
-from loanflow.plans.score import Scorer
+from loanflow.plans.score import Scorer, distinct_loans
 from loanflow.plans.train import SCORES, VALIDATION_CURVE
-from loanflow.plans.versions import current_version, make_current, new_version
-from loanflow.schemas import DEFAULTED, FLAG, LOAN, MODEL_COLUMNS, SCORE, TRAIN, VAL
+from loanflow.plans.versions import current_version, earlier_version, make_current, new_version
+from loanflow.schemas import DEFAULTED, FLAG, LOAN, MODEL_COLUMNS, MODEL_INPUT, SCORE, TRAIN, VAL
 from loanflow.sources.loan_files import LoanFiles
 from loanflow.sources.storage import DataRoot
 
-CONTEST, DECISION = "contest", "decision.json"
+CONTEST, DECISION, SCORE_CHANGES = "contest", "decision.json", "score_changes"
 
 
 def store_version(version: DataRoot, scorer: Scorer, dataset: DataFrame) -> DataFrame:
@@ -103,6 +103,25 @@ def retrain_and_promote(
     ).withColumn("promoted", F.lit(promoted))
 
 
+def roll_back(root: DataRoot, new_loans: str) -> DataFrame:
+    """Withdraw the current model in favour of the one that it replaced; its folder stays.
+
+    Stores and returns each of the ``new_loans`` once, with its ``withdrawn_score``, its ``score``
+    from now on and the ``score_change``. The earlier model becomes current only after it has scored
+    them all, so a stop or a damaged version leaves the current one in place.
+    """
+    root.protect([new_loans], [SCORE_CHANGES])
+    earlier = earlier_version(root)
+    restored, withdrawn = Scorer.saved_in(earlier), Scorer.load(root)
+    loans = materialize(distinct_loans(root.read(new_loans, MODEL_INPUT)))
+    before = withdrawn.score(loans).withColumnRenamed(SCORE, "withdrawn_score")
+    both = before.join(restored.score(loans).select(LOAN, SCORE), LOAN)
+    change = F.col(SCORE) - F.col("withdrawn_score")
+    changes = root.write(SCORE_CHANGES, both.withColumn("score_change", change))
+    make_current(root, earlier, withdraw=True)
+    return changes
+
+
 def _combined_dataset(
     version: DataRoot, book: LoanFiles, later: LoanFiles, split: DatasetSplit
 ) -> DataFrame:

@@ -31,7 +31,7 @@ from loanflow.queries.tables import path_of, raw_book, stored_book, table
 from loanflow.schemas import CREDIT_SCORE, DEFAULTED, FLAG, LOAN, PROGRESS, SCORE, TRAIN, VAL
 from loanflow.sources.storage import DataRoot
 
-# Single fits run all 100 rounds, except the one that `continue_training` goes on to extend.
+# Single fits run all 100 rounds, except a first version that is then extended or replaced.
 SETTINGS = BoostingSettings()
 OPENING_ROUNDS = 10
 
@@ -197,6 +197,14 @@ FROM combined ANTI JOIN (FROM ({BUILD_DATASET_SQL}) WHERE flag = 'train') USING
 WHERE flag <> 'train'"""
 
 
+def model_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """How each new loan's score changes when a full model gives way to the short one before it."""
+    root, loans = DataRoot.scratch(spark, "rollback"), dataset(spark, folder)
+    for settings in (replace(SETTINGS, n_rounds=OPENING_ROUNDS), SETTINGS):
+        retrain.fit_version(root, loans, settings)
+    return retrain.roll_back(root, path_of(folder, "new_loans"))
+
+
 def expected_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled loan's default probability, loss share on default, and loss to expect."""
     root, loans = DataRoot.scratch(spark, "expected-loss"), dataset(spark, folder)

@@ -110,6 +110,14 @@ def test_a_fitted_model_can_be_extended_explained_priced_and_challenged(run, con
     assert {"model", "feature_state", "decision.json"} <= names_in(folder / "versions" / "3")
 
 
+def test_a_model_can_be_withdrawn(run, converted, odd_book):
+    for n_rounds in (1, 2):
+        run("fit", "--resume", f"--rounds={n_rounds}", "--depth=2")
+    run("rollback", "--input", path_of(odd_book, "new_loans"))
+    assert Scorer.load(converted).model.settings["n_rounds"] == 1
+    assert converted.read("score_changes").count() == 300
+
+
 def test_histories_are_looked_up_in_the_converted_reports(run, converted, odd_book):
     run("histories", "--loans", "L00001", "L00002")
     sql = f"FROM ({TYPED_REPORTS_SQL}) WHERE loan_sequence_number IN ('L00001', 'L00002')"

@@ -56,6 +56,7 @@ def results(spark, odd_book):
         models.resume_full_search,
         models.retrain_and_promote,
         models.continue_training,
+        models.model_rollback,
         models.train_and_evaluate,
         models.train_and_evaluate_from_text,
         models.tune_hyperparameters,
@@ -255,6 +256,16 @@ def test_retraining_compares_both_models_on_loans_that_neither_saw(results, odd_
     assert set(contest.promoted) == {new > old} and min(old, new) > 0.8
 
 
+def test_a_rollback_withdraws_the_scores_that_new_loans_had(results):
+    changes, scored = (
+        results[analysis].sort_values(LOAN)
+        for analysis in (models.model_rollback, models.score_new_loans)
+    )
+    assert list(changes[LOAN]) == list(scored[LOAN])
+    assert list(changes.withdrawn_score) == pytest.approx(list(scored.score))
+    assert changes.score.between(0, 1).all() and changes.score_change.any()
+
+
 def test_expected_losses_multiply_chance_share_and_amount(results, odd_book):
     losses = results[models.expected_loss]
     _, expected = run_sql(odd_book, models.REALIZED_SHARES_SQL)

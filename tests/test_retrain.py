@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from loanflow.models.boosting import BoostingSettings
 from loanflow.plans import retrain
 from loanflow.plans.labels import LabelTables
-from loanflow.plans.score import Scorer
-from loanflow.plans.versions import current_version, make_current, new_version
+from loanflow.plans.score import Scorer, score_new_loans
+from loanflow.plans.versions import current_version, earlier_version, make_current, new_version
 from loanflow.queries.splits import dataset
-from loanflow.queries.tables import raw_book, stored_book
+from loanflow.queries.tables import path_of, raw_book, stored_book
 from loanflow.schemas import LOAN
 from loanflow.sources.storage import DataRoot
 from tests.comparing import assert_same_rows
@@ -64,3 +64,41 @@ def test_an_unfinished_version_is_neither_current_nor_used_again(spark, root, tm
         assert current_version(root) == version
     with pytest.raises(ValueError, match="not a version"):
         make_current(root, DataRoot(spark, str(tmp_path_factory.mktemp("elsewhere"))))
+
+
+def test_a_rollback_restores_the_earlier_scores_and_reports_the_change(root, loans, odd_book):
+    new_loans, scores = path_of(odd_book, "new_loans"), []
+    for settings in (TINY, BoostingSettings(max_depth=3, n_rounds=2)):
+        retrain.fit_version(root, loans, settings)
+        scores.append(score_new_loans(root, new_loans).collect())
+    changes = retrain.roll_back(root, new_loans)
+    expected = [
+        (*later, first.score, first.score - later.score)
+        for first, later in zip(*map(sorted, scores), strict=True)
+    ]
+    assert_same_rows(changes, expected)
+    assert not changes.where("score_change != 0").isEmpty()
+    assert_same_rows(score_new_loans(root, new_loans), scores[0])
+    with pytest.raises(ValueError, match="no earlier version"):
+        retrain.roll_back(root, new_loans)
+
+
+def test_going_back_passes_over_versions_that_lost_or_were_withdrawn(root):
+    first, _never_promoted, third, fourth = (root.child(f"versions/{n}") for n in range(1, 5))
+    for version in (root, first, third):
+        make_current(root, version)
+    assert earlier_version(root) == first
+    make_current(root, first, withdraw=True)
+    assert (earlier_version(root), current_version(root)) == (root, first)
+    for version in (fourth, root, root):
+        make_current(root, version)
+    assert (earlier_version(root), current_version(root)) == (fourth, root)
+
+
+def test_a_version_that_cannot_be_loaded_is_not_returned_to(root, odd_book):
+    empty, current = root.child("versions/1"), root.child("versions/2")
+    for version in (empty, current):
+        make_current(root, version)
+    with pytest.raises(Exception, match="versions/1"):
+        retrain.roll_back(root, path_of(odd_book, "new_loans"))
+    assert current_version(root) == current
