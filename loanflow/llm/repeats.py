@@ -32,6 +32,7 @@ from loanflow.llm.batches import bounds_of, chunks, cut_bytes, flat_bytes, range
 from loanflow.llm.minimizers import Runs, window_runs
 from loanflow.llm.suffix_sort import WORD_BYTES, rank_suffixes
 from loanflow.operators.combine import lookup_join
+from loanflow.session import rows_per_task
 
 # A run of windows, placed by its shard and its start there. One without bytes is a known repeat.
 _RUN = pa.schema(
@@ -86,7 +87,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     Rows that share an id are ordered by text, so the second of two equal rows is a repeat. Rows
     without an id come last. Other columns are not read.
     """
-    sharded = into_shards(docs, search.shard_bytes)
+    sharded, n_shards = into_shards(docs, search.shard_bytes)
 
     def shards() -> GroupedData:
         """Each call gives an equal plan, so Spark shuffles the texts once and reuses that."""
@@ -94,10 +95,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
     steps, run_schema = _Steps(search), from_arrow_schema(_RUN)
     anchors = shards().applyInArrow(lambda rows: steps.count_anchors(rows), _ANCHORS)
-    recurring = (
-        anchors.withColumn("n_runs", F.sum("n_runs").over(Window.partitionBy("key")))
-        .where("n_runs > 1")
-        .select("shard", "key", (F.col("n_runs") > search.max_anchor_runs).alias("crowded"))
+    recurring = recurring_anchors(anchors, n_shards).select(
+        "shard", "key", (F.col("n_runs") > search.max_anchor_runs).alias("crowded")
     )
     runs = (
         shards()
@@ -117,11 +116,25 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     )
 
 
-def into_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """``shard``, ``doc_id`` and the bytes of ``text``, with about ``shard_bytes`` in a shard.
+def recurring_anchors(anchors: DataFrame, n_shards: int) -> DataFrame:
+    """Each shard's anchors that have several runs in the corpus, with that total as ``n_runs``.
 
-    A hash of the id picks the shard. Rows that share an id, or have none, and would overfill it
-    get further shards instead, which ascend with their texts.
+    A common anchor has a row for every shard. While so many fit one task, a window adds them up in
+    one shuffle. Beyond that, the totals are aggregated and joined back with common anchors salted.
+    """
+    if n_shards <= rows_per_task(anchors.sparkSession):
+        total = F.sum("n_runs").over(Window.partitionBy("key"))
+        return anchors.withColumn("n_runs", total).where("n_runs > 1")
+    anchors = materialize(anchors)
+    totals = anchors.groupBy("key").agg(F.sum("n_runs").alias("n_runs")).where("n_runs > 1")
+    return lookup_join(anchors.drop("n_runs"), materialize(totals), ["key"], "inner")
+
+
+def into_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """``shard``, ``doc_id`` and the bytes of ``text``, and how many shards there are.
+
+    A hash of the id picks a shard of about ``shard_bytes``. Rows that share an id, or have none,
+    and would overfill it get further shards instead, which ascend with their texts.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes(F.col("text")).alias("text"))
     # A struct joins on null ids too.
@@ -137,18 +150,19 @@ def into_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
     n_shards = max(math.ceil((n_bytes - overfull_bytes) / shard_bytes), 4 * n_cores)
     hashed = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int").alias("shard")
     if not overfull_bytes:
-        return texts.select(hashed, "*")
+        return texts.select(hashed, "*"), n_shards
 
+    n_further = math.ceil(overfull_bytes / shard_bytes)
     overfull = materialize(by_id.where("overfull").select("key"))
     others = lookup_join(keyed, overfull, ["key"], "left_anti").select(hashed, *texts.columns)
     # Equal rows may come in any order, so the task that read them can tell them apart.
     ranged = (
         lookup_join(keyed, overfull, ["key"], "left_semi")
         .withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(math.ceil(overfull_bytes / shard_bytes), *texts.columns, "origin")
+        .repartitionByRange(n_further, *texts.columns, "origin")
         .select((n_shards + F.spark_partition_id()).alias("shard"), *texts.columns)
     )
-    return others.union(materialize(ranged))
+    return others.union(materialize(ranged)), n_shards + n_further
 
 
 class _Shard:
