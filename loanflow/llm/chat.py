@@ -10,6 +10,7 @@ one that already has backslashes there. No text can forge a turn, the escape can
 and all other text stays exactly as it is.
 """
 
+import codecs
 import re
 from dataclasses import dataclass
 
@@ -24,6 +25,9 @@ _ORDER = ["unnumbered", "turn", "role", "text"]
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
+# An encoding in which every code point takes the same number of bytes.
+_WIDE, _WIDE_BYTES = "UTF-32", 4
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -136,11 +140,18 @@ def parse_turns(
 
 
 def trained_texts(text: Column, spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """What lies under the loss mask of a formatted text, unescaped, as an array in order."""
-    return F.transform(
-        spans,
-        lambda span: template.unescape(F.substr(text, span.start + 1, span.end - span.start)),
-    )
+    """What lies under the loss mask of a formatted text, unescaped, as an array in order.
+
+    In UTF-8 every span would be sought from the start of the text, so they are cut from one copy
+    of fixed width. Each gets a byte order mark for the decoder, which would otherwise eat its own.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        piece = F.substr(wide, _WIDE_BYTES * span.start + 1, _WIDE_BYTES * (span.end - span.start))
+        return template.unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), _WIDE))
+
+    encoded_once = F.array(F.encode(text, _WIDE))
+    return F.transform(encoded_once, lambda wide: F.transform(spans, lambda s: cut(wide, s)))[0]
 
 
 def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from loanflow.llm.chat import ChatTemplate, format_chats, parse_turns
+from loanflow.llm.chat import ChatTemplate, format_chats, parse_turns, trained_texts
 from loanflow.llm.documents import SCHEMAS, text_table
 from loanflow.llm.queries import chat_digests
 from tests.comparing import assert_same_rows, plan_of
@@ -93,6 +93,13 @@ def test_parts_join_to_the_text_and_loss_mask_of_the_whole_conversation(table):
     assert joined(3) == joined(1024)
 
 
+def test_byte_order_marks_under_the_loss_mask_are_kept(table):
+    texts = ["\ufeff", "\ufeff\ufeffa", "\ufffeb", "\0", "", "\U0010ffff\ufeff"]
+    rows = [(1, turn, "assistant", text) for turn, text in enumerate(texts)]
+    trained = trained_texts(F.col("text"), F.col("loss_spans"))
+    assert format_chats(table(rows, TURNS)).select(trained).collect() == [(texts,)]
+
+
 def test_no_turns_give_no_rows(table):
     assert chat_digests(table([], TURNS)).collect() == []
 
