@@ -44,7 +44,8 @@ _FORMS = (
     rf"(t)n?({_VALUE})n?c",  # <a>v</a>
     rf"\((s),({_VALUE})\)",  # put("a", v)
     rf"(w)\(({_VALUE})\)",  # setA(v)
-    r"(w)b()",  # a = something computed
+    r"v(w)wb()",  # var a string = something computed
+    r"(w)(?::w(?:\[w\])?)?b()",  # a = something computed, a: type = something computed
 )
 _ASSIGNMENT = re.compile("|".join(_FORMS))
 _INTERPOLATION = re.compile(r"\$?\{[A-Za-z_][\w.]*\}")
@@ -52,6 +53,12 @@ _INTERPOLATION = re.compile(r"\$?\{[A-Za-z_][\w.]*\}")
 # The rest of an unquoted setting: up to white space, a closing separator or the next setting.
 _REST_OF_SETTING = re.compile(r"(?:[^\s;,]|[;,](?!\s|\Z|\w++=))*+")
 
+# Further words of such a setting. They must reach a comment or the end of the line, without the
+# punctuation of a sentence, an option or another setting on the way.
+_LATER_WORDS = re.compile(
+    r"(?:[ \t]++(?![#;]|//|--|[\w.-]++[:=])\S++(?<![.,;]))++(?=[ \t]*+(?:[#;\r\n]|//|\Z))"
+)
+
 URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")
 
 # How deep strings and blocks are searched for assignments of their own.
@@ -59,15 +66,19 @@ _MAX_NESTING = 6
 
 
 class Term(NamedTuple):
-    """A ``quoted`` literal, a ``reference`` to a name, or a ``bare`` word that may be either."""
+    """A ``quoted`` literal, a ``reference`` to a name, or a ``bare`` word that may be either.
+
+    ``later_words`` belong to a bare value, but do not tell it from prose as its first word does.
+    """
 
     kind: str
     text: str
     start: int
+    later_words: str = ""
 
     @property
     def end(self) -> int:
-        return self.start + len(self.text)
+        return self.start + len(self.text) + len(self.later_words)
 
 
 class Assignment(NamedTuple):
@@ -108,8 +119,7 @@ def _parsed(text: str, offset: int, nesting: int) -> Iterator[Assignment]:
             for name, token in zip(names, value[::2]):
                 yield Assignment(name, list(_terms(token, offset)))
         elif kinds[target : form.end()] in ("w:w", "wbw") and opens_line and not offset:
-            whole = value[0]["w"] + _REST_OF_SETTING.match(text, value[0].end("w"))[0]
-            yield Assignment(names[0], [Term("bare", whole, value[0].start())])
+            yield Assignment(names[0], [_setting(text, value[0])])
         elif kinds[target + 1] != "(" or names[0].rpartition(".")[2].startswith(("set", "with")):
             yield Assignment(names[0], [term for token in value for term in _terms(token, offset)])
     for token in tokens if nesting else ():
@@ -117,6 +127,13 @@ def _parsed(text: str, offset: int, nesting: int) -> Iterator[Assignment]:
             yield from _parsed(*_unquoted(token, offset), nesting - 1)
 
 
+def _setting(text: str, token: re.Match) -> Term:
+    """An unquoted value, whole. In ``a=v``, as a shell reads it, white space ends the value."""
+    start, end = token.start(), _REST_OF_SETTING.match(text, token.end("w")).end()
+    later = text[start - 1].isspace() and _LATER_WORDS.match(text, end)
+    return Term("bare", text[start:end], start, later[0] if later else "")
+
+
 def _unquoted(token: re.Match, offset: int) -> tuple[str, int]:
     """What a string or block holds, and where that starts."""
     if token.lastgroup == "y":

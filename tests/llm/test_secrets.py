@@ -71,6 +71,12 @@ def test_assignments_are_read_in_many_syntaxes(text):
     "template, secret",
     [
         ("password: {}\nport: 1", "t0p!Sec&more9"),
+        ("password: {}\r\nport: 1", "t0p!Sec and more9"),
+        ("[db]\npwd = {}  ; rotated monthly", "t0p!Sec & m#re"),
+        ("- passphrase: {} # old", "t0p!Sec horse\tstaple"),
+        ("pwd: {} user: ann", "t0p!Sec"),
+        ("Password: {} was all that the note said.", "t0p!Sec"),
+        ("DB_PASS={} ./run now", "t0p!Sec"),
         ("export DB_PASS={}; run", "t0p!Sec?a,b<9>"),
         ("tls:\n  private_key: |\n    {}\n  port: 1", "-----BEGIN-----\n    bWFkZSB1cA==\n    ---"),
     ],
@@ -88,6 +94,8 @@ def test_settings_and_blocks_are_found_whole(template, secret):
         ('PART=t0p!Sec\nAUTH="${PART}"', ["t0p!Sec"]),
         ('a = "0ld!One"\na = "t0p!Sec"\npwd = a\na = "n3w!One"', ["t0p!Sec"]),
         ('a = "t0p!Sec"\na = read()\npwd = a', []),
+        ('a = "t0p!Sec"\na: str = read()\npwd = a', []),
+        ('a = "t0p!Sec"\nvar a string = read()\npwd = a', []),
         ('a = "t0p!Sec"\ntitle = a', []),
     ],
 )
@@ -95,6 +103,38 @@ def test_constants_are_followed_to_their_targets(text, literals):
     assert parsed(text) == [("propagated", literal) for literal in literals]
 
 
+PLAIN_NAMES, SENSITIVE_NAMES = ["left", "right", "title"], ["db_pwd", "clientCredentials"]
+NAMES = st.sampled_from(PLAIN_NAMES + SENSITIVE_NAMES)
+STATEMENTS = st.tuples(
+    st.sampled_from(["{} = ", "const {} = ", "{} := ", "{}: str = ", "var {} string = "]),
+    NAMES,
+    st.lists(NAMES | st.sampled_from(['"t0!"', "'Zx9'", '"t0p!Sec"']), max_size=3),
+)
+
+
+def written_and_run(statements) -> tuple[str, set[tuple[int, int]]]:
+    """A program's text, and the places of the literals that running it puts in sensitive names."""
+    text, values, leaked = "", {}, set()
+    for form, name, operands in statements:
+        text, value = text + form.format(name), []
+        operands = [operand for operand in operands if operand in values or operand[0] in "\"'"]
+        for number, operand in enumerate(operands):
+            text += " + " * bool(number) + operand
+            value += values.get(operand, [(len(text) - len(operand) + 1, len(text) - 1)])
+        text += ";\n" if operands else "read();\n"
+        values[name] = value
+        if name in SENSITIVE_NAMES and sum(end - start for start, end in value) >= 6:
+            leaked |= set(value)
+    return text, leaked
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(STATEMENTS, min_size=3, max_size=9))
+def test_the_literals_found_are_those_that_running_the_program_leaks(statements):
+    text, leaked = written_and_run(statements)
+    assert [(secret.start, secret.end) for secret in secrets_in(text)] == sorted(leaked)
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -122,7 +162,7 @@ def test_hostile_texts_take_linear_time():
     started = time.process_time()
     for piece in [*"""a=" a= x+ ' <a> ${ \\ a- A""".split(), "a = a + a\n", '"a" ', "\n"]:
         secrets_in(f"a = 'Zz1!'\npwd = {piece * 20_000}1\npwd = a")
-    for piece in ["a,", "a;", " a: |\n", "://a:", "a=a&"]:
+    for piece in ["a,", "a;", " a: |\n", "://a:", "a=a&", "a: b c ", "a: b c d.\n"]:
         secrets_in(f"pwd: a\n{piece * 20_000}")
     assert time.process_time() - started < 20
 
