@@ -75,6 +75,8 @@ _OPTIONS = {
     "depth": {"type": int, "default": BoostingSettings.max_depth},
     "patience": {"type": int, "default": PATIENCE, "help": "rounds without gain that end a fit"},
     "loans": {"nargs": "+", "required": True, "help": "loan numbers"},
+    "halving": {"type": int, "help": "race the random trials, keeping one in so many each leg"},
+    "first-rounds": {"type": int, "default": Search.first_rounds, "help": "a race's first leg"},
     "objective": {"choices": list(OBJECTIVES), "default": Search.objective},
     "approximate": {"action": "store_true", "help": "score trials without sorting the loans"},
     "seed": {"type": int, "default": Search.seed},
@@ -86,7 +88,7 @@ _OPTIONS = {
 _RAW_FILES = ("origination-file", "performance-file")
 _TABLES = ("origination", "performance", "test-size", "train-share")
 _DATASET = (*_TABLES, "text", "resume")
-_TRIALS = ("random-trials", "guided-trials", "concurrent-trials")
+_TRIALS = ("random-trials", "guided-trials", "concurrent-trials", "halving", "first-rounds")
 _SEARCH = (*_TRIALS, "max-rounds", "max-depth", "patience", "objective", "approximate", "seed")
 _STREAM = ("input", "interval", "max-files")
 
@@ -152,6 +154,8 @@ def _search(args: Namespace) -> Search:
         concurrent_trials=args.concurrent_trials,
         approximate=args.approximate,
         patience=args.patience,
+        halving=args.halving,
+        first_rounds=args.first_rounds,
     )
 
 

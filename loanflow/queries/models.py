@@ -39,6 +39,7 @@ OPENING_ROUNDS = 10
 FULL_SEARCH = Search(concurrent_trials=8)
 QUICK_SEARCH = Search(n_random=2, n_guided=1)
 RECORDED_SEARCH = replace(QUICK_SEARCH, long_first_trial=True)
+HALVING_SEARCH = replace(FULL_SEARCH, n_random=9, n_guided=0, halving=3)
 
 
 def prepared_loans(spark: SparkSession, folder: str) -> tuple[FeatureModel, DataFrame]:
@@ -116,15 +117,22 @@ def time_series_cv(spark: SparkSession, folder: str) -> DataFrame:
     return scores
 
 
-def tune_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
-    """The trials of a `QUICK_SEARCH`; stores them and the best settings."""
+def _trials(spark: SparkSession, folder: str, search: Search) -> DataFrame:
     root = DataRoot.scratch(spark, "tuning")
     preparation, loans = prepared_loans(spark, folder)
-    folds = TrainingSet.of(
-        split_rows(loans, TRAIN), preparation.features, n_folds=QUICK_SEARCH.n_folds
-    )
-    train.tune_settings(root, folds, QUICK_SEARCH)
-    return root.read(train.TRIALS).drop("reused", "best_round", "rounds_run")
+    folds = TrainingSet.of(split_rows(loans, TRAIN), preparation.features, n_folds=search.n_folds)
+    train.tune_settings(root, folds, search)
+    return root.read(train.TRIALS).drop("reused")
+
+
+def tune_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
+    """The trials of a `QUICK_SEARCH`; stores them and the best settings."""
+    return _trials(spark, folder, QUICK_SEARCH).drop("best_round", "rounds_run")
+
+
+def tune_by_halving(spark: SparkSession, folder: str) -> DataFrame:
+    """The trials of a `HALVING_SEARCH`, each as far as it got; stores them and the winner."""
+    return _trials(spark, folder, HALVING_SEARCH)
 
 
 def recursive_feature_elimination(spark: SparkSession, folder: str) -> DataFrame:

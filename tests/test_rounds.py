@@ -12,7 +12,7 @@ from loanflow.models.boosting import RAW_SCORE, BoostingSettings, DefaultModel,
 from loanflow.models.continuation import extend_model
 from loanflow.models.rounds import Booster
 from loanflow.models.training_set import FOLD_WEIGHTS, WEIGHT, TrainingSet
-from loanflow.models.tuning import Search, TrialLog, tune
+from loanflow.models.tuning import Search, SearchSpace, TrialLog, best_trial, tune
 from loanflow.models.validation import CrossValidation, cross_validate, validation_curve
 from tests.comparing import assert_same_rows, rows_of
 from tests.planted import FEATURES, planted_loans
@@ -181,3 +181,56 @@ def test_trials_of_other_loans_or_rules_are_not_reused(loans, folds, root, valid
         (TrainingSet.of(relabelled, FEATURES, n_folds=5), replace(search, patience=5)),
     ]
     assert [tune(*run, trial_log)[0].reused for run in runs] == [False, True, False, False]
+
+
+def test_a_race_fits_no_round_twice_and_each_trial_equals_a_plain_one(folds, root, fitted_trees):
+    space = SearchSpace(max_depth=(1, 2), n_rounds=(1, 4))
+    search = Search(3, 0, space, concurrent_trials=3, halving=3, first_rounds=1)
+    trials = tune(folds, search, TrialLog(root))
+    *dropped, survivor = sorted(trials, key=lambda trial: len(trial.kept))
+    assert [len(trial.kept) for trial in dropped] == [1, 1] and len(survivor.kept) > 1
+    assert survivor.kept[0] >= max(trial.cv_score for trial in dropped)
+
+    resumed = tune(folds, search, TrialLog(root, resume=True))
+    assert resumed == [replace(trial, reused=True) for trial in trials]
+    assert len(fitted_trees) == sum(trial.settings.n_rounds for trial in trials)
+    for trial in (dropped[0], survivor):
+        assert trial.kept == pytest.approx(cross_validate(folds, trial.settings).means)
+
+
+@pytest.fixture
+def legs(monkeypatch):
+    """The settings and rounds of each leg from now on. Means rise by a formula, with ``eta``."""
+    run = []
+
+    def by_formula(validator, n_rounds):
+        run.append((validator.settings, n_rounds))
+        means = [validator.settings.eta + number / 1e9 for number in range(n_rounds)]
+        return CrossValidation(validator.objective, [], means, [])
+
+    monkeypatch.setattr(tuning.Validator, "up_to", by_formula)
+    return run
+
+
+@pytest.mark.parametrize("objective", ["auc", "log_loss"])
+def test_a_race_finds_a_steady_leader_in_a_third_of_the_rounds(folds, legs, objective):
+    search = Search(n_guided=0, objective=objective)
+    plain, raced = tune(folds, search), tune(folds, replace(search, halving=3))
+    assert best_trial(raced) == best_trial(plain)
+    assert 3 * sum(len(trial.kept) for trial in raced) < sum(len(trial.kept) for trial in plain)
+    for whole, cut in zip(plain, raced, strict=True):
+        assert cut.settings == replace(whole.settings, n_rounds=len(cut.kept))
+
+
+def test_a_resumed_race_repeats_no_leg_and_ends_like_an_unbroken_one(folds, root, legs):
+    search = Search(n_random=12, n_guided=2, halving=2)
+    tune(folds, search, TrialLog(root), stop_after=5)
+    resumed = tune(folds, search, TrialLog(root, resume=True))
+    assert len(legs) == len(set(legs))
+    assert [replace(trial, reused=False) for trial in resumed] == tune(folds, search)
+
+
+@pytest.mark.parametrize("rules", [{"halving": 1}, {"halving": 2, "first_rounds": 0}])
+def test_a_race_that_could_not_end_is_refused(rules):
+    with pytest.raises(ValueError):
+        Search(**rules)
