@@ -173,6 +173,18 @@ def test_tuning_marks_its_best_trial(results, loans):
     assert best > brute_force.credit_score_auc(loans[loans.flag == "train"]) - SLACK
 
 
+def test_halving_gives_further_rounds_to_the_leaders_alone(spark, odd_book, loans, monkeypatch):
+    search = replace(models.HALVING_SEARCH, n_random=4, space=SHORT_SPACE, first_rounds=3)
+    monkeypatch.setattr(models, "HALVING_SEARCH", search)
+    trials = stored(models.tune_by_halving(spark, odd_book)).toPandas()
+    assert sorted(trials.trial_no) == [1, 2, 3, 4]
+    assert (trials.rounds_run == trials.n_rounds).all()
+    assert 1 <= (trials.rounds_run > 3).sum() <= 2
+    (best,) = trials[trials.is_best].cv_score
+    assert best == trials.cv_score.max()
+    assert best > brute_force.credit_score_auc(loans[loans.flag == "train"]) - SLACK
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
