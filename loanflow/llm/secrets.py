@@ -82,31 +82,33 @@ class Secret(NamedTuple):
 def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Add ``secrets``, an array of `Secret`, ordered by start and then as in `KINDS`.
 
+    A pattern's span is its whole match, so an ``assign`` runs from the name to the value's end.
     A ``literal`` is assigned to a sensitive name directly, and a ``propagated`` one by way of other
-    names; neither repeats a span that a pattern found. Rows are scanned one by one, without a
+    names; neither repeats a value that a pattern found. Rows are scanned one by one, without a
     shuffle. A null or empty text has an empty array.
     """
     return docs.withColumn("secrets", per_text(partial(_scan, min_score), _SECRETS, F.col("text")))
 
 
 def redact_secrets(docs: DataFrame, min_score: float = 0.5, mask: str = "[REDACTED]") -> DataFrame:
-    """Put ``mask`` in place of what `find_secrets` finds. All rows stay, most of them unchanged."""
+    """Put ``mask`` in place of the values that `find_secrets` finds. Names and all rows stay."""
     redacted = per_text(partial(_redact, min_score, mask), "string", F.col("text"))
     docs, edited = with_computed(docs, redacted)
     return with_edited_text(docs, F.col(edited)).drop(edited)
 
 
-def secrets_in(text: str, min_score: float = 0.5) -> list[Secret]:
-    """The secrets of one text."""
-    found = [
-        Secret(kind, *match.span(match.lastindex))
+def secrets_in(text: str, min_score: float = 0.5, values_only: bool = False) -> list[Secret]:
+    """The secrets of one text. With ``values_only``, an ``assign`` span leaves out the name."""
+    matches = [
+        (kind, match.span(), match.span(match.lastindex))
         for kind, pattern, min_chars in PATTERNS
         for match in pattern.finditer(text)
         if len(match[match.lastindex]) >= min_chars
     ]
+    found = [Secret(kind, *(value if values_only else whole)) for kind, whole, value in matches]
     lowered = text.lower()
     if any(word in lowered for word in _SENSITIVE_CORES) or URL_PASSWORD.search(text):
-        known = {(secret.start, secret.end) for secret in found}
+        known = {value for _, _, value in matches}
         found += [
             secret
             for secret in _scored_literals(text)
@@ -121,7 +123,7 @@ def _scan(min_score: float, text: bytes) -> list[Secret]:
 
 def _redact(min_score: float, mask: str, content: bytes) -> str | None:
     text = content.decode(errors="replace")
-    spans = [(secret.start, secret.end) for secret in secrets_in(text, min_score)]
+    spans = [(secret.start, secret.end) for secret in secrets_in(text, min_score, values_only=True)]
     return replaced(text, spans, mask) if spans else None
 
 

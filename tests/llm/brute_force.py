@@ -28,7 +28,7 @@ def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, length in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length

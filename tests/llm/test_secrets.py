@@ -185,6 +185,16 @@ def test_redaction_changes_only_the_secrets(table, with_clashes, no_docs):
     assert redact_secrets(no_docs).collect() == []
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, table, root):
+    texts = ['😀 my_Token": "abcd1234" secret=short', f"passwd=AKIA{'A' * 12}.{'f' * 32}"]
+    root.write("documents.parquet", table(as_documents(list(enumerate(texts))), DOCUMENTS))
+    first, second = "assign:5:22", "assign:0:56,access:7:23,hex:24:56"
+    assert_same_rows(
+        secret_scan(spark, root.location),
+        [(0, 1, 0, 0, sha256(first), first), (1, 1, 1, 1, sha256(second), second)],
+    )
+
+
 def test_the_sample_corpus_matches_brute_force_without_a_shuffle(spark, sample_book, sample_rows):
     report = secret_scan(spark, sample_book)
     assert "Exchange" not in plan_of(report)
