@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.frames import materialize
-from loanflow.operators.combine import lookup_join
+from loanflow.operators.combine import without_keys
 from loanflow.operators.ranking import first_rows
 from loanflow.schemas import LOAN, MONTH
 
@@ -29,5 +29,5 @@ def apply_updates(reports: DataFrame, updates: DataFrame) -> DataFrame:
         updates = updates.unionByName(reports.where(corrected).select(*updates.columns))
         reports = reports.where(~corrected)
     winners = materialize(latest_updates(updates))
-    untouched = lookup_join(reports, winners.select(*REPORT_KEY), REPORT_KEY, "left_anti")
+    untouched = without_keys(reports, winners.select(*REPORT_KEY))
     return untouched.unionByName(winners, allowMissingColumns=True)

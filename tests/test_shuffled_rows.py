@@ -3,6 +3,7 @@
 import pytest
 
 from loanflow.operators import combine
+from loanflow.operators.updates import apply_updates
 from loanflow.schemas import LOAN, MONTH
 from loanflow.session import BROADCAST_BYTES
 from tests.comparing import assert_same_rows
@@ -35,3 +36,10 @@ def shuffled(configure, monkeypatch):
 def test_a_natural_join_shuffles_few_rows_without_a_partner(reports, updates, shuffled):
     assert_same_rows(combine.natural_join(reports, updates), updates)
     assert 1000 <= sum(shuffled) < 1200
+
+
+def test_a_merge_shuffles_few_untouched_reports(reports, updates, shuffled):
+    narrower = updates.withColumn(MONTH, updates[MONTH].cast("int"))
+    merged = apply_updates(reports, narrower).drop("received_at")
+    assert_same_rows(merged, reports.selectExpr("*", "if(upb % 20 = 0, upb, NULL)"))
+    assert 1000 <= sum(shuffled) < 1200
