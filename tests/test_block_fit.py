@@ -12,8 +12,9 @@ from loanflow.models import block_fit, training_set
 from loanflow.models.boosting import BoostingSettings, DefaultModel, fit_default_model
 from loanflow.models.continuation import extend_model
 from loanflow.models.rounds import Booster
-from loanflow.models.training_set import TrainingSet
+from loanflow.models.training_set import WEIGHT, TrainingSet
 from loanflow.models.validation import validation_curve
+from loanflow.operators.metrics import ranking_metrics
 from loanflow.schemas import LOAN
 from tests.comparing import assert_same_rows, rows_of
 from tests.planted import FEATURES, planted_loans
@@ -89,3 +90,11 @@ def test_a_continued_large_fit_equals_an_unbroken_one(loans, root, configure, mo
     extended, curve = extend_model(DefaultModel.load(root.save("short", short)), train, val, 3)
     assert_same_rows(extended.transform(val), unbroken.transform(val))
     assert_same_rows(curve.drop("reused", "kept"), validation_curve(unbroken, val))
+
+
+def test_merged_scores_are_fewer_and_have_the_same_ranking_metrics(large, monkeypatch):
+    monkeypatch.setattr("loanflow.models.rounds._RANGE_LOANS", 300)
+    _, scores, ranked = Booster.on_folds(large, SAMPLED, seed=1).add_rounds(3)
+    assert ranked.count() < scores.drop(WEIGHT).distinct().count()
+    by = ["fold_no", "boosting_round"]
+    assert_same_rows(*(ranking_metrics(rows, by, weight=WEIGHT) for rows in (ranked, scores)))
