@@ -9,7 +9,7 @@ from loanflow.models.boosting import BOOSTING_ROUND, BoostingSettings, DefaultMo
 from loanflow.models.rounds import Booster
 from loanflow.models.saved_trees import with_trees
 from loanflow.models.stopping import PATIENCE, rounds_due, rounds_to_keep
-from loanflow.models.training_set import TrainingSet
+from loanflow.models.training_set import WEIGHT, TrainingSet
 from loanflow.operators.metrics import ranking_metrics
 from loanflow.schemas import DEFAULTED
 
@@ -41,7 +41,7 @@ def extend_model(
     while count := rounds_due(aucs, max_rounds, patience):
         rounds = booster.add_rounds(count)
         added += rounds.trees
-        aucs += _aucs(rounds.scores, len(aucs), count)
+        aucs += _aucs(rounds.ranked, len(aucs), count, WEIGHT)
 
     n_kept, spark = rounds_to_keep(aucs, patience), train.sparkSession
     trees = with_trees(spark, model.trees, added, booster.eta, n_kept)
@@ -56,6 +56,9 @@ def extend_model(
     return extended.calibrated(rows), small_table(spark, curve, _CURVE_COLUMNS)
 
 
-def _aucs(scores: DataFrame, n_before: int, count: int) -> list[float | None]:
-    found = dict(ranking_metrics(scores, [BOOSTING_ROUND]).select(BOOSTING_ROUND, "auc").collect())
+def _aucs(
+    scores: DataFrame, n_before: int, count: int, weight: str | None = None
+) -> list[float | None]:
+    metrics = ranking_metrics(scores, [BOOSTING_ROUND], weight=weight)
+    found = dict(metrics.select(BOOSTING_ROUND, "auc").collect())
     return [found.get(n_before + added) for added in range(1, count + 1)]
