@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from loanflow.frames import materialize, small_table
 from loanflow.operators.combine import lookup_join, row_bytes
 from loanflow.operators.ranking import first_rows
-from loanflow.session import rows_per_task
+from loanflow.session import broadcast_bytes, rows_per_task
 from loanflow.sources import files
 from loanflow.sources.storage import DataRoot
 
@@ -57,13 +57,20 @@ class KeyedTable:
         return self._stacked(self._state()["folders"]).drop(_VERSION)
 
     def lookup(
-        self, wanted: DataFrame, where: str = "true", on: Sequence[str] | None = None
+        self,
+        wanted: DataFrame,
+        where: str = "true",
+        on: Sequence[str] | None = None,
+        n_tasks: int | None = None,
     ) -> DataFrame:
         """The newest row of each key in ``wanted``, among the rows that satisfy ``where``.
 
         ``on`` may be just the leading keys, if they settle the partition. Within the partitions
         that are opened, files are sorted and have Bloom filters of the first key. A short list
         thus reads only the row groups that hold its keys, and a long one those in its range.
+
+        With ``n_tasks``, rows are dealt to so many tasks before they are sorted. That suits rows
+        that are far larger in memory than in their files.
         """
         folders, lead = self._state()["folders"], F.col(self.keys[0])
         if not folders:
@@ -78,7 +85,12 @@ class KeyedTable:
         else:
             is_candidate = lead.between(low, high)
         rows = self._stacked(_only(folders, parts)).where(is_candidate).where(where)
-        return self._newest(lookup_join(rows, keys, keys.columns, "left_semi", n_bytes))
+        is_shuffled = n_bytes > broadcast_bytes(self.root.spark)
+        dealt = rows.repartition(n_tasks, *keys.columns) if n_tasks and is_shuffled else rows
+        found = lookup_join(dealt, keys, keys.columns, "left_semi", n_bytes, same_keys=rows)
+        if n_tasks and not is_shuffled:
+            found = found.repartition(n_tasks, *keys.columns)
+        return self._newest(found)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loanflow.frames import materialize
+from loanflow.frames import ORIGIN, materialize, spread_by
 from loanflow.operators.combine import tagged, union_all
 from loanflow.operators.labels import HORIZON, label_aggregates, observed_reports
 from loanflow.schemas import DEFAULTED, HAS_PROGRESS, LOAN, PERFORMANCE, PROGRESS, REPORT_ORDER
+from loanflow.session import tasks_for
 from loanflow.sources.buckets import bucket_of
 from loanflow.sources.keyed_table import KeyedTable
 from loanflow.sources.storage import DataRoot
@@ -16,6 +17,9 @@ from loanflow.streaming.runner import start
 
 LIVE_LABELS = "live_labels"
 
+# Tasks are sized for at most this many stored reports a loan, however far the horizon.
+_LONGEST_TERM = 480
+
 _REPORT = StructType([PERFORMANCE[name] for name in REPORT_ORDER]).simpleString()
 _SCHEMA = (
     f"{LOAN} string, {DEFAULTED} int, {HAS_PROGRESS} boolean, {PROGRESS} double,"
@@ -29,8 +33,9 @@ def start_labelling(
     """After each batch, store new labels for the loans whose observed reports it changes.
 
     A report beyond a loan's first ``horizon`` can never get back among them, so those are all the
-    state a loan needs, and they are stored beside its labels. A batch is cut to them before it is
-    shuffled, which a keyed state operator would not do for a hot loan.
+    state a loan needs, and they are stored beside its labels. A batch is cut to them before a
+    loan's reports meet, which a keyed state operator would not do for a hot loan. The number of
+    tasks follows the size of the batch and of its loans' state, so a task's memory does not.
 
     A loan that gets only reports beyond its horizon is not written again. In a seasoned book,
     that is most loans of every month.
@@ -38,10 +43,13 @@ def start_labelling(
     table = _table(root)
 
     def relabel(batch: DataFrame) -> DataFrame:
-        arrived = materialize(observed_reports(batch, horizon))
-        known = table.lookup(arrived.where("row_no = 1")).select(LOAN, F.inline("observed"))
-        both = union_all(*tagged({False: known, True: arrived.drop("row_no")}, "is_new"))
-        observed = observed_reports(both, horizon, tie_breaks=["is_new"])
+        touched = materialize(batch.groupBy(LOAN).count())
+        most_rows = F.sum(F.col("count") + min(horizon, _LONGEST_TERM))
+        n_tasks = tasks_for(root.spark, touched.agg(F.zeroifnull(most_rows)).first()[0])
+        arrived = observed_reports(spread_by(batch, LOAN, n_tasks), horizon, [LOAN, ORIGIN])
+        known = table.lookup(touched, n_tasks=n_tasks).select(LOAN, F.inline("observed"))
+        both = union_all(*tagged({False: known, True: arrived.drop("row_no", ORIGIN)}, "is_new"))
+        observed = observed_reports(both.repartition(n_tasks, LOAN), horizon, tie_breaks=["is_new"])
         state = F.collect_list(F.struct(*REPORT_ORDER)).alias("observed")
         has_changed = F.bool_or("is_new").alias("has_changed")
         loans = observed.groupBy(LOAN).agg(*label_aggregates(), state, has_changed)

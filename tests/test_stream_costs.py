@@ -87,3 +87,21 @@ def test_unseen_loans_are_scored_without_reading_stored_scores(spark, root, odd_
     appended = root.read(f"{LIVE_SCORES}/*2-changes").select(expected.columns)
     assert appended.count() > 5
     assert_same_rows(appended, expected)
+
+
+def test_a_batch_gets_tasks_by_its_reports_and_state(spark, as_if_large, root, monkeypatch):
+    n_tasks, upsert = [], KeyedTable.upsert
+
+    def note_and_upsert(keyed, rows, version):
+        rows = rows.checkpoint()
+        n_tasks.append(rows.rdd.getNumPartitions())
+        upsert(keyed, rows, version)
+
+    monkeypatch.setattr(KeyedTable, "upsert", note_and_upsert)
+    for first in (4000, 0):
+        reports = spark.range(first, first + 4000).selectExpr(
+            f"string(id % 10) {LOAN}", f"int(id) {MONTH}", f"if(id IN (1, 4002), '3', '0') {STATUS}"
+        )
+        deliver(reports.to(PERFORMANCE), root, start_labelling)
+    assert min(n_tasks) >= 23
+    assert_same_rows(current_labels(root), label_loans(root.read("inbox")))
