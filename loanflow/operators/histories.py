@@ -7,11 +7,13 @@ billions of reports brings its task only as many rows as there are months.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanflow.frames import ORIGIN, spread_by
 from loanflow.functions.columns import name_at
 from loanflow.functions.loans import is_default, month_number, year_of
 from loanflow.operators.labels import HORIZON
 from loanflow.operators.ranking import with_bounded_running_totals
 from loanflow.schemas import LOAN, MONTH, STATUS, ZERO_BALANCE_CODE
+from loanflow.session import tasks_for
 
 # A month whose reports disagree is in the first of their states.
 STATES = ("default", "ended", "late_2", "late_1", "current", "other", "unreported")
@@ -47,12 +49,21 @@ def audit_histories(reports: DataFrame, horizon: int = HORIZON) -> DataFrame:
 def state_transitions(reports: DataFrame) -> DataFrame:
     """Per year, how often loans move from each of `STATES` to each in the next calendar month.
 
-    If that month has no report the move is to 'unreported'; gaps are never bridged.
+    If that month has no report the move is to 'unreported'; gaps are never bridged. The number of
+    tasks follows the number of reports, so a task's memory does not.
     """
     conditions = [is_default(), F.isnotnull(ZERO_BALANCE_CODE)]
     conditions += [F.col(STATUS) == months_behind for months_behind in ("2", "1", "0")]
     state = F.coalesce(*map(F.when, conditions, range(len(conditions))), F.lit(len(conditions)))
-    months = reports.groupBy(LOAN, MONTH).agg(F.min(state).alias("state"))
+    n_tasks = tasks_for(reports.sparkSession, reports.count())
+    months = (
+        spread_by(reports.select(LOAN, MONTH, state.alias("state")), LOAN, n_tasks)
+        .groupBy(LOAN, ORIGIN, MONTH)
+        .agg(F.min("state").alias("state"))
+        .repartition(n_tasks, LOAN)
+        .groupBy(LOAN, MONTH)
+        .agg(F.min("state").alias("state"))
+    )
 
     history = Window.partitionBy(LOAN).orderBy(MONTH)
     follows = F.lead(month_number(MONTH)).over(history) == month_number(MONTH) + 1
