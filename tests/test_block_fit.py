@@ -13,7 +13,8 @@ from loanflow.models.boosting import BoostingSettings, DefaultModel, fit_default
 from loanflow.models.continuation import extend_model
 from loanflow.models.rounds import Booster
 from loanflow.models.training_set import WEIGHT, TrainingSet
-from loanflow.models.validation import validation_curve
+from loanflow.models.tuning import Search, SearchSpace, tune
+from loanflow.models.validation import cross_validate, validation_curve
 from loanflow.operators.metrics import ranking_metrics
 from loanflow.schemas import LOAN
 from tests.comparing import assert_same_rows, rows_of
@@ -21,6 +22,7 @@ from tests.planted import FEATURES, planted_loans
 
 DEEP = BoostingSettings(max_depth=8, n_rounds=3, colsample_bytree=1.0)
 SAMPLED = replace(DEEP, subsample=0.7, colsample_bytree=0.6)
+SHORT_SEARCH = Search(n_random=2, n_guided=0, space=SearchSpace(n_rounds=(2, 2)), first_rounds=1)
 
 
 @pytest.fixture(scope="module")
@@ -98,3 +100,16 @@ def test_merged_scores_are_fewer_and_have_the_same_ranking_metrics(large, monkey
     assert ranked.count() < scores.drop(WEIGHT).distinct().count()
     by = ["fold_no", "boosting_round"]
     assert_same_rows(*(ranking_metrics(rows, by, weight=WEIGHT) for rows in (ranked, scores)))
+
+
+def test_the_trials_of_a_search_share_their_blocks_and_score_as_they_do_alone(large, monkeypatch):
+    sampled, thresholds = [], block_fit._thresholds
+
+    def sample_and_note(train):
+        sampled.append(train)
+        return thresholds(train)
+
+    monkeypatch.setattr(block_fit, "_thresholds", sample_and_note)
+    _, trial = tune(replace(large), SHORT_SEARCH)
+    assert len(sampled) == 1
+    assert trial.kept == pytest.approx(cross_validate(replace(large), trial.settings).means)
