@@ -113,3 +113,17 @@ def test_the_trials_of_a_search_share_their_blocks_and_score_as_they_do_alone(la
     _, trial = tune(replace(large), SHORT_SEARCH)
     assert len(sampled) == 1
     assert trial.kept == pytest.approx(cross_validate(replace(large), trial.settings).means)
+
+
+@pytest.mark.parametrize("halving", [None, 2])
+def test_finished_and_dropped_trials_leave_no_cached_blocks(large, halving, monkeypatch):
+    cached, add_round = [], block_fit.BlockFit.add_round
+
+    def add_and_note(fit):
+        step = add_round(fit)
+        cached.extend([fit.superseded, fit.blocks])
+        return step
+
+    monkeypatch.setattr(block_fit.BlockFit, "add_round", add_and_note)
+    tune(large, replace(SHORT_SEARCH, halving=halving))
+    assert cached and not any(blocks.is_cached for blocks in cached)
