@@ -17,7 +17,7 @@ from loanflow.models.tuning import Search, SearchSpace, tune
 from loanflow.models.validation import cross_validate, validation_curve
 from loanflow.operators.metrics import ranking_metrics
 from loanflow.schemas import LOAN
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.planted import FEATURES, planted_loans
 
 DEEP = BoostingSettings(max_depth=8, n_rounds=3, colsample_bytree=1.0)
@@ -127,3 +127,12 @@ def test_finished_and_dropped_trials_leave_no_cached_blocks(large, halving, monk
     monkeypatch.setattr(block_fit.BlockFit, "add_round", add_and_note)
     tune(large, replace(SHORT_SEARCH, halving=halving))
     assert cached and not any(blocks.is_cached for blocks in cached)
+
+
+def test_a_training_set_shuffles_its_loans_once(loans, monkeypatch):
+    monkeypatch.setattr(training_set, "_MIN_PARTITION_ROWS", 200)
+    monkeypatch.setattr(training_set, "materialize", lambda rows: rows)
+    rows = TrainingSet.of(loans.union(loans), FEATURES).rows
+    assert plan_of(rows).count("Exchange") == 1
+    weights = [weight for (weight,) in rows_of(rows.select(WEIGHT))]
+    assert sum(weights) == 2 * loans.count() and all(weight % 2 == 0 for weight in weights)
