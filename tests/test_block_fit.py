@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import RandomForestRegressor
 
 from loanflow.frames import materialize
@@ -17,6 +18,7 @@ from loanflow.models.tuning import Search, SearchSpace, tune
 from loanflow.models.validation import cross_validate, validation_curve
 from loanflow.operators.metrics import ranking_metrics
 from loanflow.schemas import LOAN
+from loanflow.session import ROWS_PER_TASK
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.planted import FEATURES, planted_loans
 
@@ -136,3 +138,33 @@ def test_a_training_set_shuffles_its_loans_once(loans, monkeypatch):
     assert plan_of(rows).count("Exchange") == 1
     weights = [weight for (weight,) in rows_of(rows.select(WEIGHT))]
     assert sum(weights) == 2 * loans.count() and all(weight % 2 == 0 for weight in weights)
+
+
+def test_small_branches_are_spread_over_the_cores(spark, large, monkeypatch):
+    task_counts, group = [], RDD.groupByKey
+
+    def group_and_note(rows, n_tasks, *others):
+        task_counts.append(n_tasks)
+        return group(rows, n_tasks, *others)
+
+    monkeypatch.setattr(RDD, "groupByKey", group_and_note)
+    Booster.on_folds(large, DEEP, seed=1).add_rounds(1)
+    assert task_counts == [min(2 * large.n_folds, spark.sparkContext.defaultParallelism)]
+
+
+def test_folds_that_fit_a_task_are_ranked_in_one_pass_and_larger_ones_in_ranges(
+    large, configure, monkeypatch
+):
+    stored = []
+
+    def store_and_note(steps):
+        stored.append(steps)
+        return materialize(steps)
+
+    monkeypatch.setattr("loanflow.operators.metrics.materialize", store_and_note)
+    in_one_pass = cross_validate(large, SAMPLED)
+    assert not stored
+    configure({ROWS_PER_TASK: "20"})
+    in_ranges = cross_validate(large, SAMPLED)
+    assert stored and in_one_pass.means == in_ranges.means
+    assert in_one_pass.points == [pytest.approx(point) for point in in_ranges.points]

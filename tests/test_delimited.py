@@ -5,6 +5,7 @@ import csv
 import pandas as pd
 import pytest
 
+from loanflow.frames import materialize
 from loanflow.plans import convert
 from loanflow.queries.ingest import read_csv_inferred
 from loanflow.queries.tables import path_of
@@ -196,3 +197,11 @@ def test_archived_csv_records_equal_those_of_the_standard_parser(spark, odd_book
 def test_csv_archives_with_little_in_them(table, lines, expected):
     archive = table(lines, ARCHIVE)
     assert_same_rows(infer_types(parse_csv_lines(archive)), expected)
+
+
+def test_a_few_columns_need_only_the_leading_fields_of_lines_that_are_checked_in_full(table):
+    texts = [report_line(**{STATUS: "0"}), report_line(), report_line(interest_bearing="x")]
+    lines = materialize(lines_of(table, [*texts, report_line() + "|", "L1|200901||0"]))
+    parsed = parse_lines(lines, PERFORMANCE_LAYOUT, [STATUS, LOAN])
+    assert_same_rows(parsed, [(0, "file", "0", "L1"), (1, "file", None, "L1")])
+    assert r"\|, 5)" in plan_of(parsed)
