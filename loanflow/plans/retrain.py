@@ -10,7 +10,7 @@ from loanflow.models.boosting import BoostingSettings
 from loanflow.models.continuation import extend_model
 from loanflow.models.stopping import PATIENCE
 from loanflow.operators.combine import union_all
-from loanflow.operators.labels import label_loans
+from loanflow.operators.labels import LABEL_INPUTS, extend_labels, label_loans
 from loanflow.operators.metrics import ranking_metrics
 from loanflow.operators.splits import DatasetSplit, modelling_table, split_rows
 from loanflow.plans.labels import LabelTables
@@ -68,7 +68,11 @@ def continue_training(
 
 
 def retrain_and_promote(
-    root: DataRoot, book: LoanFiles, later: LoanFiles, split: DatasetSplit = DatasetSplit()
+    root: DataRoot,
+    book: LoanFiles,
+    later: LoanFiles,
+    split: DatasetSplit = DatasetSplit(),
+    book_labels: DataFrame | None = None,
 ) -> DataFrame:
     """Refit with the current settings on ``book`` and ``later`` together; promote a better model.
 
@@ -77,10 +81,12 @@ def retrain_and_promote(
     was fitted on. The new one is ``promoted`` only if its validation AUC is strictly higher.
 
     Either way its version keeps the labels, both AUCs with the decision, and the returned scores.
+    With ``book_labels``, a stored `label_loans` of all the reports in ``book``, only the loans that
+    have later reports are labelled again.
     """
     old, new = current_version(root), new_version(root)
     incumbent = Scorer.saved_in(old)
-    dataset = _combined_dataset(new, book, later, split)
+    dataset = _combined_dataset(new, book, later, split, book_labels)
     train, settings = split_rows(dataset, TRAIN), BoostingSettings(**incumbent.model.settings)
     new_scores = store_version(new, Scorer.fit(train, settings, incumbent.model.seed), dataset)
 
@@ -123,12 +129,20 @@ def roll_back(root: DataRoot, new_loans: str) -> DataFrame:
 
 
 def _combined_dataset(
-    version: DataRoot, book: LoanFiles, later: LoanFiles, split: DatasetSplit
+    version: DataRoot,
+    book: LoanFiles,
+    later: LoanFiles,
+    split: DatasetSplit,
+    book_labels: DataFrame | None,
 ) -> DataFrame:
     spark = version.spark
     known, added = (files.loans(spark).select(*MODEL_COLUMNS) for files in (book, later))
     loans = materialize_columns(union_all(known.join(added, LOAN, "left_anti"), added))
-    labels = label_loans(union_all(book.reports(spark), later.reports(spark)))
+    reports = [files.reports(spark, LABEL_INPUTS) for files in (book, later)]
+    if book_labels is None:
+        labels = label_loans(union_all(*reports))
+    else:
+        labels = extend_labels(book_labels, *reports)
     return modelling_table(loans, LabelTables(version).write(labels), split)
 
 

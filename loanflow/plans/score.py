@@ -51,9 +51,9 @@ class Scorer:
 
     @classmethod
     def fit(cls, train: DataFrame, settings: BoostingSettings, seed: int = SEED) -> "Scorer":
-        """Fit the features and a calibrated model on raw labelled loans."""
+        """Fit the features and a calibrated model on a stored table of raw labelled loans."""
         preparation = FeaturePreparation().fit(train)
-        prepared = materialize(preparation.transform(train))
+        prepared = preparation.transform(train)
         model = fit_calibrated_model(prepared, preparation.features, settings, seed)
         return cls(preparation, model)
 

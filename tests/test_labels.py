@@ -2,13 +2,15 @@ from datetime import datetime
 
 import pytest
 
-from loanflow.operators.labels import attach_labels, defaults_by_horizon, label_loans
+from loanflow.frames import materialize
+from loanflow.operators.labels import attach_labels, defaults_by_horizon, extend_labels, label_loans
 from loanflow.operators.updates import apply_updates
 from loanflow.plans.corrections import refresh_labels, upsert_reports
 from loanflow.plans.labels import LABEL_BUCKET, LabelSet, LabelTables, build_labels
 from loanflow.queries.tables import path_of
 from loanflow.queries.tables import table as stored_table
 from loanflow.schemas import AGE, LOAN, MONTH, REMAINING, STATUS
+from loanflow.session import BROADCAST_BYTES
 from loanflow.sources.buckets import BUCKET, into_buckets, open_bucketed, write_bucketed
 from loanflow.sources.storage import DataRoot
 from tests.comparing import assert_same_rows, plan_of
@@ -205,3 +207,21 @@ def test_bucketed_reports_are_merged_without_shuffling_the_untouched_ones(table,
     settled, _, _ = plan_of(placed).partition("PartitionFilters: [isnotnull(row_hash")
     assert "Union" in settled and "Exchange" not in settled
     assert_same_rows(placed.select(LOAN, BUCKET), into_buckets(placed.select(LOAN)))
+
+
+@pytest.mark.parametrize("limit", [1 << 20, 200, 0], ids=["broadcast", "bloom filter", "shuffle"])
+def test_added_reports_relabel_only_their_own_loans(table, configure, monkeypatch, limit):
+    def label_and_note(histories):
+        relabelled.update(loan for (loan,) in histories.select(LOAN).collect())
+        return label_loans(histories)
+
+    known = history("untouched", ["0", "3"]) + history("pushed out", ["0"] * 59 + ["3"])
+    known += history("defaults", ["0", "0"]) + history(None, ["3"])
+    later = history("pushed out", ["0"]) + history("defaults", ["3"]) + history("new", ["0"]) * 2
+    reports, added = table(known, REPORT), table(later + history(None, ["0"]), REPORT)
+    relabelled = set()
+    configure({BROADCAST_BYTES: limit})
+    monkeypatch.setattr("loanflow.operators.labels.label_loans", label_and_note)
+    extended = extend_labels(materialize(label_loans(reports)), reports, added)
+    assert_same_rows(extended, label_loans(reports.union(added)))
+    assert relabelled == {"pushed out", "defaults", "new", None}

@@ -1,8 +1,11 @@
 """Replacing the saved model: only by a better one, and never by half of one."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from loanflow.features.dictionary import INLINE_BYTES
 from loanflow.models.boosting import BoostingSettings
 from loanflow.plans import retrain
 from loanflow.plans.labels import LabelTables
@@ -10,7 +13,7 @@ from loanflow.plans.score import Scorer, score_new_loans
 from loanflow.plans.versions import current_version, earlier_version, make_current, new_version
 from loanflow.queries.splits import dataset
 from loanflow.queries.tables import path_of, raw_book, stored_book
-from loanflow.schemas import LOAN
+from loanflow.schemas import LENDER_COLUMNS, LOAN
 from loanflow.sources.storage import DataRoot
 from tests.comparing import assert_same_rows
 
@@ -102,3 +105,12 @@ def test_a_version_that_cannot_be_loaded_is_not_returned_to(root, odd_book):
     with pytest.raises(Exception, match="versions/1"):
         retrain.roll_back(root, path_of(odd_book, "new_loans"))
     assert current_version(root) == current
+
+
+def test_scoring_generates_no_method_too_long_to_be_compiled(shelf, loans, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    scorer = Scorer.load(shelf)
+    scorer.preparation.dictionary.n_bytes |= dict.fromkeys(LENDER_COLUMNS, INLINE_BYTES + 1)
+    scorer.with_scores(loans).explain("codegen")
+    lengths = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, lengths)) <= 8000
